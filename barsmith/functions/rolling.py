@@ -1,0 +1,41 @@
+"""Statistics over the last rows of an ordered window.
+
+Lengths count rows, not days, and include the current row. Spark would aggregate a frame that is
+only partly filled; these are null until the frame holds ``length`` values.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, WindowSpec
+from pyspark.sql import functions as F
+
+from barsmith.functions.scalar import divide
+
+
+def relative_change(value: Column, window: WindowSpec, rows_back: int = 1) -> Column:
+    """A value over its value some rows earlier, minus 1. Infinite or NaN after a zero."""
+    return divide(value, F.lag(value, rows_back).over(window)) - 1
+
+
+def rolling_mean(value: Column, window: WindowSpec, length: int) -> Column:
+    """The mean of the last ``length`` values."""
+    return _over_full_frame(F.avg, value, window, length)
+
+
+def rolling_deviation(value: Column, window: WindowSpec, length: int) -> Column:
+    """The sample standard deviation of the last ``length`` values; exactly 0 if they are equal."""
+    return _over_full_frame(F.stddev_samp, value, window, length)
+
+
+def rolling_zscore(value: Column, window: WindowSpec, length: int) -> Column:
+    """How many deviations a value lies above the rolling mean; null if the values are all equal."""
+    return F.try_divide(value - rolling_mean(value, window, length), rolling_deviation(value, window, length))
+
+
+def _over_full_frame(
+    aggregate: Callable[[Column], Column], value: Column, window: WindowSpec, length: int
+) -> Column:
+    frame = window.rowsBetween(1 - length, 0)
+    return F.when(F.count(value).over(frame) == length, aggregate(value).over(frame))
