@@ -19,11 +19,6 @@ from barsmith.storage.scratch import materialize
 SUPERSEDED = "superseded"
 
 
-def with_row_id(rows: DataFrame) -> DataFrame:
-    """Give a table without load positions a ``row_id`` from its content, so that ties break reproducibly."""
-    return rows if "row_id" in rows.columns else rows.withColumn("row_id", F.xxhash64("*"))
-
-
 def valid_bars(deliveries: DataFrame) -> DataFrame:
     """The rows that are sound on their own. A bar may still be there in several versions."""
     BAR_CONTRACT.require_schema(deliveries)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from barsmith.operators.keys import with_full_key
 from barsmith.operators.windows import with_previous
 from barsmith.schemas import BAR_KEY
+from barsmith.sources.positions import with_file_position
 from barsmith.storage.scratch import materialize
 
 
@@ -35,8 +36,7 @@ def with_position(table: DataFrame, position: Position) -> tuple[DataFrame, list
         # The numbers follow the partitioning of one run, so they are stored before anything relies on them.
         return materialize(table.withColumn("_position", F.monotonically_increasing_id())), ["_position"]
     if position is RowOrder.FILES:
-        located = {"_file": F.col("_metadata.file_path"), "_position": F.col("_metadata.row_index")}
-        return table.withColumns(located), list(located)
+        return with_file_position(table, "_position"), ["_position"]
     return table, [] if position is None else [position]
 
 

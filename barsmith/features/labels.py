@@ -40,11 +40,12 @@ def build_next_day_direction_labels(
     ignored and rows without a time come last. A row whose return is undefined gets no label but keeps
     its place. Rows with the same symbol and time follow the ``position`` column, or else their values.
     """
-    ties = ["snapshot_id", "close"] if position is None else [position]
+    order = ["_untimed", "event_ts", *(["snapshot_id", "close"] if position is None else [position])]
     bars = market_bars.where(F.col("symbol").isNotNull()).withColumn("_untimed", F.col("event_ts").isNull())
-    labelled = with_neighbours(bars, ["symbol"], ["_untimed", "event_ts", *ties], label_columns, after=1)
-    labels = labelled.where(F.col(DIRECTION_LABEL).isNotNull()).select(*LABEL_METADATA, DIRECTION_LABEL)
-    return labels.orderBy("symbol", F.asc_nulls_last("event_ts")) if ordered else labels
+    labelled = with_neighbours(bars, ["symbol"], order, label_columns, after=1).where(has_labels())
+    if ordered:
+        labelled = labelled.orderBy("symbol", *order)
+    return labelled.select(*LABEL_METADATA, DIRECTION_LABEL)
 
 
 def next_bar_columns(window: WindowSpec) -> dict[str, Column]:

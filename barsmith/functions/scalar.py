@@ -25,6 +25,15 @@ def as_double(name: str) -> Column:
     return column(name).cast("double")
 
 
+def computed_once(columns: Mapping[str, Column]) -> Column:
+    """Costly columns for a ``select``, in a form that later filters cannot be pushed through.
+
+    Pushing a filter through a projection copies the whole expression for every mention of its column.
+    The output of a generator is never copied.
+    """
+    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """True if every condition holds, and for no conditions."""
     return reduce(operator.and_, conditions, F.lit(True))

@@ -109,7 +109,7 @@ def fold_moments(dealt: DataFrame, inputs: Sequence[str], target: str) -> dict[i
     rows = _standardised(dealt.where(F.col("role").isin(TRAIN, TEST)), inputs, _blank_models(scales))
     terms = ["1D", *_term_names(inputs), "_target"]
     sums = (
-        rows.withColumn("_target", F.col(target) - F.col("_model.target_mean"))
+        rows.withColumn("_target", F.col(target) - F.col("_mean"))
         .groupBy("fold_id", "role")
         .agg(F.count("*"), _product_sums(terms))
     )
@@ -152,7 +152,7 @@ def fit_logistic(dealt: DataFrame, inputs: Sequence[str], target: str, penalty:
 
 def with_score(dealt: DataFrame, inputs: Sequence[str], models: Mapping[int, LinearModel]) -> DataFrame:
     """The examples of the folds that have a model, with its ``score`` and its ``target_mean`` in training."""
-    return _standardised(dealt, inputs, models).select(*dealt.columns, "score", "_model.target_mean")
+    return _standardised(dealt, inputs, models).select(*dealt.columns, "score", F.col("_mean").alias("target_mean"))
 
 
 def model_table(spark: SparkSession, models: Mapping[int, LinearModel]) -> DataFrame:
@@ -206,13 +206,18 @@ def _standardised(dealt: DataFrame, inputs: Sequence[str], models: Mapping[int,
 
     The models came through ``collect_small``, which bounds what is broadcast.
     """
-    table = model_table(dealt.sparkSession, models).select("fold_id", F.struct("*").alias("_model"))
-    terms = {}
-    for index, (term, name) in enumerate(zip(_term_names(inputs), inputs)):
-        center, spread = F.expr(f"_model.centers[{index}]"), F.expr(f"_model.spreads[{index}]")
-        terms[term] = F.when(spread > 0, (as_double(name) - center) / spread).otherwise(0.0)
-    score = " + ".join(["_model.intercept", *(f"_model.weights[{index}] * {term}" for index, term in enumerate(terms))])
-    return dealt.join(F.broadcast(table), "fold_id").withColumns(terms).withColumn("score", F.expr(score))
+    terms = _term_names(inputs)
+    fields = ["_mean", "_intercept", *(f"{term}_{part}" for part in ("center", "factor", "weight") for term in terms)]
+    rows = [
+        (fold, model.scale.target_mean, model.intercept, *model.scale.centers, *model.scale.factors, *model.weights)
+        for fold, model in models.items()
+    ]
+    table = small_table(dealt.sparkSession, rows, ", ".join(["fold_id bigint", *(f"{name} double" for name in fields)]))
+    standardised = {
+        term: (as_double(name) - F.col(f"{term}_center")) * F.col(f"{term}_factor") for term, name in zip(terms, inputs)
+    }
+    score = F.expr(" + ".join(["_intercept", *(f"{term}_weight * {term}" for term in terms)]))
+    return dealt.join(F.broadcast(table), "fold_id").withColumns(standardised).withColumn("score", score)
 
 
 def _product_sums(terms: Sequence[str], weight: str = "1D") -> Column:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from barsmith.operators.python_tasks import ship_with_tasks
+from barsmith.operators.python_tasks import in_utc, ship_with_tasks
 from barsmith.operators.slices import SLICE, Slicing, plan_slices
 from barsmith.storage.scratch import materialize
 
@@ -57,7 +57,7 @@ def map_slices_with_history(
     slices = sliced.groupBy(*by, SLICE)
 
     def run(piece: pa.Table, incoming: np.ndarray) -> pa.Table:
-        return function(piece.drop_columns(SLICE).sort_by(time), incoming)
+        return function(in_utc(piece).drop_columns(SLICE).sort_by(time), incoming)
 
     no_history = np.zeros(len(decays))
     if not slicing.marks:

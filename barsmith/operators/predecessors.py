@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barsmith.operators.joins import join_as_of
-from barsmith.operators.python_tasks import ship_with_tasks
+from barsmith.operators.python_tasks import in_utc, ship_with_tasks
 from barsmith.operators.slices import SLICE, Slicing, plan_slices
 from barsmith.storage.scratch import materialize
 
@@ -37,7 +37,7 @@ def with_known_predecessor(rows: DataFrame, series: str, time: str, known: str,
     first_arrivals = _first_arrivals(sliced, slicing)
 
     def search(piece: pa.Table) -> pa.Table:
-        piece = piece.sort_by(time)
+        piece = in_utc(piece).sort_by(time)
         own_slice = piece[SLICE][0].as_py()
         earlier = [entry for entry in first_arrivals.get(piece[series][0].as_py(), ()) if entry[0] < own_slice]
         arrivals = [arrival for _, arrival in earlier] + piece[_ARRIVAL].to_pylist()

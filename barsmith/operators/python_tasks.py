@@ -4,9 +4,22 @@ from __future__ import annotations
 
 import sys
 
+import pyarrow as pa
 from pyspark import cloudpickle
 
 
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them, so executors need not import it."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def in_utc(table: pa.Table) -> pa.Table:
+    """The same instants labelled as UTC. Spark hands them over in the session's zone but wants UTC back."""
+    zoned = [pa.types.is_timestamp(field.type) and field.type.tz for field in table.schema]
+    if all(zone in (False, None, "UTC") for zone in zoned):
+        return table
+    utc = pa.timestamp("us", "UTC")
+    return table.cast(pa.schema(field.with_type(utc) if zone else field for field, zone in zip(table.schema, zoned)))
+
+
+ship_with_tasks(__name__)

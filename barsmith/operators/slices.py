@@ -21,11 +21,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from barsmith import settings
+from barsmith.functions.scalar import computed_once, holds
 
 SLICE = "_slice"
 IS_COPY = "_is_copy"
@@ -53,8 +54,10 @@ class Slicing:
     by: tuple[str, ...]
     order: tuple[str, ...]
     key_schema: StructType
-    marks: tuple[str, ...]
+    marks: tuple[str, ...] = ()
     """Start, cut and end of every cut, ascending. There are about two cuts per shuffle partition at most."""
+    cut_series: tuple[int, ...] = ()
+    """Hashes of the series that are cut. A short series that shares one merely takes the longer way."""
 
     @property
     def window(self) -> WindowSpec:
@@ -63,40 +66,37 @@ class Slicing:
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's slice number, which rises along a series."""
-        return self._with_zone(rows).withColumn(SLICE, _home_slice()).drop(_ZONE)
+        if not self.marks:
+            return rows.withColumn(SLICE, F.lit(0))
+        return self._with_zone(rows).select("*", computed_once({SLICE: _home_slice()})).drop(_ZONE)
 
     def assign_with_overlap(self, rows: DataFrame) -> DataFrame:
         """Like :meth:`assign`, but rows near a cut are also copied to its other side and flagged."""
         if not self.marks:
-            return rows.withColumns({SLICE: F.lit(0), IS_COPY: F.lit(False)})
+            return self.assign(rows).withColumn(IS_COPY, F.lit(False))
         zone = F.col(_ZONE)
         slices = F.sequence(F.floor(zone / _MARKS_PER_CUT), F.ceil(zone / _MARKS_PER_CUT))
         copies = self._with_zone(rows).withColumn(SLICE, F.explode(slices))
         return copies.withColumn(IS_COPY, F.col(SLICE) != _home_slice()).drop(_ZONE)
 
     def in_cut_series(self) -> Column:
-        """True on assigned rows whose series has more than one slice."""
-        if not self.marks or not self.by:
-            return F.lit(bool(self.marks))
-        series = F.struct(*self.by)
-        cut_series = self._literal(self.marks[1::_MARKS_PER_CUT], self.by)
-        cut_before, cut_after = (F.get(cut_series, (F.col(SLICE) - back).cast("int")) for back in (1, 0))
-        return series.eqNullSafe(cut_before) | series.eqNullSafe(cut_after)
+        """True on the rows of series that have more than one slice."""
+        return _series_hash(self.by).isin(list(self.cut_series))
 
     def _with_zone(self, rows: DataFrame) -> DataFrame:
-        """Count the marks at or below each row's key, by a binary search with one projection per bit."""
-        key = (*self.by, *self.order)
-        rows = rows.withColumns({_KEY: F.struct(*key), _ZONE: F.lit(0)})
+        """Count the marks at or below each row's key by binary search.
+
+        One projection per bit keeps the search in generated code; as a loop in ``aggregate`` it would be
+        interpreted and cost more than the window itself.
+        """
+        rows = rows.withColumns({_KEY: F.struct(*self.by, *self.order), _ZONE: F.lit(0)})
+        zone = F.col(_ZONE)
         for bit in reversed(range(len(self.marks).bit_length())):
-            pivots = self._literal(self.marks[2**bit - 1 :: 2 ** (bit + 1)], key)
-            passed = F.get(pivots, F.col(_ZONE)) <= F.col(_KEY)
-            rows = rows.withColumn(_ZONE, F.col(_ZONE) * 2 + F.when(passed, 1).otherwise(0))
+            level = ",".join(self.marks[2**bit - 1 :: 2 ** (bit + 1)])
+            pivots = F.from_json(F.lit(f"[{level}]"), ArrayType(self.key_schema), _EXACT_JSON)
+            rows = rows.withColumn(_ZONE, zone * 2 + holds(F.get(pivots, zone) <= F.col(_KEY)).cast("int"))
         return rows.drop(_KEY)
 
-    def _literal(self, marks: Sequence[str], names: Sequence[str]) -> Column:
-        kind = ArrayType(StructType([self.key_schema[name] for name in names]))
-        return F.from_json(F.lit(f"[{','.join(marks)}]"), kind, _EXACT_JSON)
-
 
 def plan_slices(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], *, before: int = 0, after: int = 0
@@ -117,29 +117,33 @@ def plan_slices(
         total, longest = sample.groupBy(*by).count().agg(F.sum("count"), F.max("count")).first()
         fair_rows = (total or 0) / first_rate / settings.shuffle_partitions(spark)
         slice_rows = max(min_rows, fair_rows / _SLICES_PER_TASK)
-        marks: list[str] = []
-        if (longest or 0) / first_rate >= 2 * slice_rows:
-            spacing = max(min(_MIN_SAMPLES_PER_SLICE, min_rows), _SLICE_TO_OVERLAP * (before + after))
-            rate = spacing / slice_rows
-            thinned = _sample(sample if rate <= first_rate else keys, rate)
-            marks = _find_marks(thinned, by, order, spacing, before, after)
+        if (longest or 0) / first_rate < 2 * slice_rows:
+            return Slicing(tuple(by), tuple(order), keys.schema)
+        spacing = max(min(_MIN_SAMPLES_PER_SLICE, min_rows), _SLICE_TO_OVERLAP * (before + after))
+        rate = spacing / slice_rows
+        thinned = _sample(sample if rate <= first_rate else keys, rate)
+        marks, cut_series = _find_marks(thinned, by, order, spacing, before, after)
+        return Slicing(tuple(by), tuple(order), keys.schema, tuple(marks), tuple(cut_series))
     finally:
         sample.unpersist()
-    return Slicing(tuple(by), tuple(order), keys.schema, tuple(marks))
 
 
 def _home_slice() -> Column:
     return F.floor((F.col(_ZONE) + 1) / _MARKS_PER_CUT)
 
 
+def _series_hash(by: Sequence[str]) -> Column:
+    return F.xxhash64(*by) if by else F.lit(0)
+
+
 def _sample(keys: DataFrame, rate: float) -> DataFrame:
     return keys if rate >= 1 else keys.where(F.xxhash64(*keys.columns) < int((rate - 0.5) * 2**64))
 
 
 def _find_marks(
     sample: DataFrame, by: Sequence[str], order: Sequence[str], spacing: int, before: int, after: int
-) -> list[str]:
-    """Cut each series at every ``spacing``-th sampled key.
+) -> Row:
+    """Cut each series at every ``spacing``-th sampled key; returns the marks and the series' hashes.
 
     The sample has about ``spacing`` keys per slice, so its size follows the number of shuffle
     partitions and not the size of the table.
@@ -148,6 +152,7 @@ def _find_marks(
     whole_series = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     numbered = sample.distinct().select(
         F.struct(*sample.columns).alias("key"),
+        _series_hash(by).alias("series"),
         (F.row_number().over(series) - 1).alias("index"),
         F.count("*").over(whole_series).alias("length"),
     )
@@ -155,5 +160,5 @@ def _find_marks(
     marks = numbered.withColumn("cut", F.explode(F.array(index + before, index, index - after))).where(
         (cut % spacing == 0) & cut.between(spacing, F.col("length") - spacing)
     )
-    ascending = F.sort_array(F.collect_list("key"))
-    return marks.agg(F.transform(ascending, lambda key: F.to_json(key, _EXACT_JSON))).first()[0]
+    ascending = F.transform(F.sort_array(F.collect_list("key")), lambda key: F.to_json(key, _EXACT_JSON))
+    return marks.agg(ascending, F.collect_set("series")).first()

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barsmith.audits.availability import revision_history, revisions_as_of
+from barsmith.functions.times import Moment
 from barsmith.plans.intake import BarHistory, combine_inputs, quarantine_bars, run_intake, store_revisions
 from barsmith.queries import shared_sql as sql
 from barsmith.queries.csv_exports import CSV_ROWS
@@ -103,3 +105,13 @@ starts AS (
 SELECT event_ts, symbol, row_number() OVER w AS revision, open, high, low, close, volume, snapshot_id,
        ingested_at AS known_from, lead(ingested_at) OVER w AS known_to
 FROM starts WINDOW w AS (PARTITION BY symbol, event_ts ORDER BY ingested_at, row_id)"""
+
+
+def bars_as_of(spark: SparkSession, data_dir: str, moment: Moment = "2025-07-01T00:00:00Z") -> DataFrame:
+    """The bars as they stood at a past moment, for a backtest. ``known_to`` says when one was later restated."""
+    return revisions_as_of(revision_history(Inputs(spark, data_dir).deliveries()), moment)
+
+
+BARS_AS_OF_SQL = f"""
+WITH known AS (SELECT * FROM ({BAR_REVISION_HISTORY_SQL}) WHERE known_from <= TIMESTAMPTZ '2025-07-01 00:00:00+00')
+{sql.latest("known", "symbol, event_ts", "revision DESC")}"""

@@ -108,7 +108,8 @@ def feature_label_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 FEATURE_LABEL_CORRELATION_SQL = f"""
 WITH {sql.LABELS}, {sql.DESK_FEATURES},
 ranked AS (
-    SELECT feature_set_version, feature, value AS x, target_next_day_abs_return AS y,
+    SELECT feature_set_version, feature, target_next_day_abs_return AS y,
+           value - min(value) OVER (PARTITION BY feature_set_version, feature) AS x,
            {sql.mean_rank("value", "feature_set_version, feature")} AS x_rank,
            {sql.mean_rank("target_next_day_abs_return", "feature_set_version, feature")} AS y_rank
     FROM ({sql.desk_values("current_features")}) JOIN next_moves USING (symbol, event_ts))

@@ -12,6 +12,8 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job runs the same expressions in many steps and batches; the default cache of 100 recompiles them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
@@ -29,6 +31,8 @@ def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = N
         "spark.sql.shuffle.partitions": "8",
         # Listing a local disk directly is quicker than starting a job for it.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+        # With one class loader for all sessions, a restarted stream finds its compiled code again.
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     return get_session(settings={**local, **(settings or {})})

@@ -8,13 +8,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsmith.functions.scalar import computed_once
 from barsmith.operators.joins import join_lookup
 from barsmith.schemas import BAR_COLUMNS, BAR_TIMES, PRICES
 from barsmith.sources.csv_files import Exports, read_csv_lines
 from barsmith.storage.scratch import materialize
 
-# A cell and the comma after it: in quotes, with "" for a quote, or else bare.
-CELL_PATTERN = r'("(?:[^"]++|"")*+"|[^,]*+),'
+# A cell and the comma after it. The group is the text between quotes, with "" for a quote, or bare text.
+CELL_PATTERN = r'"?((?<=")(?:[^"]++|"")*+(?=",)|[^,]*+)"?,'
 # The forms in which each kind of value can be read.
 TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\d(T\d\d:\d\d:\d\dZ)?\z"
 NUMBER_PATTERN = r"\A([+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?|-?inf)\z"
@@ -53,19 +54,16 @@ def read_bars_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 def parse_exports(lines: DataFrame) -> CsvExports:
     """Parse numbered lines. An export's first line is its header and every other non-empty one is data."""
     headers = materialize(_headers(lines))
-    places = F.array(*(F.array_position("names", name).cast("int") - 1 for name in BAR_COLUMNS))
-    bindings = headers.select("file_id", "header_line_no", places.alias("places"))
-    data = (
+    places = {cell_column(name): F.array_position("names", name).cast("int") - 1 for name in BAR_COLUMNS}
+    bindings = headers.select("file_id", "header_line_no", *(place.alias(name) for name, place in places.items()))
+    cells = (
         join_lookup(lines.where(F.col("line_text") != ""), bindings, ["file_id"])
         .where(F.col("line_no") != F.col("header_line_no"))
-        .withColumn("cells", _split_cells(F.col("line_text")))
+        .select("file_id", "line_no", *places, computed_once({"cells": _split_cells(F.col("line_text"))}))
+        .select("file_id", "line_no", *(_unescape(F.get("cells", name)).alias(name) for name in places))
+        .withColumns({name: F.when(~F.col(name).isin(*MISSING_CELLS), F.col(name)) for name in places})
     )
-    cells = {
-        cell_column(name): _present(_unquote(F.get("cells", F.col("places")[index])))
-        for index, name in enumerate(BAR_COLUMNS)
-    }
-    values = [_read_cell(name).alias(name) for name in BAR_COLUMNS]
-    return CsvExports(headers, data.withColumns(cells).select("file_id", "line_no", *values, *cells))
+    return CsvExports(headers, cells.select("*", computed_once({name: _read_cell(name) for name in BAR_COLUMNS})))
 
 
 def cell_column(name: str) -> str:
@@ -118,7 +116,7 @@ def _headers(lines: DataFrame) -> DataFrame:
     return firsts.select(
         "file_id",
         "header_line_no",
-        F.when(header == "", F.array()).otherwise(F.transform(_split_cells(header), _unquote)).alias("names"),
+        F.when(header == "", F.array()).otherwise(F.transform(_split_cells(header), _unescape)).alias("names"),
         (F.col("n_lines") - (header != "").cast("long")).alias("n_data_lines"),
     )
 
@@ -128,13 +126,8 @@ def _split_cells(line: Column) -> Column:
     return F.when(line.contains('"'), quoted_cells).otherwise(F.split(line, ",", -1))
 
 
-def _unquote(cell: Column) -> Column:
-    inside = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.startswith('"') & cell.endswith('"'), inside).otherwise(cell)
-
-
-def _present(cell: Column) -> Column:
-    return F.when(~cell.isin(*MISSING_CELLS), cell)
+def _unescape(cell: Column) -> Column:
+    return F.replace(cell, F.lit('""'), F.lit('"'))
 
 
 def _read_cell(name: str) -> Column:

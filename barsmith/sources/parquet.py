@@ -26,7 +26,7 @@ class BarSnapshots:
     def store(self, bars: DataFrame) -> None:
         """Store each data version in ``bars``, replacing an earlier copy of it."""
         BAR_CONTRACT.require_schema(bars)
-        self._table.publish(bars.hint("rebalance", "snapshot_id"))
+        self._table.publish(bars)
 
     def load(self, snapshot_id: str | None) -> DataFrame:
         """One data version, without listing or opening the others. An unknown one has no rows."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -25,8 +26,12 @@ class Folder:
     def find(self, pattern: str) -> list[str]:
         """The entries that match a wildcard pattern, as sorted paths relative to this folder."""
         depth = pattern.count("/") + 1
-        found = self._file_system.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}"))
-        return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found or ())
+        return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in self._glob(pattern)]
+
+    def find_last(self, pattern: str) -> str | None:
+        """The name that sorts last among the files that match a wildcard pattern, if any do."""
+        entries = self._glob(pattern)
+        return entries[-1].getPath().getName() if entries else None
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -48,6 +53,9 @@ class Folder:
         if self._file_system.exists(target) or not self._file_system.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name}")
 
+    def _glob(self, pattern: str) -> Sequence:
+        return self._file_system.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}")) or ()
+
 
 class TemporaryFolder(Folder):
     """A new, uniquely named folder inside ``parent``, kept until it is removed or the session ends.

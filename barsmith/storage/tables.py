@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barsmith.operators.small_tables import small_table
 from barsmith.storage.files import Folder, escape_glob
 from barsmith.storage.layouts import Layout
 
@@ -57,8 +58,8 @@ class StoredTable:
 
     def current(self) -> Commit:
         """The newest commit. Its number is 0 if nothing has been published."""
-        names = self._commits.find("*.json")
-        return Commit(**json.loads(self._commits.read_text(names[-1]))) if names else Commit()
+        newest = self._commits.find_last("*.json")
+        return Commit(**json.loads(self._commits.read_text(newest))) if newest else Commit()
 
     def exists(self) -> bool:
         """Whether anything, even an empty result, has been published."""
@@ -156,6 +157,8 @@ class StoredTable:
         return folder.find("/".join(f"{level}=*" for level in self.layout))
 
     def _scan(self, schema: str, folders: Sequence[str]) -> DataFrame:
+        columns = StructType.fromJson(json.loads(schema))
+        if not folders:
+            return small_table(self.spark, [], columns)
         paths = [escape_glob(f"{self.path}/data/{folder}") for folder in folders]
-        reader = self.spark.read.schema(StructType.fromJson(json.loads(schema)))
-        return reader.parquet(*paths, recursiveFileLookup=True)
+        return self.spark.read.schema(columns).parquet(*paths, recursiveFileLookup=True)

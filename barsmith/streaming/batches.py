@@ -15,7 +15,7 @@ FILES_PER_BATCH = 10_000
 
 
 def read_parquet_stream(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The rows of the Parquet files that appear in a folder, oldest file first."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)

@@ -10,6 +10,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from barsmith.operators.python_tasks import in_utc
+
 TABLES = ("market_bars", "curated_bars", "csv_lines", "feature_rows", "prediction_log", "model_registry", "eval_folds")
 
 
@@ -27,7 +29,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, with instants in UTC."""
     arrow = table.toArrow() if isinstance(table, DataFrame) else table
-    return list(zip(*(column.to_pylist() for column in arrow.columns)))
+    return list(zip(*(column.to_pylist() for column in in_utc(arrow).columns)))
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | Iterable[tuple]) -> None:
