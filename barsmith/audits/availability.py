@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.contracts.acceptance import valid_bars
-from barsmith.functions.scalar import any_of, first_name_where, holds
+from barsmith.functions.neighbours import Neighbours
+from barsmith.functions.scalar import all_of, any_of, first_name_where, holds
 from barsmith.functions.times import Moment, instant
 from barsmith.operators.joins import join_salted
 from barsmith.operators.keys import with_full_key
-from barsmith.operators.windows import later_min, running_sum, with_neighbours, with_totals
+from barsmith.operators.windows import along_symbols, later_min, running_sum, with_neighbours, with_totals
 from barsmith.schemas import BAR_KEY, BAR_PRECEDENCE, BAR_VALUES, SNAPSHOT_METADATA
 from barsmith.storage.scratch import materialize
 
@@ -21,17 +22,16 @@ def late_inputs(bars: DataFrame, lookback: int) -> DataFrame:
     Their features could not have been computed before ``available_at``.
     """
 
-    def arrivals(window: WindowSpec) -> dict[str, Column]:
-        inputs = [F.lag("ingested_at", back).over(window) for back in range(1, lookback + 1)]
+    def arrivals(around: Neighbours) -> dict[str, Column]:
+        own = F.col("ingested_at")
+        inputs = [around.back("ingested_at", rows) for rows in range(1, lookback + 1)]
         return {
-            "n_late_inputs": sum((arrived > F.col("ingested_at")).cast("long") for arrived in inputs),
-            "available_at": F.max("ingested_at").over(window.rowsBetween(-lookback, -1)),
+            "n_late_inputs": sum((arrived > own).cast("long") for arrived in inputs),
+            "available_at": F.greatest(own, *inputs),
         }
 
-    counted = with_neighbours(bars, ["symbol"], ["event_ts"], arrivals, before=lookback)
-    return counted.where(F.col("n_late_inputs") > 0).select(
-        "event_ts", "symbol", "ingested_at", "n_late_inputs", "available_at"
-    )
+    affected = along_symbols(bars, arrivals).where(F.col("n_late_inputs") > 0)
+    return affected.select("event_ts", "symbol", "ingested_at", "n_late_inputs", "available_at")
 
 
 def revision_history(deliveries: DataFrame) -> DataFrame:
@@ -39,11 +39,12 @@ def revision_history(deliveries: DataFrame) -> DataFrame:
 
     A valid row that repeats the prices and volume of the one before it is a resend, not a version.
     """
+
+    def restates(around: Neighbours) -> dict[str, Column]:
+        return {"is_new": ~holds(all_of(F.col(name) == around.back(name) for name in BAR_VALUES))}
+
     valid = valid_bars(deliveries)
-    values = F.struct(*BAR_VALUES)
-    flagged = with_neighbours(
-        valid, BAR_KEY, BAR_PRECEDENCE, lambda window: {"is_new": ~values.eqNullSafe(F.lag(values).over(window))}, before=1
-    )
+    flagged = with_neighbours(valid, BAR_KEY, BAR_PRECEDENCE, restates)
     periods = {
         "revision": running_sum(F.col("is_new").cast("long")),
         "known_to": later_min(F.when(F.col("is_new"), F.col("ingested_at"))),

@@ -133,4 +133,10 @@ def _table_rules(schema: StructType) -> list[Rule]:
     return list(rules)
 
 
-BAR_CONTRACT = Contract("bars", BAR_KEY, lambda schema: BAR_FAMILIES, _table_rules)
+BAR_CONTRACT = Contract(
+    name="bars",
+    key=BAR_KEY,
+    expected_columns=lambda schema: BAR_FAMILIES,
+    rules=_table_rules,
+    is_valid_row=lambda schema: is_valid_bar(),
+)

@@ -61,11 +61,16 @@ class Contract:
     expected_columns: Callable[[T.StructType], Mapping[str, str]]
     """The type family of each column that a table of this schema must have."""
     rules: Callable[[T.StructType], Sequence[Rule]]
+    is_valid_row: Callable[[T.StructType], Column]
+    """One compact test for all the rules that judge rows one by one."""
+
+    def fits(self, schema: T.StructType) -> bool:
+        """Whether all expected columns are there and of their type family."""
+        return all(column_status(schema, *expected) == "ok" for expected in self.expected_columns(schema).items())
 
     def require_schema(self, table: DataFrame) -> None:
         """Raise for the first absent or mistyped column. No data is read."""
-        expected = self.expected_columns(table.schema)
-        if any(column_status(table.schema, name, family) != "ok" for name, family in expected.items()):
+        if not self.fits(table.schema):
             raise ContractViolation(next(rule.message for rule in self.rules(table.schema) if rule.name == SCHEMA))
 
     def row_rules(self, table: DataFrame) -> list[Rule]:

@@ -70,4 +70,10 @@ def _ordered_rules(schema: StructType) -> Iterator[Rule]:
         yield Rule("nonfinite", name, MESSAGES["nonfinite"].format(name), ~is_finite(column(name)))
 
 
-SNAPSHOT_CONTRACT = Contract("features", SNAPSHOT_KEY, _expected_columns, lambda schema: list(_ordered_rules(schema)))
+SNAPSHOT_CONTRACT = Contract(
+    name="features",
+    key=SNAPSHOT_KEY,
+    expected_columns=_expected_columns,
+    rules=lambda schema: list(_ordered_rules(schema)),
+    is_valid_row=is_valid_feature_row,
+)

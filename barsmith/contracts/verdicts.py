@@ -19,6 +19,7 @@ from barsmith.contracts.order import (
     with_previous_key,
 )
 from barsmith.contracts.rules import DUPLICATE_KEY, ROW_ORDER, SCHEMA, TIME_ORDER, Contract, ContractViolation, Rule
+from barsmith.contracts.screening import is_sound_and_ascending
 from barsmith.contracts.snapshots import SNAPSHOT_CONTRACT
 from barsmith.operators.joins import join_lookup
 from barsmith.operators.keys import repeated_keys
@@ -44,6 +45,9 @@ def validate_feature_snapshot(snapshot: DataFrame, *, position: Position = RowOr
 
 def validate(table: DataFrame, contract: Contract, *, position: Position, by: Sequence[str] = ()) -> None:
     """Raise the first failure of a table or, with ``by``, of the first delivery in it that fails."""
+    can_screen = isinstance(position, RowOrder) and contract.fits(table.schema)
+    if can_screen and is_sound_and_ascending(table, contract.is_valid_row(table.schema), position, by):
+        return
     failed = verdicts(table, contract, position=position, by=by).where(~F.col("passed"))
     first = failed.agg(F.min(F.struct(*by, "message"))["message"]).first()[0]
     if first is not None:

@@ -83,7 +83,7 @@ def validated_snapshot(snapshot: DataFrame) -> DataFrame:
 
 def with_features(bars: DataFrame, feature_set: FeatureSet, within: Sequence[str] = ()) -> DataFrame:
     """Every bar with its features, defined or not. With ``within``, each group has series of its own."""
-    return with_neighbours(bars, [*within, "symbol"], ["event_ts"], feature_set.columns, before=feature_set.lookback)
+    return with_neighbours(bars, [*within, "symbol"], ["event_ts"], feature_set.columns)
 
 
 def feature_rows(

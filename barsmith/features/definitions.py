@@ -8,22 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
+from functools import cached_property
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from barsmith.functions.rolling import relative_change, rolling_deviation, rolling_mean, rolling_zscore
-from barsmith.functions.scalar import as_double
+from barsmith.functions.neighbours import Neighbours
+from barsmith.functions.scalar import as_double, divide
 from barsmith.schemas import BAR_COLUMNS, LOAD_COLUMNS, SNAPSHOT_METADATA
 
-
-@dataclass(frozen=True)
-class Feature:
-    """A formula over a symbol's ordered bars."""
-
-    lookback: int
-    """How many bars before the current one the formula reads."""
-    over: Callable[[WindowSpec], Column]
+Feature = Callable[[Neighbours], Column]
+"""A formula over a bar and the earlier bars of its symbol."""
 
 
 @dataclass(frozen=True)
@@ -45,55 +40,59 @@ class FeatureSet:
         """The feature columns, in output order."""
         return tuple(self.features)
 
-    @property
+    @cached_property
     def lookback(self) -> int:
-        """How many bars at the start of each series have no row."""
-        return max(feature.lookback for feature in self.features.values())
-
-    def columns(self, window: WindowSpec) -> dict[str, Column]:
-        """Every feature as an expression over a symbol's ordered window."""
-        return {name: feature.over(window).cast("double") for name, feature in self.features.items()}
+        """How many earlier bars the features read. Reading a later one is an error."""
+        bars = Neighbours()
+        for name, feature in self.features.items():
+            feature(bars)
+            if bars.after:
+                raise ValueError(f"{name} looks ahead, so it is a label and not a feature")
+        return bars.before
+
+    def columns(self, bars: Neighbours) -> dict[str, Column]:
+        """Every feature as an expression."""
+        bars.reach(self.lookback, 0)
+        return {name: feature(bars).cast("double") for name, feature in self.features.items()}
 
     def as_version(self, version: str | None) -> FeatureSet:
         """The same features under another version; ``None`` keeps this one."""
         return self if version is None else replace(self, version=version)
 
 
-def trailing_return(bars: int) -> Feature:
-    """The close over the close ``bars`` earlier, minus 1."""
-    _require_at_least(bars, 1)
-    return Feature(bars, lambda window: relative_change(as_double("close"), window, bars))
+def trailing_return(length: int) -> Feature:
+    """The close over the close ``length`` bars earlier, minus 1."""
+    _require_at_least(length, 1)
+    return lambda bars: bars.history("close").returns(length).now
 
 
-def volume_change(bars: int) -> Feature:
-    """The volume over the volume ``bars`` earlier, minus 1. After a zero it is infinite, or NaN for 0/0."""
-    _require_at_least(bars, 1)
-    return Feature(bars, lambda window: relative_change(as_double("volume"), window, bars))
+def volume_change(length: int) -> Feature:
+    """The volume over that ``length`` bars earlier, minus 1. After a zero it is infinite, or NaN for 0/0."""
+    _require_at_least(length, 1)
+    return lambda bars: divide(as_double("volume"), bars.history("volume").at(length)) - 1
 
 
-def close_to_average(bars: int) -> Feature:
-    """The close over the mean of the last ``bars`` closes: a plain ratio, near 1."""
-    _require_at_least(bars, 1)
-    return Feature(
-        bars - 1, lambda window: F.try_divide(as_double("close"), rolling_mean(as_double("close"), window, bars))
-    )
+def close_to_average(length: int) -> Feature:
+    """The close over the mean of the last ``length`` closes: a plain ratio, near 1."""
+    _require_at_least(length, 1)
+    return lambda bars: F.try_divide(as_double("close"), bars.history("close").mean(length))
 
 
-def volatility(bars: int) -> Feature:
-    """The sample deviation of the last ``bars`` one-bar returns, not annualised."""
-    _require_at_least(bars, 2)
-    return Feature(bars, lambda window: rolling_deviation(trailing_return(1).over(window), window, bars))
+def volatility(length: int) -> Feature:
+    """The sample deviation of the last ``length`` one-bar returns, not annualised."""
+    _require_at_least(length, 2)
+    return lambda bars: bars.history("close").returns().deviation(length)
 
 
-def volume_zscore(bars: int) -> Feature:
-    """How unusual the volume is among the last ``bars`` volumes; undefined if they are all equal."""
-    _require_at_least(bars, 2)
-    return Feature(bars - 1, lambda window: rolling_zscore(as_double("volume"), window, bars))
+def volume_zscore(length: int) -> Feature:
+    """How unusual the volume is among the last ``length`` volumes; undefined if they are all equal."""
+    _require_at_least(length, 2)
+    return lambda bars: bars.history("volume").zscore(length)
 
 
 def within_bar(formula: Callable[[], Column]) -> Feature:
     """A feature that needs no history."""
-    return Feature(0, lambda window: formula())
+    return lambda bars: formula()
 
 
 def intraday_return() -> Column:
@@ -111,9 +110,9 @@ def relative_range() -> Column:
     return F.try_divide(absolute_range(), as_double("close"))
 
 
-def _require_at_least(bars: int, least: int) -> None:
-    if bars < least:
-        raise ValueError(f"this feature needs a length of at least {least}, not {bars}")
+def _require_at_least(length: int, least: int) -> None:
+    if length < least:
+        raise ValueError(f"this feature needs a length of at least {least}, not {length}")
 
 
 BASIC_FEATURES = FeatureSet(

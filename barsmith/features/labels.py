@@ -5,13 +5,14 @@ A label is keyed by the earlier bar. The next bar is the next row of the series,
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.contracts.order import Position
 from barsmith.contracts.verdicts import validate_market_bars
+from barsmith.functions.neighbours import Neighbours
 from barsmith.functions.scalar import as_double, divide, nan_to_null
-from barsmith.operators.windows import with_neighbours
+from barsmith.operators.windows import along_symbols, with_neighbours
 from barsmith.schemas import ABS_RETURN_LABEL, BAR_KEY, DIRECTION_LABEL
 
 LABEL_METADATA = ("event_ts", "symbol", "snapshot_id")
@@ -42,26 +43,25 @@ def build_next_day_direction_labels(
     """
     order = ["_untimed", "event_ts", *(["snapshot_id", "close"] if position is None else [position])]
     bars = market_bars.where(F.col("symbol").isNotNull()).withColumn("_untimed", F.col("event_ts").isNull())
-    labelled = with_neighbours(bars, ["symbol"], order, label_columns, after=1).where(has_labels())
+    labelled = with_neighbours(bars, ["symbol"], order, label_columns).where(has_labels())
     if ordered:
         labelled = labelled.orderBy("symbol", *order)
     return labelled.select(*LABEL_METADATA, DIRECTION_LABEL)
 
 
-def next_bar_columns(window: WindowSpec) -> dict[str, Column]:
+def next_bar_columns(bars: Neighbours) -> dict[str, Column]:
     """The next bar's time and close, and the signed return to it; null where there is none."""
-    close = as_double("close")
-    next_close = F.lead(close).over(window)
+    next_close = bars.ahead("close").cast("double")
     return {
-        "next_event_ts": F.lead("event_ts").over(window),
+        "next_event_ts": bars.ahead("event_ts"),
         "next_close": next_close,
-        "next_day_return": nan_to_null(divide(next_close, close) - 1),
+        "next_day_return": nan_to_null(divide(next_close, as_double("close")) - 1),
     }
 
 
-def label_columns(window: WindowSpec) -> dict[str, Column]:
+def label_columns(bars: Neighbours) -> dict[str, Column]:
     """Both labels, and ``label_ts``, the time at which they become known."""
-    following = next_bar_columns(window)
+    following = next_bar_columns(bars)
     return {
         "label_ts": following["next_event_ts"],
         ABS_RETURN_LABEL: F.abs(following["next_day_return"]),
@@ -71,13 +71,12 @@ def label_columns(window: WindowSpec) -> dict[str, Column]:
 
 def with_next_bar(bars: DataFrame) -> DataFrame:
     """Every bar with :func:`next_bar_columns`."""
-    return with_neighbours(bars, ["symbol"], ["event_ts"], next_bar_columns, after=1)
+    return along_symbols(bars, next_bar_columns)
 
 
 def label_rows(bars: DataFrame) -> DataFrame:
     """Both labels of every bar that has a next bar."""
-    labelled = with_neighbours(bars, ["symbol"], ["event_ts"], label_columns, after=1)
-    return labelled.where(has_labels()).select(*LABEL_METADATA, *LABEL_VALUES)
+    return along_symbols(bars, label_columns).where(has_labels()).select(*LABEL_METADATA, *LABEL_VALUES)
 
 
 def has_labels() -> Column:

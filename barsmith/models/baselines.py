@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.features.definitions import trailing_return
 from barsmith.features.labels import label_columns
+from barsmith.functions.neighbours import Neighbours
 from barsmith.models.examples import TEST, TRAIN, has_role
 from barsmith.models.walk_forward import error_metrics
 from barsmith.operators.decay import with_decayed_sum
 from barsmith.operators.joins import join_lookup
-from barsmith.operators.windows import with_neighbours
+from barsmith.operators.windows import along_symbols
 from barsmith.schemas import ABS_RETURN_LABEL, DIRECTION_LABEL
 from barsmith.storage.scratch import materialize
 
@@ -46,14 +46,12 @@ def ewma_forecasts(bars: DataFrame, decay: float = 0.94) -> DataFrame:
     The mean starts at a symbol's first return, which therefore enters with full weight.
     """
 
-    def moves(window: WindowSpec) -> dict[str, Column]:
-        weight = F.when(F.lag("event_ts", 2).over(window).isNull(), 1.0).otherwise(1 - decay)
-        return {
-            "weighted_move": weight * F.abs(trailing_return(1).over(window)),
-            ABS_RETURN_LABEL: label_columns(window)[ABS_RETURN_LABEL],
-        }
+    def moves(around: Neighbours) -> dict[str, Column]:
+        returns = around.history("close").returns()
+        weight = F.when(returns.at(1).isNull(), 1.0).otherwise(1 - decay)
+        return {"weighted_move": weight * F.abs(returns.now), **label_columns(around)}
 
-    rows = with_neighbours(bars, ["symbol"], ["event_ts"], moves, before=2, after=1)
-    rows = rows.select("event_ts", "symbol", "weighted_move", ABS_RETURN_LABEL).where("weighted_move IS NOT NULL")
+    moved = along_symbols(bars, moves).where(F.col("weighted_move").isNotNull())
+    rows = moved.select("event_ts", "symbol", "weighted_move", ABS_RETURN_LABEL)
     averaged = with_decayed_sum(materialize(rows), ["symbol"], "event_ts", "weighted_move", decay, "forecast")
     return averaged.select("event_ts", "symbol", "forecast", ABS_RETURN_LABEL)

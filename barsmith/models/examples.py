@@ -11,7 +11,7 @@ from barsmith.features.labels import LABEL_METADATA, LABEL_VALUES, has_labels, l
 from barsmith.functions.scalar import column, first_name_where
 from barsmith.functions.times import time_span, utc_date
 from barsmith.operators.joins import join_lookup
-from barsmith.operators.windows import with_neighbours
+from barsmith.operators.windows import along_symbols
 from barsmith.schemas import BAR_KEY, feature_columns
 
 TRAIN, TEST, PURGED = "train", "test", "purged"
@@ -25,14 +25,7 @@ def pair_with_labels(snapshot: DataFrame, labels: DataFrame) -> DataFrame:
 
 def examples_from_bars(bars: DataFrame, feature_set: FeatureSet = POINT_IN_TIME_FEATURES) -> DataFrame:
     """The same examples in one pass over the bars, for when neither table is needed by itself."""
-    computed = with_neighbours(
-        bars,
-        ["symbol"],
-        ["event_ts"],
-        lambda window: feature_set.columns(window) | label_columns(window),
-        before=feature_set.lookback,
-        after=1,
-    )
+    computed = along_symbols(bars, lambda around: feature_set.columns(around) | label_columns(around))
     complete = computed.where(all_finite(feature_set) & has_labels())
     return complete.select(*LABEL_METADATA, *map(column, feature_set.names), *LABEL_VALUES)
 

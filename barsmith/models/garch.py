@@ -16,11 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barsmith.features.definitions import trailing_return
 from barsmith.operators.decay import decayed_sums, map_slices_with_history
 from barsmith.operators.joins import join_lookup
 from barsmith.operators.python_tasks import ship_with_tasks
-from barsmith.operators.windows import with_neighbours
+from barsmith.operators.windows import along_symbols
 from barsmith.storage.scratch import materialize
 
 ship_with_tasks(__name__)
@@ -42,9 +41,7 @@ def fit_garch(bars: DataFrame, min_returns: int = 100) -> DataFrame:
 
     Symbols with too few returns, or whose close never moves, get no row.
     """
-    returns = with_neighbours(
-        bars, ["symbol"], ["event_ts"], lambda window: {"square": trailing_return(1).over(window) ** 2}, before=1
-    )
+    returns = along_symbols(bars, lambda around: {"square": around.history("close").returns().now ** 2})
     squares = materialize(returns.select("symbol", "event_ts", "square").where("square IS NOT NULL"))
     symbols = squares.groupBy("symbol").agg(F.count("*").alias("n_returns"), F.avg("square").alias("mean_square"))
     fitted = materialize(symbols.where((F.col("n_returns") >= min_returns) & (F.col("mean_square") > 0)))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.functions.rolling import rolling_mean
 from barsmith.functions.times import utc_date, utc_month
 from barsmith.monitoring.profiles import QUANTILE_ACCURACY
 from barsmith.operators.joins import join_lookup
@@ -15,13 +14,10 @@ from barsmith.storage.scratch import materialize
 
 def rolling_error(scored: DataFrame, length: int = 20) -> DataFrame:
     """Add ``rolling_mae``, a model's mean absolute error over its last ``length`` predictions for the symbol."""
+    errors = materialize(scored).withColumn("_error", _absolute_error())
     return with_neighbours(
-        materialize(scored),
-        ["symbol", "model_id"],
-        ["event_ts"],
-        lambda window: {"rolling_mae": rolling_mean(_absolute_error(), window, length)},
-        before=length - 1,
-    )
+        errors, ["symbol", "model_id"], ["event_ts"], lambda around: {"rolling_mae": around.history("_error").mean(length)}
+    ).drop("_error")
 
 
 def daily_errors(scored: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Ordered windows over series of any length.
 
-Both operators give what a plain ``Window.partitionBy(by).orderBy(order)`` would, with one shuffle
+These operators give what a plain ``Window.partitionBy(by).orderBy(order)`` would, with one shuffle
 of the rows, but work on long series slice by slice (see :mod:`barsmith.operators.slices`).
 """
 
@@ -13,39 +13,31 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from barsmith.functions.neighbours import Formulas, Neighbours
+from barsmith.functions.scalar import column, computed_once
 from barsmith.operators.slices import IS_COPY, SLICE, Slicing, plan_slices
 
-WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
-
 _SLICE_ID = "_slice_id"
 _CARRY = "_carry"
 
 
-def with_neighbours(
-    rows: DataFrame,
-    by: Sequence[str],
-    order: Sequence[str],
-    columns: WindowColumns,
-    *,
-    before: int = 0,
-    after: int = 0,
-) -> DataFrame:
-    """Add window columns that look at most ``before`` rows back and ``after`` rows ahead.
-
-    ``columns`` is given the ordered window and returns the new columns by name.
-    """
-    slicing = plan_slices(rows, by, order, before=before, after=after)
-    computed = slicing.assign_with_overlap(rows).withColumns(dict(columns(slicing.window)))
-    return computed.where(~F.col(IS_COPY)).drop(SLICE, IS_COPY)
+def with_neighbours(rows: DataFrame, by: Sequence[str], order: Sequence[str], formulas: Formulas) -> DataFrame:
+    """Add columns that are computed from a fixed number of rows before and after each row."""
+    neighbours = Neighbours()
+    columns = formulas(neighbours)
+    slicing = plan_slices(rows, by, order, before=neighbours.before, after=neighbours.after)
+    fetched = neighbours.fetch(slicing.assign_with_overlap(rows), slicing.window).where(~F.col(IS_COPY))
+    return fetched.select(*map(column, rows.columns), computed_once(columns))
 
 
 def with_previous(rows: DataFrame, by: Sequence[str], order: Sequence[str], names: Sequence[str]) -> DataFrame:
     """Add ``previous_<name>``, the value in the row before, for each of ``names``."""
+    return with_neighbours(rows, by, order, lambda around: {f"previous_{name}": around.back(name) for name in names})
 
-    def lagged(window: WindowSpec) -> dict[str, Column]:
-        return {f"previous_{name}": F.lag(name).over(window) for name in names}
 
-    return with_neighbours(rows, by, order, lagged, before=1)
+def along_symbols(bars: DataFrame, formulas: Formulas) -> DataFrame:
+    """:func:`with_neighbours` over each symbol's bars in order of time."""
+    return with_neighbours(bars, ["symbol"], ["event_ts"], formulas)
 
 
 class Span(enum.Enum):

@@ -1,26 +1,26 @@
 """Keeping stored features and labels current as new, late and restated bars come in.
 
-A row that reads ``before`` bars back and ``after`` bars ahead can only be changed by a bar within that
-reach. A refresh loads the neighbourhood of the delivered bars, recomputes the rows they reach, and
+A row reads a fixed number of bars before and after its own, and only a bar within that reach can
+change it. A refresh loads the neighbourhood of the delivered bars, recomputes the rows they reach, and
 rewrites the months in which something really changed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.contracts.acceptance import valid_bars
 from barsmith.features.builders import all_finite, snapshot_columns
 from barsmith.features.definitions import FeatureSet
 from barsmith.features.labels import LABEL_METADATA, LABEL_VALUES, has_labels, label_columns
+from barsmith.functions.neighbours import Formulas, Neighbours, reach_of
 from barsmith.functions.scalar import first_name_where
 from barsmith.functions.times import Moment
 from barsmith.operators.joins import join_lookup
-from barsmith.operators.windows import with_neighbours
+from barsmith.operators.windows import along_symbols
 from barsmith.plans.current_bars import CurrentBars, with_month
 from barsmith.schemas import BAR_KEY
 from barsmith.storage.layouts import by_month, label_of
@@ -36,9 +36,7 @@ class DerivedTable:
 
     bars: CurrentBars
     table: StoredTable
-    before: int
-    after: int
-    window_columns: Callable[[WindowSpec], dict[str, Column]]
+    formulas: Formulas
     has_row: Column
     output: list[Column]
 
@@ -63,7 +61,7 @@ class DerivedTable:
         return compared
 
     def _build(self) -> DataFrame:
-        computed = self._with_window(self.bars.table.read(), self.window_columns)
+        computed = along_symbols(self.bars.table.read(), self.formulas)
         stored = self.table.overwrite(computed.where(self.has_row).select(*self.output))
         absent = F.lit(None).cast(stored.schema)
         return stored.select(*BAR_KEY, F.struct("*").alias("new"), absent.alias("old"), F.lit("insert").alias("change"))
@@ -71,29 +69,23 @@ class DerivedTable:
     def _recompute(self, deliveries: DataFrame) -> DataFrame:
         """The ``new`` row, or null, of each bar that a delivered bar reaches."""
         delivered = materialize(valid_bars(deliveries).select(*BAR_KEY).distinct())
-        reach = self.before + self.after
-        context = self.bars.around(with_month(delivered), before=reach, after=reach)
+        before, after = reach_of(self.formulas)
+        context = self.bars.around(with_month(delivered), before=before + after, after=before + after)
         flagged = join_lookup(context, delivered.withColumn("_delivered", F.lit(True)), BAR_KEY, "left")
 
-        def columns(window: WindowSpec) -> dict[str, Column]:
-            reached = F.max("_delivered").over(window.rowsBetween(-self.before, self.after))
-            return {**self.window_columns(window), "_reached": reached}
+        def formulas(around: Neighbours) -> dict[str, Column]:
+            return {**self.formulas(around), "_reached": around.over(F.max("_delivered"), before=before, after=after)}
 
-        rows = self._with_window(flagged, columns).where("_reached")
+        rows = along_symbols(flagged, formulas).where("_reached")
         return rows.select(*BAR_KEY, F.when(self.has_row, F.struct(*self.output)).alias("new"))
 
-    def _with_window(self, bars: DataFrame, columns: Callable[[WindowSpec], dict[str, Column]]) -> DataFrame:
-        return with_neighbours(bars, ["symbol"], ["event_ts"], columns, before=self.before, after=self.after)
-
 
 def live_features(warehouse: Warehouse, feature_set: FeatureSet, generated_at: Moment | None = None) -> DerivedTable:
     """The finite rows of a feature set. A row keeps its ``generated_at`` until its values change."""
     return DerivedTable(
         CurrentBars(warehouse),
         warehouse.table(f"features/live/{label_of(feature_set.version)}", by_month(), BAR_KEY),
-        before=feature_set.lookback,
-        after=0,
-        window_columns=feature_set.columns,
+        formulas=feature_set.columns,
         has_row=all_finite(feature_set),
         output=snapshot_columns(feature_set, generated_at),
     )
@@ -104,9 +96,7 @@ def live_labels(warehouse: Warehouse) -> DerivedTable:
     return DerivedTable(
         CurrentBars(warehouse),
         warehouse.table("labels/live", by_month(), BAR_KEY),
-        before=0,
-        after=1,
-        window_columns=label_columns,
+        formulas=label_columns,
         has_row=has_labels(),
         output=[F.col(name) for name in (*LABEL_METADATA, *LABEL_VALUES)],
     )

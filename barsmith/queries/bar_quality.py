@@ -23,12 +23,16 @@ _CELL_TESTS = [
     ("nonpositive", "$ <= 0", sql.PRICE_NAMES),
     ("negative", "$ < 0", ["volume"]),
 ]
-_BAD_CELLS = " UNION ALL ".join(
-    f"""SELECT row_id, export_id, '{rule}' AS rule, '{name}' AS column_name, {rank} AS rank,
-               {test.replace("$", name)} AS bad FROM market_bars"""
-    for rank, (rule, test, names) in enumerate(_CELL_TESTS)
-    for name in names
-)
+
+
+def _per_cell_test(columns: str) -> str:
+    """For each rule and column in turn, a select over the rows that fail the test."""
+    return " UNION ALL ".join(
+        f"""SELECT '{rule}' AS rule, '{name}' AS column_name, {rank} AS rank, {columns}
+            FROM market_bars WHERE {test.replace("$", name)}"""
+        for rank, (rule, test, names) in enumerate(_CELL_TESTS)
+        for name in names
+    )
 
 
 def bar_export_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +53,7 @@ def bar_contract_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BAR_CONTRACT_REPORT_SQL = f"""
 WITH {_KEYED_BARS}, flagged AS ({sql.with_order_flags("keyed", "true", "row_id")})
-SELECT rule, column_name, count(*) FILTER (bad) AS n_bad FROM ({_BAD_CELLS}) GROUP BY ALL
+SELECT rule, column_name, n_bad FROM ({_per_cell_test("count(*) AS n_bad")})
 UNION ALL SELECT 'ohlc', '*', count(*) FROM market_bars WHERE {sql.HIGH_TOO_LOW} OR {sql.LOW_TOO_HIGH}
 UNION ALL SELECT 'duplicate_key', '*', count(*) - count(DISTINCT (symbol, event_ts)) FROM keyed
 UNION ALL SELECT 'time_order', '*', count(*) FROM flagged WHERE goes_back
@@ -62,7 +66,8 @@ def bar_bad_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BAR_BAD_CELLS_SQL = f"""
-SELECT row_id, export_id, column_name, arg_min(rule, rank) AS rule FROM ({_BAD_CELLS}) WHERE bad GROUP BY ALL"""
+SELECT row_id, export_id, column_name, arg_min(rule, rank) AS rule
+FROM ({_per_cell_test("row_id, export_id")}) GROUP BY ALL"""
 
 
 def bar_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,30 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.contracts.acceptance import valid_bars
 from barsmith.features import definitions
 from barsmith.features.definitions import POINT_IN_TIME_FEATURES
-from barsmith.functions.rolling import rolling_deviation, rolling_mean
-from barsmith.functions.scalar import as_double, is_finite, nan_to_null
-from barsmith.operators.windows import WindowColumns, with_neighbours
+from barsmith.functions.neighbours import Formulas, Neighbours
+from barsmith.functions.scalar import is_finite, nan_to_null
+from barsmith.operators.windows import along_symbols
 from barsmith.queries import shared_sql as sql
 from barsmith.queries.inputs import Inputs
 
 _SERIES = "WINDOW w AS (PARTITION BY symbol ORDER BY event_ts)"
 
 
-def _with_indicators(bars: DataFrame, *names: str, parts: WindowColumns = lambda window: {}) -> DataFrame:
+def _with_indicators(bars: DataFrame, *names: str, parts: Formulas = lambda around: {}) -> DataFrame:
     """Add some of the point-in-time features, and the ``parts`` they are made of."""
-    chosen = {name: POINT_IN_TIME_FEATURES.features[name] for name in names}
 
-    def columns(window: WindowSpec) -> dict[str, Column]:
-        return {**parts(window), **{name: nan_to_null(feature.over(window)) for name, feature in chosen.items()}}
+    def formulas(around: Neighbours) -> dict[str, Column]:
+        return {**parts(around), **{name: nan_to_null(POINT_IN_TIME_FEATURES.features[name](around)) for name in names}}
 
-    lookback = max(feature.lookback for feature in chosen.values())
-    return with_neighbours(bars, ["symbol"], ["event_ts"], columns, before=lookback)
+    return along_symbols(bars, formulas)
 
 
 def trailing_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +44,7 @@ def volume_change(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _with_indicators(
         Inputs(spark, data_dir).bars(),
         "volume_change_1d",
-        parts=lambda window: {"previous_volume": F.lag("volume").over(window)},
+        parts=lambda around: {"previous_volume": around.back("volume")},
     )
     return rows.select("event_ts", "symbol", "volume", "previous_volume", "volume_change_1d")
 
@@ -82,7 +80,7 @@ def moving_average_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
         Inputs(spark, data_dir).table("curated_bars").where(is_finite(close) & (close > 0)),
         "close_to_ma_5d",
         "close_to_ma_10d",
-        parts=lambda window: {f"ma_{length}d": rolling_mean(close, window, length) for length in (5, 10)},
+        parts=lambda around: {f"ma_{length}d": around.history("close").mean(length) for length in (5, 10)},
     )
     return rows.select("event_ts", "symbol", "ma_5d", "ma_10d", "close_to_ma_5d", "close_to_ma_10d")
 
@@ -111,9 +109,9 @@ FROM returns {_SERIES}"""
 def volume_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each bar's volume is, with the five-bar mean and deviation that it is measured against."""
 
-    def parts(window: WindowSpec) -> dict[str, Column]:
-        volume = as_double("volume")
-        return {"volume_mean_5d": rolling_mean(volume, window, 5), "volume_std_5d": rolling_deviation(volume, window, 5)}
+    def parts(around: Neighbours) -> dict[str, Column]:
+        volumes = around.history("volume")
+        return {"volume_mean_5d": volumes.mean(5), "volume_std_5d": volumes.deviation(5)}
 
     rows = _with_indicators(Inputs(spark, data_dir).bars(), "volume_zscore_5d", parts=parts)
     return rows.select("event_ts", "symbol", "volume_mean_5d", "volume_std_5d", "volume_zscore_5d")

@@ -14,6 +14,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job runs the same expressions in many steps and batches; the default cache of 100 recompiles them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only interprets longer methods. A very wide feature set runs faster operator by operator.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.ui.enabled": "false",
 }
 

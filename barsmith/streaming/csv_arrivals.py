@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from barsmith.contracts.csv_exports import CheckedExports
-from barsmith.schemas import BAR_KEY
+from barsmith.operators.small_tables import small_table
+from barsmith.schemas import BAR_KEY, BAR_SCHEMA
 from barsmith.sources.csv_bars import read_csv_exports
 from barsmith.sources.csv_files import Exports
 from barsmith.storage.files import escape_glob
@@ -30,13 +31,15 @@ def watch_csv_folder(
     appear whole, for instance by being moved into the folder.
     """
     spark = warehouse.spark
+    bars = warehouse.table(CSV_BARS, by_month(), BAR_KEY)
+    if not bars.exists():
+        bars.publish(small_table(spark, [], BAR_SCHEMA).select(exports.file_id(F.lit(None).cast("string")).alias("file_id"), "*"))
 
     def process(arrivals: DataFrame, batch_id: int) -> None:
         locations = [escape_glob(location) for (location,) in arrivals.distinct().collect()]
         if not locations:
             return
         checked = CheckedExports(read_csv_exports(spark, locations, exports))
-        bars = warehouse.table(CSV_BARS, by_month(), BAR_KEY)
         upsert_latest(bars, checked.passing_bars(), BAR_KEY, ["ingested_at", "file_id"])
         replace_keys(warehouse.table(CSV_VERDICTS), checked.verdicts.select("file_id"), checked.verdicts)
 

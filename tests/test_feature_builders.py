@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from barsmith import (
-    Feature,
     FeatureSet,
     RowOrder,
     build_basic_feature_snapshot,
@@ -137,7 +136,9 @@ def test_a_blank_version_is_refused(spark):
 
 
 def test_a_feature_of_the_callers_own(spark, tiny_slices):
-    high_of_three = Feature(2, lambda window: F.greatest(*(F.lag("high", back).over(window) for back in range(3))))
+    def high_of_three(bars):
+        return F.greatest(*(bars.back("high", rows) for rows in range(3)))
+
     features = FeatureSet("own", {"top.3": high_of_three, "return_2d": definitions.trailing_return(2)})
     bars = [bar(index, 200.0 - index) for index in range(80)]
 
@@ -145,6 +146,11 @@ def test_a_feature_of_the_callers_own(spark, tiny_slices):
     assert [row[5] for row in rows_of(snapshot)] == [202.0 - index for index in range(78)]
 
 
+def test_a_feature_that_looks_ahead_is_refused(spark):
+    with pytest.raises(ValueError, match="tomorrow looks ahead"):
+        build_snapshot(bar_table(spark, []), FeatureSet("leaky", {"tomorrow": lambda bars: bars.ahead("close")}))
+
+
 def test_senseless_feature_sets_are_refused():
     with pytest.raises(ValueError, match="at least one feature"):
         FeatureSet("empty", {})

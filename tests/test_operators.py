@@ -5,14 +5,17 @@ from __future__ import annotations
 import math
 import random
 import re
+import statistics
 from collections import defaultdict
 from datetime import timedelta
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from barsmith import settings
+from barsmith.functions.neighbours import LONGEST_UNROLLED
 from barsmith.operators import windows
 from barsmith.operators.decay import with_decayed_sum
 from barsmith.operators.joins import join_as_of, join_lookup
@@ -46,12 +49,30 @@ def rows(spark, points):
 
 @pytest.mark.parametrize(("before", "after"), [(1, 0), (0, 1), (9, 3)])
 def test_neighbours_match_a_plain_window(rows, before, after):
-    def columns(window):
-        return {"seen": F.collect_list("value").over(window.rowsBetween(-before, after))}
+    seen = F.collect_list("value")
+    plain = Window.partitionBy("series").orderBy("time").rowsBetween(-before, after)
+    sliced = windows.with_neighbours(
+        rows, ["series"], ["time"], lambda around: {"seen": around.over(seen, before=before, after=after)}
+    )
 
     assert plan_slices(rows, ["series"], ["time"], before=before, after=after).marks
-    sliced = windows.with_neighbours(rows, ["series"], ["time"], columns, before=before, after=after)
-    assert_same_rows(sliced, rows.withColumns(columns(Window.partitionBy("series").orderBy("time"))))
+    assert_same_rows(sliced, rows.withColumn("seen", seen.over(plain)))
+
+
+@pytest.mark.parametrize("length", [2, LONGEST_UNROLLED, LONGEST_UNROLLED + 1])
+def test_rolling_statistics_match_exact_arithmetic(rows, points, length):
+    def formulas(around):
+        values = around.history("value")
+        return {"mean": values.mean(length), "deviation": values.returns().deviation(length)}
+
+    seen, expected = defaultdict(list), []
+    for series, time, value in points:
+        seen[series].append(float(value))
+        values = seen[series][-length:]
+        returns = [new / old - 1 for old, new in pairwise(seen[series][-length - 1 :])]
+        mean = statistics.mean(values) if len(values) == length else None
+        expected.append((series, time, value, mean, statistics.stdev(returns) if len(returns) == length else None))
+    assert_same_rows(windows.with_neighbours(rows, ["series"], ["time"], formulas), expected)
 
 
 @pytest.mark.parametrize(
