@@ -56,4 +56,5 @@ def _is_missing(name: str) -> Column:
 def _type_rules(name: str, family: str, message: str) -> list[Rule]:
     """One unreadable cell spoils a typed column. A text column is wrong only if it holds nothing but numbers."""
     mistyped = F.col(_mistyped(name))
-    return [Rule("wrong_type", name, message, fails=F.bool_and(mistyped) if family == "string" else F.bool_or(mistyped))]
+    fails = F.bool_and(mistyped) if family == "string" else F.bool_or(mistyped)
+    return [Rule("wrong_type", name, message, fails=fails)]

@@ -37,7 +37,8 @@ def assign_folds(examples: DataFrame, folds: DataFrame) -> DataFrame:
     Folds are listed by the months they cover, which makes the range condition an equi-join.
     """
     train_start, test_start, test_end = F.col("train_start"), F.col("test_start"), F.col("test_end")
-    months = F.sequence(_month_number(F.least(train_start, test_start)), _month_number(F.greatest(test_start, test_end)))
+    first, last = F.least(train_start, test_start), F.greatest(test_start, test_end)
+    months = F.sequence(_month_number(first), _month_number(last))
     calendar = folds.select("fold_id", train_start, test_start, test_end, F.explode(months).alias("_month"))
 
     time = F.col("event_ts")

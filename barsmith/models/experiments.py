@@ -18,7 +18,8 @@ from barsmith.storage.scratch import materialize
 NOTHING_LEFT_OUT = "none"
 
 _RUN_SCHEMA = (
-    f"fold_id bigint, penalty double, left_out string, n_test bigint, train_rmse double, test_rmse double, {MODEL_FIELDS}"
+    "fold_id bigint, penalty double, left_out string, n_test bigint, train_rmse double, test_rmse double, "
+    + MODEL_FIELDS
 )
 
 

@@ -75,7 +75,7 @@ def _score_grid(piece: pa.Table, incoming: np.ndarray) -> pa.Table:
 
 
 def _sum_of_arrays(array: Column) -> Column:
-    """The element-wise sum over a symbol's slices, of which there are about two per shuffle partition at most."""
+    """The element-wise sum over a symbol's slices, of which there are at most a few per shuffle partition."""
     zeros = F.array_repeat(F.lit(0.0), len(ALPHAS))
     return F.aggregate(F.collect_list(array), zeros, lambda total, term: F.zip_with(total, term, lambda a, b: a + b))
 

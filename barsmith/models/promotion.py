@@ -50,13 +50,9 @@ def decide_promotions(scored: DataFrame, registry: DataFrame, min_common: int =
 
 def apply_promotions(registry: DataFrame, decisions: DataFrame) -> DataFrame:
     """The registry after the gate. Per target, the clearest winner replaces the models in production."""
-    winners = (
-        registry.join(decisions.where("promote"), "model_id")
-        .groupBy("target")
-        .agg(
-            F.min_by("model_id", F.struct(F.col("candidate_mse") / F.col("champion_mse"), "model_id")).alias("winner_id")
-        )
-    )
+    margin = F.struct(F.col("candidate_mse") / F.col("champion_mse"), "model_id")
+    promoted = registry.join(decisions.where("promote"), "model_id")
+    winners = promoted.groupBy("target").agg(F.min_by("model_id", margin).alias("winner_id"))
     stage = (
         F.when(F.col("model_id") == F.col("winner_id"), PRODUCTION)
         .when(F.col("winner_id").isNotNull() & (F.col("stage") == PRODUCTION), ARCHIVED)

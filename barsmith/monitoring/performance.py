@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barsmith.functions.neighbours import Neighbours
 from barsmith.functions.times import utc_date, utc_month
 from barsmith.monitoring.profiles import QUANTILE_ACCURACY
 from barsmith.operators.joins import join_lookup
@@ -14,10 +15,12 @@ from barsmith.storage.scratch import materialize
 
 def rolling_error(scored: DataFrame, length: int = 20) -> DataFrame:
     """Add ``rolling_mae``, a model's mean absolute error over its last ``length`` predictions for the symbol."""
+
+    def recent_error(around: Neighbours) -> dict[str, Column]:
+        return {"rolling_mae": around.history("_error").mean(length)}
+
     errors = materialize(scored).withColumn("_error", _absolute_error())
-    return with_neighbours(
-        errors, ["symbol", "model_id"], ["event_ts"], lambda around: {"rolling_mae": around.history("_error").mean(length)}
-    ).drop("_error")
+    return with_neighbours(errors, ["symbol", "model_id"], ["event_ts"], recent_error).drop("_error")
 
 
 def daily_errors(scored: DataFrame) -> DataFrame:
@@ -56,7 +59,8 @@ def calibration_bins(scored: DataFrame, n_bins: int = 10) -> DataFrame:
     """
     scored = materialize(scored.select("model_id", "predicted", "outcome"))
     fractions = [k / n_bins for k in range(1, n_bins)]
-    edges = scored.groupBy("model_id").agg(F.percentile_approx("predicted", fractions, QUANTILE_ACCURACY).alias("edges"))
+    quantiles = F.percentile_approx("predicted", fractions, QUANTILE_ACCURACY)
+    edges = scored.groupBy("model_id").agg(quantiles.alias("edges"))
     edges_below = [(F.col("edges")[k] < F.col("predicted")).cast("int") for k in range(n_bins - 1)]
     return (
         join_lookup(scored, materialize(edges), ["model_id"])

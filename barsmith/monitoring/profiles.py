@@ -8,11 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.contracts.acceptance import first_known_bars
-from barsmith.functions.scalar import is_finite
+from barsmith.functions.scalar import as_double, is_finite
 from barsmith.functions.times import seconds_between, time_span
-from barsmith.monitoring.drift import feature_values
 from barsmith.operators.keys import with_full_key
-from barsmith.schemas import BAR_KEY, SNAPSHOT_VERSION
+from barsmith.schemas import BAR_KEY, feature_columns
 
 # A quantile is off by at most one part in this many of the rows.
 QUANTILE_ACCURACY = 5_000
@@ -22,15 +21,21 @@ DISTINCT_SKETCH_BITS = 14
 
 def feature_profile(snapshots: DataFrame, percents: Sequence[int] = (1, 25, 50, 75, 99)) -> DataFrame:
     """Per stored version and feature: how many values are finite, and their range and percentiles."""
-    values = feature_values(with_full_key(snapshots, SNAPSHOT_VERSION), *SNAPSHOT_VERSION)
-    finite = F.when(is_finite(F.col("value")), F.col("value"))
-    return values.groupBy("feature_set_version", "snapshot_id", "feature").agg(
-        F.count(finite).alias("n_finite"),
-        F.count_if(finite.isNull()).alias("n_nonfinite"),
-        F.min(finite).alias("min_value"),
-        F.max(finite).alias("max_value"),
-        *_percentiles(finite, percents),
-    )
+
+    def profile(name: str) -> Column:
+        finite = F.when(is_finite(as_double(name)), as_double(name))
+        return F.struct(
+            F.lit(name).alias("feature"),
+            F.count(finite).alias("n_finite"),
+            (F.count("*") - F.count(finite)).alias("n_nonfinite"),
+            F.min(finite).alias("min_value"),
+            F.max(finite).alias("max_value"),
+            *_percentiles(finite, percents),
+        )
+
+    version = ("feature_set_version", "snapshot_id")
+    profiles = F.array(*map(profile, feature_columns(snapshots.schema))).alias("profiles")
+    return with_full_key(snapshots, version).groupBy(*version).agg(profiles).select(*version, F.inline("profiles"))
 
 
 def snapshot_profile(bars: DataFrame) -> DataFrame:

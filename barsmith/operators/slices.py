@@ -34,7 +34,8 @@ IS_COPY = "_is_copy"
 _ZONE = "_zone"
 _KEY = "_slice_key"
 _MARKS_PER_CUT = 3
-_SLICES_PER_TASK = 2
+# Slices are dealt to tasks by hash, so they must be well below a fair share for the tasks to even out.
+_SLICES_PER_TASK = 4
 _MIN_SAMPLES_PER_SLICE = 32
 # A slice has this many times the samples of its overlap, so about an eighth of its rows are copied.
 _SLICE_TO_OVERLAP = 8
@@ -55,7 +56,7 @@ class Slicing:
     order: tuple[str, ...]
     key_schema: StructType
     marks: tuple[str, ...] = ()
-    """Start, cut and end of every cut, ascending. There are about two cuts per shuffle partition at most."""
+    """Start, cut and end of every cut, ascending. There are at most a few cuts per shuffle partition."""
     cut_series: tuple[int, ...] = ()
     """Hashes of the series that are cut. A short series that shares one merely takes the longer way."""
 
@@ -116,11 +117,10 @@ def plan_slices(
     try:
         total, longest = sample.groupBy(*by).count().agg(F.sum("count"), F.max("count")).first()
         fair_rows = (total or 0) / first_rate / settings.shuffle_partitions(spark)
-        slice_rows = max(min_rows, fair_rows / _SLICES_PER_TASK)
-        if (longest or 0) / first_rate < 2 * slice_rows:
+        if (longest or 0) / first_rate < max(fair_rows, 2 * min_rows):
             return Slicing(tuple(by), tuple(order), keys.schema)
         spacing = max(min(_MIN_SAMPLES_PER_SLICE, min_rows), _SLICE_TO_OVERLAP * (before + after))
-        rate = spacing / slice_rows
+        rate = spacing / max(min_rows, fair_rows / _SLICES_PER_TASK)
         thinned = _sample(sample if rate <= first_rate else keys, rate)
         marks, cut_series = _find_marks(thinned, by, order, spacing, before, after)
         return Slicing(tuple(by), tuple(order), keys.schema, tuple(marks), tuple(cut_series))

@@ -22,12 +22,12 @@ _CARRY = "_carry"
 
 
 def with_neighbours(rows: DataFrame, by: Sequence[str], order: Sequence[str], formulas: Formulas) -> DataFrame:
-    """Add columns that are computed from a fixed number of rows before and after each row."""
+    """Add or replace columns that are computed from a fixed number of rows before and after each row."""
     neighbours = Neighbours()
     columns = formulas(neighbours)
     slicing = plan_slices(rows, by, order, before=neighbours.before, after=neighbours.after)
     fetched = neighbours.fetch(slicing.assign_with_overlap(rows), slicing.window).where(~F.col(IS_COPY))
-    return fetched.select(*map(column, rows.columns), computed_once(columns))
+    return fetched.select(*map(column, rows.drop(*columns).columns), computed_once(columns))
 
 
 def with_previous(rows: DataFrame, by: Sequence[str], order: Sequence[str], names: Sequence[str]) -> DataFrame:

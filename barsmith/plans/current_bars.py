@@ -47,7 +47,7 @@ class CurrentBars:
         self.index.overwrite(counts)
 
     def around(self, wanted: DataFrame, *, before: int, after: int) -> DataFrame:
-        """The bars of the ``wanted`` symbol-months, with at least ``before`` bars of history and ``after`` of future."""
+        """The bars of the ``wanted`` symbol-months, with at least ``before`` earlier and ``after`` later bars."""
         marked = wanted.select(*SYMBOL_MONTH).distinct().withColumn("is_wanted", F.lit(True))
         # A symbol has one index row per month, so this window is bounded by the calendar.
         months = Window.partitionBy("symbol").orderBy("month")

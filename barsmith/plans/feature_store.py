@@ -35,7 +35,7 @@ class FeatureStore:
 
     def replace_feature_set(self, feature_set_version: str, snapshot: DataFrame) -> None:
         """Replace all versions of one feature set, also those that the new build no longer has."""
-        self._publish(snapshot, dropping=self.table.partitions(feature_set=label_of(feature_set_version)))
+        self._publish(snapshot, dropping=self._partitions(feature_set_version))
 
     def publish_deliveries(self, deliveries: DataFrame) -> None:
         """Publish feature rows that were computed elsewhere, quarantining invalid and superseded ones."""
@@ -45,9 +45,7 @@ class FeatureStore:
 
     def read(self, feature_set_version: str | None = None, snapshot_id: str | None = None) -> DataFrame:
         """The whole store or a part of it. A feature is null in the rows of sets that lack it."""
-        wanted = {"feature_set": feature_set_version, "snapshot": snapshot_id}
-        labels = {level: label_of(value) for level, value in wanted.items() if value is not None}
-        return self.table.read(self.table.partitions(**labels))
+        return self.table.read(self._partitions(feature_set_version, snapshot_id))
 
     def summary(self, averaging: Iterable[str] = ()) -> DataFrame:
         """The size and age of each stored version, and its mean of the named features."""
@@ -62,6 +60,11 @@ class FeatureStore:
             )
         )
 
+    def _partitions(self, feature_set_version: str | None, snapshot_id: str | None = None) -> list[str]:
+        wanted = {"by_feature_set_version": feature_set_version, "by_snapshot_id": snapshot_id}
+        labels = {level: label_of(value) for level, value in wanted.items() if value is not None}
+        return self.table.partitions(**labels)
+
     def _publish(self, snapshot: DataFrame, dropping: Iterable[str]) -> None:
         SNAPSHOT_CONTRACT.require_schema(snapshot)
         with scratch_scope(self._warehouse.spark):

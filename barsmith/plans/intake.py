@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,13 +56,18 @@ def combine_inputs(view: DataFrame, parquet: DataFrame, csv: DataFrame, warehous
     Equally new versions are taken from the view first, then from Parquet, then from CSV; within an
     input the one loaded last wins.
     """
-    ranked_inputs = {"view": (view, [2]), "parquet": (parquet, [1, "row_id"]), "csv": (csv, [0, "file_id", "line_no"])}
-    candidates = [
-        valid_bars(bars).select(*BAR_COLUMNS, F.lit(origin).alias("origin"), F.array(F.lit(rank), *position).alias("rank"))
-        for origin, (bars, (rank, *position)) in ranked_inputs.items()
-    ]
-    winners = latest_per_key(reduce(DataFrame.unionByName, candidates), BAR_KEY, ["ingested_at", "rank"])
-    return warehouse.save("bars/combined", winners.drop("rank"), order=BAR_KEY)
+
+    def offers(bars: DataFrame, origin: str, trust: int, *position: str) -> DataFrame:
+        rows = valid_bars(bars).select(*BAR_COLUMNS, *position)
+        return rows.withColumns({"origin": F.lit(origin), "trust": F.lit(trust)})
+
+    candidates = (
+        offers(view, "view", 3)
+        .unionByName(offers(parquet, "parquet", 2, "row_id"), allowMissingColumns=True)
+        .unionByName(offers(csv, "csv", 1, "file_id", "line_no"), allowMissingColumns=True)
+    )
+    winners = latest_per_key(candidates, BAR_KEY, ["ingested_at", "trust", "row_id", "file_id", "line_no"])
+    return warehouse.save("bars/combined", winners.select(*BAR_COLUMNS, "origin"), order=BAR_KEY)
 
 
 def store_revisions(deliveries: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -133,7 +133,9 @@ def _report(
     held_out = errors.groupBy("model_id").agg(
         F.sum(n_rows).alias("n_held_out"), (F.sum(n_rows * F.col("mae")) / F.sum(n_rows)).alias("held_out_mae")
     )
-    scored = forecasts.groupBy("model_id").agg(F.count("*").alias("n_scored"), F.avg("predicted").alias("mean_predicted"))
+    scored = forecasts.groupBy("model_id").agg(
+        F.count("*").alias("n_scored"), F.avg("predicted").alias("mean_predicted")
+    )
     largest_ks, feature = drift.agg(F.max("ks"), F.max_by("feature", F.struct("ks", "feature"))).first()
     return (
         registry.select("model_id", "target", "stage")

@@ -29,7 +29,8 @@ def run_walk_forward(dealt: DataFrame, spec: ModelSpec, warehouse: Warehouse) ->
     }
     saved = output.save("models", model_table(warehouse.spark, models).withColumns(parameters))
     predictions = output.save("predictions", predict_test_periods(dealt, spec, models))
-    output.save("metrics", saved.select("fold_id", *parameters, "n_train").join(fold_metrics(predictions, spec), "fold_id"))
+    metrics = saved.select("fold_id", *parameters, "n_train").join(fold_metrics(predictions, spec), "fold_id")
+    output.save("metrics", metrics)
     return predictions
 
 
@@ -40,7 +41,8 @@ def fit_final_direction_model(
     models = fit_logistic(as_one_training_fold(examples), feature_set.names, DIRECTION_LABEL, penalty)
     usable = {fold: model for fold, model in models.items() if math.isfinite(model.intercept)}
     parameters = {"feature_set_version": F.lit(feature_set.version), "penalty": F.lit(penalty)}
-    return warehouse.save("models/direction", model_table(warehouse.spark, usable).drop("fold_id").withColumns(parameters))
+    saved = model_table(warehouse.spark, usable).drop("fold_id").withColumns(parameters)
+    return warehouse.save("models/direction", saved)
 
 
 def model_terms(models: DataFrame) -> DataFrame:

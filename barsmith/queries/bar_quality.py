@@ -62,7 +62,8 @@ UNION ALL SELECT 'row_order', '*', count(*) FROM flagged WHERE descends"""
 
 def bar_bad_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each missing, blank, infinite, non-positive or negative value, by row and column."""
-    return reports.bad_bar_cells(Inputs(spark, data_dir).deliveries()).select("row_id", "export_id", "column_name", "rule")
+    cells = reports.bad_bar_cells(Inputs(spark, data_dir).deliveries())
+    return cells.select("row_id", "export_id", "column_name", "rule")
 
 
 BAR_BAD_CELLS_SQL = f"""

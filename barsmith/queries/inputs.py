@@ -13,6 +13,7 @@ from barsmith.contracts.acceptance import accepted_bars, current_features
 from barsmith.features.labels import label_rows
 from barsmith.models.examples import assign_folds, examples_from_bars
 from barsmith.models.outcomes import current_predictions, with_outcomes
+from barsmith.schemas import BAR_KEY, BAR_VALUES
 from barsmith.sources.csv_bars import CsvExports, read_csv_exports
 from barsmith.sources.csv_files import Exports, restore_csv_files
 from barsmith.storage.scratch import materialize, scratch_folder
@@ -42,6 +43,10 @@ class Inputs:
         """The newest valid version of each delivered bar."""
         return accepted_bars(self.deliveries())
 
+    def stored_bars(self) -> DataFrame:
+        """The columns of those bars that features and labels read, computed once for several builds."""
+        return materialize(self.bars().select(*BAR_KEY, "snapshot_id", *BAR_VALUES))
+
     @contextmanager
     def curated_view(self) -> Iterator[str]:
         """The name of a view of the curated bars, for the length of a block."""

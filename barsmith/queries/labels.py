@@ -89,7 +89,7 @@ WHERE old_direction IS DISTINCT FROM now.target_next_day_direction
 
 def labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each point-in-time feature row with both of its labels: the examples that models learn from."""
-    bars = Inputs(spark, data_dir).bars()
+    bars = Inputs(spark, data_dir).stored_bars()
     return pair_with_labels(finite_feature_rows(bars, POINT_IN_TIME_FEATURES, GENERATED_AT), label_rows(bars))
 
 

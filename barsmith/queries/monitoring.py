@@ -62,7 +62,8 @@ baselines AS (
     SELECT feature_set_version, feature, count(*) AS n_reference, list(value ORDER BY value) AS ascending
     FROM cells WHERE in_baseline GROUP BY ALL),
 deciles AS (
-    SELECT * EXCLUDE (ascending), list_transform(range(1, 10), lambda k: ascending[(k * n_reference + 9) // 10]) AS edges
+    SELECT * EXCLUDE (ascending),
+           list_transform(range(1, 10), lambda k: ascending[(k * n_reference + 9) // 10]) AS edges
     FROM baselines),
 binned AS (
     SELECT *, len(list_filter(edges, lambda edge: edge < value)) AS bin

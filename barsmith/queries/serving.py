@@ -61,7 +61,9 @@ SELECT prediction_id, found[3] AS feature_row_id, found[1] AS feature_event_ts,
 FROM best"""
 
 
-def prediction_store_upsert(spark: SparkSession, data_dir: str, first_load: Moment = "2025-10-01T00:00:00Z") -> DataFrame:
+def prediction_store_upsert(
+    spark: SparkSession, data_dir: str, first_load: Moment = "2025-10-01T00:00:00Z"
+) -> DataFrame:
     """The prediction store after two loads: the log up to ``first_load``, and then the rest."""
     log = Inputs(spark, data_dir).prediction_log()
     is_earlier = F.col("scored_at") < instant(first_load)

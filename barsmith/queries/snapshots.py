@@ -21,7 +21,6 @@ from barsmith.plans.snapshots import features_from_deliveries, features_from_vie
 from barsmith.queries import shared_sql as sql
 from barsmith.queries.inputs import GENERATED_AT, LAST_REFRESH, Inputs
 from barsmith.schemas import SNAPSHOT_METADATA
-from barsmith.storage.scratch import materialize
 from barsmith.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -57,9 +56,10 @@ PIT_FEATURE_SNAPSHOT_SQL = f"WITH {sql.ACCEPTED} {sql.finite_only(sql.pit_featur
 
 def view_to_pit_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The point-in-time features of the curated view. If a contract fails, that is logged and there are no rows."""
+    warehouse = Warehouse.temporary(spark)
     with Inputs(spark, data_dir).curated_view() as name:
         try:
-            return features_from_view(name, Warehouse.temporary(spark), POINT_IN_TIME_FEATURES, generated_at=GENERATED_AT)
+            return features_from_view(name, warehouse, POINT_IN_TIME_FEATURES, generated_at=GENERATED_AT)
         except ContractViolation as violation:
             logger.error("nothing was published from the curated view: %s", violation)
             return feature_rows(spark.table(name).where(F.lit(False)), POINT_IN_TIME_FEATURES, GENERATED_AT)
@@ -88,7 +88,7 @@ QUALIFY row_number() OVER w >= 60 AND volume_zscore_20d IS NOT NULL"""
 
 def feature_sets_combined(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both built-in feature sets in one store, each with its own columns, read back as one table."""
-    bars = materialize(Inputs(spark, data_dir).bars().drop("row_id", "export_id", "source", "ingested_at"))
+    bars = Inputs(spark, data_dir).stored_bars()
     store = FeatureStore(Warehouse.temporary(spark))
     for feature_set in (POINT_IN_TIME_FEATURES, BASIC_FEATURES):
         store.replace_feature_set(feature_set.version, finite_feature_rows(bars, feature_set, GENERATED_AT))

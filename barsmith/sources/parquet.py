@@ -30,6 +30,6 @@ class BarSnapshots:
 
     def load(self, snapshot_id: str | None) -> DataFrame:
         """One data version, without listing or opening the others. An unknown one has no rows."""
-        bars = self._table.read(self._table.partitions(snapshot=label_of(snapshot_id)))
+        bars = self._table.read(self._table.partitions(by_snapshot_id=label_of(snapshot_id)))
         BAR_CONTRACT.require_schema(bars)
         return bars

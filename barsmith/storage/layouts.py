@@ -42,29 +42,24 @@ def label(value: Column) -> Column:
 
 def by_snapshot() -> Layout:
     """One folder per data version."""
-    return {"snapshot": label(F.col("snapshot_id"))}
-
-
-def by_feature_set() -> Layout:
-    """One folder per feature set."""
-    return {"feature_set": label(F.col("feature_set_version"))}
+    return {"by_snapshot_id": label(F.col("snapshot_id"))}
 
 
 def by_version() -> Layout:
     """One folder per data version and feature set."""
-    return {**by_snapshot(), **by_feature_set()}
+    return {**by_snapshot(), "by_feature_set_version": label(F.col("feature_set_version"))}
 
 
 def by_model() -> Layout:
     """One folder per model."""
-    return {"model": label(F.col("model_id"))}
+    return {"by_model_id": label(F.col("model_id"))}
 
 
-def by_month(time_column: str = "event_ts") -> Layout:
-    """One folder per UTC calendar month, labelled by its first day."""
-    return {"month": F.coalesce(utc_month(F.col(time_column)).cast("string"), F.lit(_NULL_LABEL))}
+def by_month() -> Layout:
+    """One folder per UTC calendar month of ``event_ts``, labelled by its first day."""
+    return {"by_month": F.coalesce(utc_month(F.col("event_ts")).cast("string"), F.lit(_NULL_LABEL))}
 
 
 def as_part(part: str | int) -> Layout:
     """All rows in one folder that the writer names, such as that of a delivery or micro-batch."""
-    return {"part": F.lit(label_of(str(part)))}
+    return {"by_part": F.lit(label_of(str(part)))}

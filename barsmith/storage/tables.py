@@ -66,7 +66,7 @@ class StoredTable:
         return self.current().number > 0
 
     def partitions(self, **labels: str) -> list[str]:
-        """The stored partitions, or those with the given labels, such as ``feature_set="basic_v1"``."""
+        """The stored partitions, or those with the given labels, such as ``by_model_id="7"``."""
         wanted = {f"{level}={label}" for level, label in labels.items()}
         return [name for name in self.current().partitions if wanted <= set(name.split("/"))]
 
@@ -147,6 +147,8 @@ class StoredTable:
         Sorting by range spreads a large partition or a long series over many tasks, and leaves each
         folder's files in sorted order by name.
         """
+        if taken := set(self.layout) & {name.lower() for name in rows.columns}:
+            raise ValueError(f"these column names are needed for the table's folders: {sorted(taken)}")
         folder = Folder(self.spark, f"{self.path}/data/{write}")
         labelled = rows.withColumns(self.layout)
         if self.order:

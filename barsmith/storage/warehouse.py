@@ -48,5 +48,5 @@ class Warehouse:
         """Add a named part to a table, and return it as stored. Saving it again replaces it, never doubles it."""
         table = self.table(name, as_part(part), order)
         label = label_of(str(part))
-        table.publish(rows, dropping=table.partitions(part=label))
-        return table.read(table.partitions(part=label))
+        table.publish(rows, dropping=table.partitions(by_part=label))
+        return table.read(table.partitions(by_part=label))

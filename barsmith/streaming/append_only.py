@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -28,9 +30,8 @@ def emit_features_once(deliveries: DataFrame, warehouse: Warehouse, feature_set:
 
     Within a batch, rows arrive in ``row_id`` order. Invalid and late rows go to side tables.
     """
-    return for_each_batch(
-        deliveries, warehouse, "append_only", lambda batch, batch_id: emit_batch(batch, batch_id, warehouse, feature_set)
-    )
+    process = partial(emit_batch, warehouse=warehouse, feature_set=feature_set)
+    return for_each_batch(deliveries, warehouse, "append_only", process)
 
 
 def emit_batch(batch: DataFrame, batch_id: int, warehouse: Warehouse, feature_set: FeatureSet) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -29,7 +31,7 @@ def take_in_batch(batch: DataFrame, batch_id: int, warehouse: Warehouse) -> None
 
 def keep_bars_current(deliveries: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep :class:`CurrentBars` at the newest valid version of each bar, in whatever order versions come."""
-    return for_each_batch(deliveries, warehouse, "bars", lambda batch, batch_id: take_in_batch(batch, batch_id, warehouse))
+    return for_each_batch(deliveries, warehouse, "bars", partial(take_in_batch, warehouse=warehouse))
 
 
 def keep_features_current(

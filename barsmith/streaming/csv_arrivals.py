@@ -33,7 +33,8 @@ def watch_csv_folder(
     spark = warehouse.spark
     bars = warehouse.table(CSV_BARS, by_month(), BAR_KEY)
     if not bars.exists():
-        bars.publish(small_table(spark, [], BAR_SCHEMA).select(exports.file_id(F.lit(None).cast("string")).alias("file_id"), "*"))
+        file_id = exports.file_id(F.lit(None).cast("string")).alias("file_id")
+        bars.publish(small_table(spark, [], BAR_SCHEMA).select(file_id, "*"))
 
     def process(arrivals: DataFrame, batch_id: int) -> None:
         locations = [escape_glob(location) for (location,) in arrivals.distinct().collect()]

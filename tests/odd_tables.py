@@ -47,7 +47,8 @@ def _long_time(index: int) -> float:
 def _bars(rng: random.Random) -> list[dict]:
     rows, close = [], 100.0
     for index in range(N_LONG):
-        close = close if rng.random() < 0.1 else round(close * math.exp(rng.gauss(0, 0.01 + 0.02 * (index % 90 < 20))), 2)
+        if rng.random() > 0.1:
+            close = round(close * math.exp(rng.gauss(0, 0.03 if index % 90 < 20 else 0.01)), 2)
         time = _long_time(index)
         # One stretch is loaded newest first, and other bars come late at random.
         arrival = 340 - index / 100 if 500 <= index < 650 else time + rng.choice([0.1] * 9 + [rng.uniform(0, 90)])
@@ -61,8 +62,8 @@ def _bars(rng: random.Random) -> list[dict]:
         rows.append(earlier | {"volume": rng.choice([0, 5]), "ingested_at": day(rng.uniform(300, 360)), "export_id": 4})
 
     # In code-point order, which is not their order in UTF-16.
-    rows += [bar(1, symbol=symbol, export_id=5) for symbol in ("Z", "a", "~x", "Ａ", "\U0001f4c8")]
-    snapshots = ["007", "7", "__HIVE_DEFAULT_PARTITION__", "a/b=c", "x" * 400, "snap-2025-06 ", "\x1c", "​", "*"]
+    rows += [bar(1, symbol=symbol, export_id=5) for symbol in ("Z", "a", "~x", "\uff21", "\U0001f4c8")]
+    snapshots = ["007", "7", "__HIVE_DEFAULT_PARTITION__", "a/b=c", "x" * 400, "snap-2025-06 ", "\x1c", "\u200b", "*"]
     for index, name in enumerate(snapshots * 3):
         rows.append(bar(index, 30.0 + index % 4, 3 + index, symbol="IDS", snapshot_id=name, export_id=6))
     closes = [0.0, 5.0, -0.0, 5.0, 0.0, 0.0, -3.0, math.inf, math.inf, 2.0, math.nan, 6.0]
@@ -79,9 +80,10 @@ def _csv_lines(rng: random.Random) -> list[dict]:
         return ",".join((usual | {"volume": str(rng.randint(1, 99))} | cells).values())
 
     times = ["2025-02-29", "2024-02-29", "2025-1-01", "2025-01-01T24:00:00Z", "2025-01-01T10:00:00", " 2025-01-01"]
-    prices = ["1e1", "+10.", ".1E2", "1e999", "-inf", "Inf", "nan", "10d", "0x10", " 10", "1_0", "١٠", "-", '"10"', '""']
+    prices = ["1e1", "+10.", ".1E2", "1e999", "-inf", '"10"', '""']
+    prices += ["Inf", "nan", "10d", "0x10", " 10", "1_0", "١٠", "-"]
     volumes = ["+5", "-0", "007", "9223372036854775807", "9223372036854775808", "5.0", "5e0", "NaN"]
-    texts = ['"a,b"', '"say ""hi"", twice"', '""""', '","', " x ", "NaN", "　", "back\\slash", '"NaN"']
+    texts = ['"a,b"', '"say ""hi"", twice"', '""""', '","', " x ", "NaN", "\u3000", "back\\slash", '"NaN"']
     files = [
         [CSV_HEADER, *(line(number) for number in range(400))],
         [CSV_HEADER],

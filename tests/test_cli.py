@@ -26,14 +26,15 @@ def test_a_violation_is_reported_with_exit_status_1(spark, stored, capsys):
 
 def test_features_are_built_from_files_without_load_positions(spark, stored, warehouse):
     bars = stored(bar_table(spark, [*ramp(2), bar(1, 150.0)]))
-    stamp = ["--feature-set-version", "v7", "--generated-at", "2025-01-03"]
+    options = ["--set", "basic", "--feature-set-version", "v7", "--generated-at", "2025-01-03"]
 
-    assert main(["build-features", "--parquet", bars, "--warehouse", warehouse.root, "--set", "basic", *stamp], spark) == 0
+    assert main(["build-features", "--parquet", bars, "--warehouse", warehouse.root, *options], spark) == 0
     assert rows_of(FeatureStore(warehouse).read("v7").select("generated_at", "return_1d")) == [(day(2), 0.5)]
 
 
 def test_a_stream_catches_up_and_stops(spark, stored, warehouse):
-    assert main(["stream-labels", "--parquet", stored(delivery(spark, ramp(3))), "--warehouse", warehouse.root], spark) == 0
+    landing = stored(delivery(spark, ramp(3)))
+    assert main(["stream-labels", "--parquet", landing, "--warehouse", warehouse.root], spark) == 0
     assert warehouse.read("labels/live").count() == 2
 
 

@@ -78,7 +78,7 @@ def test_invalid_bars_are_refused(spark, build):
 
 
 def test_later_bars_and_other_symbols_change_nothing(spark):
-    others = [bar(12, 122.0, 2_000_000), *(bar(index, 900.0 - index**2, index + 1, symbol="BBB") for index in range(12))]
+    others = [bar(12, 122.0, 2_000_000), *(bar(n, 900.0 - n**2, n + 1, symbol="BBB") for n in range(12))]
     snapshot = unchecked_features(spark, ramp() + others)
     assert_same_rows(snapshot.where("symbol = 'AAA'").where(F.col("event_ts") < day(12)), RAMP_ROWS)
 
@@ -114,8 +114,8 @@ def test_an_infinite_value_in_the_warm_up_is_harmless(spark):
     assert build_feature_snapshot(bar_table(spark, with_volumes(5, 0, *range(1, 11)))).count() == 3
 
 
-def test_integer_prices_and_trading_dates(spark):
-    retyped = {"event_ts": F.to_date("event_ts"), "close": F.col("close").cast("int")}
+def test_integer_prices_trading_dates_and_extra_columns(spark):
+    retyped = {"event_ts": F.to_date("event_ts"), "close": F.col("close").cast("int"), "return_1d": F.lit("stale")}
     snapshot = build_feature_snapshot(bar_table(spark, ramp()).withColumns(retyped), generated_at=STAMP, validate=False)
     assert_same_rows(snapshot, [(row[0].date(), *row[1:]) for row in RAMP_ROWS])
 

@@ -23,7 +23,7 @@ SPECIAL_NUMBERS = (0.0, -0.0, 2.0, -3.0, math.inf, -math.inf, math.nan)
 
 def test_blank_means_what_python_strips(spark):
     characters = [chr(code) for code in range(sys.maxunicode + 1) if code < 0x3100 or chr(code).isspace()]
-    texts = ["", " \n", " x", "x ", "~~", "﻿", *characters]
+    texts = ["", " \n", " x", "x ", "~~", "\ufeff", *characters]
     blank = small_table(spark, zip(texts), "text string").where(is_blank(F.col("text")))
     assert {row.text for row in blank.collect()} == {text for text in texts if not text.strip()}
 
@@ -41,7 +41,7 @@ def test_arithmetic_and_comparison_follow_ieee(spark, ansi):
 
 @pytest.mark.parametrize(
     "moment",
-    ["2026-01-06", "2026-01-06T02:00:00+02:00", date(2026, 1, 6), datetime(2026, 1, 6), pd.Timestamp("2026-01-06", tz="UTC")],
+    ["2026-01-06", "2026-01-06T02:00:00+02:00", date(2026, 1, 6), datetime(2026, 1, 6), pd.Timestamp("2026-01-06")],
 )
 def test_moments_without_a_zone_are_utc(moment):
     assert to_instant(moment) == datetime(2026, 1, 6, tzinfo=timezone.utc)

@@ -83,7 +83,7 @@ def test_strict_mode_and_views_publish_nothing_after_a_failure(spark, warehouse,
 def test_rejected_csv_files_are_recorded_and_stop_no_others(spark, warehouse, tmp_path):
     (tmp_path / "exports").mkdir()
     for name, volumes in {"good": (5, 10), "halted": (0, 10), "fraction": (5, 1.5)}.items():
-        lines = [f"2025-01-0{number},AAA,9,9,9,9,{volume},feed,s1,2025-02-01" for number, volume in enumerate(volumes, 1)]
+        lines = [f"2025-01-0{n},AAA,9,9,9,9,{volume},feed,s1,2025-02-01" for n, volume in enumerate(volumes, 1)]
         (tmp_path / "exports" / f"{name}.csv").write_text("\n".join([CSV_HEADER, *lines]))
     file_name = F.substring_index("file_id", "/", -1)
 
@@ -132,7 +132,8 @@ def test_a_refresh_equals_a_rebuild_and_repeating_it_writes_nothing(spark, wareh
     labels.refresh(late)
 
     bars = accepted_bars(delivery(spark, history + news))
-    assert set(rows_of(changes.select("symbol", "change").dropna())) == {("AAA", kind) for kind in ("insert", "update", "delete")}
+    kinds = changes.select("symbol", "change").dropna().distinct()
+    assert_same_rows(kinds, [("AAA", "insert"), ("AAA", "update"), ("AAA", "delete")])
     assert_same_rows(features.table.read(), finite_feature_rows(bars, POINT_IN_TIME_FEATURES, STAMP))
     assert_same_rows(labels.table.read(), label_rows(bars))
 
@@ -149,8 +150,8 @@ def test_a_backfill_skips_finished_months_and_redoes_a_half_written_one(spark, w
     with crash_before_publishing("features/backfill", after=2), pytest.raises(Crash):
         backfill.run(STAMP)
     finished_files = backfill.table.read().inputFiles()
-    assert backfill.open_months() == ["month=2025-03-01", "month=2025-04-01"]
-    assert [folder.rsplit("/", 1)[1] for folder in backfill.table.unused_folders()] == ["month=2025-03-01"]
+    assert backfill.open_months() == ["by_month=2025-03-01", "by_month=2025-04-01"]
+    assert [folder.rsplit("/", 1)[1] for folder in backfill.table.unused_folders()] == ["by_month=2025-03-01"]
 
     Backfill(warehouse, POINT_IN_TIME_FEATURES).run()
     assert_same_rows(backfill.table.read(), finite_feature_rows(deliveries, POINT_IN_TIME_FEATURES, STAMP))
@@ -208,12 +209,16 @@ def test_retraining_resumes_where_it_stopped(spark, odd_dir, warehouse):
     ids=["reproducibility", "append", "change"],
 )
 def test_audits_catch_a_flawed_builder(spark, audit, flawed_feature):
-    comparison = audit(bar_table(spark, ramp()), lambda bars: bars.select("event_ts", "symbol", flawed_feature().alias("x")))
+    def builder(bars):
+        return bars.select("event_ts", "symbol", flawed_feature().alias("x"))
+
+    comparison = audit(bar_table(spark, ramp()), builder)
     assert rows_of(comparison.differences.select("change", "changed_features").distinct()) == [("changed", ["x"])]
 
 
 def test_a_diff_forgives_rounding_but_not_lost_values(spark):
-    pairs = [(1.0, 1.000001), (math.nan, math.nan), (None, None), (1.0, 1.001), (math.nan, 1.0), (math.inf, 1.0), (1.0, None)]
+    pairs = [(1.0, 1.000001), (math.nan, math.nan), (None, None)]
+    pairs += [(1.0, 1.001), (math.nan, 1.0), (math.inf, 1.0), (1.0, None)]
     old, new = (
         table_of(spark, [feature_row(number, signal=value) for number, value in enumerate(side)], SNAPSHOT_SCHEMA)
         for side in zip(*pairs)

@@ -72,10 +72,14 @@ def garch_path(squares: list[float], alpha: float, beta: float) -> tuple[float,
 
 def test_penalty_search_matches_least_squares(spark, odd_dir, folds):
     penalties = (0.001, 0.01, 0.1, 1.0)
-    errors = {(fold, penalty): ridge_errors(*folds[fold], FEATURES, penalty) for fold, penalty in product(folds, penalties)}
+    errors = {
+        (fold, penalty): ridge_errors(*folds[fold], FEATURES, penalty) for fold, penalty in product(folds, penalties)
+    }
     best = min(penalties, key=lambda penalty: sum(errors[fold, penalty][1] for fold in folds))
 
-    expected = [(fold, penalty, *map(len, folds[fold]), *pair, penalty == best) for (fold, penalty), pair in errors.items()]
+    expected = [
+        (fold, penalty, *map(len, folds[fold]), *pair, penalty == best) for (fold, penalty), pair in errors.items()
+    ]
     assert_same_rows(training.ridge_penalty_search(spark, odd_dir), expected)
 
 
@@ -106,7 +110,8 @@ def test_logistic_fit_copes_with_a_rare_separable_class_and_a_constant_input(spa
     design = np.c_[np.ones(len(rows)), (rows.x - rows.x.mean()) / rows.x.std(ddof=0), np.zeros(len(rows))]
 
     assert model.scale.spreads[1] == 0 and model.weights[1] == 0
-    assert np.abs(logistic_gradient(design, rows.y.to_numpy(), np.r_[model.intercept, model.weights], 0.001)).max() < 1e-8
+    weights = np.r_[model.intercept, model.weights]
+    assert np.abs(logistic_gradient(design, rows.y.to_numpy(), weights, 0.001)).max() < 1e-8
 
 
 def test_a_single_class_is_predicted_but_gives_no_final_model(examples, dealt, warehouse):

@@ -109,7 +109,8 @@ def test_a_series_with_a_third_of_the_rows_is_spread_evenly(spark):
     skewed = spark.range(600_000).select("id", F.when(F.col("id") % 3 > 0, F.col("id") % 997).alias("series"))
     with configured(spark, {settings.MIN_SLICE_ROWS: "4096", "spark.sql.shuffle.partitions": "32"}):
         slicing = plan_slices(skewed, ["series"], ["id"], before=9)
-    slices = slicing.assign_with_overlap(skewed).groupBy("series", SLICE).agg(F.count("*"), F.count_if(IS_COPY)).collect()
+    sliced = slicing.assign_with_overlap(skewed)
+    slices = sliced.groupBy("series", SLICE).agg(F.count("*"), F.count_if(IS_COPY)).collect()
 
     assert len(slicing.cut_series) == 1
     assert max(row[2] for row in slices) < 1.5 * 600_000 / 32
@@ -137,25 +138,25 @@ def test_decayed_sums_match_the_recurrence(rows, points, decay):
 
 @pytest.mark.parametrize(
     "arrival",
-    [lambda place, value: value // 10, lambda place, value: -place, lambda place, value: int(99 * math.cos(place / 70))],
+    [lambda _, value: value // 10, lambda place, _: -place, lambda place, _: int(99 * math.cos(place / 70))],
     ids=["at random", "newest first", "in waves"],
 )
 def test_known_predecessors_match_a_search_of_all_pairs(spark, points, arrival):
     known = [(series or "", time, day(arrival(place, value))) for place, (series, time, value) in enumerate(points)]
-    expected = [
-        (*row, max((time for series, time, at in known if series == row[0] and time < row[1] and at <= row[2]), default=None))
-        for row in known
-    ]
+    expected = []
+    for key, now, then in known:
+        candidates = (time for series, time, arrived in known if series == key and time < now and arrived <= then)
+        expected.append((key, now, then, max(candidates, default=None)))
     table = small_table(spark, known, "series string, time timestamp, known timestamp")
     assert_same_rows(with_known_predecessor(table, "series", "time", "known", "previous"), expected)
 
 
 def test_as_of_join_matches_a_search_of_all_pairs(spark, rows, points):
     questions = [(series, time) for series, time, _ in points[::7]] + [("hot", day(-1))] * 40 + [("absent", day(1))]
-    expected = [
-        (key, then, max((value for series, time, value in points if key and series == key and time <= then), default=None))
-        for key, then in questions
-    ]
+    expected = []
+    for key, then in questions:
+        candidates = (value for series, time, value in points if key and series == key and time <= then)
+        expected.append((key, then, max(candidates, default=None)))
     asked = small_table(spark, questions, "series string, then timestamp")
     answered = join_as_of(asked, rows, ["series"], time="then", known_from="time", best=["value"], name="best")
     assert_same_rows(answered.select("series", "then", "best.value"), expected)

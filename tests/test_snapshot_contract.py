@@ -27,8 +27,11 @@ VALUE_CASES = {
         f"blank {name}": ([feature_row(0, **{name: "   "})], f"{name} cannot contain blank values")
         for name in SNAPSHOT_TEXTS
     },
-    "order outranks values": ([feature_row(1, signal=None), feature_row(0)], "rows must be ordered by symbol and event_ts"),
-    **{f"value {value}": ([feature_row(0, signal=value)], NONFINITE) for value in (None, math.nan, math.inf, -math.inf)},
+    "order outranks values": (
+        [feature_row(1, signal=None), feature_row(0)],
+        "rows must be ordered by symbol and event_ts",
+    ),
+    **{str(value): ([feature_row(0, signal=value)], NONFINITE) for value in (None, math.nan, math.inf, -math.inf)},
 }
 
 

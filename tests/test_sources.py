@@ -17,7 +17,7 @@ from tests.comparing import assert_same_rows
 def test_each_csv_file_binds_by_its_own_header(spark, tmp_path):
     plain = f"{CSV_HEADER}\n2025-01-01,AAA,99,102,98,100,1000,feed,s1,2025-01-01T23:00:00Z"
     reordered = (
-        '﻿"volume",note,symbol,event_ts,close,low,high,open,source,snapshot_id,ingested_at\r\n\r\n'
+        '\ufeff"volume",note,symbol,event_ts,close,low,high,open,source,snapshot_id,ingested_at\r\n\r\n'
         '1200.0,"x,y","B,""B""",2025-01-02,oops,,NaN,inf,feed,007,2025-02-30\r\n'
     )
     (tmp_path / "plain.csv.gz").write_bytes(gzip.compress(plain.encode()))

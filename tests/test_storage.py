@@ -58,17 +58,17 @@ def test_readers_keep_their_version_and_old_folders_are_only_listed(table, rows)
     table.publish(rows(("a", 1, 2)))
 
     assert_same_rows(first, [("a", 1, 1), ("b", 1, 1)])
-    assert [Path(folder).name for folder in table.unused_folders()] == ["snapshot=a"]
+    assert [Path(folder).name for folder in table.unused_folders()] == ["by_snapshot_id=a"]
 
 
 def test_upserts_commute_and_leave_other_partitions_unwritten(table, rows):
     upsert_latest(table, rows(("a", 1, 5), ("b", 2, 1)), ["key"], ["version"])
-    files_of_b = table.read(["snapshot=b"]).inputFiles()
+    files_of_b = table.read(["by_snapshot_id=b"]).inputFiles()
     for _ in range(2):
         upsert_latest(table, rows(("a", 1, 4), ("a", 3, 1)), ["key"], ["version"])
 
     assert_same_rows(table.read(), [("a", 1, 5), ("b", 2, 1), ("a", 3, 1)])
-    assert table.read(["snapshot=b"]).inputFiles() == files_of_b
+    assert table.read(["by_snapshot_id=b"]).inputFiles() == files_of_b
 
 
 def test_replacing_keys_can_empty_a_partition(table, rows):
@@ -76,7 +76,7 @@ def test_replacing_keys_can_empty_a_partition(table, rows):
     replace_keys(table, rows(("a", 1, 0), ("b", 2, 0)).drop("version"), rows(("b", 2, 9)))
 
     assert_same_rows(table.read(), [("b", 2, 9), ("b", 3, 1)])
-    assert table.partitions() == ["snapshot=b"]
+    assert table.partitions() == ["by_snapshot_id=b"]
 
 
 def test_saving_a_part_again_replaces_it(warehouse, rows):
@@ -87,7 +87,7 @@ def test_saving_a_part_again_replaces_it(warehouse, rows):
 
 def test_feature_store_replaces_versions_and_sets_on_their_own(spark, warehouse):
     def snapshot(*versions: tuple):
-        rows = [feature_row(number, snapshot_id=name, feature_set_version=version) for name, version, number in versions]
+        rows = [feature_row(day, snapshot_id=name, feature_set_version=version) for name, version, day in versions]
         return table_of(spark, rows, SNAPSHOT_SCHEMA)
 
     store = FeatureStore(warehouse)

@@ -63,7 +63,8 @@ def test_daily_errors_are_corrected_though_their_labels_were_already_stored(inpu
 def test_counts_are_not_doubled(inputs, warehouse):
     feed = scrambled(inputs.deliveries())
     run_with_a_crash(bars.monitor_deliveries(feed.stream(), warehouse), [feed], bars.DELIVERY_COUNTS)
-    assert_same_rows(warehouse.read(bars.DELIVERY_COUNTS), run_sql(streams.STREAM_CONTRACT_MONITOR_SQL, inputs.data_dir))
+    expected = run_sql(streams.STREAM_CONTRACT_MONITOR_SQL, inputs.data_dir)
+    assert_same_rows(warehouse.read(bars.DELIVERY_COUNTS), expected)
 
 
 def test_features_are_emitted_once_and_a_finished_batch_is_not_redone(inputs, warehouse):
