@@ -10,13 +10,13 @@ from barsmith.functions.neighbours import Neighbours
 from barsmith.functions.scalar import all_of, any_of, first_name_where, holds
 from barsmith.functions.times import Moment, instant
 from barsmith.operators.joins import join_salted
-from barsmith.operators.keys import with_full_key
+from barsmith.operators.keys import KeyedRows, with_full_key
 from barsmith.operators.windows import along_symbols, later_min, running_sum, with_neighbours, with_totals
 from barsmith.schemas import BAR_KEY, BAR_PRECEDENCE, BAR_VALUES, SNAPSHOT_METADATA
 from barsmith.storage.scratch import materialize
 
 
-def late_inputs(bars: DataFrame, lookback: int) -> DataFrame:
+def late_inputs(bars: KeyedRows, lookback: int) -> DataFrame:
     """The bars whose ``lookback`` predecessors were not all there yet when the bar itself was ingested.
 
     Their features could not have been computed before ``available_at``.

@@ -12,7 +12,7 @@ from barsmith.contracts.rules import broken_rule_names
 from barsmith.contracts.snapshots import SNAPSHOT_CONTRACT, is_valid_feature_row
 from barsmith.functions.scalar import holds
 from barsmith.operators.joins import join_lookup
-from barsmith.operators.keys import earliest_per_key, latest_per_key
+from barsmith.operators.keys import Versions, earliest_per_key, latest_per_key
 from barsmith.schemas import BAR_KEY, BAR_PRECEDENCE, SNAPSHOT_KEY, SNAPSHOT_PRECEDENCE
 from barsmith.storage.scratch import materialize
 
@@ -25,9 +25,14 @@ def valid_bars(deliveries: DataFrame) -> DataFrame:
     return deliveries.where(is_valid_bar())
 
 
+def bar_versions(deliveries: DataFrame) -> Versions:
+    """The valid rows as versions of their bars. To a window they are the :func:`accepted_bars`, one shuffle cheaper."""
+    return Versions(valid_bars(deliveries), BAR_KEY, BAR_PRECEDENCE)
+
+
 def accepted_bars(deliveries: DataFrame) -> DataFrame:
     """The newest valid version of each bar. An invalid row never hides an older valid one."""
-    return latest_per_key(valid_bars(deliveries), BAR_KEY, BAR_PRECEDENCE)
+    return bar_versions(deliveries).latest()
 
 
 def first_known_bars(deliveries: DataFrame) -> DataFrame:

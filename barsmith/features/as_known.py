@@ -5,36 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.contracts.acceptance import first_known_bars, valid_bars
+from barsmith.contracts.acceptance import valid_bars
 from barsmith.features.definitions import intraday_return, relative_range
 from barsmith.functions.scalar import as_double
-from barsmith.operators.joins import join_as_of
 from barsmith.operators.predecessors import with_known_predecessor
 from barsmith.schemas import BAR_KEY, BAR_PRECEDENCE, BAR_VALUES
-from barsmith.storage.scratch import materialize
 
 
 def basic_features_on_arrival(deliveries: DataFrame) -> DataFrame:
     """The basic features of each bar's first version, against the previous bar as it stood at ``known_at``.
 
-    Bars that had no known predecessor, or one without volume, get no row.
+    Bars that had no known predecessor, or one without volume, get no row. All versions are searched in one
+    sequence; a restatement then finds an earlier version of its own bar, which is how it is told apart.
     """
-    arrivals = first_known_bars(deliveries).select(*BAR_KEY, *BAR_VALUES, F.col("ingested_at").alias("known_at"))
-    linked = with_known_predecessor(materialize(arrivals), "symbol", "event_ts", "known_at", "previous_event_ts")
-    paired = join_as_of(
-        materialize(linked.where(F.col("previous_event_ts").isNotNull())),
-        valid_bars(deliveries).withColumnRenamed("event_ts", "previous_event_ts"),
-        ["symbol", "previous_event_ts"],
-        time="known_at",
-        known_from="ingested_at",
-        best=[*BAR_PRECEDENCE, "close", "volume"],
-        name="previous",
+    versions = valid_bars(deliveries).select(*BAR_KEY, *BAR_PRECEDENCE, *BAR_VALUES)
+    order = ["event_ts", *BAR_PRECEDENCE]
+    paired = with_known_predecessor(
+        versions, "symbol", order, known="ingested_at", also=["close", "volume"], name="previous"
     )
-    return paired.where(F.col("previous.volume") > 0).select(
+    is_first_version = F.col("previous.event_ts") < F.col("event_ts")
+    return paired.where(is_first_version & (F.col("previous.volume") > 0)).select(
         "event_ts",
         "symbol",
-        "known_at",
-        "previous_event_ts",
+        F.col("ingested_at").alias("known_at"),
+        F.col("previous.event_ts").alias("previous_event_ts"),
         (as_double("close") / F.col("previous.close") - 1).alias("return_1d"),
         (as_double("volume") / F.col("previous.volume") - 1).alias("volume_change_1d"),
         intraday_return().alias("intraday_return"),

@@ -13,6 +13,7 @@ from barsmith.contracts.verdicts import validate_feature_snapshot, validate_mark
 from barsmith.features.definitions import BASIC_FEATURES, POINT_IN_TIME_FEATURES, FeatureSet
 from barsmith.functions.scalar import all_of, column, is_finite, nan_to_null
 from barsmith.functions.times import Moment, instant
+from barsmith.operators.keys import KeyedRows
 from barsmith.operators.windows import with_neighbours
 from barsmith.schemas import BAR_KEY, SNAPSHOT_METADATA
 from barsmith.storage.scratch import materialize
@@ -81,13 +82,13 @@ def validated_snapshot(snapshot: DataFrame) -> DataFrame:
     return stored
 
 
-def with_features(bars: DataFrame, feature_set: FeatureSet, within: Sequence[str] = ()) -> DataFrame:
+def with_features(bars: KeyedRows, feature_set: FeatureSet, within: Sequence[str] = ()) -> DataFrame:
     """Every bar with its features, defined or not. With ``within``, each group has series of its own."""
     return with_neighbours(bars, [*within, "symbol"], ["event_ts"], feature_set.columns)
 
 
 def feature_rows(
-    bars: DataFrame, feature_set: FeatureSet, generated_at: Moment | None = None, within: Sequence[str] = ()
+    bars: KeyedRows, feature_set: FeatureSet, generated_at: Moment | None = None, within: Sequence[str] = ()
 ) -> DataFrame:
     """Unchecked snapshot rows for the bars whose features are all defined, though perhaps infinite."""
     defined = all_of(nan_to_null(column(name)).isNotNull() for name in feature_set.names)
@@ -95,7 +96,7 @@ def feature_rows(
     return rows.select(*within, *snapshot_columns(feature_set, generated_at))
 
 
-def finite_feature_rows(bars: DataFrame, feature_set: FeatureSet, generated_at: Moment | None = None) -> DataFrame:
+def finite_feature_rows(bars: KeyedRows, feature_set: FeatureSet, generated_at: Moment | None = None) -> DataFrame:
     """Unchecked snapshot rows for the bars whose features are all finite."""
     rows = with_features(bars, feature_set).where(all_finite(feature_set))
     return rows.select(*snapshot_columns(feature_set, generated_at))

@@ -12,6 +12,7 @@ from barsmith.contracts.order import Position
 from barsmith.contracts.verdicts import validate_market_bars
 from barsmith.functions.neighbours import Neighbours
 from barsmith.functions.scalar import as_double, divide, nan_to_null
+from barsmith.operators.keys import KeyedRows
 from barsmith.operators.windows import along_symbols, with_neighbours
 from barsmith.schemas import ABS_RETURN_LABEL, BAR_KEY, DIRECTION_LABEL
 
@@ -69,12 +70,12 @@ def label_columns(bars: Neighbours) -> dict[str, Column]:
     }
 
 
-def with_next_bar(bars: DataFrame) -> DataFrame:
+def with_next_bar(bars: KeyedRows) -> DataFrame:
     """Every bar with :func:`next_bar_columns`."""
     return along_symbols(bars, next_bar_columns)
 
 
-def label_rows(bars: DataFrame) -> DataFrame:
+def label_rows(bars: KeyedRows) -> DataFrame:
     """Both labels of every bar that has a next bar."""
     return along_symbols(bars, label_columns).where(has_labels()).select(*LABEL_METADATA, *LABEL_VALUES)
 

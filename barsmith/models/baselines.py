@@ -11,6 +11,7 @@ from barsmith.models.examples import TEST, TRAIN, has_role
 from barsmith.models.walk_forward import error_metrics
 from barsmith.operators.decay import with_decayed_sum
 from barsmith.operators.joins import join_lookup
+from barsmith.operators.keys import KeyedRows
 from barsmith.operators.windows import along_symbols
 from barsmith.schemas import ABS_RETURN_LABEL, DIRECTION_LABEL
 from barsmith.storage.scratch import materialize
@@ -40,7 +41,7 @@ def naive_scores(dealt: DataFrame) -> DataFrame:
     )
 
 
-def ewma_forecasts(bars: DataFrame, decay: float = 0.94) -> DataFrame:
+def ewma_forecasts(bars: KeyedRows, decay: float = 0.94) -> DataFrame:
     """Each bar's exponentially weighted mean of all absolute returns so far, beside the one that followed.
 
     The mean starts at a symbol's first return, which therefore enters with full weight.

@@ -11,6 +11,7 @@ from barsmith.features.labels import LABEL_METADATA, LABEL_VALUES, has_labels, l
 from barsmith.functions.scalar import column, first_name_where
 from barsmith.functions.times import time_span, utc_date
 from barsmith.operators.joins import join_lookup
+from barsmith.operators.keys import KeyedRows
 from barsmith.operators.windows import along_symbols
 from barsmith.schemas import BAR_KEY, feature_columns
 
@@ -23,7 +24,7 @@ def pair_with_labels(snapshot: DataFrame, labels: DataFrame) -> DataFrame:
     return features.join(labels.select(*BAR_KEY, *LABEL_VALUES), ["event_ts", "symbol"])
 
 
-def examples_from_bars(bars: DataFrame, feature_set: FeatureSet = POINT_IN_TIME_FEATURES) -> DataFrame:
+def examples_from_bars(bars: KeyedRows, feature_set: FeatureSet = POINT_IN_TIME_FEATURES) -> DataFrame:
     """The same examples in one pass over the bars, for when neither table is needed by itself."""
     computed = along_symbols(bars, lambda around: feature_set.columns(around) | label_columns(around))
     complete = computed.where(all_finite(feature_set) & has_labels())

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from barsmith.operators.decay import decayed_sums, map_slices_with_history
 from barsmith.operators.joins import join_lookup
+from barsmith.operators.keys import KeyedRows
 from barsmith.operators.python_tasks import ship_with_tasks
 from barsmith.operators.windows import along_symbols
 from barsmith.storage.scratch import materialize
@@ -36,7 +37,7 @@ ALPHAS, BETAS = _parameter_grid()
 _DECAYS, _DECAY_OF_PAIR = np.unique(BETAS, return_inverse=True)
 
 
-def fit_garch(bars: DataFrame, min_returns: int = 100) -> DataFrame:
+def fit_garch(bars: KeyedRows, min_returns: int = 100) -> DataFrame:
     """Per symbol, the ``alpha`` and ``beta`` of least Gaussian ``loss``, and the ``next_volatility`` they imply.
 
     Symbols with too few returns, or whose close never moves, get no row.

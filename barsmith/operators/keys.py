@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,26 @@ from barsmith.functions.scalar import all_of, column
 _RANK = "_rank"
 
 
+@dataclass(frozen=True)
+class Versions:
+    """Rows in which a key may come several times, standing for the latest row of each key.
+
+    A window over them can choose those rows in the shuffle that it needs anyway.
+    """
+
+    rows: DataFrame
+    key: Sequence[str]
+    precedence: Sequence[str]
+
+    def latest(self) -> DataFrame:
+        """The row of each key that is greatest in ``precedence``."""
+        return latest_per_key(self.rows, self.key, self.precedence)
+
+
+KeyedRows = DataFrame | Versions
+"""A table with one row per key, or versions to choose them from."""
+
+
 def latest_per_key(rows: DataFrame, key: Sequence[str], precedence: Sequence[str], count: int = 1) -> DataFrame:
     """The ``count`` rows of each key that are greatest in ``precedence``."""
     return _first_per_key(rows, key, [F.desc(name) for name in precedence], count)

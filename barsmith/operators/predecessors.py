@@ -1,8 +1,8 @@
-"""For each row of a series, the latest earlier row that was already known when it became known.
+"""For each row of a series, the nearest earlier row that was already known when it became known.
 
-Two orders are involved, time and arrival, so neither a window nor an as-of join can answer it, and a
-self-join would be quadratic. One pass with a stack can: a row that is known no later than an earlier
-one hides that one from all rows to come.
+Two orders are involved, the series' own and that of arrival, so neither a window nor an as-of join can
+answer it, and a self-join would be quadratic. One pass with a stack can: a row that is known sooner than
+an earlier one hides that one from all rows to come.
 """
 
 from __future__ import annotations
@@ -10,69 +10,73 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barsmith.operators.joins import join_as_of
+from barsmith.operators.joins import join_as_of, join_lookup
 from barsmith.operators.python_tasks import in_utc, ship_with_tasks
-from barsmith.operators.slices import SLICE, Slicing, plan_slices
+from barsmith.operators.slices import IS_COPY, SLICE, Slicing, plan_slices
 from barsmith.storage.scratch import materialize
 
 ship_with_tasks(__name__)
 
 _ARRIVAL = "_arrival"
 _FOUND_IN = "_found_in"
+# Nearly every answer lies a row or two back, so this much overlap spares most slices a second look.
+_OVERLAP_ROWS = 4
 
 
-def with_known_predecessor(rows: DataFrame, series: str, time: str, known: str, name: str) -> DataFrame:
-    """Add ``name``: the latest earlier ``time`` of the series whose row was ``known`` no later, or null.
+def with_known_predecessor(
+    rows: DataFrame, series: str, order: Sequence[str], *, known: str, also: Sequence[str] = (), name: str
+) -> DataFrame:
+    """Add the struct ``name``: the columns ``order`` and ``also`` of the nearest earlier row ``known`` no later.
 
-    ``rows`` has one row per series and time, and should be stored. In a long series, each earlier slice
-    is represented by its first arrival; a row that this points to another slice looks its answer up there.
+    It is null if there is no such row. In a long series each earlier slice is represented by its first
+    arrival, and the rows that this points to another slice look their answer up there.
     """
-    slicing = plan_slices(rows, [series], [time])
-    sliced = slicing.assign(rows).withColumn(_ARRIVAL, F.unix_micros(F.col(known).cast("timestamp")))
-    first_arrivals = _first_arrivals(sliced, slicing)
+    slicing = plan_slices(rows, [series], order, before=_OVERLAP_ROWS)
+    timed = rows.withColumn(_ARRIVAL, F.unix_micros(F.col(known).cast("timestamp")))
+    long_series = slicing.assign(timed.where(slicing.in_cut_series()))
+    first_arrivals = _first_arrivals(long_series, slicing)
+    answer = [*order, *also]
 
     def search(piece: pa.Table) -> pa.Table:
-        piece = in_utc(piece).sort_by(time)
-        own_slice = piece[SLICE][0].as_py()
-        earlier = [entry for entry in first_arrivals.get(piece[series][0].as_py(), ()) if entry[0] < own_slice]
-        arrivals = [arrival for _, arrival in earlier] + piece[_ARRIVAL].to_pylist()
-        found = list(_nearest_not_greater(arrivals))[len(earlier) :]
-        own_rows = pa.array([index - len(earlier) if index >= len(earlier) else None for index in found], pa.int64())
-        slices = pa.array([earlier[index][0] if 0 <= index < len(earlier) else None for index in found], pa.int64())
-        return piece.append_column(name, piece[time].take(own_rows)).append_column(_FOUND_IN, slices)
-
-    schema = StructType([*sliced.schema]).add(name, rows.schema[time].dataType).add(_FOUND_IN, "long")
-    searched = sliced.groupBy(series, SLICE).applyInArrow(search, schema)
+        piece = in_utc(piece).sort_by([(part, "ascending") for part in order])
+        slices = first_arrivals.get(piece[series][0].as_py(), np.empty((0, 2), dtype=np.int64))
+        earlier = slices[slices[:, 0] < piece[SLICE][0].as_py()]
+        arrivals = np.r_[earlier[:, 1], piece[_ARRIVAL].to_numpy()]
+        found = np.fromiter(_nearest_not_greater(arrivals.tolist()), np.int64)[len(earlier) :]
+        is_here = found >= len(earlier)
+        answers = piece.select(answer).to_struct_array().take(pa.array(found - len(earlier), mask=~is_here))
+        elsewhere = pa.array(earlier[:, 0]).take(pa.array(found, mask=is_here | (found < 0)))
+        return piece.append_column(name, answers).append_column(_FOUND_IN, elsewhere)
+
+    sliced = slicing.assign_with_overlap(timed)
+    schema = StructType([*sliced.schema]).add(name, rows.select(*answer).schema).add(_FOUND_IN, "long")
+    searched = sliced.groupBy(series, SLICE).applyInArrow(search, schema).where(~F.col(IS_COPY))
     if not slicing.marks:
         return searched.select(*rows.columns, name)
 
     searched = materialize(searched)
-    elsewhere = join_as_of(
-        searched.where(F.col(_FOUND_IN).isNotNull()).drop(name),
-        sliced.where(slicing.in_cut_series()).withColumnRenamed(SLICE, _FOUND_IN),
-        [series, _FOUND_IN],
-        time=_ARRIVAL,
-        known_from=_ARRIVAL,
-        best=[time],
-        name=name,
+    pending = searched.where(F.col(_FOUND_IN).isNotNull()).drop(name)
+    target = [series, _FOUND_IN]
+    candidates = join_lookup(
+        long_series.withColumnRenamed(SLICE, _FOUND_IN), pending.select(*target).distinct(), target, "left_semi"
     )
-    settled = searched.where(F.col(_FOUND_IN).isNull()).select(*rows.columns, name)
-    return settled.union(elsewhere.select(*rows.columns, F.col(name)[time]))
+    resolved = join_as_of(pending, candidates, target, time=_ARRIVAL, known_from=_ARRIVAL, best=answer, name=name)
+    return searched.where(F.col(_FOUND_IN).isNull()).unionByName(resolved).select(*rows.columns, name)
 
 
-def _first_arrivals(sliced: DataFrame, slicing: Slicing) -> dict[str, list[tuple[int, int]]]:
-    """Per cut series, its slices in order with the earliest arrival in each: two entries per cut at most."""
-    arrivals = defaultdict(list)
+def _first_arrivals(long_series: DataFrame, slicing: Slicing) -> dict[str, np.ndarray]:
+    """Per cut series, its slices in order, each with its earliest arrival: two rows per cut at most."""
+    slices = defaultdict(list)
     if slicing.marks:
-        earliest = sliced.where(slicing.in_cut_series()).groupBy(*slicing.by, SLICE).min(_ARRIVAL)
-        for series, number, arrival in sorted(earliest.collect(), key=lambda row: row[SLICE]):
-            arrivals[series].append((number, arrival))
-    return dict(arrivals)
+        for series, number, arrival in long_series.groupBy(*slicing.by, SLICE).min(_ARRIVAL).collect():
+            slices[series].append((number, arrival))
+    return {series: np.array(sorted(entries), dtype=np.int64) for series, entries in slices.items()}
 
 
 def _nearest_not_greater(values: Sequence[int]) -> Iterator[int]:

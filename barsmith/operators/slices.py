@@ -37,6 +37,7 @@ _MARKS_PER_CUT = 3
 # Slices are dealt to tasks by hash, so they must be well below a fair share for the tasks to even out.
 _SLICES_PER_TASK = 4
 _MIN_SAMPLES_PER_SLICE = 32
+_MOST_SAMPLES_PER_KEY = 8
 # A slice has this many times the samples of its overlap, so about an eighth of its rows are copied.
 _SLICE_TO_OVERLAP = 8
 # Marks travel as JSON, which by default would keep only milliseconds.
@@ -59,6 +60,8 @@ class Slicing:
     """Start, cut and end of every cut, ascending. There are at most a few cuts per shuffle partition."""
     cut_series: tuple[int, ...] = ()
     """Hashes of the series that are cut. A short series that shares one merely takes the longer way."""
+    has_crowded_key: bool = False
+    """Whether some key has very many versions. No cut can part those."""
 
     @property
     def window(self) -> WindowSpec:
@@ -100,32 +103,45 @@ class Slicing:
 
 
 def plan_slices(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], *, before: int = 0, after: int = 0
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    *,
+    before: int = 0,
+    after: int = 0,
+    version: Sequence[str] = (),
 ) -> Slicing:
     """Choose cuts that leave ``before`` rows of history and ``after`` rows of future to overlap.
 
     This runs a job. The sample is drawn by a hash of the key, a filter that Spark pushes down to the
     scan through joins, aggregations and windows on that key, so those are not computed twice.
-    ``rows`` must hold the same keys whenever it is evaluated. Rows with equal keys are never parted,
-    so ``order`` should end in a unique column.
+
+    ``rows`` must hold the same keys whenever it is evaluated. Rows with equal keys are never parted, so
+    either ``order`` ends in a unique column or ``version`` names the columns that tell them apart.
     """
     spark = rows.sparkSession
-    keys = rows.select(*by, *order)
+    key = [*by, *order]
+    identities = rows.select(*key, *version)
     min_rows = settings.min_slice_rows(spark)
     first_rate = min(1.0, _MIN_SAMPLES_PER_SLICE / min_rows)
-    sample = _sample(keys, first_rate).persist()
+    sample = _sample(identities, first_rate).persist()
     try:
-        total, longest = sample.groupBy(*by).count().agg(F.sum("count"), F.max("count")).first()
-        fair_rows = (total or 0) / first_rate / settings.shuffle_partitions(spark)
-        if (longest or 0) / first_rate < max(fair_rows, 2 * min_rows):
-            return Slicing(tuple(by), tuple(order), keys.schema)
-        spacing = max(min(_MIN_SAMPLES_PER_SLICE, min_rows), _SLICE_TO_OVERLAP * (before + after))
-        rate = spacing / max(min_rows, fair_rows / _SLICES_PER_TASK)
-        thinned = _sample(sample if rate <= first_rate else keys, rate)
-        marks, cut_series = _find_marks(thinned, by, order, spacing, before, after)
-        return Slicing(tuple(by), tuple(order), keys.schema, tuple(marks), tuple(cut_series))
+        keys = sample.groupBy(*key).count() if version else sample.withColumn("count", F.lit(1))
+        series = keys.groupBy(*by).agg(F.count("*").alias("length"), F.max("count").alias("versions"))
+        sizes = series.agg(F.sum("length"), F.max("length"), F.max("versions")).first()
+        total, longest, most_versions = (size or 0 for size in sizes)
+
+        marks = cut_series = ()
+        fair_rows = total / first_rate / settings.shuffle_partitions(spark)
+        if longest / first_rate >= max(fair_rows, 2 * min_rows):
+            spacing = max(min(_MIN_SAMPLES_PER_SLICE, min_rows), _SLICE_TO_OVERLAP * (before + after))
+            rate = spacing / max(min_rows, fair_rows / _SLICES_PER_TASK)
+            thinned = _sample(sample if rate <= first_rate else identities, rate).select(*key)
+            marks, cut_series = map(tuple, _find_marks(thinned, by, order, spacing, before, after))
     finally:
         sample.unpersist()
+    is_crowded = most_versions > _MOST_SAMPLES_PER_KEY
+    return Slicing(tuple(by), tuple(order), rows.select(*key).schema, marks, cut_series, is_crowded)
 
 
 def _home_slice() -> Column:

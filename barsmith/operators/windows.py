@@ -9,25 +9,35 @@ from __future__ import annotations
 import enum
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barsmith.functions.neighbours import Formulas, Neighbours
 from barsmith.functions.scalar import column, computed_once
+from barsmith.operators.keys import KeyedRows, Versions
 from barsmith.operators.slices import IS_COPY, SLICE, Slicing, plan_slices
 
 _SLICE_ID = "_slice_id"
 _CARRY = "_carry"
+_IS_SUPERSEDED = "_is_superseded"
 
 
-def with_neighbours(rows: DataFrame, by: Sequence[str], order: Sequence[str], formulas: Formulas) -> DataFrame:
+def with_neighbours(rows: KeyedRows, by: Sequence[str], order: Sequence[str], formulas: Formulas) -> DataFrame:
     """Add or replace columns that are computed from a fixed number of rows before and after each row."""
     neighbours = Neighbours()
     columns = formulas(neighbours)
-    slicing = plan_slices(rows, by, order, before=neighbours.before, after=neighbours.after)
-    fetched = neighbours.fetch(slicing.assign_with_overlap(rows), slicing.window).where(~F.col(IS_COPY))
-    return fetched.select(*map(column, rows.drop(*columns).columns), computed_once(columns))
+    plan = partial(plan_slices, by=by, order=order, before=neighbours.before, after=neighbours.after)
+    if isinstance(rows, Versions):
+        slicing = plan(rows.rows, version=rows.precedence)
+        sliced = _latest_in_slices(rows, slicing)
+    else:
+        slicing = plan(rows)
+        sliced = slicing.assign_with_overlap(rows)
+    kept = sliced.drop(SLICE, IS_COPY, *columns).columns
+    fetched = neighbours.fetch(sliced, slicing.window).where(~F.col(IS_COPY))
+    return fetched.select(*map(column, kept), computed_once(columns))
 
 
 def with_previous(rows: DataFrame, by: Sequence[str], order: Sequence[str], names: Sequence[str]) -> DataFrame:
@@ -35,7 +45,7 @@ def with_previous(rows: DataFrame, by: Sequence[str], order: Sequence[str], name
     return with_neighbours(rows, by, order, lambda around: {f"previous_{name}": around.back(name) for name in names})
 
 
-def along_symbols(bars: DataFrame, formulas: Formulas) -> DataFrame:
+def along_symbols(bars: KeyedRows, formulas: Formulas) -> DataFrame:
     """:func:`with_neighbours` over each symbol's bars in order of time."""
     return with_neighbours(bars, ["symbol"], ["event_ts"], formulas)
 
@@ -122,6 +132,20 @@ def with_totals(
     return result.drop(SLICE, _SLICE_ID, _CARRY)
 
 
+def _latest_in_slices(versions: Versions, slicing: Slicing) -> DataFrame:
+    """The latest row of each key, in its slices.
+
+    Sorted within a slice, that is the last of a run of equal keys, so no shuffle of its own is needed.
+    A crowded key would overload its slice, though; then versions are thinned out before they are shuffled.
+    """
+    if slicing.has_crowded_key or set(versions.key) != {*slicing.by, *slicing.order}:
+        return slicing.assign_with_overlap(versions.latest())
+    place = F.struct(*slicing.order)
+    next_place = F.lead(place).over(slicing.window.orderBy(*slicing.order, *versions.precedence))
+    flagged = slicing.assign_with_overlap(versions.rows).withColumn(_IS_SUPERSEDED, place.eqNullSafe(next_place))
+    return flagged.where(~F.col(_IS_SUPERSEDED)).drop(_IS_SUPERSEDED)
+
+
 def _carries(sliced: DataFrame, slicing: Slicing, totals: Mapping[str, Total]) -> DataFrame:
     """What the other slices of its series add to each slice. It has two rows per cut at most."""
     subtotals = (

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.audits.availability import revision_history
-from barsmith.contracts.acceptance import accepted_bars, invalid_bars, rejected_bars, valid_bars
+from barsmith.contracts.acceptance import accepted_bars, bar_versions, invalid_bars, rejected_bars, valid_bars
 from barsmith.contracts.bars import BAR_CONTRACT
 from barsmith.contracts.order import RowOrder
 from barsmith.contracts.verdicts import validate_market_bars
-from barsmith.operators.keys import latest_per_key
+from barsmith.operators.keys import KeyedRows, latest_per_key
 from barsmith.schemas import BAR_COLUMNS, BAR_KEY
 from barsmith.storage.layouts import by_month
 from barsmith.storage.scratch import materialize, scratch_scope
@@ -22,7 +22,7 @@ from barsmith.storage.warehouse import Warehouse
 BAR_QUARANTINE = "quarantine/bars"
 
 
-def screen_bars(deliveries: DataFrame, warehouse: Warehouse, *, strict: bool) -> DataFrame:
+def screen_bars(deliveries: DataFrame, warehouse: Warehouse, *, strict: bool) -> KeyedRows:
     """The bars that a job may build on.
 
     Invalid rows go to the quarantine. In ``strict`` mode the deliveries must instead pass the whole
@@ -32,7 +32,7 @@ def screen_bars(deliveries: DataFrame, warehouse: Warehouse, *, strict: bool) ->
         validate_market_bars(deliveries, position="row_id")
         return deliveries
     warehouse.save(BAR_QUARANTINE, invalid_bars(deliveries))
-    return accepted_bars(deliveries)
+    return bar_versions(deliveries)
 
 
 def quarantine_bars(deliveries: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from barsmith.features.labels import build_next_day_direction_labels, build_next_day_volatility_labels
+from barsmith.features.labels import LABEL_METADATA, build_next_day_direction_labels, label_rows
 from barsmith.plans.intake import screen_bars
+from barsmith.schemas import ABS_RETURN_LABEL, BAR_KEY
 from barsmith.storage.warehouse import Warehouse
 
 
 def store_volatility_labels(deliveries: DataFrame, warehouse: Warehouse, *, strict: bool = False) -> DataFrame:
     """Publish the absolute next return of the accepted bars, in order of symbol and time."""
-    bars = screen_bars(deliveries, warehouse, strict=strict)
-    return warehouse.save("labels/volatility", build_next_day_volatility_labels(bars, validate=False))
+    labels = label_rows(screen_bars(deliveries, warehouse, strict=strict))
+    return warehouse.save("labels/volatility", labels.select(*LABEL_METADATA, ABS_RETURN_LABEL), order=BAR_KEY)
 
 
 def store_direction_labels(deliveries: DataFrame, warehouse: Warehouse) -> DataFrame:

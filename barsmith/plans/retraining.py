@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barsmith.contracts.acceptance import accepted_bars, invalid_bars
 from barsmith.features.builders import finite_feature_rows, validated_snapshot
 from barsmith.features.definitions import POINT_IN_TIME_FEATURES
 from barsmith.features.labels import label_rows
@@ -28,7 +29,7 @@ from barsmith.monitoring.performance import daily_errors
 from barsmith.operators.joins import join_lookup
 from barsmith.operators.keys import latest_per_key
 from barsmith.operators.small_tables import small_table
-from barsmith.plans.intake import screen_bars
+from barsmith.plans.intake import BAR_QUARANTINE
 from barsmith.plans.predictions import SCORE_COLUMNS
 from barsmith.plans.training import run_walk_forward
 from barsmith.schemas import BAR_COLUMNS, BAR_KEY, PREDICTION_KEY, SNAPSHOT_METADATA
@@ -56,7 +57,7 @@ class Retraining:
     def run(self) -> DataFrame:
         """Do the steps that are still open. Returns one row per new model with what became of it."""
         step = self._step
-        bars = step("bars", lambda: screen_bars(self.deliveries, self.warehouse, strict=False).select(*BAR_COLUMNS))
+        bars = step("bars", self._accepted_bars)
         features = step("features", lambda: self._features(bars))
         labels = step("labels", lambda: label_rows(bars))
         examples = step("examples", lambda: pair_with_labels(features, labels))
@@ -79,6 +80,10 @@ class Retraining:
         with scratch_scope(self.warehouse.spark):
             return table.overwrite(compute())
 
+    def _accepted_bars(self) -> DataFrame:
+        self.warehouse.save(BAR_QUARANTINE, invalid_bars(self.deliveries))
+        return accepted_bars(self.deliveries).select(*BAR_COLUMNS)
+
     def _features(self, bars: DataFrame) -> DataFrame:
         return validated_snapshot(finite_feature_rows(bars, POINT_IN_TIME_FEATURES, self.run_at))
 

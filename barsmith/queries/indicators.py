@@ -10,6 +10,7 @@ from barsmith.features import definitions
 from barsmith.features.definitions import POINT_IN_TIME_FEATURES
 from barsmith.functions.neighbours import Formulas, Neighbours
 from barsmith.functions.scalar import is_finite, nan_to_null
+from barsmith.operators.keys import KeyedRows
 from barsmith.operators.windows import along_symbols
 from barsmith.queries import shared_sql as sql
 from barsmith.queries.inputs import Inputs
@@ -17,7 +18,7 @@ from barsmith.queries.inputs import Inputs
 _SERIES = "WINDOW w AS (PARTITION BY symbol ORDER BY event_ts)"
 
 
-def _with_indicators(bars: DataFrame, *names: str, parts: Formulas = lambda around: {}) -> DataFrame:
+def _with_indicators(bars: KeyedRows, *names: str, parts: Formulas = lambda around: {}) -> DataFrame:
     """Add some of the point-in-time features, and the ``parts`` they are made of."""
 
     def formulas(around: Neighbours) -> dict[str, Column]:

@@ -9,11 +9,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barsmith.contracts.acceptance import accepted_bars, current_features
+from barsmith.contracts.acceptance import bar_versions, current_features
 from barsmith.features.labels import label_rows
 from barsmith.models.examples import assign_folds, examples_from_bars
 from barsmith.models.outcomes import current_predictions, with_outcomes
-from barsmith.schemas import BAR_KEY, BAR_VALUES
+from barsmith.operators.keys import Versions
 from barsmith.sources.csv_bars import CsvExports, read_csv_exports
 from barsmith.sources.csv_files import Exports, restore_csv_files
 from barsmith.storage.scratch import materialize, scratch_folder
@@ -39,13 +39,9 @@ class Inputs:
         """Every row of every Parquet export of bars, valid or not."""
         return self.table("market_bars")
 
-    def bars(self) -> DataFrame:
-        """The newest valid version of each delivered bar."""
-        return accepted_bars(self.deliveries())
-
-    def stored_bars(self) -> DataFrame:
-        """The columns of those bars that features and labels read, computed once for several builds."""
-        return materialize(self.bars().select(*BAR_KEY, "snapshot_id", *BAR_VALUES))
+    def bars(self) -> Versions:
+        """The valid deliveries, standing for the newest version of each bar."""
+        return bar_versions(self.deliveries())
 
     @contextmanager
     def curated_view(self) -> Iterator[str]:

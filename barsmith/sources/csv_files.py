@@ -73,7 +73,7 @@ def restore_csv_files(archive: DataFrame, folder: str) -> None:
     Sorting by range lets several tasks write the pieces of one large export.
     """
     ordered = archive.orderBy("file_id", "line_no").select("file_id", "line_text")
-    ordered.write.mode("append").partitionBy("file_id").text(folder)
+    ordered.write.mode("append").partitionBy("file_id").text(folder, lineSep="\r\n")
 
 
 def with_archived_line_numbers(rows: DataFrame, archive: DataFrame) -> DataFrame:

@@ -100,6 +100,7 @@ def _csv_lines(rng: random.Random) -> list[dict]:
         [CSV_HEADER, line(1, symbol="B", volume="-1"), line(2)],
         [CSV_HEADER, line(2, volume="1.5"), line(1)],
         [CSV_HEADER, line(1), line(2), line(1)],
+        [CSV_HEADER, line(1, source="a\rb"), line(2) + "\r"],
     ]
     return [
         {"file_id": number - 3, "line_no": -5 + index * (1 + number % 3), "line_text": text}

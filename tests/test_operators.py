@@ -19,6 +19,7 @@ from barsmith.functions.neighbours import LONGEST_UNROLLED
 from barsmith.operators import windows
 from barsmith.operators.decay import with_decayed_sum
 from barsmith.operators.joins import join_as_of, join_lookup
+from barsmith.operators.keys import Versions
 from barsmith.operators.predecessors import with_known_predecessor
 from barsmith.operators.slices import IS_COPY, SLICE, Slicing, plan_slices
 from barsmith.operators.small_tables import small_table
@@ -59,6 +60,20 @@ def test_neighbours_match_a_plain_window(rows, before, after):
     assert_same_rows(sliced, rows.withColumn("seen", seen.over(plain)))
 
 
+@pytest.mark.parametrize(("copies", "shuffles"), [(3, 1), (1500, 2)], ids=["few versions", "crowded key"])
+def test_a_window_over_versions_sees_only_the_latest(spark, rows, points, copies, shuffles):
+    def formulas(around):
+        return {"earlier": around.back("value", 3), "later": around.ahead("value", 2)}
+
+    older = [(series, time, -value) for series, time, value in points[::2]]
+    older += [(*points[600][:2], -1000 - number) for number in range(copies)]
+    versions = Versions(rows.union(small_table(spark, older, rows.schema)), ["series", "time"], ["value"])
+    computed = windows.with_neighbours(versions, ["series"], ["time"], formulas)
+
+    assert physical_plan(computed).count("Exchange ") == shuffles
+    assert_same_rows(computed, windows.with_neighbours(rows, ["series"], ["time"], formulas))
+
+
 @pytest.mark.parametrize("length", [2, LONGEST_UNROLLED, LONGEST_UNROLLED + 1])
 def test_rolling_statistics_match_exact_arithmetic(rows, points, length):
     def formulas(around):
@@ -148,7 +163,8 @@ def test_known_predecessors_match_a_search_of_all_pairs(spark, points, arrival):
         candidates = (time for series, time, arrived in known if series == key and time < now and arrived <= then)
         expected.append((key, now, then, max(candidates, default=None)))
     table = small_table(spark, known, "series string, time timestamp, known timestamp")
-    assert_same_rows(with_known_predecessor(table, "series", "time", "known", "previous"), expected)
+    linked = with_known_predecessor(table, "series", ["time"], known="known", name="previous")
+    assert_same_rows(linked.withColumn("previous", F.col("previous.time")), expected)
 
 
 def test_as_of_join_matches_a_search_of_all_pairs(spark, rows, points):

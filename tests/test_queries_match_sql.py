@@ -20,3 +20,8 @@ def test_query_matches_its_sql(spark, tiny_slices, odd_dir, name):
     assert actual.column_names == expected.column_names
     assert len(expected) > 0
     assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize("name", ["pit_feature_snapshot", "labelled_features", "availability_leak_audit"])
+def test_query_matches_its_sql_where_no_key_is_crowded(spark, tiny_slices, medium_dir, name):
+    assert_same_rows(QUERIES[name](spark, medium_dir), run_sql(sql_of(QUERIES[name]), medium_dir))

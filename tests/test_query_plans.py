@@ -31,8 +31,13 @@ def test_features_take_one_shuffle_and_one_sort_even_with_a_cut_series(inputs, t
     assert "source" not in plan and "Python" not in plan
 
 
+def test_choosing_versions_shares_the_shuffle_and_sort_of_the_window(inputs, tiny_slices):
+    plan = physical_plan(examples_from_bars(inputs.bars()))
+    assert (count_shuffles(plan), plan.count("Sort [")) == (1, 1)
+
+
 def test_bars_are_filtered_in_the_scan_and_thinned_before_the_shuffle(inputs):
-    _, before_shuffle = physical_plan(inputs.bars()).split("Exchange")
+    _, before_shuffle = physical_plan(inputs.bars().latest()).split("Exchange")
 
     assert re.search(r"WindowGroupLimit .* Partial", before_shuffle)
     assert re.search(r"PushedFilters: .*GreaterThan\(low,0.0\)", before_shuffle)
