@@ -7,6 +7,7 @@ import inspect
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +19,12 @@ from barsmith.contracts.order import Position, RowOrder
 from barsmith.contracts.rules import ContractViolation
 from barsmith.contracts.verdicts import validate_feature_snapshot, validate_market_bars
 from barsmith.features.definitions import BASIC_FEATURES, POINT_IN_TIME_FEATURES
-from barsmith.functions.times import to_instant
+from barsmith.functions.times import Period, to_instant
 from barsmith.plans import snapshots
 from barsmith.plans.backfill import Backfill
 from barsmith.plans.current_bars import CurrentBars
 from barsmith.plans.feature_store import FeatureStore
-from barsmith.plans.intake import BAR_QUARANTINE, BarHistory, run_intake
+from barsmith.plans.intake import BarHistory, run_intake
 from barsmith.plans.labels import store_direction_labels, store_volatility_labels
 from barsmith.plans.predictions import PredictionStore, run_batch_inference
 from barsmith.plans.refresh import live_features, live_labels
@@ -54,6 +55,7 @@ OPTIONS = {
     "schema": {"metavar": "DDL", "help": "columns and types of the arriving feature rows"},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "data": {"metavar": "PATH", "help": "folder with one <table>.parquet per input table"},
+    "period": {"choices": get_args(Period), "default": "month", "help": "span of a folder in upserted tables"},
     "set": {"choices": FEATURE_SETS, "default": "pit", "help": "feature set to build (default: pit)"},
     "feature-set-version": {"default": None, "metavar": "TEXT", "help": "store it under this version"},
     "generated-at": {"default": None, "metavar": "TIME", "help": "time to stamp the output with (default: now)"},
@@ -101,7 +103,7 @@ def validate_features(spark: SparkSession, args: Namespace) -> None:
 @command("parquet|csv|view", "warehouse", "set", "feature-set-version", "generated-at", "strict")
 def build_features(spark: SparkSession, args: Namespace) -> None:
     """Validate bars, build a feature set, validate it and store it."""
-    target = (Warehouse(spark, args.warehouse), FEATURE_SETS[args.set])
+    target = (_warehouse(spark, args), FEATURE_SETS[args.set])
     stamp = {"feature_set_version": args.feature_set_version, "generated_at": args.generated_at}
     if args.csv:
         snapshots.features_from_csv(read_csv_exports(spark, args.csv), *target, **stamp)
@@ -114,7 +116,7 @@ def build_features(spark: SparkSession, args: Namespace) -> None:
 @command("parquet", "warehouse", "strict")
 def build_labels(spark: SparkSession, args: Namespace) -> None:
     """Store the volatility and direction labels."""
-    deliveries, warehouse = _deliveries(spark, args), Warehouse(spark, args.warehouse)
+    deliveries, warehouse = _deliveries(spark, args), _warehouse(spark, args)
     store_volatility_labels(deliveries, warehouse, strict=args.strict)
     store_direction_labels(deliveries, warehouse)
 
@@ -122,22 +124,22 @@ def build_labels(spark: SparkSession, args: Namespace) -> None:
 @command("parquet", "warehouse")
 def intake(spark: SparkSession, args: Namespace) -> None:
     """Store the newest valid version of each delivered bar and quarantine all other rows."""
-    run_intake(_deliveries(spark, args), Warehouse(spark, args.warehouse))
+    run_intake(_deliveries(spark, args), _warehouse(spark, args))
 
 
-@command("view", "parquet", "warehouse")
+@command("view", "parquet", "delivery", "warehouse")
 def merge_history(spark: SparkSession, args: Namespace) -> None:
     """Merge delivered bars into the stored history, which starts out as the view."""
-    history = BarHistory(Warehouse(spark, args.warehouse))
+    history = BarHistory(_warehouse(spark, args))
     history.start_from(read_bars_view(spark, args.view))
-    history.merge(_deliveries(spark, args))
+    history.merge(_deliveries(spark, args), args.delivery)
 
 
-@command("parquet", "warehouse", "set", "generated-at")
+@command("parquet", "delivery", "warehouse", "set", "generated-at")
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Apply a delivery of new, late or restated bars to the live features and labels."""
-    deliveries, warehouse = _deliveries(spark, args), Warehouse(spark, args.warehouse)
-    warehouse.save(BAR_QUARANTINE, invalid_bars(deliveries))
+    deliveries, warehouse = _deliveries(spark, args), _warehouse(spark, args)
+    warehouse.save_part("quarantine/refresh", args.delivery, invalid_bars(deliveries))
     live_features(warehouse, FEATURE_SETS[args.set], args.generated_at).take(deliveries)
     live_labels(warehouse).refresh(deliveries)
 
@@ -145,30 +147,30 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
 @command("parquet", "warehouse", "set", "generated-at", "months-per-step")
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Build a feature set month by month. Run it again to resume."""
-    warehouse = Warehouse(spark, args.warehouse)
-    current = CurrentBars(warehouse)
-    if not current.index.exists():
-        current.absorb(_deliveries(spark, args))
-    Backfill(warehouse, FEATURE_SETS[args.set]).run(args.generated_at, months_per_step=args.months_per_step)
+    warehouse = _warehouse(spark, args)
+    job = Backfill(warehouse, FEATURE_SETS[args.set])
+    if not job.finished_months():
+        CurrentBars(warehouse).absorb(_deliveries(spark, args))
+    job.run(args.generated_at, months_per_step=args.months_per_step)
 
 
 @command("features", "warehouse")
 def publish_features(spark: SparkSession, args: Namespace) -> None:
     """Publish feature rows that were computed elsewhere, replacing the versions that they belong to."""
-    FeatureStore(Warehouse(spark, args.warehouse)).publish_deliveries(with_row_id(spark.read.parquet(args.features)))
+    FeatureStore(_warehouse(spark, args)).publish_deliveries(with_row_id(spark.read.parquet(args.features)))
 
 
 @command("features", "registry", "warehouse")
 def score(spark: SparkSession, args: Namespace) -> None:
     """Score feature rows with the production and candidate models."""
     rows, registry = with_row_id(spark.read.parquet(args.features)), spark.read.parquet(args.registry)
-    run_batch_inference(rows, registry, Warehouse(spark, args.warehouse))
+    run_batch_inference(rows, registry, _warehouse(spark, args))
 
 
 @command("log", "delivery", "warehouse")
 def load_predictions(spark: SparkSession, args: Namespace) -> None:
     """Upsert a delivery of logged predictions into the prediction store."""
-    PredictionStore(Warehouse(spark, args.warehouse)).load(spark.read.parquet(args.log), args.delivery)
+    PredictionStore(_warehouse(spark, args)).load(spark.read.parquet(args.log), args.delivery)
 
 
 @command("parquet", "folds", "registry", "log", "warehouse", "generated-at")
@@ -176,13 +178,13 @@ def retrain(spark: SparkSession, args: Namespace) -> None:
     """Run the whole flow from raw bars to promoted models and forecasts. Run it again to resume."""
     tables = (spark.read.parquet(path) for path in (args.folds, args.registry, args.log))
     run_at = to_instant(args.generated_at)
-    Retraining(_deliveries(spark, args), *tables, Warehouse(spark, args.warehouse), run_at).run().show()
+    Retraining(_deliveries(spark, args), *tables, _warehouse(spark, args), run_at).run().show()
 
 
 @command("csv", "warehouse", "every")
 def stream_csv(spark: SparkSession, args: Namespace) -> None:
     """Watch a folder of CSV exports and keep a bar table from those that pass."""
-    _run_stream(csv_arrivals.watch_csv_folder(args.csv, Warehouse(spark, args.warehouse)), args)
+    _run_stream(csv_arrivals.watch_csv_folder(args.csv, _warehouse(spark, args)), args)
 
 
 @command("parquet", "warehouse", "every")
@@ -219,7 +221,7 @@ def stream_delivery_counts(spark: SparkSession, args: Namespace) -> None:
 def stream_scores(spark: SparkSession, args: Namespace) -> None:
     """Score feature rows on arrival and keep each symbol's latest prediction."""
     rows, registry = read_parquet_stream(spark, args.features, args.schema), spark.read.parquet(args.registry)
-    _run_stream(predictions.score_on_arrival(rows, registry, Warehouse(spark, args.warehouse)), args)
+    _run_stream(predictions.score_on_arrival(rows, registry, _warehouse(spark, args)), args)
 
 
 @command("log", "parquet", "registry", "warehouse", "every")
@@ -248,7 +250,7 @@ def build_parser() -> argparse.ArgumentParser:
         summary = inspect.getdoc(function)
         subparser = subparsers.add_parser(function.__name__.replace("_", "-"), help=summary, description=summary)
         subparser.set_defaults(run=function)
-        for option in options:
+        for option in [*options, "period"] if "warehouse" in options else options:
             if "|" in option:
                 choice = subparser.add_mutually_exclusive_group(required=True)
                 for name in option.split("|"):
@@ -269,6 +271,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     return 0
 
 
+def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    return Warehouse(spark, args.warehouse, args.period)
+
+
 def _deliveries(spark: SparkSession, args: Namespace) -> DataFrame:
     return with_row_id(read_bars_parquet(spark, args.parquet))
 
@@ -278,7 +284,7 @@ def _stored_order(table: DataFrame) -> Position:
 
 
 def _bar_stream(spark: SparkSession, args: Namespace) -> tuple[DataFrame, Warehouse]:
-    return read_parquet_stream(spark, args.parquet, DELIVERED_BAR_SCHEMA), Warehouse(spark, args.warehouse)
+    return read_parquet_stream(spark, args.parquet, DELIVERED_BAR_SCHEMA), _warehouse(spark, args)
 
 
 def _run_stream(writer: DataStreamWriter, args: Namespace) -> None:

@@ -151,8 +151,8 @@ def fit_logistic(dealt: DataFrame, inputs: Sequence[str], target: str, penalty:
 
 
 def with_score(dealt: DataFrame, inputs: Sequence[str], models: Mapping[int, LinearModel]) -> DataFrame:
-    """The examples of the folds that have a model, with its ``score`` and its ``target_mean`` in training."""
-    return _standardised(dealt, inputs, models).select(*dealt.columns, "score", F.col("_mean").alias("target_mean"))
+    """The examples of the folds that have a model, with its ``score``."""
+    return _standardised(dealt, inputs, models).select(*dealt.columns, "score")
 
 
 def model_table(spark: SparkSession, models: Mapping[int, LinearModel]) -> DataFrame:

@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.functions.scalar import logistic
-from barsmith.models.examples import TEST, has_role
+from barsmith.models.examples import TEST, TRAIN, has_role
 from barsmith.models.linear import LinearModel, fit_logistic, fit_ridge, with_score
+from barsmith.operators.joins import join_lookup
 from barsmith.schemas import ABS_RETURN_LABEL, DIRECTION_LABEL
+from barsmith.storage.scratch import materialize
 
 VOLATILITY, DIRECTION = "volatility", "direction"
 
@@ -86,26 +88,24 @@ def train(dealt: DataFrame, spec: ModelSpec) -> dict[int, LinearModel]:
 
 
 def predict_test_periods(dealt: DataFrame, spec: ModelSpec, models: Mapping[int, LinearModel]) -> DataFrame:
-    """Each test example's label, its fold's ``predicted`` value and the training mean as ``baseline``."""
+    """Each test example with its label and the value ``predicted`` by its fold's model."""
     inputs = spec.inputs()
     scored = with_score(dealt.where(has_role(TEST)).withColumns(dict(inputs)), list(inputs), models)
-    return scored.select(
-        "fold_id",
-        "event_ts",
-        "symbol",
-        spec.label,
-        spec.predict(F.col("score")).alias("predicted"),
-        F.col("target_mean").alias("baseline"),
-    )
+    return scored.select("fold_id", "event_ts", "symbol", spec.label, spec.predict(F.col("score")).alias("predicted"))
 
 
-def fold_metrics(predictions: DataFrame, spec: ModelSpec) -> DataFrame:
-    """Per fold, the model's test errors beside those of the baseline."""
+def fold_metrics(dealt: DataFrame, spec: ModelSpec, predictions: DataFrame) -> DataFrame:
+    """Per fold, the model's test errors beside those of always predicting the label's training mean."""
     label = F.col(spec.label)
-    return predictions.groupBy("fold_id").agg(
-        F.count("*").alias("n_test"),
-        *error_metrics(F.col("predicted") - label),
-        *error_metrics(F.col("baseline") - label, prefix="baseline_"),
+    baselines = dealt.where(has_role(TRAIN)).groupBy("fold_id").agg(F.avg(label).alias("baseline"))
+    return (
+        join_lookup(predictions, materialize(baselines), ["fold_id"])
+        .groupBy("fold_id")
+        .agg(
+            F.count("*").alias("n_test"),
+            *error_metrics(F.col("predicted") - label),
+            *error_metrics(F.col("baseline") - label, prefix="baseline_"),
+        )
     )
 
 

@@ -70,7 +70,7 @@ class Slicing:
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's slice number, which rises along a series."""
-        if not self.marks:
+        if self.by and not self.marks:
             return rows.withColumn(SLICE, F.lit(0))
         return self._with_zone(rows).select("*", computed_once({SLICE: _home_slice()})).drop(_ZONE)
 

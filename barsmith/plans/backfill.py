@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from barsmith.contracts.verdicts import validate_feature_snapshot
 from barsmith.features.builders import finite_feature_rows
 from barsmith.features.definitions import FeatureSet
-from barsmith.functions.times import Moment, time_span, to_instant
-from barsmith.plans.current_bars import CurrentBars, with_month
+from barsmith.functions.times import Moment, time_span, to_instant, utc_month
+from barsmith.plans.current_bars import CurrentBars
 from barsmith.schemas import BAR_KEY
-from barsmith.storage.layouts import by_month, label_of
+from barsmith.storage.layouts import by_period, label_of
 from barsmith.storage.scratch import scratch_scope
 from barsmith.storage.warehouse import Warehouse
 
@@ -26,7 +26,7 @@ class Backfill:
     def __init__(self, warehouse: Warehouse, feature_set: FeatureSet) -> None:
         self._feature_set = feature_set
         self._bars = CurrentBars(warehouse)
-        self.table = warehouse.table(f"features/backfill/{label_of(feature_set.version)}", by_month(), BAR_KEY)
+        self.table = warehouse.table(f"features/backfill/{label_of(feature_set.version)}", by_period("month"), BAR_KEY)
 
     def finished_months(self) -> list[str]:
         """The month partitions that are done, including those that turned out to have no rows."""
@@ -34,7 +34,7 @@ class Backfill:
 
     def open_months(self) -> list[str]:
         """The month partitions that have bars and are not done, oldest first."""
-        return sorted(set(self._bars.table.partitions()) - set(self.finished_months()))
+        return sorted(set(self.table.partitions_of(self._bars.index.read())) - set(self.finished_months()))
 
     def run(
         self, generated_at: Moment | None = None, *, months_per_step: int = 1, max_months: int | None = None
@@ -50,8 +50,8 @@ class Backfill:
     def summary(self, **means: str) -> DataFrame:
         """The size and time span of each stored month, and the mean of some features under the given names."""
         return (
-            with_month(self.table.read())
-            .groupBy("month")
+            self.table.read()
+            .groupBy(utc_month(F.col("event_ts")).alias("month"))
             .agg(
                 F.count("*").alias("n_rows"),
                 F.count_distinct("symbol").alias("n_symbols"),

@@ -6,64 +6,57 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.contracts.acceptance import valid_bars
-from barsmith.functions.times import utc_month
+from barsmith.functions.times import utc_period
 from barsmith.operators.joins import join_lookup
 from barsmith.schemas import BAR_COLUMNS, BAR_KEY, BAR_PRECEDENCE
-from barsmith.storage.layouts import by_month
 from barsmith.storage.scratch import materialize
 from barsmith.storage.upserts import upsert_latest
 from barsmith.storage.warehouse import Warehouse
 
-SYMBOL_MONTH = ("symbol", "month")
-
-
-def with_month(rows: DataFrame) -> DataFrame:
-    """Add the UTC ``month`` of each row's bar."""
-    return rows.withColumn("month", utc_month(F.col("event_ts")))
+_STRETCH = ["symbol", "period"]
 
 
 class CurrentBars:
-    """Accepted bars by month, and an index of how many bars each symbol has in each month.
+    """Accepted bars by period, and an index of how many bars each symbol has in each period.
 
     Windows count bars, not days, so no span of time is certain to hold a bar's neighbours: after a halt
-    they lie months away. The index tells exactly which months of which symbol do hold them.
+    they lie months away. The index tells exactly which periods of which symbol do hold them. Its
+    ``event_ts`` is that of the first bar counted, which gives a row the same folder as its bars.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self.table = warehouse.table("bars/current", by_month(), BAR_KEY)
-        self.index = warehouse.table("bars/current_index")
+        self.table = warehouse.dated_table("bars/current")
+        self.index = warehouse.dated_table("bars/current_index")
+        self._period = utc_period(F.col("event_ts"), warehouse.period).alias("period")
 
     def absorb(self, deliveries: DataFrame) -> None:
-        """Upsert the valid rows and count their months anew. It is safe to repeat, also after a failure."""
+        """Upsert the valid rows and count their periods anew. It is safe to repeat, also after a failure."""
         rows = valid_bars(deliveries).select("row_id", *BAR_COLUMNS)
-        months = upsert_latest(self.table, rows, BAR_KEY, BAR_PRECEDENCE)
-        counts = (
-            with_month(self.table.read(months))
-            .groupBy(*SYMBOL_MONTH)
-            .agg(F.count("*").alias("n_bars"), F.min("event_ts").alias("event_ts"))
+        rewritten = self.table.read(upsert_latest(self.table, rows, BAR_KEY, BAR_PRECEDENCE))
+        counts = rewritten.groupBy("symbol", self._period).agg(
+            F.count("*").alias("n_bars"), F.min("event_ts").alias("event_ts")
         )
-        if self.index.exists():
-            counts = counts.unionByName(self.index.read().where(~self.table.in_partitions(months)))
-        self.index.overwrite(counts)
+        self.index.publish(counts)
 
     def around(self, wanted: DataFrame, *, before: int, after: int) -> DataFrame:
-        """The bars of the ``wanted`` symbol-months, with at least ``before`` earlier and ``after`` later bars."""
-        marked = wanted.select(*SYMBOL_MONTH).distinct().withColumn("is_wanted", F.lit(True))
-        # A symbol has one index row per month, so this window is bounded by the calendar.
-        months = Window.partitionBy("symbol").orderBy("month")
+        """The ``wanted`` bars and the rest of their periods, with at least ``before`` and ``after`` more bars."""
+        marked = wanted.select("symbol", self._period).distinct().withColumn("is_wanted", F.lit(True))
+        # A symbol has one index row per period, so this window is bounded by the calendar.
+        periods = Window.partitionBy("symbol").orderBy("period")
         start, end, is_wanted = F.col("start"), F.col("end"), F.col("is_wanted")
         positioned = (
             self.index.read()
-            .join(marked, list(SYMBOL_MONTH), "left")
-            .withColumn("end", F.sum("n_bars").over(months))
+            .join(marked.select("symbol"), "symbol", "left_semi")
+            .join(marked, _STRETCH, "left")
+            .withColumn("end", F.sum("n_bars").over(periods))
             .withColumn("start", end - F.col("n_bars"))
         )
-        bars_until_wanted = F.min(F.when(is_wanted, start)).over(months.orderBy(F.desc("month"))) - end
-        bars_since_wanted = start - F.max(F.when(is_wanted, end)).over(months)
+        bars_until_wanted = F.min(F.when(is_wanted, start)).over(periods.orderBy(F.desc("period"))) - end
+        bars_since_wanted = start - F.max(F.when(is_wanted, end)).over(periods)
         needed = materialize(
             positioned.withColumn("is_needed", (bars_until_wanted < before) | (bars_since_wanted < after))
             .where("is_needed")
-            .select(*SYMBOL_MONTH, "event_ts")
+            .select(*_STRETCH, "event_ts")
         )
-        bars = with_month(self.table.read(self.table.partitions_of(needed)))
-        return join_lookup(bars, needed.select(*SYMBOL_MONTH), SYMBOL_MONTH, "left_semi").drop("month")
+        bars = self.table.read(self.table.partitions_of(needed)).select("*", self._period)
+        return join_lookup(bars, needed.select(*_STRETCH), _STRETCH, "left_semi").drop("period")

@@ -14,7 +14,6 @@ from barsmith.contracts.order import RowOrder
 from barsmith.contracts.verdicts import validate_market_bars
 from barsmith.operators.keys import KeyedRows, latest_per_key
 from barsmith.schemas import BAR_COLUMNS, BAR_KEY
-from barsmith.storage.layouts import by_month
 from barsmith.storage.scratch import materialize, scratch_scope
 from barsmith.storage.upserts import replace_keys
 from barsmith.storage.warehouse import Warehouse
@@ -76,11 +75,11 @@ def store_revisions(deliveries: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 class BarHistory:
-    """The long-term history of bars, stored by month. Merges add and restate bars but never remove one."""
+    """The long-term history of bars. Merges add and restate bars but never remove one."""
 
     def __init__(self, warehouse: Warehouse) -> None:
         self._warehouse = warehouse
-        self._table = warehouse.table("bars/history", by_month(), BAR_KEY)
+        self._table = warehouse.dated_table("bars/history")
 
     def start_from(self, bars: DataFrame) -> None:
         """Take trusted bars as they are for the first state. A history that exists is left alone."""
@@ -88,14 +87,15 @@ class BarHistory:
         if not self._table.exists():
             self._table.publish(bars.select(*BAR_COLUMNS, F.lit("kept").alias("action"), F.lit(0).alias("merge_no")))
 
-    def merge(self, deliveries: DataFrame) -> DataFrame:
-        """Insert new bars and replace those that were ingested strictly later; quarantine invalid rows.
+    def merge(self, deliveries: DataFrame, delivery: str) -> DataFrame:
+        """Insert new bars and replace those that were ingested strictly later, from a named delivery.
 
         Returns the whole history with the ``action`` of this merge: ``inserted``, ``updated`` or ``kept``.
-        Only months that really change are rewritten, and they are published together.
+        Only periods that really change are rewritten, and they are published together. Invalid rows are
+        added to ``quarantine/history``.
         """
         merge_no = self._table.current().number
-        self._warehouse.save(BAR_QUARANTINE, invalid_bars(deliveries))
+        self._warehouse.save_part("quarantine/history", delivery, invalid_bars(deliveries))
         with scratch_scope(self._warehouse.spark):
             stored = self._table.read(self._table.partitions_of(valid_bars(deliveries)))
             stored_at = F.col("stored_at")

@@ -10,7 +10,7 @@ from barsmith.functions.scalar import is_finite
 from barsmith.models.inference import CANDIDATE, PRODUCTION, in_stage, score, unusable_models
 from barsmith.models.outcomes import finite_predictions
 from barsmith.schemas import BAR_KEY, PREDICTION_KEY, PREDICTION_PRECEDENCE, PREDICTION_SCHEMA, feature_columns
-from barsmith.storage.layouts import by_model, by_month
+from barsmith.storage.layouts import by_model
 from barsmith.storage.upserts import upsert_latest
 from barsmith.storage.warehouse import Warehouse
 
@@ -30,11 +30,11 @@ def run_batch_inference(feature_rows: DataFrame, registry: DataFrame, warehouse:
 
 
 class PredictionStore:
-    """One current prediction per model and bar, stored by month."""
+    """One current prediction per model and bar."""
 
     def __init__(self, warehouse: Warehouse) -> None:
         self._warehouse = warehouse
-        self.table = warehouse.table("predictions/current", by_month(), [*BAR_KEY, "model_id"])
+        self.table = warehouse.dated_table("predictions/current", [*BAR_KEY, "model_id"])
 
     def load(self, log: DataFrame, delivery: str | int) -> None:
         """Upsert a named delivery of the log and quarantine its non-finite rows.

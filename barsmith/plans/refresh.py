@@ -2,7 +2,7 @@
 
 A row reads a fixed number of bars before and after its own, and only a bar within that reach can
 change it. A refresh loads the neighbourhood of the delivered bars, recomputes the rows they reach, and
-rewrites the months in which something really changed.
+rewrites the periods in which something really changed.
 """
 
 from __future__ import annotations
@@ -19,11 +19,10 @@ from barsmith.features.labels import LABEL_METADATA, LABEL_VALUES, has_labels, l
 from barsmith.functions.neighbours import Formulas, Neighbours, reach_of
 from barsmith.functions.scalar import first_name_where
 from barsmith.functions.times import Moment
-from barsmith.operators.joins import join_lookup
 from barsmith.operators.windows import along_symbols
-from barsmith.plans.current_bars import CurrentBars, with_month
+from barsmith.plans.current_bars import CurrentBars
 from barsmith.schemas import BAR_KEY
-from barsmith.storage.layouts import by_month, label_of
+from barsmith.storage.layouts import label_of
 from barsmith.storage.scratch import materialize
 from barsmith.storage.tables import StoredTable
 from barsmith.storage.upserts import replace_keys
@@ -70,8 +69,8 @@ class DerivedTable:
         """The ``new`` row, or null, of each bar that a delivered bar reaches."""
         delivered = materialize(valid_bars(deliveries).select(*BAR_KEY).distinct())
         before, after = reach_of(self.formulas)
-        context = self.bars.around(with_month(delivered), before=before + after, after=before + after)
-        flagged = join_lookup(context, delivered.withColumn("_delivered", F.lit(True)), BAR_KEY, "left")
+        context = self.bars.around(delivered, before=before + after, after=before + after)
+        flagged = context.join(delivered.withColumn("_delivered", F.lit(True)), list(BAR_KEY), "left")
 
         def formulas(around: Neighbours) -> dict[str, Column]:
             return {**self.formulas(around), "_reached": around.over(F.max("_delivered"), before=before, after=after)}
@@ -84,7 +83,7 @@ def live_features(warehouse: Warehouse, feature_set: FeatureSet, generated_at: M
     """The finite rows of a feature set. A row keeps its ``generated_at`` until its values change."""
     return DerivedTable(
         CurrentBars(warehouse),
-        warehouse.table(f"features/live/{label_of(feature_set.version)}", by_month(), BAR_KEY),
+        warehouse.dated_table(f"features/live/{label_of(feature_set.version)}"),
         formulas=feature_set.columns,
         has_row=all_finite(feature_set),
         output=snapshot_columns(feature_set, generated_at),
@@ -95,7 +94,7 @@ def live_labels(warehouse: Warehouse) -> DerivedTable:
     """Both labels of every bar that has a next bar."""
     return DerivedTable(
         CurrentBars(warehouse),
-        warehouse.table("labels/live", by_month(), BAR_KEY),
+        warehouse.dated_table("labels/live"),
         formulas=label_columns,
         has_row=has_labels(),
         output=[F.col(name) for name in (*LABEL_METADATA, *LABEL_VALUES)],

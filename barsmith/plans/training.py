@@ -29,7 +29,7 @@ def run_walk_forward(dealt: DataFrame, spec: ModelSpec, warehouse: Warehouse) ->
     }
     saved = output.save("models", model_table(warehouse.spark, models).withColumns(parameters))
     predictions = output.save("predictions", predict_test_periods(dealt, spec, models))
-    metrics = saved.select("fold_id", *parameters, "n_train").join(fold_metrics(predictions, spec), "fold_id")
+    metrics = saved.select("fold_id", *parameters, "n_train").join(fold_metrics(dealt, spec, predictions), "fold_id")
     output.save("metrics", metrics)
     return predictions
 

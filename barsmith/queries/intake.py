@@ -80,7 +80,7 @@ def bar_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     history = BarHistory(Warehouse.temporary(spark))
     history.start_from(inputs.table("curated_bars"))
-    return history.merge(inputs.deliveries())
+    return history.merge(inputs.deliveries(), delivery="exports")
 
 
 BAR_HISTORY_MERGE_SQL = f"""

@@ -64,7 +64,7 @@ FROM errors GROUP BY ALL"""
 def volatility_model_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a model of the next move's size on each fold, save it, and predict the fold's test period."""
     examples = Inputs(spark, data_dir).fold_examples()
-    return run_walk_forward(examples, VOLATILITY_MODEL, Warehouse.temporary(spark)).drop("baseline")
+    return run_walk_forward(examples, VOLATILITY_MODEL, Warehouse.temporary(spark))
 
 
 def direction_model_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ Nothing is overwritten or deleted. A table has one writer at a time.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -109,14 +110,17 @@ class StoredTable:
         stays as it was. ``note`` is merged into the table's note in the same step.
         """
         base = self.current()
+        dropped = set(dropping)
+        partitions = {name: held_by for name, held_by in base.partitions.items() if name not in dropped}
+        if any(re.findall(r"(\w+)=", name) != list(self.layout) for name in partitions):
+            raise ValueError(f"the table at {self.path} is not divided by {list(self.layout)}")
+
         write = f"{base.number + 1:08d}-{uuid.uuid4().hex[:12]}"
         schema = rows.schema.toNullable().json()
         written = self._write(rows, write)
         if check is not None and written:
             check(self._scan(schema, [f"{write}/{partition}" for partition in written]))
 
-        dropped = set(dropping)
-        partitions = {name: held_by for name, held_by in base.partitions.items() if name not in dropped}
         partitions.update(dict.fromkeys(written, write))
         in_use = set(partitions.values())
         schemas = {name: known for name, known in base.schemas.items() if name in in_use}

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barsmith.storage.layouts import Layout, as_part, label_of
+from barsmith.functions.times import Period
+from barsmith.schemas import BAR_KEY
+from barsmith.storage.layouts import Layout, as_part, by_period, label_of
 from barsmith.storage.scratch import scratch_folder
 from barsmith.storage.tables import StoredTable
 
@@ -18,6 +20,8 @@ class Warehouse:
 
     spark: SparkSession
     root: str
+    period: Period = "month"
+    """The span of one folder in tables that are upserted, and so the least that an upsert rewrites."""
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
@@ -30,12 +34,16 @@ class Warehouse:
 
     def within(self, name: str) -> Warehouse:
         """A subfolder as a warehouse of its own."""
-        return Warehouse(self.spark, self.path(name))
+        return replace(self, root=self.path(name))
 
     def table(self, name: str, layout: Layout | None = None, order: Sequence[str] = ()) -> StoredTable:
         """The table of this name, whether or not it exists yet."""
         return StoredTable(self.spark, self.path(name), layout, order)
 
+    def dated_table(self, name: str, order: Sequence[str] = BAR_KEY) -> StoredTable:
+        """A table with one folder per :attr:`period`."""
+        return self.table(name, by_period(self.period), order)
+
     def read(self, name: str) -> DataFrame:
         """All published rows of a table."""
         return self.table(name).read()

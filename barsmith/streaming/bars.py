@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,47 +13,51 @@ from barsmith.contracts.bars import BAR_CONTRACT, is_invalid_bar
 from barsmith.features.definitions import FeatureSet
 from barsmith.functions.times import SECONDS_PER_HOUR, Moment, seconds_between, utc_date
 from barsmith.plans.current_bars import CurrentBars
-from barsmith.plans.refresh import live_features, live_labels
+from barsmith.plans.refresh import DerivedTable, live_features, live_labels
+from barsmith.storage.layouts import label_of
 from barsmith.storage.scratch import materialize
 from barsmith.storage.upserts import upsert_latest
 from barsmith.storage.warehouse import Warehouse
 from barsmith.streaming.batches import for_each_batch
 
-STREAM_QUARANTINE = "quarantine/streamed_bars"
 DELIVERY_COUNTS = "monitoring/deliveries"
 
 
-def take_in_batch(batch: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
-    """Quarantine a batch's invalid rows and upsert the others into the current bars."""
-    warehouse.save_part(STREAM_QUARANTINE, batch_id, invalid_bars(batch))
+def take_in_batch(batch: DataFrame, batch_id: int, warehouse: Warehouse, job: str) -> None:
+    """Add a batch's invalid rows to ``quarantine/streams/<job>`` and upsert the others into the current bars."""
+    warehouse.save_part(f"quarantine/streams/{job}", batch_id, invalid_bars(batch))
     CurrentBars(warehouse).absorb(batch)
 
 
+def keep_current(
+    deliveries: DataFrame, warehouse: Warehouse, job: str, derived: Callable[[], Sequence[DerivedTable]] = tuple
+) -> DataStreamWriter:
+    """Keep the current bars and any ``derived`` tables equal to a full build over all rows seen so far."""
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        take_in_batch(batch, batch_id, warehouse, job)
+        for table in derived():
+            table.refresh(batch)
+
+    return for_each_batch(deliveries, warehouse, job, process)
+
+
 def keep_bars_current(deliveries: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep :class:`CurrentBars` at the newest valid version of each bar, in whatever order versions come."""
-    return for_each_batch(deliveries, warehouse, "bars", partial(take_in_batch, warehouse=warehouse))
+    return keep_current(deliveries, warehouse, "bars")
 
 
 def keep_features_current(
     deliveries: DataFrame, warehouse: Warehouse, feature_set: FeatureSet, generated_at: Moment | None = None
 ) -> DataStreamWriter:
-    """After each batch, :func:`live_features` equals a full build over all rows seen so far."""
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        take_in_batch(batch, batch_id, warehouse)
-        live_features(warehouse, feature_set, generated_at).refresh(batch)
-
-    return for_each_batch(deliveries, warehouse, "features", process)
+    """Keep :func:`live_features` current. By default a row is stamped with the time of its batch."""
+    job = f"features-{label_of(feature_set.version)}"
+    return keep_current(deliveries, warehouse, job, lambda: [live_features(warehouse, feature_set, generated_at)])
 
 
 def keep_labels_current(deliveries: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Label each bar in :func:`live_labels` when its next bar arrives, and again if another takes that place."""
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        take_in_batch(batch, batch_id, warehouse)
-        live_labels(warehouse).refresh(batch)
-
-    return for_each_batch(deliveries, warehouse, "labels", process)
+    return keep_current(deliveries, warehouse, "labels", lambda: [live_labels(warehouse)])
 
 
 def delivery_counts(deliveries: DataFrame, late_after_hours: float = 48) -> DataFrame:

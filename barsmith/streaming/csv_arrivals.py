@@ -12,7 +12,6 @@ from barsmith.schemas import BAR_KEY, BAR_SCHEMA
 from barsmith.sources.csv_bars import read_csv_exports
 from barsmith.sources.csv_files import Exports
 from barsmith.storage.files import escape_glob
-from barsmith.storage.layouts import by_month
 from barsmith.storage.upserts import replace_keys, upsert_latest
 from barsmith.storage.warehouse import Warehouse
 from barsmith.streaming.batches import FILES_PER_BATCH, for_each_batch
@@ -31,7 +30,7 @@ def watch_csv_folder(
     appear whole, for instance by being moved into the folder.
     """
     spark = warehouse.spark
-    bars = warehouse.table(CSV_BARS, by_month(), BAR_KEY)
+    bars = warehouse.dated_table(CSV_BARS)
     if not bars.exists():
         file_id = exports.file_id(F.lit(None).cast("string")).alias("file_id")
         bars.publish(small_table(spark, [], BAR_SCHEMA).select(file_id, "*"))

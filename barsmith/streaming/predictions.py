@@ -53,7 +53,7 @@ def track_daily_errors(
     def process(batch: DataFrame, batch_id: int) -> None:
         log, bars = (batch.where(F.col(side).isNotNull()).select(f"{side}.*") for side in ("prediction", "bar"))
         predictions.load(log, batch_id)
-        take_in_batch(bars, batch_id, warehouse)
+        take_in_batch(bars, batch_id, warehouse, "daily_errors")
         relabelled = labels.refresh(bars)
 
         touched = _with_date(relabelled.select("event_ts").union(finite_predictions(log).select("event_ts")))

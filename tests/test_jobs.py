@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from dataclasses import replace
 from functools import partial
 
 import pytest
@@ -17,7 +18,7 @@ from barsmith.contracts.acceptance import accepted_bars
 from barsmith.features.builders import finite_feature_rows
 from barsmith.features.labels import label_rows
 from barsmith.plans.backfill import Backfill
-from barsmith.plans.current_bars import CurrentBars, with_month
+from barsmith.plans.current_bars import CurrentBars
 from barsmith.plans.feature_store import FeatureStore
 from barsmith.plans.intake import BarHistory
 from barsmith.plans.predictions import PredictionStore, run_batch_inference
@@ -99,28 +100,38 @@ def test_rejected_csv_files_are_recorded_and_stop_no_others(spark, warehouse, tm
 def test_a_history_merge_survives_a_stop_and_can_be_repeated(spark, warehouse):
     history = BarHistory(warehouse)
     history.start_from(bar_table(spark, [bar(0), bar(1)]))
-    deliveries = delivery(spark, [bar(0, 7.0), bar(1, 8.0, ingested_at=day(9)), bar(40, 9.0)])
+    deliveries = delivery(spark, [bar(0, 7.0), bar(1, 8.0, ingested_at=day(9)), bar(40, 9.0), bar(2, high=1.0)])
 
     with crash_before_publishing("bars/history"), pytest.raises(Crash):
-        history.merge(deliveries)
+        history.merge(deliveries, "monday")
     assert_same_rows(history.read(), bar_table(spark, [bar(0), bar(1)]))
 
-    merged = history.merge(deliveries).select("close", "action")
+    merged = history.merge(deliveries, "monday").select("close", "action")
     assert_same_rows(merged, [(100.0, "kept"), (8.0, "updated"), (9.0, "inserted")])
-    assert_same_rows(history.merge(deliveries).select("close", "action"), merged.withColumn("action", F.lit("kept")))
+    repeated = history.merge(deliveries, "monday").select("close", "action")
+    assert_same_rows(repeated, merged.withColumn("action", F.lit("kept")))
+    assert_same_rows(warehouse.read("quarantine/history").select("reasons"), [(["ohlc"],)])
 
 
 def test_neighbours_are_found_across_a_halt_without_reading_other_months(spark, warehouse):
     bars = CurrentBars(warehouse)
     bars.absorb(delivery(spark, wandering([*range(40), 100, 200, 230, 300]) + wandering([200], symbol="BBB")))
 
-    context = bars.around(with_month(bar_table(spark, [bar(200)])), before=9, after=1)
+    context = bars.around(bar_table(spark, [bar(200)]), before=9, after=1)
 
     assert_same_rows(context.select("event_ts"), [(day(number),) for number in [*range(31, 40), 100, 200, 230]])
     assert len(context.inputFiles()) == 4 + 1
 
 
-def test_a_refresh_equals_a_rebuild_and_repeating_it_writes_nothing(spark, warehouse):
+def test_a_table_keeps_the_period_that_it_was_made_with(spark, warehouse):
+    CurrentBars(warehouse).absorb(delivery(spark, [bar(0)]))
+    with pytest.raises(ValueError, match="not divided by"):
+        CurrentBars(replace(warehouse, period="day")).absorb(delivery(spark, [bar(0)]))
+
+
+@pytest.mark.parametrize("period", ["month", "day"])
+def test_a_refresh_equals_a_rebuild_and_repeating_it_writes_nothing(spark, warehouse, period):
+    warehouse = replace(warehouse, period=period)
     history = wandering(range(0, 300, 6)) + wandering(range(30), symbol="BBB")
     news = [bar(63), bar(180, volume=0, ingested_at=day(400)), bar(301), bar(-5), bar(20, symbol="BBB", low=-1.0)]
     features, labels = live_features(warehouse, POINT_IN_TIME_FEATURES, STAMP), live_labels(warehouse)

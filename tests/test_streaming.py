@@ -48,7 +48,8 @@ def test_features_are_corrected_though_their_bars_were_already_stored(inputs, wa
 
     stored = live_features(warehouse, POINT_IN_TIME_FEATURES).table.read()
     assert_same_rows(stored, run_sql(streams.STREAM_PIT_FEATURES_SQL, inputs.data_dir))
-    assert_same_rows(warehouse.read(bars.STREAM_QUARANTINE).select("row_id"), run_sql(INVALID_ROWS, inputs.data_dir))
+    quarantined = warehouse.read("quarantine/streams/features-pit_features_v1")
+    assert_same_rows(quarantined.select("row_id"), run_sql(INVALID_ROWS, inputs.data_dir))
 
 
 def test_daily_errors_are_corrected_though_their_labels_were_already_stored(inputs, warehouse):
