@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,10 +21,14 @@ from barsmith.contracts.order import (
 from barsmith.contracts.rules import DUPLICATE_KEY, ROW_ORDER, SCHEMA, TIME_ORDER, Contract, ContractViolation, Rule
 from barsmith.contracts.screening import is_sound_and_ascending
 from barsmith.contracts.snapshots import SNAPSHOT_CONTRACT
+from barsmith.functions.scalar import holds
 from barsmith.operators.joins import join_lookup
 from barsmith.operators.keys import repeated_keys
 from barsmith.storage.scratch import materialize
 
+Search = Callable[[DataFrame], DataFrame]
+"""Finds the rows or keys that break a rule."""
+
 
 def validate_market_bars(bars: DataFrame, *, position: Position = RowOrder.COLLECTED) -> None:
     """Raise :class:`ContractViolation` at the first rule of the bar contract that a table breaks.
@@ -69,61 +73,68 @@ def apply_rules(
 ) -> DataFrame:
     """The verdict on each group of ``by`` under an ordered list of rules.
 
-    All rules about single rows share one aggregation. Those after a broken schema rule are not
-    evaluated: they cannot come first, and may concern the mistyped column.
+    Rules after a broken schema rule are not evaluated: they cannot come first, and may concern the
+    mistyped column.
     """
     last = next((rank for rank, rule in enumerate(rules) if rule.name == SCHEMA), len(rules))
     failures, comparisons = [], {}
     for rank, rule in enumerate(rules[: last + 1]):
         finding = F.struct(F.lit(rank).alias("rank"), F.lit(rule.message).alias("message"))
         if (failure := rule.failure()) is None:
-            comparisons[rule.name] = finding.alias("finding")
+            comparisons[rule.name] = finding
         else:
             failures.append(F.when(failure, finding))
+    searches: dict[str, Search] = {
+        DUPLICATE_KEY: lambda rows: repeated_keys(rows, list(dict.fromkeys([*by, *key]))),
+        TIME_ORDER: lambda rows: time_order_breaks(rows, order, by),
+    }
+
+    # All rules about single rows share this one aggregation.
+    found = table.groupBy(*by).agg(F.count("*").alias("n_rows"), F.coalesce(*failures).alias("finding"))
+    if order and ROW_ORDER in comparisons:
+        stalls = _stalls(table, by, order, comparisons.pop(ROW_ORDER))
+        found = materialize(_first_finding([found, stalls], by, F.bool_or("stalls").alias("stalls")))
+        to_search = _undecided_rows(table, found, by, comparisons)
+    else:
+        to_search = {DUPLICATE_KEY: table} if DUPLICATE_KEY in comparisons else {}
+
+    later = [searches[name](rows).select(*by, comparisons[name].alias("finding")) for name, rows in to_search.items()]
+    message = F.col("finding.message")
+    return _first_finding([found, *later], by).select(*by, "n_rows", message.isNull().alias("passed"), message)
+
+
+def _first_finding(parts: Sequence[DataFrame], by: Sequence[str], *also: Column) -> DataFrame:
+    merged = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return merged.groupBy(*by).agg(F.sum("n_rows").alias("n_rows"), F.min("finding").alias("finding"), *also)
+
 
-    findings = [table.groupBy(*by).agg(F.count("*").alias("n_rows"), F.coalesce(*failures).alias("finding"))]
-    for name, offenders in _compare_rows(table, list(comparisons), key, by, order).items():
-        findings.append(offenders.select(*by, F.lit(0).alias("n_rows"), comparisons[name]))
-    message = F.min("finding")["message"]
-    return (
-        reduce(DataFrame.union, findings)
-        .groupBy(*by)
-        .agg(F.sum("n_rows").alias("n_rows"), message.isNull().alias("passed"), message.alias("message"))
-    )
+def _stalls(table: DataFrame, by: Sequence[str], order: Sequence[str], unordered: Column) -> DataFrame:
+    """The groups with a row that fails to sort above the one before it. If it sorts below, they are ``unordered``."""
+    stalling = with_previous_key(table, by, order).where(own_key() <= previous_key())
+    descends = F.bool_or(own_key() < previous_key())
+    return stalling.groupBy(*by).agg((F.count("*") > 0).alias("stalls"), F.when(descends, unordered).alias("finding"))
 
 
-def _compare_rows(
-    table: DataFrame, names: Sequence[str], key: Sequence[str], by: Sequence[str], order: Sequence[str]
+def _undecided_rows(
+    table: DataFrame, found: DataFrame, by: Sequence[str], comparisons: Mapping[str, Column]
 ) -> dict[str, DataFrame]:
-    """For each of the named rules that compare rows, a table with a row for each group that breaks it.
+    """For each rule that takes a shuffle of its own, the rows of the groups whose verdict it could still change.
 
-    A delivery whose rows strictly ascend can neither repeat a key nor go back in time. So one
-    comparison of neighbours clears the good deliveries, and only the others are shuffled again.
+    A group whose rows strictly ascend can neither repeat a key nor go back in time, so sound deliveries
+    are never among them.
     """
-    offenders = {}
-    if order and ROW_ORDER in names:
-        suspects = materialize(_not_strictly_ascending(table, by, order))
-        any_descends = suspects.agg(F.bool_or("descends")).first()[0]
-        if any_descends is None:
-            return offenders
-        if by:
-            labelled = table.withColumn("_delivery", _delivery(by))
-            table = join_lookup(labelled, suspects.select(_delivery(by)), ["_delivery"], "left_semi")
-        offenders[ROW_ORDER] = suspects.where("descends")
-        if any_descends and TIME_ORDER in names:
-            offenders[TIME_ORDER] = time_order_breaks(table, order, by)
-    if DUPLICATE_KEY in names:
-        offenders[DUPLICATE_KEY] = repeated_keys(table, list(dict.fromkeys([*by, *key])))
-    return offenders
-
-
-def _not_strictly_ascending(table: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The groups with a row that ties with the one before it or, if ``descends``, sorts below it."""
-    stalls = with_previous_key(table, by, order).where(own_key() <= previous_key())
-    groups = stalls.groupBy(*by).agg(F.bool_or(own_key() < previous_key()).alias("descends"))
-    return groups.where(F.col("descends").isNotNull())
-
-
-def _delivery(by: Sequence[str]) -> Column:
-    """The group as one join key. Inside a struct, null matches null."""
-    return F.struct(*by).alias("_delivery")
+    so_far = F.col("finding")
+    could_change = {
+        name: F.col("stalls") & ~holds((so_far < finding) | (so_far["message"] == finding["message"]))
+        for name, finding in comparisons.items()
+    }
+    anywhere = found.agg(*(F.bool_or(test).alias(name) for name, test in could_change.items())).first()
+    return {name: _rows_of(table, found.where(test), by) for name, test in could_change.items() if anywhere[name]}
+
+
+def _rows_of(table: DataFrame, groups: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The rows of some groups. They are matched as structs, inside which null equals null."""
+    if not by:
+        return table
+    group = F.struct(*by).alias("_group")
+    return join_lookup(table.select("*", group), groups.select(group), ["_group"], "left_semi")

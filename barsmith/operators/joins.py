@@ -21,8 +21,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 
     ``lookup`` is evaluated for the count too, so it should be stored or cheap.
     """
-    limit = settings.max_broadcast_rows(rows.sparkSession)
-    if lookup.limit(limit + 1).count() <= limit:
+    if lookup.count() <= settings.max_broadcast_rows(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(on), how)
     return join_salted(rows, lookup, on, how)
 

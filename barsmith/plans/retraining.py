@@ -100,8 +100,7 @@ class Retraining:
 
     def _candidates(self, examples: DataFrame) -> DataFrame:
         """Registry entries for both models, refitted on all examples."""
-        used_ids = self.registry.select("model_id").union(self.prediction_log.select("model_id"))
-        last_id = used_ids.agg(F.max("model_id")).first()[0]
+        last_id = self.registry.agg(F.max("model_id")).first()[0]
         entries = []
         for model_id, spec in enumerate(MODELS, start=(last_id or 0) + 1):
             for model in train(as_one_training_fold(examples), spec).values():
@@ -114,7 +113,9 @@ class Retraining:
         """Live models are judged by their log. The new ones, which have none, by their held-out predictions."""
         columns = [*PREDICTION_KEY, "predicted"]
         simulated = join_lookup(held_out, candidates.select("target", "model_id"), ["target"]).select(*columns)
-        logged = current_predictions(self.prediction_log).select(*columns)
+        # The log may name unregistered models, and a new model must not inherit their predictions with its id.
+        log = join_lookup(self.prediction_log, self.registry.select("model_id"), ["model_id"], "left_semi")
+        logged = current_predictions(log).select(*columns)
         return with_outcomes(logged.union(simulated), self.registry.unionByName(candidates), labels)
 
     def _last_test_start(self) -> Moment:

@@ -135,8 +135,8 @@ def volume_zscore(length: int) -> str:
 
 
 def finite_only(features: str) -> str:
-    """Feature rows without an infinite volume change."""
-    return f"SELECT * FROM ({features}) WHERE isfinite(volume_change_1d)"
+    """The rows of a snapshot whose features are all finite."""
+    return f"SELECT * FROM ({features}) WHERE isfinite(COLUMNS(* EXCLUDE ({listed(METADATA_NAMES)})))"
 
 
 def labels(bars: str) -> str:
