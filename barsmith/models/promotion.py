@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barsmith.functions.scalar import holds
 from barsmith.models.inference import ARCHIVED, CANDIDATE, PRODUCTION, in_stage
 from barsmith.operators.joins import join_lookup
+from barsmith.schemas import BAR_KEY, PREDICTION_KEY
 from barsmith.storage.scratch import materialize
 
 
@@ -28,20 +29,16 @@ def decide_promotions(scored: DataFrame, registry: DataFrame, min_common: int =
     """
     contests = materialize(pair_with_champions(registry))
     squared_error = (F.col("predicted") - F.col("outcome")) ** 2
-    # A bar has one row per model at most, so its map is no larger than the registry.
-    per_bar = scored.groupBy("symbol", "event_ts").agg(
-        F.map_from_entries(F.collect_list(F.struct("model_id", squared_error))).alias("errors")
-    )
-    entries = per_bar.select("errors", F.explode("errors").alias("model_id", "own_error"))
-    champion_error = F.try_element_at("errors", F.col("champion_id"))
+    errors = materialize(scored.select(*PREDICTION_KEY, squared_error.alias("error")))
+    champion_errors = errors.withColumnsRenamed({"model_id": "champion_id", "error": "champion_error"})
     results = (
-        join_lookup(entries, contests, ["model_id"])
-        .where(champion_error.isNotNull())
+        join_lookup(errors, contests, ["model_id"])
+        .join(champion_errors, [*BAR_KEY, "champion_id"])
         .groupBy("model_id")
         .agg(
             F.count("*").alias("n_common"),
-            F.avg("own_error").alias("candidate_mse"),
-            F.avg(champion_error).alias("champion_mse"),
+            F.avg("error").alias("candidate_mse"),
+            F.avg("champion_error").alias("champion_mse"),
         )
     )
     wins = (F.col("n_common") >= min_common) & (F.col("candidate_mse") < F.col("champion_mse"))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith import settings
@@ -37,7 +38,7 @@ def join_salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
         return rows.join(lookup, list(on), how)
     salts = settings.shuffle_partitions(rows.sparkSession)
     is_hot = F.xxhash64(*(column(name).cast(rows.schema[name].dataType) for name in on)).isin(hot)
-    salted = rows.withColumn(_SALT, F.when(is_hot, F.pmod(F.hash("*"), salts)).otherwise(0))
+    salted = rows.withColumn(_SALT, F.when(is_hot, F.pmod(_row_hash(rows), salts).cast("int")).otherwise(0))
     copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return salted.join(copied, [*on, _SALT], how).drop(_SALT)
 
@@ -59,19 +60,24 @@ def join_as_of(
     null. Both tables are merged into one timeline per key and read once, so rows and versions are
     never paired up.
     """
-    questions = rows.select(
-        *on, F.col(time).alias("_time"), F.lit(True).alias("_asks"), F.struct("*").alias("_row")
+    # At one time versions come before the rows that ask. The hash lets a crowd with one time be cut.
+    order = ["_time", "_asks", "_tie"]
+    questions = rows.select(*on, time, F.lit(True), _row_hash(rows), F.struct("*")).toDF(*on, *order, "_row")
+    answers = (
+        with_full_key(versions, [*on, known_from])
+        .select(*on, known_from, F.lit(False), F.xxhash64(*best), F.struct(*best))
+        .toDF(*on, *order, "_version")
     )
-    answers = with_full_key(versions, [*on, known_from]).select(
-        *on, F.col(known_from).alias("_time"), F.lit(False).alias("_asks"), F.struct(*best).alias("_version")
-    )
-    timeline = questions.unionByName(answers, allowMissingColumns=True).withColumn(
-        "_tie", F.xxhash64("_row", "_version")
-    )
-    answered = with_totals(timeline, on, ["_time", "_asks", "_tie"], {name: running_max(F.col("_version"))})
+    timeline = questions.unionByName(answers, allowMissingColumns=True)
+    answered = with_totals(timeline, on, order, {name: running_max(F.col("_version"))})
     return answered.where("_asks").select("_row.*", name)
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    """A hash of all the columns that Spark can hash."""
+    return F.xxhash64(*(column(name) for name, kind in rows.dtypes if not re.search(r"\b(map<|variant\b)", kind)))
+
+
 def _hot_key_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
     """Hashes of the keys above a task's fair share of a sample; there are fewer of them than tasks."""
     spark = rows.sparkSession

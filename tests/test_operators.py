@@ -181,6 +181,7 @@ def test_as_of_join_matches_a_search_of_all_pairs(spark, rows, points):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_that_is_too_large_is_salted_instead_of_broadcast(spark, rows, how):
     lookup = small_table(spark, [("hot", 1), ("hot", 2), ("cold7", 3), (None, 4)], "series string, found int")
+    rows = rows.withColumn("tags", F.create_map(F.lit("size"), "value"))
     with configured(spark, {settings.MAX_BROADCAST_ROWS: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         joined = join_lookup(rows, lookup, ["series"], how)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from barsmith import settings
 from barsmith.queries.catalog import all_queries, sql_of
 from tests.building import configured
 from tests.comparing import assert_same_rows, run_sql
@@ -25,3 +26,9 @@ def test_query_matches_its_sql(spark, tiny_slices, odd_dir, name):
 @pytest.mark.parametrize("name", ["pit_feature_snapshot", "labelled_features", "availability_leak_audit"])
 def test_query_matches_its_sql_where_no_key_is_crowded(spark, tiny_slices, medium_dir, name):
     assert_same_rows(QUERIES[name](spark, medium_dir), run_sql(sql_of(QUERIES[name]), medium_dir))
+
+
+@pytest.mark.parametrize("name", ["promotion_gate", "bar_quarantine", "csv_type_errors", "walk_forward_splits"])
+def test_query_matches_its_sql_when_no_lookup_is_small(spark, tiny_slices, odd_dir, name):
+    with configured(spark, {settings.MAX_BROADCAST_ROWS: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(QUERIES[name](spark, odd_dir), run_sql(sql_of(QUERIES[name]), odd_dir))
