@@ -17,12 +17,15 @@ _SALT = "_salt"
 _SAMPLES_PER_HOT_KEY = 32
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, size: int | None = None
+) -> DataFrame:
     """Join a table that is usually small: broadcast it if a count shows that it is, else salt hot keys.
 
-    ``lookup`` is evaluated for the count too, so it should be stored or cheap.
+    ``size`` is the number of its rows, or of the elements of its arrays if it has any. Without it
+    ``lookup`` is evaluated for a count too, so it should be stored or cheap.
     """
-    if lookup.count() <= settings.max_broadcast_rows(rows.sparkSession):
+    if (lookup.count() if size is None else size) <= settings.max_broadcast_rows(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(on), how)
     return join_salted(rows, lookup, on, how)
 

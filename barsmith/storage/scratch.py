@@ -7,7 +7,7 @@ loss of executors, and lets each reader fetch only the columns it needs.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -37,10 +37,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame now and return its stored rows, in no particular order."""
-    spark = frame.sparkSession
+    return _store(frame, scratch_folder(frame.sparkSession, "rows"))
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``compute`` returns, and free the scratch space that it took on the way."""
     path = scratch_folder(spark, "rows")
-    frame.write.mode("append").parquet(path)
-    return spark.read.schema(frame.schema).parquet(escape_glob(path))
+    with scratch_scope(spark):
+        return _store(compute(), path)
 
 
 @contextmanager
@@ -55,5 +59,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def _store(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.mode("append").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(escape_glob(path))
+
+
 def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
     return TemporaryFolder(spark, _scope.get() or shared_folder(spark), f"barsmith-{purpose}")
