@@ -126,9 +126,9 @@ def plan_slices(
     first_rate = min(1.0, _MIN_SAMPLES_PER_SLICE / min_rows)
     sample = _sample(identities, first_rate).persist()
     try:
-        keys = sample.groupBy(*key).count() if version else sample.withColumn("count", F.lit(1))
-        series = keys.groupBy(*by).agg(F.count("*").alias("length"), F.max("count").alias("versions"))
-        sizes = series.agg(F.sum("length"), F.max("length"), F.max("versions")).first()
+        keys = sample.groupBy(*key).agg(F.count("*").alias("_n")) if version else sample.withColumn("_n", F.lit(1))
+        series = keys.groupBy(*by).agg(F.count("*").alias("_length"), F.max("_n").alias("_versions"))
+        sizes = series.agg(F.sum("_length"), F.max("_length"), F.max("_versions")).first()
         total, longest, most_versions = (size or 0 for size in sizes)
 
         marks = cut_series = ()
