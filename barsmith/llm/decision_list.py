@@ -113,7 +113,8 @@ def _round_number_between(low: float, high: float) -> float:
     """The number with the fewest digits in the middle half of a gap, which keeps a rule readable."""
     middle = (low + high) / 2
     rounded = (float(f"{middle:.{digits}g}") for digits in range(1, 17))
-    return next((number for number in rounded if abs(number - middle) <= (high - low) / 4 and number < high), float(low))
+    inside = (number for number in rounded if abs(number - middle) <= (high - low) / 4 and number < high)
+    return next(inside, float(low))
 
 
 def _prune(rule: Rule, features: Features, flagged: np.ndarray, rows: np.ndarray) -> Rule:

@@ -50,7 +50,8 @@ def encode(docs: DataFrame, model: PieceModel, *, max_broadcast_bytes: int = MAX
     repeated id each get their own result, and other columns are ignored.
     """
     texts = keyed_texts(docs).withColumn("text", model.normalised(F.col("text")))
-    words = materialize_result(docs.sparkSession, lambda: segment_words(materialize(distinct_words(texts, model)), model))
+    spark = docs.sparkSession
+    words = materialize_result(spark, lambda: segment_words(materialize(distinct_words(texts, model)), model))
     frequent, rare = split_by_frequency(words, F.array_size("ids") * 4, max_broadcast_bytes)
 
     asked = texts.mapInArrow(partial(_rare_words, model.may_cut, frequent), f"{KEY_SCHEMA}, place bigint, word string")

@@ -74,9 +74,8 @@ def _edges(words: DataFrame, library: SentencePieceProcessor, scoring: _Scoring)
     )
     matched = substrings.join(F.broadcast(pieces), "piece", "left")
     first_byte_id = library.piece_to_id("<0x00>")
-    in_bytes = F.transform(
-        F.regexp_extract_all(F.hex("piece"), F.lit(".."), 0), lambda byte: F.conv(byte, 16, 10).cast("int") + first_byte_id
-    )
+    hex_bytes = F.regexp_extract_all(F.hex("piece"), F.lit(".."), 0)
+    in_bytes = F.transform(hex_bytes, lambda byte: F.conv(byte, 16, 10).cast("int") + first_byte_id)
     score = F.coalesce(scoring.placed(F.col("score"), start), scoring.nothing)
     edge = F.struct(stop, start, score.alias("score"), F.coalesce("ids", in_bytes).alias("ids"))
     return matched.where(F.col("ids").isNotNull() | (stop - start == 1)).select(*words.columns, edge.alias("edge"))

@@ -11,18 +11,26 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsmith.functions.scalar import holds
 from barsmith.llm.documents import whole_text
+from barsmith.llm.jaccard_join import similarity_classes
+from barsmith.llm.language_id import identify_language, train_language_model
+from barsmith.llm.nearest_neighbours import GraphIndex
+from barsmith.llm.packing import cut_into_pieces, pack_pieces
 from barsmith.llm.piece_encoding import decoded, encode
 from barsmith.llm.piece_model import PieceModel
 from barsmith.llm.quality_rules import apply_quality_rules, learn_quality_rules
 from barsmith.llm.resharding import Shards, document_bytes, reshard
 from barsmith.llm.secret_scan import BASE_RULES, SecretLedger
+from barsmith.llm.sentence_dedup import remove_repeated_passages
 from barsmith.llm.text_statistics import text_statistics
 from barsmith.llm.token_counts import count_tokens
 from barsmith.storage.scratch import materialize, scratch_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_PAIR_TOKENIZER = "byte_bpe_50k.json"
+N_NEIGHBOURS = 20
+QUERY_SPACING = 20
 N_SHARDS = 24
 CONTEXT_TOKENS = 4096
 
@@ -40,6 +48,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def is_held_out() -> Column:
+    """True for the quarter of the documents that the language classifier never learns from."""
+    return holds(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with the largest inner product that the graphs find."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return GraphIndex.build(embeddings).search(embeddings.where(F.col("vec_id") % QUERY_SPACING == 0), N_NEIGHBOURS)
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets of each document as ``kind:start:end``, with counts and a digest of those of the base rules."""
 
@@ -47,7 +66,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
     def listed(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        spans = F.transform(secrets, lambda secret: F.concat_ws(":", secret["kind"], secret["start"], secret["end"]))
+        return F.array_join(spans, ",")
 
     ledger = SecretLedger(spark, scratch_folder(spark, "ledger"))
     return ledger.scan(read_table(spark, data_dir).select("doc_id", "text")).select(
@@ -77,6 +97,11 @@ def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     )
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and with how many others it shares 80% of five-word shingles."""
+    return similarity_classes(read_table(spark, data_dir))
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document lies after the table's files are resharded to equal bytes, with equal texts together."""
     old = Shards.one_per_file(spark, f"{data_dir}/documents.parquet")
@@ -90,3 +115,22 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
     """The bytes and SentencePiece tokens of each document, and whether it overflows a model's context."""
     counts = count_tokens(read_table(spark, data_dir), PieceModel.load(tokenizer_file(PIECE_MODEL, tokenizer_dir)))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The sequence and offset of every piece of every document, with a checksum in place of its ids."""
+    pieces = cut_into_pieces(read_table(spark, data_dir), tokenizer_file(BYTE_PAIR_TOKENIZER, tokenizer_dir))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document by a classifier that is trained on those that are not held out."""
+    docs = read_table(spark, data_dir)
+    verdict = identify_language(docs, train_language_model(docs.where(~is_held_out())))
+    judged = docs.select("doc_id", is_held_out().alias("held_out"), verdict.alias("verdict"))
+    return judged.select("doc_id", "held_out", F.col("verdict.language").alias("lang_pred"), "verdict.score")
+
+
+def deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the passages that came before, and how many characters that removed."""
+    return remove_repeated_passages(read_table(spark, data_dir).select("doc_id", "text"), count_as="n_removed_chars")

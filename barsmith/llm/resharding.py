@@ -129,8 +129,9 @@ def _group_homes(sized: DataFrame, max_bytes: int) -> DataFrame:
     """The ``home`` of each group that lies in several shards. It is null for a group that must be split."""
     parts = sized.where(F.col("unit").isNotNull()).groupBy("unit", "shard").agg(F.sum("size").alias("size"))
     fullest = F.max_by("shard", F.struct("size", F.xxhash64("unit", "shard")))
-    groups = parts.groupBy("unit").agg(F.when(F.sum("size") <= max_bytes, fullest).alias("home"), F.count("*").alias("n"))
-    special = groups.where(F.col("home").isNull() | (F.col("n") > 1))
+    home = F.when(F.sum("size") <= max_bytes, fullest)
+    groups = parts.groupBy("unit").agg(home.alias("home"), F.count("*").alias("n_shards"))
+    special = groups.where(F.col("home").isNull() | (F.col("n_shards") > 1))
     return special.select("unit", "home", F.col("home").isNull().alias("is_split"))
 
 
