@@ -30,7 +30,9 @@ def _parameter_grid() -> np.ndarray:
     """Stationary pairs in steps of 0.05, and finer where market series usually fall: low alpha, high beta."""
     coarse = product(range(0, 100, 5), repeat=2)
     fine = product(range(1, 21), range(76, 100, 2))
-    return np.array(sorted({pair for pair in (*coarse, *fine) if sum(pair) < 100})).T / 100
+    # Without alpha, beta has no effect.
+    pairs = {(alpha, beta if alpha else 0) for alpha, beta in (*coarse, *fine) if alpha + beta < 100}
+    return np.array(sorted(pairs)).T / 100
 
 
 ALPHAS, BETAS = _parameter_grid()
@@ -51,21 +53,21 @@ def fit_garch(bars: KeyedRows, min_returns: int = 100) -> DataFrame:
     scores = StructType.fromDDL("losses array<double>, next_variances array<double>")
     schema = StructType([*rows.drop("square", "surprise").schema, *scores])
     slices = map_slices_with_history(rows, ["symbol"], "event_ts", "surprise", _DECAYS, _score_grid, schema)
-    grids = slices.groupBy(*fitted.columns).agg(
-        _sum_of_arrays(F.col("losses")).alias("losses"), F.max_by("next_variances", "event_ts").alias("next_variances")
+    pairs = slices.select("*", F.posexplode(F.arrays_zip("losses", "next_variances")).alias("pair", "scores"))
+    grids = pairs.groupBy(*fitted.columns, "pair").agg(
+        F.sum("scores.losses").alias("loss"), F.max_by("scores.next_variances", "event_ts").alias("next_variance")
     )
-    best = F.col("best")
-    return grids.withColumn("best", F.array_position("losses", F.array_min("losses")).cast("int") - 1).select(
-        *fitted.columns,
-        _array_literal(ALPHAS)[best].alias("alpha"),
-        _array_literal(BETAS)[best].alias("beta"),
-        (F.col("losses")[best] / F.col("n_returns")).alias("loss"),
-        F.sqrt(F.col("next_variances")[best]).alias("next_volatility"),
+    best = F.min(F.struct("loss", "pair", "next_variance"))
+    return grids.groupBy(*fitted.columns).agg(
+        _array_literal(ALPHAS)[best["pair"]].alias("alpha"),
+        _array_literal(BETAS)[best["pair"]].alias("beta"),
+        (best["loss"] / F.col("n_returns")).alias("loss"),
+        F.sqrt(best["next_variance"]).alias("next_volatility"),
     )
 
 
 def _score_grid(piece: pa.Table, incoming: np.ndarray) -> pa.Table:
-    """One row for a slice: its summed loss under each pair, and the variance that follows its last return."""
+    """One row for a run: its summed loss under each pair, and the variance that follows its last return."""
     squares, mean_square = piece["square"].to_numpy(), piece["mean_square"][0].as_py()
     losses = np.zeros(len(ALPHAS))
     for stretch, sums in decayed_sums(piece["surprise"].to_numpy(), _DECAYS, incoming):
@@ -75,11 +77,5 @@ def _score_grid(piece: pa.Table, incoming: np.ndarray) -> pa.Table:
     return summary.append_column("losses", [[losses]]).append_column("next_variances", [[variances[:, -1]]])
 
 
-def _sum_of_arrays(array: Column) -> Column:
-    """The element-wise sum over a symbol's slices, of which there are at most a few per shuffle partition."""
-    zeros = F.array_repeat(F.lit(0.0), len(ALPHAS))
-    return F.aggregate(F.collect_list(array), zeros, lambda total, term: F.zip_with(total, term, lambda a, b: a + b))
-
-
 def _array_literal(values: np.ndarray) -> Column:
     return F.from_json(F.lit(str(values.tolist())), "array<double>")

@@ -7,11 +7,14 @@ summarised in parallel, the summaries are chained, and each slice then starts fr
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barsmith.operators.python_tasks import in_utc, ship_with_tasks
@@ -22,6 +25,7 @@ ship_with_tasks(__name__)
 
 # Rows handled at a time, so that the working arrays stay in the processor's cache.
 _STRETCH_ROWS = 512
+_SUMS = "_sums"
 
 SliceFunction = Callable[[pa.Table, np.ndarray], pa.Table]
 
@@ -48,25 +52,29 @@ def map_slices_with_history(
     function: SliceFunction,
     schema: StructType,
 ) -> DataFrame:
-    """Call ``function`` on each slice, sorted by ``time``, with the decayed sums of ``value`` before it.
+    """Call ``function`` on consecutive runs of each series, with the decayed sums of ``value`` before the run.
 
+    Spark sorts each slice by ``time`` and streams it, so a run is never longer than one Arrow batch.
     ``rows`` is read up to three times, so it should be stored.
     """
     slicing = plan_slices(rows, by, [time])
-    sliced = slicing.assign(rows)
-    slices = sliced.groupBy(*by, SLICE)
+    names = [*by, SLICE]
+    sliced = slicing.assign(rows).withColumn(_SUMS, F.lit(None).cast("array<double>"))
+    if slicing.marks:
+        # A slice's history has no time, so it sorts before the slice's rows.
+        sliced = sliced.unionByName(materialize(_histories(sliced, slicing, value, decays)), allowMissingColumns=True)
 
-    def run(piece: pa.Table, incoming: np.ndarray) -> pa.Table:
-        return function(in_utc(piece).drop_columns(SLICE).sort_by(time), incoming)
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pieces in _slices(batches, names):
+            sums = np.zeros(len(decays))
+            for piece in pieces:
+                if piece[_SUMS][0].is_valid:
+                    sums, piece = np.array(piece[_SUMS][0].as_py()), piece[1:]
+                if len(piece):
+                    yield from function(piece.drop_columns([SLICE, _SUMS]), sums).to_batches()
+                    sums = _sums_after(piece[value].to_numpy(), decays, sums)
 
-    no_history = np.zeros(len(decays))
-    if not slicing.marks:
-        return slices.applyInArrow(lambda piece: run(piece, no_history), schema)
-    histories = materialize(_histories(sliced, slicing, value, decays)).groupBy(*by, SLICE)
-    return slices.cogroup(histories).applyInArrow(
-        lambda piece, history: run(piece, np.array(history["sums"][0].as_py()) if len(history) else no_history),
-        schema,
-    )
+    return sliced.repartition(*names).sortWithinPartitions(*names, time).mapInArrow(run, schema)
 
 
 def with_decayed_sum(rows: DataFrame, by: Sequence[str], time: str, value: str, decay: float, name: str) -> DataFrame:
@@ -81,24 +89,44 @@ def with_decayed_sum(rows: DataFrame, by: Sequence[str], time: str, value: str,
     return map_slices_with_history(rows, by, time, value, decays, add_sums, schema)
 
 
+def _slices(batches: Iterable[pa.RecordBatch], names: Sequence[str]) -> Iterator[Iterator[pa.Table]]:
+    """For each slice of a sorted partition, its pieces in the batches that it reaches into."""
+
+    def keyed_pieces() -> Iterator[tuple[dict, pa.Table]]:
+        for batch in batches:
+            table = in_utc(pa.Table.from_batches([batch]))
+            codes = [batch[name].dictionary_encode(null_encoding="encode").indices.to_numpy() for name in names]
+            starts = np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0))
+            keys = table.select(names).take(starts).to_pylist()
+            yield from zip(keys, (table[start:stop] for start, stop in pairwise([*starts, len(table)])))
+
+    return (map(itemgetter(1), pieces) for _, pieces in groupby(keyed_pieces(), itemgetter(0)))
+
+
+def _sums_after(values: np.ndarray, decays: np.ndarray, incoming: np.ndarray) -> np.ndarray:
+    return decays ** len(values) * incoming + np.vander(decays, len(values)) @ values
+
+
 def _histories(sliced: DataFrame, slicing: Slicing, value: str, decays: np.ndarray) -> DataFrame:
     """The sums with which each slice of a cut series starts."""
     names, (time,) = [*slicing.by, SLICE], slicing.order
-    schema = StructType([*sliced.select(*names).schema, *StructType.fromDDL("n_rows bigint, sums array<double>")])
+    schema = StructType([*sliced.select(*names).schema, *StructType.fromDDL(f"_n_rows bigint, {_SUMS} array<double>")])
 
-    def summarise(piece: pa.Table) -> pa.Table:
-        reached = np.zeros(len(decays))
-        for _, sums in decayed_sums(piece.sort_by(time)[value].to_numpy(), decays, reached):
-            reached = sums[:, -1]
-        return piece.select(names)[:1].append_column("n_rows", [[len(piece)]]).append_column("sums", [[reached]])
+    def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pieces in _slices(batches, names):
+            sums, n_rows = np.zeros(len(decays)), 0
+            for piece in pieces:
+                sums, n_rows = _sums_after(piece[value].to_numpy(), decays, sums), n_rows + len(piece)
+            summary = piece.select(names)[:1].append_column("_n_rows", [[n_rows]]).append_column(_SUMS, [[sums]])
+            yield from summary.to_batches()
 
     def chain(summaries: pa.Table) -> pa.Table:
         summaries = summaries.sort_by(SLICE)
         incoming = [np.zeros(len(decays))]
-        for n_rows, own_sums in zip(summaries["n_rows"].to_pylist(), summaries["sums"].to_pylist()):
+        for n_rows, own_sums in zip(summaries["_n_rows"].to_pylist(), summaries[_SUMS].to_pylist()):
             incoming.append(decays**n_rows * incoming[-1] + own_sums)
-        return summaries.drop_columns("sums").append_column("sums", [incoming[:-1]])
+        return summaries.drop_columns(_SUMS).append_column(_SUMS, [incoming[:-1]])
 
     long_series = sliced.where(slicing.in_cut_series()).select(*names, time, value)
-    summaries = long_series.groupBy(*names).applyInArrow(summarise, schema)
-    return summaries.groupBy(*slicing.by).applyInArrow(chain, schema)
+    summaries = long_series.repartition(*names).sortWithinPartitions(*names, time).mapInArrow(summarise, schema)
+    return summaries.groupBy(*slicing.by).applyInArrow(chain, schema).drop("_n_rows")

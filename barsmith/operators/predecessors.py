@@ -1,8 +1,9 @@
 """For each row of a series, the nearest earlier row that was already known when it became known.
 
-Two orders are involved, the series' own and that of arrival, so neither a window nor an as-of join can
-answer it, and a self-join would be quadratic. One pass with a stack can: a row that is known sooner than
-an earlier one hides that one from all rows to come.
+Nearly every answer lies a row or two back, where a window finds it. For the other rows two orders are
+involved, the series' own and that of arrival, so no as-of join can answer it, and a self-join would be
+quadratic. One pass with a stack can: a row that is known sooner than an earlier one hides that one from
+all rows to come. That pass sees only the open rows and the few rows that could answer them.
 """
 
 from __future__ import annotations
@@ -12,21 +13,26 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barsmith.functions.neighbours import Neighbours
 from barsmith.operators.joins import join_as_of, join_lookup
 from barsmith.operators.python_tasks import in_utc, ship_with_tasks
 from barsmith.operators.slices import IS_COPY, SLICE, Slicing, plan_slices
+from barsmith.operators.windows import with_neighbours
 from barsmith.storage.scratch import materialize
 
 ship_with_tasks(__name__)
 
 _ARRIVAL = "_arrival"
 _FOUND_IN = "_found_in"
-# Nearly every answer lies a row or two back, so this much overlap spares most slices a second look.
-_OVERLAP_ROWS = 4
+_IS_OPEN = "_is_open"
+_UNTIL = "_until"
+_NEARBY_ROWS = 4
+# The stack search holds one slice in memory.
+_MAX_SLICE_ROWS = 1_000_000
 
 
 def with_known_predecessor(
@@ -34,14 +40,48 @@ def with_known_predecessor(
 ) -> DataFrame:
     """Add the struct ``name``: the columns ``order`` and ``also`` of the nearest earlier row ``known`` no later.
 
-    It is null if there is no such row. In a long series each earlier slice is represented by its first
-    arrival, and the rows that this points to another slice look their answer up there.
+    It is null if there is no such row.
     """
-    slicing = plan_slices(rows, [series], order, before=_OVERLAP_ROWS)
+    answer, arrival, distances = [*order, *also], F.col(_ARRIVAL), range(1, _NEARBY_ROWS + 1)
+
+    def look_nearby(around: Neighbours) -> dict[str, Column]:
+        def row_before(distance: int) -> Column:
+            values = F.struct(*(around.back(part, distance).alias(part) for part in answer))
+            return F.when(around.back(_ARRIVAL, distance) <= arrival, values)
+
+        earlier, later = ([look(_ARRIVAL, distance) for distance in distances] for look in (around.back, around.ahead))
+        return {
+            name: F.coalesce(*map(row_before, distances)),
+            _IS_OPEN: earlier[-1].isNotNull() & (F.least(*earlier) > arrival),
+            _UNTIL: F.least(*later) - 1,
+        }
+
     timed = rows.withColumn(_ARRIVAL, F.unix_micros(F.col(known).cast("timestamp")))
-    long_series = slicing.assign(timed.where(slicing.in_cut_series()))
+    looked = materialize(with_neighbours(timed, [series], order, look_nearby))
+    settled, open_rows = looked.where(~F.col(_IS_OPEN)).select(*rows.columns, name), looked.where(_IS_OPEN)
+    if open_rows.isEmpty():
+        return settled
+    involved = materialize(open_rows.unionByName(_possible_answers(looked, open_rows, series)).drop(name, _UNTIL))
+    return settled.unionByName(_search(involved, series, order, answer, name).where(_IS_OPEN).select(*settled.columns))
+
+
+def _possible_answers(looked: DataFrame, open_rows: DataFrame, series: str) -> DataFrame:
+    """A row can answer a distant one only if that arrived after it, but before each of the rows that follow it."""
+    rows = looked.where(~F.col(_IS_OPEN) & (F.col(_UNTIL) >= F.col(_ARRIVAL)))
+    rows = join_lookup(rows, open_rows.select(series).distinct(), [series], "left_semi")
+    asked = join_as_of(rows, open_rows, [series], time=_UNTIL, known_from=_ARRIVAL, best=[_ARRIVAL], name="_asker")
+    return asked.where(F.col("_asker")[_ARRIVAL] >= F.col(_ARRIVAL)).drop("_asker")
+
+
+def _search(rows: DataFrame, series: str, order: Sequence[str], answer: Sequence[str], name: str) -> DataFrame:
+    """The stack search, slice by slice.
+
+    In a long series each earlier slice is represented by its first arrival, and the rows that this points to
+    another slice look their answer up there.
+    """
+    slicing = plan_slices(rows, [series], order, before=_NEARBY_ROWS, max_rows=_MAX_SLICE_ROWS)
+    long_series = slicing.assign(rows.where(slicing.in_cut_series()))
     first_arrivals = _first_arrivals(long_series, slicing)
-    answer = [*order, *also]
 
     def search(piece: pa.Table) -> pa.Table:
         piece = in_utc(piece).sort_by([(part, "ascending") for part in order])
@@ -54,7 +94,7 @@ def with_known_predecessor(
         elsewhere = pa.array(earlier[:, 0]).take(pa.array(found, mask=is_here | (found < 0)))
         return piece.append_column(name, answers).append_column(_FOUND_IN, elsewhere)
 
-    sliced = slicing.assign_with_overlap(timed)
+    sliced = slicing.assign_with_overlap(rows)
     schema = StructType([*sliced.schema]).add(name, rows.select(*answer).schema).add(_FOUND_IN, "long")
     searched = sliced.groupBy(series, SLICE).applyInArrow(search, schema).where(~F.col(IS_COPY))
     if not slicing.marks:

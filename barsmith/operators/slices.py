@@ -18,6 +18,7 @@ only where the cuts fall; every row is processed and results do not depend on it
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -71,7 +72,7 @@ class Slicing:
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's slice number, which rises along a series."""
         if self.by and not self.marks:
-            return rows.withColumn(SLICE, F.lit(0))
+            return rows.select("*", computed_once({SLICE: F.lit(0)}))
         return self._with_zone(rows).select("*", computed_once({SLICE: _home_slice()})).drop(_ZONE)
 
     def assign_with_overlap(self, rows: DataFrame) -> DataFrame:
@@ -110,6 +111,7 @@ def plan_slices(
     before: int = 0,
     after: int = 0,
     version: Sequence[str] = (),
+    max_rows: float = math.inf,
 ) -> Slicing:
     """Choose cuts that leave ``before`` rows of history and ``after`` rows of future to overlap.
 
@@ -118,6 +120,8 @@ def plan_slices(
 
     ``rows`` must hold the same keys whenever it is evaluated. Rows with equal keys are never parted, so
     either ``order`` ends in a unique column or ``version`` names the columns that tell them apart.
+
+    A series above about ``max_rows`` is cut whatever its share, for steps that hold a slice in memory.
     """
     spark = rows.sparkSession
     key = [*by, *order]
@@ -132,7 +136,7 @@ def plan_slices(
         total, longest, most_versions = (size or 0 for size in sizes)
 
         marks = cut_series = ()
-        fair_rows = total / first_rate / settings.shuffle_partitions(spark)
+        fair_rows = min(total / first_rate / settings.shuffle_partitions(spark), max_rows)
         if longest / first_rate >= max(fair_rows, 2 * min_rows):
             spacing = max(min(_MIN_SAMPLES_PER_SLICE, min_rows), _SLICE_TO_OVERLAP * (before + after))
             rate = spacing / max(min_rows, fair_rows / _SLICES_PER_TASK)

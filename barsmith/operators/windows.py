@@ -26,18 +26,33 @@ _IS_SUPERSEDED = "_is_superseded"
 
 def with_neighbours(rows: KeyedRows, by: Sequence[str], order: Sequence[str], formulas: Formulas) -> DataFrame:
     """Add or replace columns that are computed from a fixed number of rows before and after each row."""
-    neighbours = Neighbours()
-    columns = formulas(neighbours)
-    plan = partial(plan_slices, by=by, order=order, before=neighbours.before, after=neighbours.after)
+    (computed,) = with_neighbours_apart(rows, by, order, formulas)
+    return computed.drop(SLICE)
+
+
+def with_neighbours_apart(
+    rows: KeyedRows, by: Sequence[str], order: Sequence[str], *formulas: Formulas
+) -> list[DataFrame]:
+    """:func:`with_neighbours` for each of several sets of formulas, over one slicing.
+
+    The results keep the column ``SLICE`` and lie in the same partitions, so pairing them needs no shuffle.
+    """
+    readers = [Neighbours() for _ in formulas]
+    wanted = [formula(neighbours) for formula, neighbours in zip(formulas, readers)]
+    before, after = max(reader.before for reader in readers), max(reader.after for reader in readers)
+    plan = partial(plan_slices, by=by, order=order, before=before, after=after)
     if isinstance(rows, Versions):
         slicing = plan(rows.rows, version=rows.precedence)
         sliced = _latest_in_slices(rows, slicing)
     else:
         slicing = plan(rows)
         sliced = slicing.assign_with_overlap(rows)
-    kept = sliced.drop(SLICE, IS_COPY, *columns).columns
-    fetched = neighbours.fetch(sliced, slicing.window).where(~F.col(IS_COPY))
-    return fetched.select(*map(column, kept), computed_once(columns))
+    return [
+        neighbours.fetch(sliced, slicing.window)
+        .where(~F.col(IS_COPY))
+        .select(*map(column, sliced.drop(IS_COPY, *columns).columns), computed_once(columns))
+        for neighbours, columns in zip(readers, wanted)
+    ]
 
 
 def with_previous(rows: DataFrame, by: Sequence[str], order: Sequence[str], names: Sequence[str]) -> DataFrame:

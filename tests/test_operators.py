@@ -10,14 +10,17 @@ from collections import defaultdict
 from datetime import timedelta
 from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barsmith import settings
 from barsmith.functions.neighbours import LONGEST_UNROLLED
 from barsmith.operators import windows
-from barsmith.operators.decay import with_decayed_sum
+from barsmith.operators.decay import map_slices_with_history, with_decayed_sum
 from barsmith.operators.joins import join_as_of, join_lookup
 from barsmith.operators.keys import Versions
 from barsmith.operators.predecessors import with_known_predecessor
@@ -148,7 +151,18 @@ def test_decayed_sums_match_the_recurrence(rows, points, decay):
     for series, time, value in points:
         sums[series] = decay * sums[series] + value
         expected.append((series, time, value, sums[series]))
-    assert_same_rows(with_decayed_sum(rows, ["series"], "time", "value", decay, "sum"), expected)
+    with configured(rows.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert_same_rows(with_decayed_sum(rows, ["series"], "time", "value", decay, "sum"), expected)
+
+
+def test_a_long_slice_is_streamed_in_batches(spark):
+    series = spark.range(3000).select(F.lit("one").alias("series"), "id", F.lit(1.0).alias("value"))
+    schema = StructType.fromDDL("size bigint")
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100", settings.MIN_SLICE_ROWS: "9999"}):
+        sizes = map_slices_with_history(
+            series, ["series"], "id", "value", np.ones(1), lambda run, _: pa.table({"size": [len(run)]}), schema
+        )
+        assert_same_rows(sizes, [(100,)] * 30)
 
 
 @pytest.mark.parametrize(
