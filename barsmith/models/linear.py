@@ -3,7 +3,7 @@
 A linear model needs only sums of products of its inputs. Spark adds those up for every fold in one
 aggregation, and what is left is a system of a few equations per fold. Any number of penalties and
 feature subsets thus cost one pass over the examples, where an estimator fitted model by model would
-take several passes each.
+take several passes each. The sums are fetched one partition of folds at a time, for any number of folds.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.scalar import as_double, logistic
 from barsmith.models.examples import TEST, TRAIN, has_role
-from barsmith.operators.small_tables import collect_small, small_table
+from barsmith.operators.joins import join_lookup
+from barsmith.operators.small_tables import small_table
 
 MODEL_FIELDS = (
     "n_train bigint, inputs array<string>, centers array<double>, spreads array<double>, "
@@ -99,7 +100,7 @@ def fit_scales(dealt: DataFrame, inputs: Sequence[str], target: str) -> dict[int
     )
     return {
         fold: Scale(n_train, tuple(inputs), np.array(centers), np.array(deviations), target_mean)
-        for fold, n_train, centers, deviations, target_mean in collect_small(summary, "folds")
+        for fold, n_train, centers, deviations, target_mean in summary.toLocalIterator()
     }
 
 
@@ -114,7 +115,7 @@ def fold_moments(dealt: DataFrame, inputs: Sequence[str], target: str) -> dict[i
         .agg(F.count("*"), _product_sums(terms))
     )
     moments: dict[int, dict[str, Moments]] = {fold: {} for fold in sorted(scales)}
-    for fold, role, n_rows, products in collect_small(sums, "folds"):
+    for fold, role, n_rows, products in sums.toLocalIterator():
         moments[fold][role] = Moments(scales[fold], n_rows, _symmetric(products, len(terms)) / n_rows)
     return moments
 
@@ -145,7 +146,7 @@ def fit_logistic(dealt: DataFrame, inputs: Sequence[str], target: str, penalty:
         if not trials:
             return {fold: search.model for fold, search in searches.items()}
         rows = _standardised(dealt.where(has_role(TRAIN)), inputs, trials).withColumns(derivatives)
-        for fold, loss, slopes, curvatures in collect_small(rows.groupBy("fold_id").agg(*sums), "folds"):
+        for fold, loss, slopes, curvatures in rows.groupBy("fold_id").agg(*sums).toLocalIterator():
             searches[fold].advance(loss, np.array(slopes), _symmetric(curvatures, len(terms)))
     raise RuntimeError(f"logistic regression did not converge in {_MAX_NEWTON_PASSES} passes")
 
@@ -202,10 +203,7 @@ def _term_names(inputs: Sequence[str]) -> list[str]:
 
 
 def _standardised(dealt: DataFrame, inputs: Sequence[str], models: Mapping[int, LinearModel]) -> DataFrame:
-    """Join each example to its fold's model; add the standardised inputs and the ``score``.
-
-    The models came through ``collect_small``, which bounds what is broadcast.
-    """
+    """Join each example to its fold's model; add the standardised inputs and the ``score``."""
     terms = _term_names(inputs)
     fields = ["_mean", "_intercept", *(f"{term}_{part}" for part in ("center", "factor", "weight") for term in terms)]
     rows = [
@@ -217,7 +215,7 @@ def _standardised(dealt: DataFrame, inputs: Sequence[str], models: Mapping[int,
         term: (as_double(name) - F.col(f"{term}_center")) * F.col(f"{term}_factor") for term, name in zip(terms, inputs)
     }
     score = F.expr(" + ".join(["_intercept", *(f"{term}_weight * {term}" for term in terms)]))
-    return dealt.join(F.broadcast(table), "fold_id").withColumns(standardised).withColumn("score", score)
+    return join_lookup(dealt, table, ["fold_id"], size=len(rows)).withColumns(standardised).withColumn("score", score)
 
 
 def _product_sums(terms: Sequence[str], weight: str = "1D") -> Column:

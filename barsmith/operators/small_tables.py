@@ -1,4 +1,4 @@
-"""Moving small tables, such as a fold calendar or model weights, between Spark and Python."""
+"""Handing small tables, such as model weights, from Python to Spark."""
 
 from __future__ import annotations
 
@@ -6,20 +6,10 @@ from collections.abc import Iterable, Sequence
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-MAX_COLLECTED_ROWS = 100_000
-
-
-def collect_small(rows: DataFrame, what: str) -> list[Row]:
-    """All rows of a summary. One that is too large is an error rather than a shortened answer."""
-    found = rows.take(MAX_COLLECTED_ROWS + 1)
-    if len(found) > MAX_COLLECTED_ROWS:
-        raise ValueError(f"more than {MAX_COLLECTED_ROWS} {what}")
-    return found
-
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType) -> DataFrame:
     """A table of Python values that lives in the query plan, so reading it starts no Python worker."""
