@@ -12,7 +12,8 @@ from barsmith.functions.scalar import column, first_name_where
 from barsmith.functions.times import time_span, utc_date
 from barsmith.operators.joins import join_lookup
 from barsmith.operators.keys import KeyedRows
-from barsmith.operators.windows import along_symbols
+from barsmith.operators.slices import SLICE
+from barsmith.operators.windows import along_symbols, with_neighbours_apart
 from barsmith.schemas import BAR_KEY, feature_columns
 
 TRAIN, TEST, PURGED = "train", "test", "purged"
@@ -24,6 +25,24 @@ def pair_with_labels(snapshot: DataFrame, labels: DataFrame) -> DataFrame:
     return features.join(labels.select(*BAR_KEY, *LABEL_VALUES), ["event_ts", "symbol"])
 
 
+def examples_built_apart(bars: KeyedRows, feature_set: FeatureSet = POINT_IN_TIME_FEATURES) -> DataFrame:
+    """The examples from a feature build that cannot see labels and a label build that cannot see features.
+
+    Both use one slicing. A join would shuffle them again by its whole key; a union keeps their partitions, and
+    grouping it pairs the rows where they lie.
+    """
+    features, labels = with_neighbours_apart(bars, ["symbol"], ["event_ts"], feature_set.columns, label_columns)
+    key = ["symbol", SLICE, "event_ts"]
+    feature_side = F.struct("snapshot_id", *map(column, feature_set.names)).alias("features")
+    both = (
+        features.where(all_finite(feature_set))
+        .select(*key, feature_side)
+        .unionByName(labels.where(has_labels()).select(*key, F.struct(*LABEL_VALUES).alias("labels")), True)
+    )
+    pairs = both.groupBy(*key).agg(*(F.first(side, ignorenulls=True).alias(side) for side in ("features", "labels")))
+    return pairs.dropna(subset=["features", "labels"]).select("event_ts", "symbol", "features.*", "labels.*")
+
+
 def examples_from_bars(bars: KeyedRows, feature_set: FeatureSet = POINT_IN_TIME_FEATURES) -> DataFrame:
     """The same examples in one pass over the bars, for when neither table is needed by itself."""
     computed = along_symbols(bars, lambda around: feature_set.columns(around) | label_columns(around))

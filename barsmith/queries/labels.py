@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.audits.diff import changed_columns
-from barsmith.features.builders import finite_feature_rows
-from barsmith.features.definitions import POINT_IN_TIME_FEATURES
-from barsmith.features.labels import label_rows, with_next_bar
+from barsmith.features.labels import with_next_bar
 from barsmith.functions.times import Moment, instant
-from barsmith.models.examples import pair_with_labels
+from barsmith.models.examples import examples_built_apart
 from barsmith.plans.labels import store_direction_labels, store_volatility_labels
 from barsmith.plans.refresh import live_labels
 from barsmith.queries import shared_sql as sql
-from barsmith.queries.inputs import GENERATED_AT, LAST_REFRESH, Inputs
+from barsmith.queries.inputs import LAST_REFRESH, Inputs
 from barsmith.schemas import ABS_RETURN_LABEL, DIRECTION_LABEL
 from barsmith.storage.warehouse import Warehouse
 
@@ -89,8 +87,7 @@ WHERE old_direction IS DISTINCT FROM now.target_next_day_direction
 
 def labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each point-in-time feature row with both of its labels: the examples that models learn from."""
-    bars = Inputs(spark, data_dir).bars()
-    return pair_with_labels(finite_feature_rows(bars, POINT_IN_TIME_FEATURES, GENERATED_AT), label_rows(bars))
+    return examples_built_apart(Inputs(spark, data_dir).bars())
 
 
 LABELLED_FEATURES_SQL = f"WITH {sql.EXAMPLES} SELECT * FROM examples"
