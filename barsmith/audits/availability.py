@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from barsmith.contracts.acceptance import valid_bars
 from barsmith.functions.neighbours import Neighbours
 from barsmith.functions.scalar import all_of, any_of, first_name_where, holds
-from barsmith.functions.times import Moment, instant
 from barsmith.operators.joins import join_salted
 from barsmith.operators.keys import KeyedRows, with_full_key
 from barsmith.operators.windows import along_symbols, later_min, running_sum, with_neighbours, with_totals
@@ -54,12 +53,6 @@ def revision_history(deliveries: DataFrame) -> DataFrame:
     return revisions.select("event_ts", "symbol", "revision", *BAR_VALUES, "snapshot_id", known_from, "known_to")
 
 
-def revisions_as_of(history: DataFrame, moment: Moment) -> DataFrame:
-    """From a :func:`revision_history`, the one version of each bar that stood at ``moment``."""
-    then = instant(moment)
-    return history.where((F.col("known_from") <= then) & (F.col("known_to").isNull() | (F.col("known_to") > then)))
-
-
 def untraceable_feature_rows(feature_rows: DataFrame, bars: DataFrame) -> DataFrame:
     """The feature rows that match no bar of their snapshot that had arrived by ``generated_at``.
 

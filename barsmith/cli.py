@@ -7,7 +7,6 @@ import inspect
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +18,9 @@ from barsmith.contracts.order import Position, RowOrder
 from barsmith.contracts.rules import ContractViolation
 from barsmith.contracts.verdicts import validate_feature_snapshot, validate_market_bars
 from barsmith.features.definitions import BASIC_FEATURES, POINT_IN_TIME_FEATURES
-from barsmith.functions.times import Period, to_instant
+from barsmith.functions.times import to_instant
 from barsmith.plans import snapshots
 from barsmith.plans.backfill import Backfill
-from barsmith.plans.current_bars import CurrentBars
 from barsmith.plans.feature_store import FeatureStore
 from barsmith.plans.intake import BarHistory, run_intake
 from barsmith.plans.labels import store_direction_labels, store_volatility_labels
@@ -30,23 +28,24 @@ from barsmith.plans.predictions import PredictionStore, run_batch_inference
 from barsmith.plans.refresh import live_features, live_labels
 from barsmith.plans.retraining import Retraining
 from barsmith.queries.catalog import all_queries
-from barsmith.schemas import DELIVERED_BAR_SCHEMA, PREDICTION_SCHEMA
+from barsmith.schemas import PREDICTION_SCHEMA, with_load_columns
 from barsmith.session import get_session
-from barsmith.sources.csv_bars import read_csv_exports
-from barsmith.sources.parquet import read_bars_parquet
-from barsmith.sources.positions import with_row_id
+from barsmith.sources.csv_bars import ISO_TIMES, read_csv_exports
+from barsmith.sources.parquet import read_bars_parquet, read_feature_sets, read_table
+from barsmith.sources.positions import fingerprint, with_origin, with_row_id
 from barsmith.sources.views import read_bars_view
+from barsmith.storage.tables import StoredTable
 from barsmith.storage.warehouse import Warehouse
 from barsmith.streaming import append_only, bars, csv_arrivals, predictions
-from barsmith.streaming.batches import catch_up, read_parquet_stream
+from barsmith.streaming.batches import catch_up, read_bar_stream, read_parquet_stream
 
 FEATURE_SETS = {"basic": BASIC_FEATURES, "pit": POINT_IN_TIME_FEATURES}
 
 OPTIONS = {
-    "parquet": {"metavar": "PATH", "help": "Parquet file or folder of bars"},
+    "parquet": {"metavar": "PATH", "help": "Parquet file, folder or published table of bars"},
     "csv": {"metavar": "PATH", "help": "CSV export of bars, or a folder of them"},
     "view": {"metavar": "NAME", "help": "table or view of bars in the catalog"},
-    "features": {"metavar": "PATH", "help": "Parquet file or folder of feature rows"},
+    "features": {"metavar": "PATH", "help": "Parquet file, folder or published table of feature rows"},
     "registry": {"metavar": "PATH", "help": "Parquet table of registered models"},
     "log": {"metavar": "PATH", "help": "Parquet file or folder of logged predictions"},
     "folds": {"metavar": "PATH", "help": "Parquet table of walk-forward folds"},
@@ -55,7 +54,7 @@ OPTIONS = {
     "schema": {"metavar": "DDL", "help": "columns and types of the arriving feature rows"},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "data": {"metavar": "PATH", "help": "folder with one <table>.parquet per input table"},
-    "period": {"choices": get_args(Period), "default": "month", "help": "span of a folder in upserted tables"},
+    "load-columns": {"nargs": "*", "default": (), "metavar": "NAME", "help": "columns that are not features"},
     "set": {"choices": FEATURE_SETS, "default": "pit", "help": "feature set to build (default: pit)"},
     "feature-set-version": {"default": None, "metavar": "TEXT", "help": "store it under this version"},
     "generated-at": {"default": None, "metavar": "TIME", "help": "time to stamp the output with (default: now)"},
@@ -83,21 +82,21 @@ def command(*options: str) -> Callable[[Command], Command]:
 def validate_bars(spark: SparkSession, args: Namespace) -> None:
     """Check bars against their contract and fail with the first rule that they break."""
     if args.csv:
-        failed = CheckedExports(read_csv_exports(spark, args.csv)).verdicts.where(~F.col("passed"))
+        failed = CheckedExports(read_csv_exports(spark, args.csv, times=ISO_TIMES)).verdicts.where(~F.col("passed"))
         if first := failed.orderBy("file_id").first():
             raise ContractViolation(f"{first.file_id}: {first.message}")
     elif args.view:
         validate_market_bars(spark.table(args.view), position=None)
     else:
-        table = spark.read.parquet(args.parquet)
-        validate_market_bars(table, position=_stored_order(table))
+        table = read_table(spark, args.parquet)
+        validate_market_bars(table, position=_row_order(table, args.parquet))
 
 
-@command("features")
+@command("features", "load-columns")
 def validate_features(spark: SparkSession, args: Namespace) -> None:
     """Check a feature snapshot against its contract and fail with the first rule that it breaks."""
-    table = spark.read.parquet(args.features)
-    validate_feature_snapshot(table, position=_stored_order(table))
+    for table in _feature_sets(spark, args):
+        validate_feature_snapshot(table, position=_row_order(table, args.features))
 
 
 @command("parquet|csv|view", "warehouse", "set", "feature-set-version", "generated-at", "strict")
@@ -106,7 +105,7 @@ def build_features(spark: SparkSession, args: Namespace) -> None:
     target = (_warehouse(spark, args), FEATURE_SETS[args.set])
     stamp = {"feature_set_version": args.feature_set_version, "generated_at": args.generated_at}
     if args.csv:
-        snapshots.features_from_csv(read_csv_exports(spark, args.csv), *target, **stamp)
+        snapshots.features_from_csv(read_csv_exports(spark, args.csv, times=ISO_TIMES), *target, **stamp)
     elif args.view:
         snapshots.features_from_view(args.view, *target, **stamp)
     else:
@@ -132,13 +131,13 @@ def merge_history(spark: SparkSession, args: Namespace) -> None:
     """Merge delivered bars into the stored history, which starts out as the view."""
     history = BarHistory(_warehouse(spark, args))
     history.start_from(read_bars_view(spark, args.view))
-    history.merge(_deliveries(spark, args), args.delivery)
+    history.merge(_named_delivery(spark, args, args.delivery), args.delivery)
 
 
 @command("parquet", "delivery", "warehouse", "set", "generated-at")
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Apply a delivery of new, late or restated bars to the live features and labels."""
-    deliveries, warehouse = _deliveries(spark, args), _warehouse(spark, args)
+    deliveries, warehouse = _named_delivery(spark, args, args.delivery), _warehouse(spark, args)
     warehouse.save_part("quarantine/refresh", args.delivery, invalid_bars(deliveries))
     live_features(warehouse, FEATURE_SETS[args.set], args.generated_at).take(deliveries)
     live_labels(warehouse).refresh(deliveries)
@@ -146,45 +145,45 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
 
 @command("parquet", "warehouse", "set", "generated-at", "months-per-step")
 def backfill(spark: SparkSession, args: Namespace) -> None:
-    """Build a feature set month by month. Run it again to resume."""
-    warehouse = _warehouse(spark, args)
-    job = Backfill(warehouse, FEATURE_SETS[args.set])
-    if not job.finished_months():
-        CurrentBars(warehouse).absorb(_deliveries(spark, args))
+    """Build a feature set month by month. Run it again to resume, or with more bars to add them."""
+    job = Backfill(_warehouse(spark, args), FEATURE_SETS[args.set])
+    delivery = fingerprint(read_bars_parquet(spark, args.parquet))
+    job.take(_named_delivery(spark, args, delivery), delivery)
     job.run(args.generated_at, months_per_step=args.months_per_step)
 
 
-@command("features", "warehouse")
+@command("features", "load-columns", "warehouse")
 def publish_features(spark: SparkSession, args: Namespace) -> None:
     """Publish feature rows that were computed elsewhere, replacing the versions that they belong to."""
-    FeatureStore(_warehouse(spark, args)).publish_deliveries(with_row_id(spark.read.parquet(args.features)))
+    for table in _feature_sets(spark, args):
+        FeatureStore(_warehouse(spark, args)).publish_deliveries(with_row_id(table))
 
 
-@command("features", "registry", "warehouse")
+@command("features", "load-columns", "registry", "warehouse")
 def score(spark: SparkSession, args: Namespace) -> None:
     """Score feature rows with the production and candidate models."""
-    rows, registry = with_row_id(spark.read.parquet(args.features)), spark.read.parquet(args.registry)
-    run_batch_inference(rows, registry, _warehouse(spark, args))
+    run_batch_inference(_feature_sets(spark, args), read_table(spark, args.registry), _warehouse(spark, args))
 
 
 @command("log", "delivery", "warehouse")
 def load_predictions(spark: SparkSession, args: Namespace) -> None:
     """Upsert a delivery of logged predictions into the prediction store."""
-    PredictionStore(_warehouse(spark, args)).load(spark.read.parquet(args.log), args.delivery)
+    PredictionStore(_warehouse(spark, args)).load(read_table(spark, args.log), args.delivery)
 
 
-@command("parquet", "folds", "registry", "log", "warehouse", "generated-at")
+@command("parquet", "features", "load-columns", "folds", "registry", "log", "warehouse", "generated-at")
 def retrain(spark: SparkSession, args: Namespace) -> None:
     """Run the whole flow from raw bars to promoted models and forecasts. Run it again to resume."""
-    tables = (spark.read.parquet(path) for path in (args.folds, args.registry, args.log))
+    tables = (read_table(spark, path) for path in (args.folds, args.registry, args.log))
+    delivered = [with_row_id(table) for table in _feature_sets(spark, args)]
     run_at = to_instant(args.generated_at)
-    Retraining(_deliveries(spark, args), *tables, _warehouse(spark, args), run_at).run().show()
+    Retraining(_deliveries(spark, args), *tables, _warehouse(spark, args), run_at, delivered).run().show()
 
 
 @command("csv", "warehouse", "every")
 def stream_csv(spark: SparkSession, args: Namespace) -> None:
     """Watch a folder of CSV exports and keep a bar table from those that pass."""
-    _run_stream(csv_arrivals.watch_csv_folder(args.csv, _warehouse(spark, args)), args)
+    _run_stream(csv_arrivals.watch_csv_folder(args.csv, _warehouse(spark, args), times=ISO_TIMES), args)
 
 
 @command("parquet", "warehouse", "every")
@@ -217,11 +216,11 @@ def stream_delivery_counts(spark: SparkSession, args: Namespace) -> None:
     _run_stream(bars.monitor_deliveries(*_bar_stream(spark, args)), args)
 
 
-@command("features", "schema", "registry", "warehouse", "every")
+@command("features", "schema", "load-columns", "registry", "warehouse", "every")
 def stream_scores(spark: SparkSession, args: Namespace) -> None:
     """Score feature rows on arrival and keep each symbol's latest prediction."""
-    rows, registry = read_parquet_stream(spark, args.features, args.schema), spark.read.parquet(args.registry)
-    _run_stream(predictions.score_on_arrival(rows, registry, _warehouse(spark, args)), args)
+    rows = with_load_columns(with_origin(read_parquet_stream(spark, args.features, args.schema)), *args.load_columns)
+    _run_stream(predictions.score_on_arrival(rows, read_table(spark, args.registry), _warehouse(spark, args)), args)
 
 
 @command("log", "parquet", "registry", "warehouse", "every")
@@ -229,7 +228,7 @@ def stream_errors(spark: SparkSession, args: Namespace) -> None:
     """Match arriving predictions with arriving bars and keep each model's daily error."""
     log = read_parquet_stream(spark, args.log, PREDICTION_SCHEMA)
     deliveries, warehouse = _bar_stream(spark, args)
-    _run_stream(predictions.track_daily_errors(log, deliveries, spark.read.parquet(args.registry), warehouse), args)
+    _run_stream(predictions.track_daily_errors(log, deliveries, read_table(spark, args.registry), warehouse), args)
 
 
 @command("name", "data", "output")
@@ -250,7 +249,7 @@ def build_parser() -> argparse.ArgumentParser:
         summary = inspect.getdoc(function)
         subparser = subparsers.add_parser(function.__name__.replace("_", "-"), help=summary, description=summary)
         subparser.set_defaults(run=function)
-        for option in [*options, "period"] if "warehouse" in options else options:
+        for option in options:
             if "|" in option:
                 choice = subparser.add_mutually_exclusive_group(required=True)
                 for name in option.split("|"):
@@ -272,19 +271,30 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
-    return Warehouse(spark, args.warehouse, args.period)
+    return Warehouse(spark, args.warehouse)
 
 
 def _deliveries(spark: SparkSession, args: Namespace) -> DataFrame:
     return with_row_id(read_bars_parquet(spark, args.parquet))
 
 
-def _stored_order(table: DataFrame) -> Position:
+def _named_delivery(spark: SparkSession, args: Namespace, name: str) -> DataFrame:
+    return with_row_id(read_bars_parquet(spark, args.parquet), _warehouse(spark, args).delivery_number(name))
+
+
+def _feature_sets(spark: SparkSession, args: Namespace) -> list[DataFrame]:
+    return [with_load_columns(table, *args.load_columns) for table in read_feature_sets(spark, args.features)]
+
+
+def _row_order(table: DataFrame, path: str) -> Position:
+    """A published table is sorted within its partitions only, so it has no one order to check."""
+    if StoredTable(table.sparkSession, path).exists():
+        return None
     return "row_id" if "row_id" in table.columns else RowOrder.FILES
 
 
 def _bar_stream(spark: SparkSession, args: Namespace) -> tuple[DataFrame, Warehouse]:
-    return read_parquet_stream(spark, args.parquet, DELIVERED_BAR_SCHEMA), _warehouse(spark, args)
+    return read_bar_stream(spark, args.parquet), _warehouse(spark, args)
 
 
 def _run_stream(writer: DataStreamWriter, args: Namespace) -> None:

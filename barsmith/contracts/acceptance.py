@@ -11,9 +11,10 @@ from barsmith.contracts.bars import BAR_CONTRACT, is_invalid_bar, is_valid_bar
 from barsmith.contracts.rules import broken_rule_names
 from barsmith.contracts.snapshots import SNAPSHOT_CONTRACT, is_valid_feature_row
 from barsmith.functions.scalar import holds
+from barsmith.functions.times import Moment, instant
 from barsmith.operators.joins import join_lookup
 from barsmith.operators.keys import Versions, earliest_per_key, latest_per_key
-from barsmith.schemas import BAR_KEY, BAR_PRECEDENCE, SNAPSHOT_KEY, SNAPSHOT_PRECEDENCE
+from barsmith.schemas import BAR_KEY, BAR_PRECEDENCE, SNAPSHOT_KEY, SNAPSHOT_PRECEDENCE, with_load_columns
 from barsmith.storage.scratch import materialize
 
 SUPERSEDED = "superseded"
@@ -35,6 +36,11 @@ def accepted_bars(deliveries: DataFrame) -> DataFrame:
     return bar_versions(deliveries).latest()
 
 
+def bars_known_at(deliveries: DataFrame, moment: Moment) -> DataFrame:
+    """The :func:`accepted_bars` among the rows that had been ingested by a moment."""
+    return accepted_bars(deliveries.where(F.col("ingested_at") <= instant(moment)))
+
+
 def first_known_bars(deliveries: DataFrame) -> DataFrame:
     """The first valid version of each bar."""
     return earliest_per_key(valid_bars(deliveries), BAR_KEY, BAR_PRECEDENCE)
@@ -53,7 +59,8 @@ def rejected_bars(deliveries: DataFrame) -> DataFrame:
 
 
 def valid_feature_rows(deliveries: DataFrame) -> DataFrame:
-    """The feature rows with full metadata and finite values."""
+    """The feature rows with full metadata and finite values. In a delivery, ``row_id`` is the load position."""
+    deliveries = with_load_columns(deliveries, "row_id")
     SNAPSHOT_CONTRACT.require_schema(deliveries)
     return deliveries.where(is_valid_feature_row(deliveries.schema))
 
@@ -70,6 +77,7 @@ def current_features(deliveries: DataFrame) -> DataFrame:
 
 def rejected_feature_rows(deliveries: DataFrame) -> DataFrame:
     """Every feature row that is not accepted, in the form of :func:`rejected_bars`."""
+    deliveries = with_load_columns(deliveries, "row_id")
     reasons = broken_rule_names(SNAPSHOT_CONTRACT.row_rules(deliveries))
     invalid = deliveries.where(~holds(is_valid_feature_row(deliveries.schema))).withColumn("reasons", reasons)
     superseded = _superseded(valid_feature_rows(deliveries), SNAPSHOT_KEY, SNAPSHOT_PRECEDENCE)

@@ -8,19 +8,18 @@ from pyspark.sql import functions as F
 from barsmith.contracts.bars import MESSAGES, ordered_bar_rules
 from barsmith.contracts.rules import Rule
 from barsmith.contracts.verdicts import apply_rules
-from barsmith.functions.scalar import holds, listing
+from barsmith.functions.scalar import listing
 from barsmith.operators.joins import join_lookup
-from barsmith.schemas import BAR_COLUMNS, BAR_KEY, BAR_TEXTS
-from barsmith.sources.csv_bars import NUMBER_PATTERN, CsvExports, cell_column, header_drift, is_unreadable
+from barsmith.schemas import BAR_COLUMNS, BAR_KEY
+from barsmith.sources.csv_bars import CsvExports, has_other_type, header_drift, is_unreadable
 from barsmith.storage.scratch import materialize
 
 
 class CheckedExports:
-    """Exports that have each been judged as a whole. Their text is parsed once."""
+    """Exports that have each been judged as a whole."""
 
     def __init__(self, exports: CsvExports) -> None:
-        mistyped = [_holds_other_type(name).alias(_mistyped(name)) for name in BAR_COLUMNS]
-        self._rows = materialize(exports.rows.select("file_id", "line_no", *BAR_COLUMNS, *mistyped))
+        self._rows = exports.rows
         self.verdicts = materialize(_verdicts(self._rows, header_drift(exports)))
         """One row per export: ``file_id``, ``n_rows``, ``passed`` and the ``message`` of its first failure."""
 
@@ -41,20 +40,9 @@ def _verdicts(rows: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-def _mistyped(name: str) -> str:
-    return f"{name}_mistyped"
-
-
-def _holds_other_type(name: str) -> Column:
-    return F.col(cell_column(name)).rlike(NUMBER_PATTERN) if name in BAR_TEXTS else is_unreadable(name)
-
-
 def _is_missing(name: str) -> Column:
-    return F.col(name).isNull() & ~holds(F.col(_mistyped(name)))
+    return F.col(name).isNull() & ~is_unreadable(name)
 
 
 def _type_rules(name: str, family: str, message: str) -> list[Rule]:
-    """One unreadable cell spoils a typed column. A text column is wrong only if it holds nothing but numbers."""
-    mistyped = F.col(_mistyped(name))
-    fails = F.bool_and(mistyped) if family == "string" else F.bool_or(mistyped)
-    return [Rule("wrong_type", name, message, fails=fails)]
+    return [Rule("wrong_type", name, message, fails=has_other_type(name))]

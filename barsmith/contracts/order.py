@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from barsmith.operators.keys import with_full_key
 from barsmith.operators.windows import with_previous
-from barsmith.schemas import BAR_KEY
+from barsmith.schemas import BAR_KEY, CSV_POSITION, load_columns
 from barsmith.sources.positions import with_file_position
 from barsmith.storage.scratch import materialize
 
@@ -21,23 +21,46 @@ from barsmith.storage.scratch import materialize
 class RowOrder(enum.Enum):
     """The order of a table that has no position column."""
 
+    STORED = "stored"
+    """Whichever order the table has by its origin; see :func:`stored_order`."""
     COLLECTED = "collected"
     """The order in which ``collect()`` returns rows. Right for local frames and after ``orderBy``."""
     FILES = "files"
     """File by file in name order, then as stored. Right for a Parquet scan, whose partitions mix files."""
 
 
-Position = str | RowOrder | None
+Position = str | tuple[str, ...] | RowOrder | None
+
+# The steps of a plan that leave rows in the order of their source.
+_ORDER_KEEPING_STEPS = ("Project", "Filter", "SubqueryAlias")
+
+
+def stored_order(table: DataFrame) -> Position:
+    """By file and line for bars read from CSV, by file for a plain Parquet scan, and else as collected."""
+    if set(CSV_POSITION) <= set(load_columns(table.schema)):
+        return CSV_POSITION
+    step = table._jdf.queryExecution().analyzed()
+    while step.nodeName() in _ORDER_KEEPING_STEPS:
+        step = step.child()
+    is_parquet_scan = step.nodeName() == "LogicalRelation" and step.relation().toString().lower() == "parquet"
+    return RowOrder.FILES if is_parquet_scan else RowOrder.COLLECTED
+
+
+def position_columns(position: Position) -> list[str]:
+    """The table's own columns that a position names."""
+    return [position] if isinstance(position, str) else list(position) if isinstance(position, tuple) else []
 
 
 def with_position(table: DataFrame, position: Position) -> tuple[DataFrame, list[str]]:
     """The table and the columns that order its rows; none if ``position`` is ``None``."""
+    if position is RowOrder.STORED:
+        position = stored_order(table)
     if position is RowOrder.COLLECTED:
         # The numbers follow the partitioning of one run, so they are stored before anything relies on them.
         return materialize(table.withColumn("_position", F.monotonically_increasing_id())), ["_position"]
     if position is RowOrder.FILES:
         return with_file_position(table, "_position"), ["_position"]
-    return table, [] if position is None else [position]
+    return table, position_columns(position)
 
 
 def with_previous_key(

@@ -13,7 +13,9 @@ from barsmith.contracts.order import (
     Position,
     RowOrder,
     own_key,
+    position_columns,
     previous_key,
+    stored_order,
     time_order_breaks,
     with_position,
     with_previous_key,
@@ -24,31 +26,37 @@ from barsmith.contracts.snapshots import SNAPSHOT_CONTRACT
 from barsmith.functions.scalar import holds
 from barsmith.operators.joins import join_lookup
 from barsmith.operators.keys import repeated_keys
+from barsmith.schemas import with_load_columns
 from barsmith.storage.scratch import materialize
 
 Search = Callable[[DataFrame], DataFrame]
 """Finds the rows or keys that break a rule."""
 
 
-def validate_market_bars(bars: DataFrame, *, position: Position = RowOrder.COLLECTED) -> None:
+def validate_market_bars(bars: DataFrame, *, position: Position = RowOrder.STORED) -> None:
     """Raise :class:`ContractViolation` at the first rule of the bar contract that a table breaks.
 
-    ``position`` says what the order of the rows is: a :class:`RowOrder`, the name of a column, or
+    ``position`` says what the order of the rows is: a :class:`RowOrder`, one or more columns, or
     ``None`` for a table without one, such as a database view. Extra columns are allowed.
     """
     validate(bars, BAR_CONTRACT, position=position)
 
 
-def validate_feature_snapshot(snapshot: DataFrame, *, position: Position = RowOrder.COLLECTED) -> None:
+def validate_feature_snapshot(
+    snapshot: DataFrame, *, position: Position = RowOrder.STORED, load_columns: Sequence[str] = ()
+) -> None:
     """Raise :class:`ContractViolation` at the first rule of the snapshot contract that a table breaks.
 
-    ``position`` is as for :func:`validate_market_bars`. A position column is not taken for a feature.
+    ``position`` is as for :func:`validate_market_bars`. Every column beyond the metadata is a feature,
+    except a position column and the ``load_columns``, which say where a row came from.
     """
-    validate(snapshot, SNAPSHOT_CONTRACT, position=position)
+    validate(with_load_columns(snapshot, *load_columns), SNAPSHOT_CONTRACT, position=position)
 
 
 def validate(table: DataFrame, contract: Contract, *, position: Position, by: Sequence[str] = ()) -> None:
     """Raise the first failure of a table or, with ``by``, of the first delivery in it that fails."""
+    if position is RowOrder.STORED:
+        position = stored_order(table)
     can_screen = isinstance(position, RowOrder) and contract.fits(table.schema)
     if can_screen and is_sound_and_ascending(table, contract.is_valid_row(table.schema), position, by):
         return
@@ -60,8 +68,7 @@ def validate(table: DataFrame, contract: Contract, *, position: Position, by: Se
 
 def verdicts(table: DataFrame, contract: Contract, *, position: Position, by: Sequence[str] = ()) -> DataFrame:
     """Judge each delivery, a group of ``by``, on its own: ``n_rows``, ``passed`` and ``message``."""
-    own_columns = table.drop(position) if isinstance(position, str) else table
-    rules = contract.rules(own_columns.schema)
+    rules = contract.rules(with_load_columns(table, *position_columns(position), *by).schema)
     if rules[0].name == SCHEMA:
         position = None
     positioned, order = with_position(table, position)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.neighbours import Neighbours
 from barsmith.functions.scalar import as_double, divide
-from barsmith.schemas import BAR_COLUMNS, LOAD_COLUMNS, SNAPSHOT_METADATA
+from barsmith.schemas import BAR_COLUMNS, BAR_PRECEDENCE, SNAPSHOT_METADATA
 
 Feature = Callable[[Neighbours], Column]
 """A formula over a bar and the earlier bars of its symbol."""
@@ -31,7 +31,7 @@ class FeatureSet:
     def __post_init__(self) -> None:
         if not self.features:
             raise ValueError("a feature set needs at least one feature")
-        reserved = {*BAR_COLUMNS, *SNAPSHOT_METADATA, *LOAD_COLUMNS}
+        reserved = {*BAR_COLUMNS, *SNAPSHOT_METADATA, *BAR_PRECEDENCE}
         if taken := [name for name in self.features if name.lower() in reserved]:
             raise ValueError(f"these names are taken by bar or metadata columns: {taken}")
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date, datetime, timezone
-from typing import Literal
 
 import pandas as pd
 from pyspark.sql import Column
@@ -13,7 +12,6 @@ SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
 Moment = datetime | date | str
-Period = Literal["month", "day"]
 
 
 def to_instant(moment: Moment | None = None) -> datetime:
@@ -37,14 +35,14 @@ def utc_date(time: Column) -> Column:
     return F.date_from_unix_date(days.cast("int"))
 
 
-def utc_period(time: Column, period: Period) -> Column:
-    """The first day of the UTC calendar month or day of an instant."""
-    return utc_date(time) if period == "day" else F.trunc(utc_date(time), period)
+def utc_midnight(time: Column) -> Column:
+    """The instant at which the UTC calendar day of an instant begins."""
+    return F.timestamp_seconds(F.unix_date(utc_date(time)).cast("long") * SECONDS_PER_DAY)
 
 
 def utc_month(time: Column) -> Column:
     """The first day of the UTC calendar month of an instant."""
-    return utc_period(time, "month")
+    return F.trunc(utc_date(time), "month")
 
 
 def seconds_between(start: Column, end: Column) -> Column:

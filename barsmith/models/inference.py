@@ -32,6 +32,11 @@ def unusable_models(models: DataFrame, features: Sequence[str]) -> DataFrame:
     return models.withColumn("problem", _problem(features)).where(F.col("problem").isNotNull())
 
 
+def served(target: Column, linear: Column) -> Column:
+    """What a registered model of a target predicts for a linear score."""
+    return F.when(target == DIRECTION, logistic(linear)).otherwise(linear)
+
+
 def score(rows: DataFrame, models: DataFrame) -> DataFrame:
     """One copy of each feature row per usable model of its feature set, with ``model_id`` and ``predicted``.
 
@@ -46,7 +51,7 @@ def score(rows: DataFrame, models: DataFrame) -> DataFrame:
     )
     model = F.col("_model")
     linear = sum((model["weights"][index] * as_double(name) for index, name in enumerate(features)), model["intercept"])
-    predicted = F.when(model["target"] == DIRECTION, logistic(linear)).otherwise(linear)
+    predicted = served(model["target"], linear)
     matched = join_lookup(rows, usable, ["feature_set_version"])
     return matched.select("model_id", *map(column, rows.columns), predicted.alias("predicted"))
 

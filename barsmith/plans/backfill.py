@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.contracts.verdicts import validate_feature_snapshot
-from barsmith.features.builders import finite_feature_rows
+from barsmith.contracts.acceptance import invalid_bars
+from barsmith.features.builders import finite_feature_rows, validated_snapshot
 from barsmith.features.definitions import FeatureSet
 from barsmith.functions.times import Moment, time_span, to_instant, utc_month
 from barsmith.plans.current_bars import CurrentBars
 from barsmith.schemas import BAR_KEY
-from barsmith.storage.layouts import by_period, label_of
+from barsmith.storage.layouts import by_month, label_of
 from barsmith.storage.scratch import scratch_scope
 from barsmith.storage.warehouse import Warehouse
 
+Review = Callable[[str, DataFrame], None]
+"""Is shown a month's partition name and its written rows before they are published, and may raise to stop the run."""
+
 
 class Backfill:
     """A feature set computed from the warehouse's current bars.
@@ -24,9 +30,10 @@ class Backfill:
     """
 
     def __init__(self, warehouse: Warehouse, feature_set: FeatureSet) -> None:
+        self._warehouse = warehouse
         self._feature_set = feature_set
         self._bars = CurrentBars(warehouse)
-        self.table = warehouse.table(f"features/backfill/{label_of(feature_set.version)}", by_period("month"), BAR_KEY)
+        self.table = warehouse.table(f"features/backfill/{label_of(feature_set.version)}", by_month(), BAR_KEY)
 
     def finished_months(self) -> list[str]:
         """The month partitions that are done, including those that turned out to have no rows."""
@@ -36,16 +43,32 @@ class Backfill:
         """The month partitions that have bars and are not done, oldest first."""
         return sorted(set(self.table.partitions_of(self._bars.index.read())) - set(self.finished_months()))
 
+    def take(self, deliveries: DataFrame, delivery: str) -> None:
+        """Add a named delivery to the current bars, and its invalid rows to ``quarantine/backfill``.
+
+        A bar is history for later ones, so all months from the first that changes are opened again. That comes
+        first, so that a stop in between cannot leave a finished month with stale rows.
+        """
+        self._warehouse.save_part("quarantine/backfill", delivery, invalid_bars(deliveries))
+        with scratch_scope(self.table.spark):
+            if self.finished_months() and (changed := self.table.partitions_of(self._bars.changes(deliveries))):
+                still_finished = [month for month in self.finished_months() if month < changed[0]]
+                self.table.publish(self.table.read([]), note={"finished": still_finished})
+            self._bars.absorb(deliveries)
+
     def run(
-        self, generated_at: Moment | None = None, *, months_per_step: int = 1, max_months: int | None = None
+        self, generated_at: Moment | None = None, *, months_per_step: int = 1, review: Review | None = None
     ) -> None:
-        """Build the open months, or the first ``max_months`` of them. A restart keeps the first run's time stamp."""
+        """Build the open months. A restart keeps the first run's time stamp.
+
+        ``months_per_step`` are computed and checked together, but each month is published by itself.
+        """
         stamp = self.table.current().note.get("generated_at") or to_instant(generated_at).isoformat()
-        months = self.open_months()[:max_months]
+        months = self.open_months()
         for start in range(0, len(months), months_per_step):
-            self._build(months[start : start + months_per_step], stamp)
+            self._build(months[start : start + months_per_step], stamp, review)
         if not self.table.exists():
-            self._build([], stamp)
+            self.table.publish(finite_feature_rows(self._bars.table.read(), self._feature_set, stamp))
 
     def summary(self, **means: str) -> DataFrame:
         """The size and time span of each stored month, and the mean of some features under the given names."""
@@ -60,13 +83,16 @@ class Backfill:
             )
         )
 
-    def _build(self, months: list[str], stamp: str) -> None:
+    def _build(self, months: list[str], stamp: str, review: Review | None) -> None:
         in_step = self.table.in_partitions(months)
         with scratch_scope(self.table.spark):
             wanted = self._bars.index.read().where(in_step)
             bars = self._bars.around(wanted, before=self._feature_set.lookback, after=0)
-            self.table.publish(
-                finite_feature_rows(bars, self._feature_set, stamp).where(in_step),
-                check=lambda files: validate_feature_snapshot(files, position=None),
-                note={"finished": [*self.finished_months(), *months], "generated_at": stamp},
-            )
+            rows = validated_snapshot(finite_feature_rows(bars, self._feature_set, stamp).where(in_step))
+            for month in months:
+                self.table.publish(
+                    rows.where(self.table.in_partitions([month])),
+                    dropping=[month],
+                    check=review and partial(review, month),
+                    note={"finished": [*self.finished_months(), month], "generated_at": stamp},
+                )

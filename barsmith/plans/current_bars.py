@@ -2,61 +2,71 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.contracts.acceptance import valid_bars
-from barsmith.functions.times import utc_period
+from barsmith.functions.times import utc_midnight
 from barsmith.operators.joins import join_lookup
 from barsmith.schemas import BAR_COLUMNS, BAR_KEY, BAR_PRECEDENCE
 from barsmith.storage.scratch import materialize
-from barsmith.storage.upserts import upsert_latest
+from barsmith.storage.upserts import newer_rows, replace_keys, upsert_latest
 from barsmith.storage.warehouse import Warehouse
 
-_STRETCH = ["symbol", "period"]
-
 
 class CurrentBars:
-    """Accepted bars by period, and an index of how many bars each symbol has in each period.
+    """Accepted bars, and an index of how many bars each symbol has on each day.
 
     Windows count bars, not days, so no span of time is certain to hold a bar's neighbours: after a halt
-    they lie months away. The index tells exactly which periods of which symbol do hold them. Its
-    ``event_ts`` is that of the first bar counted, which gives a row the same folder as its bars.
+    they lie months away. The index tells exactly which days of which symbol do hold them. Its
+    ``event_ts`` is the day's midnight.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.table = warehouse.dated_table("bars/current")
         self.index = warehouse.dated_table("bars/current_index")
-        self._period = utc_period(F.col("event_ts"), warehouse.period).alias("period")
 
     def absorb(self, deliveries: DataFrame) -> None:
-        """Upsert the valid rows and count their periods anew. It is safe to repeat, also after a failure."""
-        rows = valid_bars(deliveries).select("row_id", *BAR_COLUMNS)
-        rewritten = self.table.read(upsert_latest(self.table, rows, BAR_KEY, BAR_PRECEDENCE))
-        counts = rewritten.groupBy("symbol", self._period).agg(
-            F.count("*").alias("n_bars"), F.min("event_ts").alias("event_ts")
-        )
-        self.index.publish(counts)
+        """Upsert the valid rows and count the changed partitions anew. It is safe to repeat, also after a failure."""
+        upsert_latest(self.table, _versions(deliveries), BAR_KEY, BAR_PRECEDENCE)
+        counted = self.index.current().note.get("bars_commit", 0)
+        if counted < (newest := self.table.current().number):
+            changed = self.table.read(self.table.partitions_written_after(counted))
+            counts = materialize(changed.groupBy("symbol", _day().alias("event_ts")).agg(F.count("*").alias("n_bars")))
+            replace_keys(self.index, counts.select(*BAR_KEY), counts, note={"bars_commit": newest})
+
+    def changes(self, deliveries: DataFrame) -> DataFrame:
+        """The delivered bars that :meth:`absorb` would add or give other values. The table must exist."""
+        winners = materialize(newer_rows(self.table, _versions(deliveries), BAR_KEY, BAR_PRECEDENCE))
+        return winners.join(self.table.read(self.table.partitions_of(winners)), list(BAR_COLUMNS), "left_anti")
 
     def around(self, wanted: DataFrame, *, before: int, after: int) -> DataFrame:
-        """The ``wanted`` bars and the rest of their periods, with at least ``before`` and ``after`` more bars."""
-        marked = wanted.select("symbol", self._period).distinct().withColumn("is_wanted", F.lit(True))
-        # A symbol has one index row per period, so this window is bounded by the calendar.
-        periods = Window.partitionBy("symbol").orderBy("period")
+        """The ``wanted`` bars and the rest of their days, with at least ``before`` and ``after`` more bars."""
+        marked = wanted.select("symbol", _day().alias("event_ts")).distinct().withColumn("is_wanted", F.lit(True))
+        # A symbol has one index row per day, so this window is bounded by the calendar.
+        days = Window.partitionBy("symbol").orderBy("event_ts")
         start, end, is_wanted = F.col("start"), F.col("end"), F.col("is_wanted")
         positioned = (
             self.index.read()
             .join(marked.select("symbol"), "symbol", "left_semi")
-            .join(marked, _STRETCH, "left")
-            .withColumn("end", F.sum("n_bars").over(periods))
+            .join(marked, list(BAR_KEY), "left")
+            .withColumn("end", F.sum("n_bars").over(days))
             .withColumn("start", end - F.col("n_bars"))
         )
-        bars_until_wanted = F.min(F.when(is_wanted, start)).over(periods.orderBy(F.desc("period"))) - end
-        bars_since_wanted = start - F.max(F.when(is_wanted, end)).over(periods)
+        bars_until_wanted = F.min(F.when(is_wanted, start)).over(days.orderBy(F.desc("event_ts"))) - end
+        bars_since_wanted = start - F.max(F.when(is_wanted, end)).over(days)
         needed = materialize(
             positioned.withColumn("is_needed", (bars_until_wanted < before) | (bars_since_wanted < after))
             .where("is_needed")
-            .select(*_STRETCH, "event_ts")
+            .select(*BAR_KEY)
         )
-        bars = self.table.read(self.table.partitions_of(needed)).select("*", self._period)
-        return join_lookup(bars, needed.select(*_STRETCH), _STRETCH, "left_semi").drop("period")
+        bars = self.table.read(self.table.partitions_of(needed)).withColumn("day", _day())
+        return join_lookup(bars, needed.toDF("symbol", "day"), ["symbol", "day"], "left_semi").drop("day")
+
+
+def _versions(deliveries: DataFrame) -> DataFrame:
+    return valid_bars(deliveries).select("row_id", *BAR_COLUMNS)
+
+
+def _day() -> Column:
+    return utc_midnight(F.col("event_ts"))

@@ -12,7 +12,7 @@ from barsmith.contracts.order import RowOrder
 from barsmith.contracts.snapshots import SNAPSHOT_CONTRACT
 from barsmith.contracts.verdicts import validate
 from barsmith.functions.scalar import as_double
-from barsmith.schemas import BAR_KEY, LOAD_COLUMNS, SNAPSHOT_VERSION
+from barsmith.schemas import BAR_KEY, SNAPSHOT_VERSION, load_columns
 from barsmith.storage.layouts import by_version, label_of
 from barsmith.storage.scratch import scratch_scope
 from barsmith.storage.warehouse import Warehouse
@@ -41,7 +41,8 @@ class FeatureStore:
         """Publish feature rows that were computed elsewhere, quarantining invalid and superseded ones."""
         with scratch_scope(self._warehouse.spark):
             self._warehouse.save("quarantine/feature_rows", rejected_feature_rows(deliveries))
-        self.replace_versions(accepted_feature_rows(deliveries).drop(*LOAD_COLUMNS))
+        accepted = accepted_feature_rows(deliveries)
+        self.replace_versions(accepted.drop(*load_columns(accepted.schema)))
 
     def read(self, feature_set_version: str | None = None, snapshot_id: str | None = None) -> DataFrame:
         """The whole store or a part of it. A feature is null in the rows of sets that lack it."""

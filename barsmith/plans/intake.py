@@ -91,8 +91,8 @@ class BarHistory:
         """Insert new bars and replace those that were ingested strictly later, from a named delivery.
 
         Returns the whole history with the ``action`` of this merge: ``inserted``, ``updated`` or ``kept``.
-        Only periods that really change are rewritten, and they are published together. Invalid rows are
-        added to ``quarantine/history``.
+        Only partitions that really change are rewritten, and they are published together. Invalid rows
+        are added to ``quarantine/history``.
         """
         merge_no = self._table.current().number
         self._warehouse.save_part("quarantine/history", delivery, invalid_bars(deliveries))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +13,7 @@ from barsmith.functions.scalar import is_finite
 from barsmith.models.inference import CANDIDATE, PRODUCTION, in_stage, score, unusable_models
 from barsmith.models.outcomes import finite_predictions
 from barsmith.schemas import BAR_KEY, PREDICTION_KEY, PREDICTION_PRECEDENCE, PREDICTION_SCHEMA, feature_columns
+from barsmith.sources.positions import with_row_id
 from barsmith.storage.layouts import by_model
 from barsmith.storage.upserts import upsert_latest
 from barsmith.storage.warehouse import Warehouse
@@ -17,16 +21,21 @@ from barsmith.storage.warehouse import Warehouse
 SCORE_COLUMNS = ("model_id", "event_ts", "symbol", "snapshot_id", "predicted")
 
 
-def run_batch_inference(feature_rows: DataFrame, registry: DataFrame, warehouse: Warehouse) -> DataFrame:
+def run_batch_inference(
+    feature_rows: DataFrame | Sequence[DataFrame], registry: DataFrame, warehouse: Warehouse
+) -> DataFrame:
     """Score the current valid feature rows with every production and candidate model.
 
-    The predictions are stored by model and replace those of the last run. Models that cannot be
-    applied are listed in ``models/unusable``.
+    Feature sets with different columns come as separate tables; a Parquet scan may lack ``row_id``. The
+    predictions are stored by model and replace those of the last run. Models that can be applied to none of
+    the tables are listed in ``models/unusable``.
     """
-    rows = current_features(feature_rows)
+    given = [feature_rows] if isinstance(feature_rows, DataFrame) else feature_rows
+    tables = [current_features(table if "row_id" in table.columns else with_row_id(table)) for table in given]
     models = in_stage(registry, PRODUCTION, CANDIDATE)
-    warehouse.save("models/unusable", unusable_models(models, feature_columns(rows.schema)))
-    return warehouse.table("predictions/batch", by_model()).overwrite(score(rows, models).select(*SCORE_COLUMNS))
+    warehouse.save("models/unusable", reduce(unusable_models, (feature_columns(one.schema) for one in tables), models))
+    scores = reduce(DataFrame.union, (score(table, models).select(*SCORE_COLUMNS) for table in tables))
+    return warehouse.table("predictions/batch", by_model()).overwrite(scores)
 
 
 class PredictionStore:

@@ -2,7 +2,7 @@
 
 A row reads a fixed number of bars before and after its own, and only a bar within that reach can
 change it. A refresh loads the neighbourhood of the delivered bars, recomputes the rows they reach, and
-rewrites the periods in which something really changed.
+rewrites the partitions in which something really changed.
 """
 
 from __future__ import annotations
@@ -22,9 +22,9 @@ from barsmith.functions.times import Moment
 from barsmith.operators.windows import along_symbols
 from barsmith.plans.current_bars import CurrentBars
 from barsmith.schemas import BAR_KEY
+from barsmith.storage.dated import DatedTable
 from barsmith.storage.layouts import label_of
 from barsmith.storage.scratch import materialize
-from barsmith.storage.tables import StoredTable
 from barsmith.storage.upserts import replace_keys
 from barsmith.storage.warehouse import Warehouse
 
@@ -34,7 +34,7 @@ class DerivedTable:
     """A stored table with at most one row per current bar, computed from that bar's neighbours."""
 
     bars: CurrentBars
-    table: StoredTable
+    table: DatedTable
     formulas: Formulas
     has_row: Column
     output: list[Column]

@@ -2,13 +2,16 @@
 
 Each step publishes one table and reads only published tables. A step whose table exists is skipped,
 so running the job again on the same warehouse resumes it. A new run takes a new warehouse.
+
+The run leaves all that serving needs: ``retraining/registry``, and in ``features/store`` the inputs of
+the new models beside those of the old ones.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -18,9 +21,10 @@ from barsmith.contracts.acceptance import accepted_bars, invalid_bars
 from barsmith.features.builders import finite_feature_rows, validated_snapshot
 from barsmith.features.definitions import POINT_IN_TIME_FEATURES
 from barsmith.features.labels import label_rows
+from barsmith.functions.scalar import holds, is_finite
 from barsmith.functions.times import Moment, to_instant
 from barsmith.models.examples import as_one_training_fold, assign_folds, pair_with_labels
-from barsmith.models.inference import CANDIDATE, PRODUCTION, REGISTRY_SCHEMA, in_stage, score
+from barsmith.models.inference import CANDIDATE, PRODUCTION, REGISTRY_SCHEMA, in_stage, score, served
 from barsmith.models.outcomes import current_predictions, with_outcomes
 from barsmith.models.promotion import apply_promotions, decide_promotions
 from barsmith.models.walk_forward import DIRECTION_MODEL, VOLATILITY_MODEL, train
@@ -29,6 +33,7 @@ from barsmith.monitoring.performance import daily_errors
 from barsmith.operators.joins import join_lookup
 from barsmith.operators.keys import latest_per_key
 from barsmith.operators.small_tables import small_table
+from barsmith.plans.feature_store import FeatureStore
 from barsmith.plans.intake import BAR_QUARANTINE
 from barsmith.plans.predictions import SCORE_COLUMNS
 from barsmith.plans.training import run_walk_forward
@@ -38,7 +43,11 @@ from barsmith.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-MODELS = (VOLATILITY_MODEL, DIRECTION_MODEL)
+# The gate must judge exactly what serving would predict.
+MODELS = tuple(
+    replace(spec, predict=lambda linear, target=spec.target: served(F.lit(target), linear))
+    for spec in (VOLATILITY_MODEL, DIRECTION_MODEL)
+)
 # New models are linear in inputs derived from the point-in-time features, which form a set of their own.
 MODEL_INPUTS_VERSION = f"{POINT_IN_TIME_FEATURES.version}.model_inputs"
 
@@ -53,9 +62,11 @@ class Retraining:
     prediction_log: DataFrame
     warehouse: Warehouse
     run_at: Moment
+    delivered_features: Sequence[DataFrame] = ()
+    """The feature rows on which the registered models run."""
 
     def run(self) -> DataFrame:
-        """Do the steps that are still open. Returns one row per new model with what became of it."""
+        """Do the steps that are still open. Returns one row per model that is new or remains in production."""
         step = self._step
         bars = step("bars", self._accepted_bars)
         features = step("features", lambda: self._features(bars))
@@ -65,9 +76,10 @@ class Retraining:
         candidates = step("candidates", lambda: self._candidates(examples))
         scored = step("outcomes", lambda: self._outcomes(held_out, candidates, labels))
         contestants = in_stage(self.registry, PRODUCTION).unionByName(candidates)
-        decisions = step("decisions", lambda: decide_promotions(scored, contestants))
+        step("published_features", lambda: self._publish_features(features))
+        forecasts = step("forecasts", lambda: self._forecasts(contestants))
+        decisions = step("decisions", lambda: _if_servable(decide_promotions(scored, contestants), forecasts))
         registry = step("registry", lambda: apply_promotions(self.registry.unionByName(candidates), decisions))
-        forecasts = step("forecasts", lambda: _forecasts(features, registry))
         errors = step("daily_errors", lambda: daily_errors(scored))
         drift = step("drift", lambda: ks_drift(features, self._last_test_start()))
         return step("report", lambda: _report(registry, decisions, forecasts, errors, drift))
@@ -118,18 +130,34 @@ class Retraining:
         logged = current_predictions(log).select(*columns)
         return with_outcomes(logged.union(simulated), self.registry.unionByName(candidates), labels)
 
+    def _publish_features(self, features: DataFrame) -> DataFrame:
+        """Store the inputs of all models, and return the store's summary."""
+        store = FeatureStore(self.warehouse)
+        for deliveries in self.delivered_features:
+            store.publish_deliveries(deliveries)
+        inputs = {name: value for spec in MODELS for name, value in spec.inputs().items()}
+        rows = features.withColumns({**inputs, "feature_set_version": F.lit(MODEL_INPUTS_VERSION)})
+        store.replace_feature_set(MODEL_INPUTS_VERSION, rows.select(*SNAPSHOT_METADATA, *inputs))
+        return store.summary()
+
+    def _forecasts(self, models: DataFrame) -> DataFrame:
+        """Each model's score of the newest published row of every symbol. Candidates run in the shadow."""
+        freshness = ["event_ts", "generated_at", "snapshot_id"]
+        tables = FeatureStore(self.warehouse).table.read_by_schema()
+        newest = (latest_per_key(table, ["symbol", "feature_set_version"], freshness) for table in tables)
+        return reduce(DataFrame.union, (score(rows, models).select(*SCORE_COLUMNS) for rows in newest))
+
     def _last_test_start(self) -> Moment:
         """Drift is measured between the last test period and everything before it."""
         start = self.folds.agg(F.date_format(F.max("test_start"), "yyyy-MM-dd'T'HH:mm:ssXXX")).first()[0]
         return start or self.run_at
 
 
-def _forecasts(features: DataFrame, registry: DataFrame) -> DataFrame:
-    """Score each symbol's newest bar. A model that stayed a candidate is scored too, in the shadow."""
-    inputs = {name: value for spec in MODELS for name, value in spec.inputs().items()}
-    newest = latest_per_key(features, ["symbol"], ["event_ts"]).withColumns(inputs)
-    rows = newest.select(*SNAPSHOT_METADATA, *inputs).withColumn("feature_set_version", F.lit(MODEL_INPUTS_VERSION))
-    return score(rows, in_stage(registry, PRODUCTION, CANDIDATE)).select(*SCORE_COLUMNS)
+def _if_servable(decisions: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Refuse to promote a model that did not give finite forecasts from the published features."""
+    served_well = forecasts.groupBy("model_id").agg(F.bool_and(is_finite(F.col("predicted"))).alias("is_servable"))
+    checked = decisions.join(served_well, "model_id", "left")
+    return checked.withColumn("promote", F.col("promote") & holds(F.col("is_servable"))).drop("is_servable")
 
 
 def _report(
@@ -145,7 +173,8 @@ def _report(
     largest_ks, feature = drift.agg(F.max("ks"), F.max_by("feature", F.struct("ks", "feature"))).first()
     return (
         registry.select("model_id", "target", "stage")
-        .join(decisions, "model_id")
+        .join(decisions, "model_id", "left")
+        .where(F.col("promote").isNotNull() | (F.col("stage") == PRODUCTION))
         .join(held_out, "model_id", "left")
         .join(scored, "model_id", "left")
         .fillna({"n_held_out": 0, "n_scored": 0})

@@ -11,7 +11,7 @@ from barsmith.contracts.order import row_order_breaks, time_order_breaks
 from barsmith.contracts.verdicts import verdicts
 from barsmith.queries import shared_sql as sql
 from barsmith.queries.inputs import Inputs
-from barsmith.schemas import BAR_VALUES, PRICES
+from barsmith.schemas import BAR_VALUES, PRICES, with_load_columns
 
 _KEYED_BARS = "keyed AS (SELECT * FROM market_bars WHERE symbol IS NOT NULL AND event_ts IS NOT NULL)"
 
@@ -130,4 +130,5 @@ def schema_contract_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns and types of the stored tables against both contracts: a check to run before a large job."""
     inputs = Inputs(spark, data_dir)
     names = ("market_bars", "curated_bars", "feature_rows")
-    return reports.schema_report(spark, {name: inputs.table(name) for name in names})
+    tables = {name: with_load_columns(inputs.table(name), "row_id", "export_id", "batch_id") for name in names}
+    return reports.schema_report(spark, tables)

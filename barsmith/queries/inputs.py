@@ -14,6 +14,7 @@ from barsmith.features.labels import label_rows
 from barsmith.models.examples import assign_folds, examples_from_bars
 from barsmith.models.outcomes import current_predictions, with_outcomes
 from barsmith.operators.keys import Versions
+from barsmith.schemas import with_load_columns
 from barsmith.sources.csv_bars import CsvExports, read_csv_exports
 from barsmith.sources.csv_files import Exports, restore_csv_files
 from barsmith.storage.scratch import materialize, scratch_folder
@@ -61,7 +62,7 @@ class Inputs:
 
     def feature_rows(self) -> DataFrame:
         """Every row of every feature snapshot that another desk delivered."""
-        return self.table("feature_rows")
+        return with_load_columns(self.table("feature_rows"), "row_id", "batch_id")
 
     def current_features(self) -> DataFrame:
         """The newest valid delivered feature row of each bar in each feature set."""

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barsmith.audits.availability import revision_history, revisions_as_of
+from barsmith.contracts.acceptance import bars_known_at
 from barsmith.functions.times import Moment
 from barsmith.plans.intake import BarHistory, combine_inputs, quarantine_bars, run_intake, store_revisions
 from barsmith.queries import shared_sql as sql
 from barsmith.queries.csv_exports import CSV_ROWS
 from barsmith.queries.inputs import Inputs
+from barsmith.schemas import BAR_COLUMNS
 from barsmith.sources.parquet import BarSnapshots
 from barsmith.sources.views import read_bars_view
 from barsmith.storage.warehouse import Warehouse
@@ -108,10 +109,10 @@ FROM starts WINDOW w AS (PARTITION BY symbol, event_ts ORDER BY ingested_at, row
 
 
 def bars_as_of(spark: SparkSession, data_dir: str, moment: Moment = "2025-07-01T00:00:00Z") -> DataFrame:
-    """The bars as they stood at a past moment, for a backtest. ``known_to`` says when one was later restated."""
-    return revisions_as_of(revision_history(Inputs(spark, data_dir).deliveries()), moment)
+    """The bars as they stood at a past moment, for a backtest. Nothing that was ingested later has any effect."""
+    return bars_known_at(Inputs(spark, data_dir).deliveries(), moment).select(*BAR_COLUMNS)
 
 
 BARS_AS_OF_SQL = f"""
-WITH known AS (SELECT * FROM ({BAR_REVISION_HISTORY_SQL}) WHERE known_from <= TIMESTAMPTZ '2025-07-01 00:00:00+00')
-{sql.latest("known", "symbol, event_ts", "revision DESC")}"""
+WITH {sql.ACCEPTED}, known AS (SELECT * FROM valid WHERE ingested_at <= TIMESTAMPTZ '2025-07-01 00:00:00+00')
+SELECT {_BAR} FROM ({sql.latest("known", "symbol, event_ts", "ingested_at DESC, row_id DESC")})"""

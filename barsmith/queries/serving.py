@@ -102,7 +102,7 @@ WHERE m.stage = 'candidate' GROUP BY m.model_id, c.model_id"""
 
 
 def retrain_promote_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole flow from raw bars to monitored forecasts, and report on each newly trained model."""
+    """Run the whole flow from raw bars to monitored forecasts, and report on the new and the reigning models."""
     inputs = Inputs(spark, data_dir)
     tables = (inputs.deliveries(), inputs.folds(), inputs.registry(), inputs.prediction_log())
-    return Retraining(*tables, Warehouse.temporary(spark), run_at=GENERATED_AT).run()
+    return Retraining(*tables, Warehouse.temporary(spark), GENERATED_AT, [inputs.feature_rows()]).run()

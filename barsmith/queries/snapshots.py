@@ -14,7 +14,6 @@ from barsmith.features.builders import feature_rows, finite_feature_rows, valida
 from barsmith.features.definitions import BASIC_FEATURES, POINT_IN_TIME_FEATURES, FeatureSet
 from barsmith.functions.times import Moment, instant
 from barsmith.plans.backfill import Backfill
-from barsmith.plans.current_bars import CurrentBars
 from barsmith.plans.feature_store import FeatureStore
 from barsmith.plans.refresh import live_features
 from barsmith.plans.snapshots import features_from_deliveries, features_from_view
@@ -137,10 +136,19 @@ WHERE was.snapshot_id IS DISTINCT FROM now.snapshot_id
 
 
 def pit_backfill_restart(spark: SparkSession, data_dir: str, stop_after_months: int = 8) -> DataFrame:
-    """Backfill the features, stopping after some months and then resuming, and summarise each stored month."""
+    """Backfill the features, stop with one month written but not published, resume, and summarise each month."""
     warehouse = Warehouse.temporary(spark)
-    CurrentBars(warehouse).absorb(Inputs(spark, data_dir).deliveries())
-    Backfill(warehouse, POINT_IN_TIME_FEATURES).run(GENERATED_AT, months_per_step=8, max_months=stop_after_months)
+    first_run = Backfill(warehouse, POINT_IN_TIME_FEATURES)
+    first_run.take(Inputs(spark, data_dir).deliveries(), "history")
+
+    def stop_when_due(month: str, written: DataFrame) -> None:
+        if len(first_run.finished_months()) >= stop_after_months:
+            raise InterruptedError(month)
+
+    try:
+        first_run.run(GENERATED_AT, months_per_step=stop_after_months + 1, review=stop_when_due)
+    except InterruptedError as stop:
+        logger.info("stopped before publishing %s", stop)
     resumed = Backfill(warehouse, POINT_IN_TIME_FEATURES)
     resumed.run(months_per_step=8)
     return resumed.summary(mean_volatility="rolling_volatility_5d")

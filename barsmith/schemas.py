@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 
@@ -31,6 +32,9 @@ BAR_VALUES = (*PRICES, "volume")
 # A delivered bar also carries its load position and the export it came in.
 DELIVERED_BAR_SCHEMA = StructType([*_schema(row_id=LongType(), export_id=LongType()), *BAR_SCHEMA])
 
+# Where a bar that was read from CSV stood.
+CSV_POSITION = ("file_id", "line_no")
+
 # Among versions of one bar, the greatest in these columns is the current one.
 BAR_PRECEDENCE = ("ingested_at", "row_id")
 
@@ -41,8 +45,7 @@ SNAPSHOT_TIMES = ("event_ts", "generated_at")
 SNAPSHOT_TEXTS = ("symbol", "snapshot_id", "feature_set_version")
 SNAPSHOT_PRECEDENCE = ("generated_at", "row_id")
 
-# Columns that loaders add to say where a row came from. They are never features.
-LOAD_COLUMNS = ("row_id", "export_id", "batch_id", "file_id")
+_LOAD_COLUMN_MARK = "barsmith.load_column"
 
 ABS_RETURN_LABEL = "target_next_day_abs_return"
 DIRECTION_LABEL = "target_next_day_direction"
@@ -59,6 +62,21 @@ PREDICTION_KEY = ("model_id", "symbol", "event_ts")
 PREDICTION_PRECEDENCE = ("scored_at", "prediction_id")
 
 
+def with_load_columns(table: DataFrame, *names: str) -> DataFrame:
+    """Mark those of these columns that the table has as saying where a row was loaded from, not what it describes.
+
+    The mark is part of the schema, so it passes through selections and Parquet files.
+    """
+    for name in set(names) & set(table.columns) - set(load_columns(table.schema)):
+        table = table.withMetadata(name, {**table.schema[name].metadata, _LOAD_COLUMN_MARK: True})
+    return table
+
+
+def load_columns(schema: StructType) -> list[str]:
+    """The columns that :func:`with_load_columns` has marked."""
+    return [field.name for field in schema if field.metadata.get(_LOAD_COLUMN_MARK)]
+
+
 def feature_columns(schema: StructType) -> list[str]:
     """The features of a snapshot: every column that is neither metadata nor a load column."""
-    return [name for name in schema.names if name not in (*SNAPSHOT_METADATA, *LOAD_COLUMNS)]
+    return [name for name in schema.names if name not in (*SNAPSHOT_METADATA, *load_columns(schema))]

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 MIN_SLICE_ROWS = "spark.barsmith.minSliceRows"
 MAX_BROADCAST_ROWS = "spark.barsmith.maxBroadcastRows"
+MAX_PARTITION_ROWS = "spark.barsmith.maxPartitionRows"
 
 
 def min_slice_rows(spark: SparkSession) -> int:
@@ -18,6 +19,11 @@ def max_broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_ROWS, "200000"))
 
 
+def max_partition_rows(spark: SparkSession) -> int:
+    """The most rows that a partition of an upserted table holds on average, and so what one late row rewrites."""
+    return int(spark.conf.get(MAX_PARTITION_ROWS, "8000000"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks after a shuffle, which sets a task's fair share of the rows."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -4,20 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.functions.scalar import computed_once
+from barsmith.functions.scalar import as_double, computed_once
 from barsmith.operators.joins import join_lookup
-from barsmith.schemas import BAR_COLUMNS, BAR_TIMES, PRICES
-from barsmith.sources.csv_files import Exports, read_csv_lines
+from barsmith.schemas import BAR_COLUMNS, BAR_TIMES, CSV_POSITION, PRICES, with_load_columns
+from barsmith.sources.csv_files import Exports, listed_files, scan_lines, stored_with_line_numbers
 from barsmith.storage.scratch import materialize
 
 # A cell and the comma after it. The group is the text between quotes, with "" for a quote, or bare text.
 CELL_PATTERN = r'"?((?<=")(?:[^"]++|"")*+(?=",)|[^,]*+)"?,'
-# The forms in which each kind of value can be read.
-TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\d(T\d\d:\d\d:\d\dZ)?\z"
+# The forms in which each kind of value can be read. A time without a zone is in UTC.
+EXPORT_TIMES = r"\A(?!0000)\d{4}-\d\d-\d\d(T\d\d:\d\d:\d\dZ)?\z"
+ISO_TIMES = r"\A(?!0000)\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d{1,9})?(Z|[+-]\d\d(:?\d\d)?)?)?\z"
 NUMBER_PATTERN = r"\A([+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?|-?inf)\z"
 INTEGER_PATTERN = r"\A[+-]?\d++\z"
 # Cells that stand for a missing value.
@@ -31,49 +33,71 @@ class CsvExports:
     """Parsed exports."""
 
     headers: DataFrame
-    """One row per export: ``file_id``, ``header_line_no``, the header's ``names`` and ``n_data_lines``."""
+    """One row per export: ``file_id``, the header's ``names`` and ``n_data_lines``."""
     rows: DataFrame
-    """One row per data line: ``file_id``, ``line_no``, the ten bar columns and the cell behind each."""
+    """One row per data line: ``file_id``, ``line_no``, the ten bar columns and the cells that could not be read."""
 
     @property
     def bars(self) -> DataFrame:
         """The rows without their cells. A value that is missing or unreadable is null."""
-        return self.rows.select("file_id", "line_no", *BAR_COLUMNS)
+        return self.rows.select(*CSV_POSITION, *BAR_COLUMNS)
 
 
-def read_csv_exports(spark: SparkSession, paths: str | Sequence[str], exports: Exports = Exports.FILES) -> CsvExports:
-    """Parse the CSV files under ``paths``, each by its own header."""
-    return parse_exports(read_csv_lines(spark, paths, exports))
+def read_csv_exports(
+    spark: SparkSession, paths: str | Sequence[str], exports: Exports = Exports.FILES, times: str = EXPORT_TIMES
+) -> CsvExports:
+    """Parse the CSV files under ``paths``, each by its own header, and store their typed rows.
 
+    An empty file is an export without columns. ``times`` is the pattern of a readable time.
+    """
+    lines = scan_lines(spark, paths, exports)
+    every_export = listed_files(lines).select(exports.file_id(F.col("path")).alias("file_id"))
+    headers = materialize(_headers(lines.unionByName(every_export, allowMissingColumns=True), "place").drop("first"))
+    rows = stored_with_line_numbers(_typed(lines, headers, times))
+    return CsvExports(headers, rows.where(~F.col("is_empty") & (F.col("line_no") > 1)).drop("is_empty"))
 
-def read_bars_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The typed bars of one CSV file or a folder of them, with the ``file_id`` and ``line_no`` of each."""
-    return read_csv_exports(spark, paths).bars
+
+def read_bars_csv(spark: SparkSession, paths: str | Sequence[str], times: str = ISO_TIMES) -> DataFrame:
+    """The bars of one CSV file or a folder of them, with the ``file_id`` and ``line_no`` of each.
+
+    The frame shows what is wrong with the files, so that validating it says so: a column that a file lacks is
+    absent, a column with an unreadable cell is text, and an identifier that is a number in every row is numeric.
+    """
+    exports = read_csv_exports(spark, paths, times=times)
+    in_all_files = exports.headers.agg(*(F.bool_and(F.array_contains("names", name)) for name in BAR_COLUMNS)).first()
+    mistyped = exports.rows.agg(*(has_other_type(name).alias(name) for name in BAR_COLUMNS)).first()
+
+    def as_found(name: str) -> Column:
+        if not mistyped[name]:
+            return F.col(name)
+        found = F.coalesce(cell_column(name), F.col(name).cast("string")) if name in CELL_KINDS else as_double(name)
+        return found.alias(name)
+
+    bars = exports.rows.select(*CSV_POSITION, *map(as_found, compress(BAR_COLUMNS, in_all_files)))
+    return with_load_columns(bars, *CSV_POSITION)
 
 
 def parse_exports(lines: DataFrame) -> CsvExports:
-    """Parse numbered lines. An export's first line is its header and every other non-empty one is data."""
-    headers = materialize(_headers(lines))
-    places = {cell_column(name): F.array_position("names", name).cast("int") - 1 for name in BAR_COLUMNS}
-    bindings = headers.select("file_id", "header_line_no", *(place.alias(name) for name, place in places.items()))
-    cells = (
-        join_lookup(lines.where(F.col("line_text") != ""), bindings, ["file_id"])
-        .where(F.col("line_no") != F.col("header_line_no"))
-        .select("file_id", "line_no", *places, computed_once({"cells": _split_cells(F.col("line_text"))}))
-        .select("file_id", "line_no", *(_unescape(F.get("cells", name)).alias(name) for name in places))
-        .withColumns({name: F.when(~F.col(name).isin(*MISSING_CELLS), F.col(name)) for name in places})
-    )
-    return CsvExports(headers, cells.select("*", computed_once({name: _read_cell(name) for name in BAR_COLUMNS})))
+    """Parse a table of numbered lines. An export's first line is its header and every other non-empty one is data."""
+    headers = materialize(_headers(lines, "line_no"))
+    rows = _typed(lines.select(*CSV_POSITION, "line_text"), headers, EXPORT_TIMES)
+    is_data = ~F.col("is_empty") & (F.col("line_no") != F.col("first"))
+    return CsvExports(headers.drop("first"), rows.where(is_data).drop("is_empty", "first"))
 
 
 def cell_column(name: str) -> str:
-    """The column of :attr:`CsvExports.rows` that holds a bar column's text; null for a missing value."""
+    """The column of :attr:`CsvExports.rows` that holds a time's or number's text if that is unreadable."""
     return f"{name}_cell"
 
 
 def is_unreadable(name: str) -> Column:
     """True where a cell holds something, but not a value of its column's type."""
-    return F.col(name).isNull() & F.col(cell_column(name)).isNotNull()
+    return F.col(cell_column(name)).isNotNull() if name in CELL_KINDS else F.lit(False)
+
+
+def has_other_type(name: str) -> Column:
+    """An aggregate: one unreadable cell spoils a typed column, and a text column is wrong if it is all numbers."""
+    return F.bool_or(is_unreadable(name)) if name in CELL_KINDS else F.bool_and(F.col(name).rlike(NUMBER_PATTERN))
 
 
 def header_drift(exports: CsvExports) -> DataFrame:
@@ -106,21 +130,38 @@ def unreadable_cells(exports: CsvExports) -> DataFrame:
     )
 
 
-def _headers(lines: DataFrame) -> DataFrame:
+def _headers(lines: DataFrame, order: str) -> DataFrame:
+    """Per export the header's ``names``, ``n_data_lines``, and the ``first`` value of ``order``."""
     firsts = lines.groupBy("file_id").agg(
-        F.min("line_no").alias("header_line_no"),
-        F.min_by("line_text", "line_no").alias("header"),
+        F.min(order).alias("first"),
+        F.coalesce(F.min_by("line_text", order), F.lit("")).alias("header"),
         F.count_if(F.col("line_text") != "").alias("n_lines"),
     )
     header = F.col("header")
     return firsts.select(
         "file_id",
-        "header_line_no",
+        "first",
         F.when(header == "", F.array()).otherwise(F.transform(_split_cells(header), _unescape)).alias("names"),
         (F.col("n_lines") - (header != "").cast("long")).alias("n_data_lines"),
     )
 
 
+def _typed(lines: DataFrame, headers: DataFrame, times: str) -> DataFrame:
+    """Every line with its values, its unreadable cells and whether it ``is_empty``, in place of its text."""
+    places = {cell_column(name): F.array_position("names", name).cast("int") - 1 for name in BAR_COLUMNS}
+    line = F.col("line_text")
+    cells = (
+        join_lookup(lines, headers.withColumns(places).drop("names", "n_data_lines"), ["file_id"])
+        .select("*", (line == "").alias("is_empty"), computed_once({"cells": _split_cells(line)}))
+        .withColumns({name: _unescape(F.get("cells", name)) for name in places})
+        .withColumns({name: F.when(~F.col(name).isin(*MISSING_CELLS), F.col(name)) for name in places})
+        .drop("line_text", "cells")
+    )
+    values = cells.select("*", computed_once({name: _read_cell(name, times) for name in BAR_COLUMNS}))
+    unreadable = {cell_column(name): F.when(F.col(name).isNull(), F.col(cell_column(name))) for name in CELL_KINDS}
+    return values.withColumns(unreadable).drop(*(places.keys() - unreadable.keys()))
+
+
 def _split_cells(line: Column) -> Column:
     quoted_cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(CELL_PATTERN), 1)
     return F.when(line.contains('"'), quoted_cells).otherwise(F.split(line, ",", -1))
@@ -130,13 +171,14 @@ def _unescape(cell: Column) -> Column:
     return F.replace(cell, F.lit('""'), F.lit('"'))
 
 
-def _read_cell(name: str) -> Column:
+def _read_cell(name: str, times: str) -> Column:
     """Spark's casts accept more than the format allows, such as padding, so a pattern comes first."""
     cell = F.col(cell_column(name))
     match CELL_KINDS.get(name):
         case "datetime":
-            zoned = F.when(cell.endswith("Z"), cell).otherwise(F.concat(cell, F.lit("T00:00:00Z")))
-            return F.when(cell.rlike(TIME_PATTERN), zoned.try_cast("timestamp"))
+            has_zone = cell.endswith("Z") | cell.rlike(r":.*[+-]")
+            in_utc = F.when(~cell.contains(":"), "T00:00:00Z").when(has_zone, "").otherwise("Z")
+            return F.when(cell.rlike(times), F.concat(cell, in_utc).try_cast("timestamp"))
         case "number":
             return F.when(cell.rlike(NUMBER_PATTERN), cell.try_cast("double"))
         case "integer":

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barsmith.operators.joins import join_lookup
+from barsmith.operators.small_tables import small_table
 from barsmith.operators.windows import running_sum, with_totals
 from barsmith.storage.scratch import materialize
 
@@ -37,43 +38,49 @@ class Exports(enum.Enum):
         return path if self is Exports.FILES else F.regexp_replace(path, r"/[^/]*\z", "")
 
 
-def read_csv_lines(spark: SparkSession, paths: str | Sequence[str], exports: Exports = Exports.FILES) -> DataFrame:
-    """Every line of the exports under ``paths``, numbered from 1 within its export.
+def scan_lines(spark: SparkSession, paths: str | Sequence[str], exports: Exports = Exports.FILES) -> DataFrame:
+    """``file_id``, ``line_text`` and a ``place`` that orders an export's lines, though only within one action."""
+    text = spark.read.text(paths if isinstance(paths, str) else list(paths), lineSep="\n", recursiveFileLookup=True)
+    path, split = F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("split")
+    line = F.col("value")
+    return text.select(
+        exports.file_id(path).alias("file_id"),
+        F.struct(path, split, F.monotonically_increasing_id().alias("id")).alias("place"),
+        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line_text"),
+    )
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``path`` of every file that Spark has listed for a scan, also of empty ones, spelled as its rows spell it."""
+    return small_table(scan.sparkSession, [[uri.replace(":///", ":/", 1)] for uri in scan.inputFiles()], "path string")
+
+
+def stored_with_line_numbers(lines: DataFrame) -> DataFrame:
+    """Store one row for each of :func:`scan_lines`, and replace its ``place`` by ``line_no``, from 1 in each export.
 
     A large file is read by many tasks. Each numbers the lines of its own split, and a running count
-    over the splits turns that into line numbers without shuffling any text.
+    over the splits turns that into line numbers without shuffling any rows.
     """
-    text = spark.read.text(paths if isinstance(paths, str) else list(paths), lineSep="\n", recursiveFileLookup=True)
-    # These ids and the split borders hold for one scan only, so the scan is stored.
-    lines = materialize(
-        text.select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("id"),
-            F.when(F.col("value").endswith("\r"), F.left("value", F.length("value") - 1))
-            .otherwise(F.col("value"))
-            .alias("line_text"),
-        )
-    )
-    splits = (
-        lines.groupBy("path", "split")
-        .agg(F.max("id").alias("last_id"), F.count("*").alias("n_lines"))
-        .withColumn("file_id", exports.file_id(F.col("path")))
-    )
+    stored = materialize(lines.select("place.*", *lines.drop("place").columns))
+    splits = stored.groupBy("file_id", "path", "split").agg(F.max("id").alias("last_id"), F.count("*").alias("n_lines"))
     last_line_no = F.sum("n_lines").over(Window.partitionBy("file_id").orderBy("path", "split"))
-    offsets = splits.select("path", "split", "file_id", (last_line_no - F.col("last_id")).alias("offset"))
-    return join_lookup(lines, materialize(offsets), ["path", "split"]).select(
-        "file_id", (F.col("id") + F.col("offset")).alias("line_no"), "line_text"
-    )
+    offsets = materialize(splits.select("path", "split", (last_line_no - F.col("last_id")).alias("offset")))
+    numbered = join_lookup(stored, offsets, ["path", "split"]).withColumn("line_no", F.col("id") + F.col("offset"))
+    return numbered.select("file_id", "line_no", *lines.drop("file_id", "place").columns)
 
 
 def restore_csv_files(archive: DataFrame, folder: str) -> None:
     """Write an archived table of lines back out as :attr:`Exports.NUMBERED_FOLDERS`.
 
-    Sorting by range lets several tasks write the pieces of one large export.
+    Sorting by range lets several tasks write the pieces of one large export. A first cell that begins with
+    U+FEFF is quoted, since at the start of a file a reader would take that for a byte order mark and drop it.
     """
-    ordered = archive.orderBy("file_id", "line_no").select("file_id", "line_text")
-    ordered.write.mode("append").partitionBy("file_id").text(folder, lineSep="\r\n")
+    line = F.col("line_text")
+    cell, quote = F.substring_index(line, ",", 1), F.lit('"')
+    quoted = F.concat(quote, F.replace(cell, quote, F.lit('""')), quote, F.substr(line, F.length(cell) + 1))
+    ordered = archive.orderBy("file_id", "line_no")
+    lines = ordered.select("file_id", F.when(line.startswith("\ufeff"), quoted).otherwise(line).alias("line_text"))
+    lines.write.mode("append").partitionBy("file_id").text(folder, lineSep="\r\n")
 
 
 def with_archived_line_numbers(rows: DataFrame, archive: DataFrame) -> DataFrame:

@@ -10,9 +10,21 @@ from barsmith.storage.layouts import by_snapshot, label_of
 from barsmith.storage.tables import StoredTable
 
 
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet file or folder, or a table that a job has published in a warehouse."""
+    published = StoredTable(spark, path)
+    return published.read() if published.exists() else spark.read.parquet(path)
+
+
+def read_feature_sets(spark: SparkSession, path: str) -> list[DataFrame]:
+    """Like :func:`read_table`, but the feature sets of a published table that differ in their columns stay apart."""
+    published = StoredTable(spark, path)
+    return published.read_by_schema() if published.exists() else [spark.read.parquet(path)]
+
+
 def read_bars_parquet(spark: SparkSession, path: str, snapshot_id: str | None = None) -> DataFrame:
-    """The bars of a Parquet file or folder, or of one data version in it, with columns and types checked."""
-    bars = spark.read.parquet(path)
+    """The bars of a :func:`read_table`, or of one data version in it, with columns and types checked."""
+    bars = read_table(spark, path)
     BAR_CONTRACT.require_schema(bars)
     return bars if snapshot_id is None else bars.where(F.col("snapshot_id") == snapshot_id)
 

@@ -6,25 +6,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.operators.joins import join_lookup
-from barsmith.operators.small_tables import small_table
+from barsmith.operators.windows import running_sum, with_totals
+from barsmith.storage.scratch import materialize
 
-# Room for 68 billion rows in each of 134 million files.
-_ROW_INDEX_BITS = 36
+_PATH, _INDEX = "_path", "_index"
+# Room for four trillion rows in each of two million deliveries.
+_DELIVERY_BITS = 42
+
+
+def with_origin(scan: DataFrame) -> DataFrame:
+    """Note each row's file and its index there. A stream must do so itself, as its batches no longer know them."""
+    if _PATH in scan.columns:
+        return scan
+    return scan.withColumns({_PATH: F.col("_metadata.file_path"), _INDEX: F.col("_metadata.row_index")})
+
+
+def has_origin(rows: DataFrame) -> bool:
+    """Whether rows have been through :func:`with_origin`."""
+    return _PATH in rows.columns
 
 
 def with_file_position(scan: DataFrame, name: str) -> DataFrame:
     """Add a number that rises through a Parquet scan's files in name order, and through each file as stored.
 
-    It does not depend on how Spark packs files into partitions, so it is the same in every run. Only the
-    names of the files are collected, which Spark has listed for the scan anyway.
+    It does not depend on how Spark packs files into partitions, so it is the same in every run.
     """
-    located = scan.withColumns({"_path": F.col("_metadata.file_path"), name: F.col("_metadata.row_index")})
-    paths = sorted(path for (path,) in located.select("_path").distinct().collect())
-    starts = [(path, number << _ROW_INDEX_BITS) for number, path in enumerate(paths)]
-    numbered = join_lookup(located, small_table(scan.sparkSession, starts, "_path string, _start bigint"), ["_path"])
-    return numbered.withColumn(name, F.col("_start") + F.col(name)).drop("_path", "_start")
+    located = with_origin(scan)
+    files = materialize(located.groupBy(_PATH).agg((F.max(_INDEX) + 1).alias("size")))
+    ends = with_totals(files, [], [_PATH], {"end": running_sum(F.col("size"))})
+    starts = materialize(ends.select(_PATH, (F.col("end") - F.col("size")).alias("_start")))
+    numbered = join_lookup(located, starts, [_PATH]).withColumn(name, F.col("_start") + F.col(_INDEX))
+    return numbered.drop(_PATH, _INDEX, "_start")
+
 
+def with_row_id(scan: DataFrame, delivery_number: int = 0) -> DataFrame:
+    """A Parquet scan in which each row keeps its ``row_id`` or, having none, gets its file position as one.
 
-def with_row_id(scan: DataFrame) -> DataFrame:
-    """A Parquet scan with its own ``row_id``, or else with its file position as one."""
-    return scan if "row_id" in scan.columns else with_file_position(scan, "row_id")
+    Positions rise with ``delivery_number``, so a correction in a later delivery wins a tie.
+    """
+    has_column = "row_id" in scan.columns
+    if has_column and scan.where(F.col("row_id").isNull()).isEmpty():
+        return scan.drop(_PATH, _INDEX)
+    position = F.col("_position") + (delivery_number << _DELIVERY_BITS)
+    row_id = F.coalesce("row_id", position) if has_column else position
+    return with_file_position(scan, "_position").withColumn("row_id", row_id).drop("_position")
+
+
+def fingerprint(scan: DataFrame) -> str:
+    """A name for the files of a scan that changes when one is added, removed or replaced."""
+    files = scan.select(F.xxhash64(*(f"_metadata.file_{part}" for part in ("path", "size", "modification_time"))))
+    return f"files{files.toDF('file').distinct().agg(F.bit_xor('file')).first()[0] or 0}"

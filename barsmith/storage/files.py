@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -28,10 +29,16 @@ class Folder:
         depth = pattern.count("/") + 1
         return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in self._glob(pattern)]
 
-    def find_last(self, pattern: str) -> str | None:
-        """The name that sorts last among the files that match a wildcard pattern, if any do."""
-        entries = self._glob(pattern)
-        return entries[-1].getPath().getName() if entries else None
+    def has(self, name: str) -> bool:
+        """Whether there is an entry of this name."""
+        return self._file_system.exists(self._hadoop_path(self._root, name))
+
+    def count_numbered(self, template: str) -> int:
+        """How many files named by ``template`` with 1, 2, 3 and so on there are. It bisects, and lists nothing."""
+        beyond = 1
+        while self.has(template.format(beyond)):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, beyond // 2, key=lambda at: not self.has(template.format(at)))
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

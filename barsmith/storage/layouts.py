@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from barsmith.functions.times import Period, utc_period
+from barsmith.functions.times import utc_month
 
 Layout = Mapping[str, Column]
 
@@ -55,10 +55,9 @@ def by_model() -> Layout:
     return {"by_model_id": label(F.col("model_id"))}
 
 
-def by_period(period: Period) -> Layout:
-    """One folder per UTC month or day of ``event_ts``, labelled by its first day."""
-    first_day = utc_period(F.col("event_ts"), period).cast("string")
-    return {f"by_{period}": F.coalesce(first_day, F.lit(_NULL_LABEL))}
+def by_month() -> Layout:
+    """One folder per UTC month of ``event_ts``, labelled by its first day."""
+    return {"by_month": F.coalesce(utc_month(F.col("event_ts")).cast("string"), F.lit(_NULL_LABEL))}
 
 
 def as_part(part: str | int) -> Layout:

@@ -4,7 +4,7 @@ Overwriting Parquet in place loses data when a job stops halfway. Here every wri
 folder under ``data/``. Publishing adds a numbered JSON file to ``commits/`` that names the current
 folder of each partition, so readers see the old table or the new one and never a mixture.
 
-Nothing is overwritten or deleted. A table has one writer at a time.
+Nothing is overwritten or deleted, and the commit files must all be kept. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barsmith.operators.small_tables import small_table
 from barsmith.storage.files import Folder, escape_glob
 from barsmith.storage.layouts import Layout
 
@@ -30,6 +29,7 @@ Check = Callable[[DataFrame], None]
 
 # The only partition of a table without a layout.
 _WHOLE_TABLE = ""
+_COMMIT_FILE = "{:08d}.json"
 
 
 @dataclass(frozen=True)
@@ -53,14 +53,19 @@ class StoredTable:
     ) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self.layout = dict(layout or {})
+        self._layout = dict(layout or {})
         self.order = tuple(order)
         self._commits = Folder(spark, f"{self.path}/commits")
 
+    @property
+    def layout(self) -> Layout:
+        """How rows are divided into folders."""
+        return self._layout
+
     def current(self) -> Commit:
         """The newest commit. Its number is 0 if nothing has been published."""
-        newest = self._commits.find_last("*.json")
-        return Commit(**json.loads(self._commits.read_text(newest))) if newest else Commit()
+        newest = self._commits.count_numbered(_COMMIT_FILE)
+        return Commit(**json.loads(self._commits.read_text(_COMMIT_FILE.format(newest)))) if newest else Commit()
 
     def exists(self) -> bool:
         """Whether anything, even an empty result, has been published."""
@@ -71,19 +76,28 @@ class StoredTable:
         wanted = {f"{level}={label}" for level, label in labels.items()}
         return [name for name in self.current().partitions if wanted <= set(name.split("/"))]
 
+    def partitions_written_after(self, commit_number: int) -> list[str]:
+        """The stored partitions that were published by later commits."""
+        return [name for name, write in self.current().partitions.items() if int(write.split("-")[0]) > commit_number]
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions in which these rows belong."""
-        return sorted(name for (name,) in rows.select(self._partition_name()).distinct().collect())
+        return sorted(name for (name,) in rows.select(self.partition_name()).distinct().collect())
 
     def in_partitions(self, partitions: Iterable[str]) -> Column:
         """True on the rows that belong in one of these partitions."""
-        return self._partition_name().isin(list(partitions))
+        return self.partition_name().isin(list(partitions))
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The published rows. Partitions that are not asked for are not even listed.
 
         Partitions may differ in their columns; a column is null in those that lack it.
         """
+        parts = self.read_by_schema(partitions)
+        return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+
+    def read_by_schema(self, partitions: Iterable[str] | None = None) -> list[DataFrame]:
+        """Like :meth:`read`, but with one frame for each set of columns, and at least one."""
         commit = self.current()
         if not commit.number:
             raise FileNotFoundError(f"no table has been published at {self.path}")
@@ -92,9 +106,8 @@ class StoredTable:
             if write := commit.partitions.get(partition):
                 folders_by_schema[commit.schemas[write]].append(f"{write}/{partition}")
         if not folders_by_schema:
-            return self._scan(list(commit.schemas.values())[-1], [])
-        scans = [self._scan(schema, folders) for schema, folders in folders_by_schema.items()]
-        return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), scans)
+            return [self._scan(list(commit.schemas.values())[-1], [])]
+        return [self._scan(schema, folders) for schema, folders in folders_by_schema.items()]
 
     def publish(
         self,
@@ -103,8 +116,8 @@ class StoredTable:
         dropping: Iterable[str] = (),
         check: Check | None = None,
         note: Mapping[str, Any] | None = None,
-    ) -> list[str]:
-        """Replace the partitions that ``rows`` fall in, which are returned, and drop those in ``dropping``.
+    ) -> None:
+        """Replace the partitions that ``rows`` fall in, and drop those in ``dropping``.
 
         ``check`` is given the written files before anyone can see them; if it raises, the table
         stays as it was. ``note`` is merged into the table's note in the same step.
@@ -125,8 +138,7 @@ class StoredTable:
         in_use = set(partitions.values())
         schemas = {name: known for name, known in base.schemas.items() if name in in_use}
         commit = Commit(base.number + 1, partitions, {**schemas, write: schema}, {**base.note, **(note or {})})
-        self._commits.create_text(f"{commit.number:08d}.json", json.dumps(asdict(commit)))
-        return written
+        self._commits.create_text(_COMMIT_FILE.format(commit.number), json.dumps(asdict(commit)))
 
     def overwrite(
         self, rows: DataFrame, *, check: Check | None = None, note: Mapping[str, Any] | None = None
@@ -142,7 +154,8 @@ class StoredTable:
         depth = max((folder.count("/") for folder in in_use), default=0)
         return [f"{data.path}/{folder}" for folder in data.find("*" + "/*=*" * depth) if folder not in in_use]
 
-    def _partition_name(self) -> Column:
+    def partition_name(self) -> Column:
+        """The partition in which a row belongs."""
         return F.concat_ws("/", *(F.concat(F.lit(f"{level}="), label) for level, label in self.layout.items()))
 
     def _write(self, rows: DataFrame, write: str) -> list[str]:
@@ -164,7 +177,5 @@ class StoredTable:
 
     def _scan(self, schema: str, folders: Sequence[str]) -> DataFrame:
         columns = StructType.fromJson(json.loads(schema))
-        if not folders:
-            return small_table(self.spark, [], columns)
         paths = [escape_glob(f"{self.path}/data/{folder}") for folder in folders]
         return self.spark.read.schema(columns).parquet(*paths, recursiveFileLookup=True)

@@ -1,38 +1,59 @@
-"""Keyed changes to a stored table. Only the partitions that a change falls in are read and rewritten."""
+"""Keyed changes to a stored table. Only the partitions in which a row really changes are rewritten."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from barsmith.functions.scalar import all_of
 from barsmith.operators.keys import latest_per_key
+from barsmith.storage.scratch import materialize
 from barsmith.storage.tables import StoredTable
 
+_OTHER = "_other"
 
-def upsert_latest(
-    table: StoredTable, rows: DataFrame, key: Sequence[str], precedence: Sequence[str]
-) -> list[str]:
+
+def newer_rows(table: StoredTable, rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
+    """The greatest incoming row of each key, unless the stored one is at least as great in ``precedence``.
+
+    Of the stored rows only the key and precedence columns are read.
+    """
+    stored = table.read(table.partitions_of(rows)).select(F.struct(*key, *precedence).alias(_OTHER))
+    loses = F.struct(*precedence) <= F.struct(*(f"{_OTHER}.{name}" for name in precedence))
+    return latest_per_key(rows, key, precedence).join(stored, _same(key) & loses, "left_anti")
+
+
+def upsert_latest(table: StoredTable, rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> None:
     """Keep, per key, the stored or incoming row that is greatest in ``precedence``.
 
     The outcome is the same in whatever order deliveries come and however often they are repeated.
-    Returns the partitions that the incoming rows belong in.
     """
     if table.exists():
-        touched = table.partitions_of(rows)
-        if not touched:
-            return []
-        rows = table.read(touched).unionByName(rows)
-    return table.publish(latest_per_key(rows, key, precedence))
+        changes = materialize(newer_rows(table, rows, key, precedence))
+        _rewrite(table, table.partitions_of(changes), changes.select(*key), changes, note=None)
+    else:
+        table.publish(latest_per_key(rows, key, precedence))
 
 
-def replace_keys(table: StoredTable, keys: DataFrame, rows: DataFrame) -> None:
+def replace_keys(table: StoredTable, keys: DataFrame, rows: DataFrame, note: Mapping[str, Any] | None = None) -> None:
     """Remove the stored rows that match ``keys`` and add ``rows``, whose keys must be among them.
 
     One call thus applies inserts, updates and deletes. ``keys`` must hold the layout's columns.
     """
-    if not table.exists():
-        table.publish(rows)
-    elif touched := table.partitions_of(keys):
-        kept = table.read(touched).join(keys, keys.columns, "left_anti")
-        table.publish(rows.unionByName(kept), dropping=touched)
+    if table.exists():
+        _rewrite(table, table.partitions_of(keys), keys, rows, note)
+    else:
+        table.publish(rows, note=note)
+
+
+def _rewrite(table: StoredTable, touched: list[str], keys: DataFrame, rows: DataFrame, note: Mapping | None) -> None:
+    if touched:
+        kept = table.read(touched).join(keys.select(F.struct("*").alias(_OTHER)), _same(keys.columns), "left_anti")
+        table.publish(rows.unionByName(kept), dropping=touched, note=note)
+
+
+def _same(key: Sequence[str]) -> Column:
+    return all_of(F.col(name).eqNullSafe(F.col(_OTHER)[name]) for name in key)

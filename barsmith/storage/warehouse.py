@@ -7,9 +7,10 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barsmith.functions.times import Period
 from barsmith.schemas import BAR_KEY
-from barsmith.storage.layouts import Layout, as_part, by_period, label_of
+from barsmith.storage.dated import DatedTable
+from barsmith.storage.files import Folder
+from barsmith.storage.layouts import Layout, as_part, label_of
 from barsmith.storage.scratch import scratch_folder
 from barsmith.storage.tables import StoredTable
 
@@ -20,8 +21,6 @@ class Warehouse:
 
     spark: SparkSession
     root: str
-    period: Period = "month"
-    """The span of one folder in tables that are upserted, and so the least that an upsert rewrites."""
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
@@ -40,9 +39,18 @@ class Warehouse:
         """The table of this name, whether or not it exists yet."""
         return StoredTable(self.spark, self.path(name), layout, order)
 
-    def dated_table(self, name: str, order: Sequence[str] = BAR_KEY) -> StoredTable:
-        """A table with one folder per :attr:`period`."""
-        return self.table(name, by_period(self.period), order)
+    def dated_table(self, name: str, order: Sequence[str] = BAR_KEY) -> DatedTable:
+        """A table that is partitioned by time and symbol, for upserts."""
+        return DatedTable(self.spark, self.path(name), order=order)
+
+    def delivery_number(self, delivery: str) -> int:
+        """The number, from 1, of a named delivery in order of first mention. A delivery keeps its number."""
+        folder, entry = Folder(self.spark, self.path("deliveries")), f"by_name/{label_of(delivery)}"
+        if not folder.has(entry):
+            number = folder.count_numbered("by_number/{}") + 1
+            folder.create_text(f"by_number/{number}", delivery)
+            folder.create_text(entry, str(number))
+        return int(folder.read_text(entry))
 
     def read(self, name: str) -> DataFrame:
         """All published rows of a table."""
@@ -58,3 +66,8 @@ class Warehouse:
         label = label_of(str(part))
         table.publish(rows, dropping=table.partitions(by_part=label))
         return table.read(table.partitions(by_part=label))
+
+    def save_part_once(self, name: str, part: str | int, rows: DataFrame) -> None:
+        """Like :meth:`save_part`, but a part that has been published stays exactly as it is."""
+        if not self.table(name).partitions(by_part=label_of(str(part))):
+            self.save_part(name, part, rows)

@@ -17,7 +17,7 @@ from barsmith.operators.windows import earlier_max, with_totals
 from barsmith.schemas import BAR_COLUMNS
 from barsmith.storage.scratch import materialize
 from barsmith.storage.warehouse import Warehouse
-from barsmith.streaming.batches import for_each_batch
+from barsmith.streaming.batches import for_each_batch, with_batch_positions
 
 EMITTED_FEATURES = "append_only/features"
 INVALID_BARS = "append_only/invalid_bars"
@@ -38,12 +38,13 @@ def emit_batch(batch: DataFrame, batch_id: int, warehouse: Warehouse, feature_se
     """Process one batch against the stored last bars of each symbol.
 
     That state is a table rather than per-key streaming state, which would pass all new bars of a symbol
-    through one task. It is published last and names its batch: a retry before that point rewrites the
-    same outputs from the same state, and one after it does nothing.
+    through one task. It is published last and names its batch: a retry before that point adds only the
+    outputs that are still missing, and one after it does nothing.
     """
     recent = warehouse.table(RECENT_BARS)
     if recent.current().note.get("batch_id", -1) >= batch_id:
         return
+    batch = with_batch_positions(batch, batch_id, warehouse, "append_only")
     bars = valid_bars(batch).select("row_id", *BAR_COLUMNS, F.lit(True).alias("is_new"))
     if recent.exists():
         bars = bars.unionByName(recent.read().withColumn("is_new", F.lit(False)))
@@ -52,8 +53,8 @@ def emit_batch(batch: DataFrame, batch_id: int, warehouse: Warehouse, feature_se
     taken = judged.where(~F.col("is_late"))
 
     emitted = with_features(taken, feature_set).where(F.col("is_new") & all_finite(feature_set))
-    warehouse.save_part(EMITTED_FEATURES, batch_id, emitted.select(*snapshot_columns(feature_set, generated_at=None)))
-    warehouse.save_part(INVALID_BARS, batch_id, invalid_bars(batch))
-    warehouse.save_part(LATE_BARS, batch_id, judged.where("is_late").select("row_id", *BAR_COLUMNS))
+    warehouse.save_part_once(EMITTED_FEATURES, batch_id, emitted.select(*snapshot_columns(feature_set, None)))
+    warehouse.save_part_once(INVALID_BARS, batch_id, invalid_bars(batch))
+    warehouse.save_part_once(LATE_BARS, batch_id, judged.where("is_late").select("row_id", *BAR_COLUMNS))
     last_bars = latest_per_key(taken, ["symbol"], ["event_ts"], count=max(feature_set.lookback, 1))
     recent.overwrite(last_bars.select("row_id", *BAR_COLUMNS), note={"batch_id": batch_id})

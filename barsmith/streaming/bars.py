@@ -18,15 +18,20 @@ from barsmith.storage.layouts import label_of
 from barsmith.storage.scratch import materialize
 from barsmith.storage.upserts import upsert_latest
 from barsmith.storage.warehouse import Warehouse
-from barsmith.streaming.batches import for_each_batch
+from barsmith.streaming.batches import for_each_batch, with_batch_positions
 
 DELIVERY_COUNTS = "monitoring/deliveries"
 
 
-def take_in_batch(batch: DataFrame, batch_id: int, warehouse: Warehouse, job: str) -> None:
-    """Add a batch's invalid rows to ``quarantine/streams/<job>`` and upsert the others into the current bars."""
+def take_in_batch(batch: DataFrame, batch_id: int, warehouse: Warehouse, job: str) -> DataFrame:
+    """Add a batch's invalid rows to ``quarantine/streams/<job>`` and upsert the others into the current bars.
+
+    Returns the batch with its load positions.
+    """
+    batch = with_batch_positions(batch, batch_id, warehouse, job)
     warehouse.save_part(f"quarantine/streams/{job}", batch_id, invalid_bars(batch))
     CurrentBars(warehouse).absorb(batch)
+    return batch
 
 
 def keep_current(
@@ -35,9 +40,9 @@ def keep_current(
     """Keep the current bars and any ``derived`` tables equal to a full build over all rows seen so far."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        take_in_batch(batch, batch_id, warehouse, job)
+        taken = take_in_batch(batch, batch_id, warehouse, job)
         for table in derived():
-            table.refresh(batch)
+            table.refresh(taken)
 
     return for_each_batch(deliveries, warehouse, job, process)
 

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from barsmith.schemas import DELIVERED_BAR_SCHEMA
+from barsmith.sources.positions import has_origin, with_origin, with_row_id
 from barsmith.storage.scratch import scratch_scope
 from barsmith.storage.warehouse import Warehouse
 
@@ -21,6 +23,24 @@ def read_parquet_stream(
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+def read_bar_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The bars of the Parquet files that appear in a folder, whether or not they have a ``row_id``."""
+    return with_origin(read_parquet_stream(spark, folder, DELIVERED_BAR_SCHEMA))
+
+
+def with_batch_positions(batch: DataFrame, batch_id: int, warehouse: Warehouse, job: str) -> DataFrame:
+    """A batch in which every row has a ``row_id``: its own, or else its place in its files after all earlier batches.
+
+    The place is known only if the stream noted it, as :func:`read_bar_stream` does. Otherwise a row without
+    ``row_id`` is refused, since there would be no telling which of two rows came first.
+    """
+    if has_origin(batch):
+        return with_row_id(batch, warehouse.delivery_number(f"stream-{job}-{batch_id}"))
+    if "row_id" not in batch.columns or not batch.where("row_id IS NULL").isEmpty():
+        raise ValueError("every row of this stream needs a row_id")
+    return batch
+
+
 def for_each_batch(
     stream: DataFrame, warehouse: Warehouse, name: str, process: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:

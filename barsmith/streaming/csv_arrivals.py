@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,8 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from barsmith.contracts.csv_exports import CheckedExports
 from barsmith.operators.small_tables import small_table
 from barsmith.schemas import BAR_KEY, BAR_SCHEMA
-from barsmith.sources.csv_bars import read_csv_exports
-from barsmith.sources.csv_files import Exports
+from barsmith.sources.csv_bars import EXPORT_TIMES, read_csv_exports
+from barsmith.sources.csv_files import Exports, listed_files
 from barsmith.storage.files import escape_glob
 from barsmith.storage.upserts import replace_keys, upsert_latest
 from barsmith.storage.warehouse import Warehouse
@@ -21,7 +23,11 @@ CSV_VERDICTS = "verdicts/csv_files"
 
 
 def watch_csv_folder(
-    folder: str, warehouse: Warehouse, exports: Exports = Exports.FILES, files_per_batch: int = FILES_PER_BATCH
+    folder: str,
+    warehouse: Warehouse,
+    exports: Exports = Exports.FILES,
+    files_per_batch: int = FILES_PER_BATCH,
+    times: str = EXPORT_TIMES,
 ) -> DataStreamWriter:
     """Judge each export as it arrives, record its verdict, and upsert the bars of those that pass.
 
@@ -30,18 +36,28 @@ def watch_csv_folder(
     appear whole, for instance by being moved into the folder.
     """
     spark = warehouse.spark
-    bars = warehouse.dated_table(CSV_BARS)
+    bars, verdicts = warehouse.dated_table(CSV_BARS), warehouse.table(CSV_VERDICTS)
     if not bars.exists():
         file_id = exports.file_id(F.lit(None).cast("string")).alias("file_id")
         bars.publish(small_table(spark, [], BAR_SCHEMA).select(file_id, "*"))
 
+    def unjudged_empty_files() -> DataFrame:
+        """An empty file starts a batch but is no row in it, so it is looked for in the folder's listing."""
+        scan = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+        empty = listed_files(scan).subtract(scan.select("_metadata.file_path"))
+        if verdicts.exists():
+            empty = empty.join(verdicts.read(), exports.file_id(F.col("path")) == F.col("file_id"), "left_anti")
+        return empty.select(exports.location(F.col("path")))
+
     def process(arrivals: DataFrame, batch_id: int) -> None:
-        locations = [escape_glob(location) for (location,) in arrivals.distinct().collect()]
+        found = {location for (location,) in arrivals.distinct().collect()}
+        found.update(unquote(location) for (location,) in unjudged_empty_files().collect())
+        locations = [escape_glob(location) for location in found]
         if not locations:
             return
-        checked = CheckedExports(read_csv_exports(spark, locations, exports))
+        checked = CheckedExports(read_csv_exports(spark, locations, exports, times))
         upsert_latest(bars, checked.passing_bars(), BAR_KEY, ["ingested_at", "file_id"])
-        replace_keys(warehouse.table(CSV_VERDICTS), checked.verdicts.select("file_id"), checked.verdicts)
+        replace_keys(verdicts, checked.verdicts.select("file_id"), checked.verdicts)
 
     files = (
         spark.readStream.format("binaryFile")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,17 +13,17 @@ from barsmith.functions.times import utc_date
 from barsmith.models.inference import PRODUCTION, in_stage, score
 from barsmith.models.outcomes import finite_predictions, with_outcomes
 from barsmith.monitoring.performance import daily_errors
-from barsmith.operators.joins import join_lookup
 from barsmith.operators.keys import latest_per_key
+from barsmith.operators.small_tables import small_table
 from barsmith.plans.predictions import SCORE_COLUMNS, PredictionStore
 from barsmith.plans.refresh import live_labels
 from barsmith.schemas import SNAPSHOT_PRECEDENCE
+from barsmith.storage.dated import DatedTable
 from barsmith.storage.scratch import materialize
-from barsmith.storage.tables import StoredTable
 from barsmith.storage.upserts import replace_keys, upsert_latest
 from barsmith.storage.warehouse import Warehouse
 from barsmith.streaming.bars import take_in_batch
-from barsmith.streaming.batches import for_each_batch
+from barsmith.streaming.batches import for_each_batch, with_batch_positions
 
 LATEST_PREDICTIONS = "predictions/latest"
 DAILY_ERRORS = "monitoring/daily_errors"
@@ -32,7 +34,8 @@ def score_on_arrival(feature_rows: DataFrame, registry: DataFrame, warehouse: Wa
     freshness = ["event_ts", *SNAPSHOT_PRECEDENCE]
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        freshest = latest_per_key(valid_feature_rows(batch), ["symbol", "feature_set_version"], freshness)
+        rows = valid_feature_rows(with_batch_positions(batch, batch_id, warehouse, "inference"))
+        freshest = latest_per_key(rows, ["symbol", "feature_set_version"], freshness)
         scored = score(freshest, in_stage(registry, PRODUCTION)).select(*SCORE_COLUMNS, *SNAPSHOT_PRECEDENCE)
         upsert_latest(warehouse.table(LATEST_PREDICTIONS), materialize(scored), ["symbol", "model_id"], freshness)
 
@@ -53,13 +56,13 @@ def track_daily_errors(
     def process(batch: DataFrame, batch_id: int) -> None:
         log, bars = (batch.where(F.col(side).isNotNull()).select(f"{side}.*") for side in ("prediction", "bar"))
         predictions.load(log, batch_id)
-        take_in_batch(bars, batch_id, warehouse, "daily_errors")
-        relabelled = labels.refresh(bars)
+        relabelled = labels.refresh(take_in_batch(bars, batch_id, warehouse, "daily_errors"))
 
         touched = _with_date(relabelled.select("event_ts").union(finite_predictions(log).select("event_ts")))
-        days = materialize(touched.groupBy("event_date").agg(F.min("event_ts").alias("event_ts")))
+        days = [day for (day,) in touched.select("event_date").distinct().collect()]
         scored = with_outcomes(_on_days(predictions.table, days), registry, _on_days(labels.table, days))
-        replace_keys(warehouse.table(DAILY_ERRORS), days.select("event_date"), daily_errors(scored))
+        stale = small_table(warehouse.spark, zip(days), "event_date date")
+        replace_keys(warehouse.table(DAILY_ERRORS), stale, daily_errors(scored))
 
     both = prediction_log.select(F.struct("*").alias("prediction")).unionByName(
         deliveries.select(F.struct("*").alias("bar")), allowMissingColumns=True
@@ -71,6 +74,5 @@ def _with_date(rows: DataFrame) -> DataFrame:
     return rows.withColumn("event_date", utc_date(F.col("event_ts")))
 
 
-def _on_days(table: StoredTable, days: DataFrame) -> DataFrame:
-    rows = _with_date(table.read(table.partitions_of(days)))
-    return join_lookup(rows, days.select("event_date"), ["event_date"], "left_semi").drop("event_date")
+def _on_days(table: DatedTable, days: list[date]) -> DataFrame:
+    return table.read(table.partitions_on(days)).where(utc_date(F.col("event_ts")).isin(days))

@@ -12,9 +12,9 @@ from tests.comparing import rows_of
 
 @pytest.fixture
 def stored(tmp_path):
-    def store(table) -> str:
-        table.coalesce(1).write.parquet(str(tmp_path / "bars"))
-        return str(tmp_path / "bars")
+    def store(table, name: str = "bars", files: int = 1) -> str:
+        table.coalesce(files).write.parquet(str(tmp_path / name))
+        return str(tmp_path / name)
 
     return store
 
@@ -30,6 +30,40 @@ def test_features_are_built_from_files_without_load_positions(spark, stored, war
 
     assert main(["build-features", "--parquet", bars, "--warehouse", warehouse.root, *options], spark) == 0
     assert rows_of(FeatureStore(warehouse).read("v7").select("generated_at", "return_1d")) == [(day(2), 0.5)]
+    assert main(["validate-features", "--features", warehouse.path("features/store")], spark) == 0
+
+
+def test_an_empty_csv_file_fails(spark, tmp_path, capsys):
+    (tmp_path / "no bars.csv").touch()
+    assert main(["validate-bars", "--csv", str(tmp_path)], spark) == 1
+    assert "Missing required columns" in capsys.readouterr().err
+
+
+def test_a_stream_keeps_the_order_of_files_without_load_positions(spark, stored, warehouse):
+    landing = stored(bar_table(spark, ramp(600)), files=4)
+    options = ["--parquet", landing, "--set", "basic"]
+    assert main(["stream-features-once", *options, "--warehouse", warehouse.root], spark) == 0
+    assert warehouse.read("append_only/features").count() == 599
+
+
+def test_a_correction_in_a_later_delivery_wins_a_tie(spark, stored, warehouse):
+    first, second = stored(bar_table(spark, ramp(3)), "first"), stored(bar_table(spark, [bar(2, 500.0)]), "second")
+    for path in (first, second, first):
+        options = ["--parquet", path, "--delivery", path, "--set", "basic"]
+        assert main(["refresh", *options, "--warehouse", warehouse.root], spark) == 0
+    assert sorted(rows_of(warehouse.read("bars/current").select("close"))) == [(100.0,), (101.0,), (500.0,)]
+    assert main(["validate-bars", "--parquet", warehouse.path("bars/current")], spark) == 0
+
+
+def test_a_second_backfill_takes_in_new_bars(spark, stored, warehouse):
+    deliveries = {"first": [bar(0), bar(1), bar(70, 200.0)], "more": [bar(40, 400.0), bar(100), bar(5, low=-1.0)]}
+    for name, bars in deliveries.items():
+        options = ["--parquet", stored(bar_table(spark, bars), name), "--set", "basic", "--months-per-step", "6"]
+        assert main(["backfill", *options, "--warehouse", warehouse.root], spark) == 0
+
+    returns = warehouse.read("features/backfill/basic_v1").select("event_ts", "return_1d")
+    assert sorted(rows_of(returns)) == [(day(1), 0.0), (day(40), 3.0), (day(70), -0.5), (day(100), -0.5)]
+    assert warehouse.read("quarantine/backfill").count() == 1
 
 
 def test_a_stream_catches_up_and_stops(spark, stored, warehouse):

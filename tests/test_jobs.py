@@ -4,16 +4,16 @@ from __future__ import annotations
 
 import math
 import random
-from dataclasses import replace
 from functools import partial
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from barsmith import BASIC_FEATURES, POINT_IN_TIME_FEATURES
+from barsmith import BASIC_FEATURES, POINT_IN_TIME_FEATURES, settings
 from barsmith.audits.builders import audit_future_append, audit_future_change, audit_reproducibility
 from barsmith.audits.diff import diff_snapshots
+from barsmith.cli import main
 from barsmith.contracts.acceptance import accepted_bars
 from barsmith.features.builders import finite_feature_rows
 from barsmith.features.labels import label_rows
@@ -27,13 +27,16 @@ from barsmith.plans.retraining import Retraining
 from barsmith.plans.snapshots import features_from_csv, features_from_deliveries, features_from_view
 from barsmith.queries.inputs import Inputs
 from barsmith.queries.serving import PREDICTION_STORE_UPSERT_SQL
+from barsmith.schemas import DIRECTION_LABEL, PREDICTION_KEY
 from barsmith.sources.csv_bars import read_csv_exports
+from barsmith.storage.scratch import materialize
 from tests.building import (
     CSV_HEADER,
     SNAPSHOT_SCHEMA,
     STAMP,
     bar,
     bar_table,
+    configured,
     day,
     delivery,
     fails_with,
@@ -119,19 +122,36 @@ def test_neighbours_are_found_across_a_halt_without_reading_other_months(spark,
 
     context = bars.around(bar_table(spark, [bar(200)]), before=9, after=1)
 
-    assert_same_rows(context.select("event_ts"), [(day(number),) for number in [*range(31, 40), 100, 200, 230]])
+    assert_same_rows(context.select("event_ts"), [(day(number),) for number in [*range(32, 40), 100, 200, 230]])
     assert len(context.inputFiles()) == 4 + 1
 
 
-def test_a_table_keeps_the_period_that_it_was_made_with(spark, warehouse):
-    CurrentBars(warehouse).absorb(delivery(spark, [bar(0)]))
-    with pytest.raises(ValueError, match="not divided by"):
-        CurrentBars(replace(warehouse, period="day")).absorb(delivery(spark, [bar(0)]))
+def rows_rewritten(table, change) -> int:
+    before = table.current().number
+    change()
+    return table.read(table.partitions_written_after(before)).count()
 
 
-@pytest.mark.parametrize("period", ["month", "day"])
-def test_a_refresh_equals_a_rebuild_and_repeating_it_writes_nothing(spark, warehouse, period):
-    warehouse = replace(warehouse, period=period)
+@pytest.mark.parametrize(("n_symbols", "n_days"), [(10, 12), (150, 20)])
+def test_a_late_bar_rewrites_few_rows_however_many_there_are(spark, warehouse, n_symbols, n_days):
+    history = [row for symbol in range(n_symbols) for row in wandering(range(n_days), symbol=f"S{symbol}")]
+    late = delivery(spark, [bar(5, symbol="S3", ingested_at=day(99))], first_row_id=len(history))
+    bars, labels = CurrentBars(warehouse), live_labels(warehouse)
+    with configured(spark, {settings.MAX_PARTITION_ROWS: "50"}):
+        labels.take(delivery(spark, history))
+        assert 0 < rows_rewritten(bars.table, lambda: bars.absorb(late)) <= 100
+        assert 0 < rows_rewritten(labels.table, lambda: labels.refresh(late)) <= 200
+        assert rows_rewritten(bars.table, lambda: bars.absorb(delivery(spark, history[::9]))) == 0
+
+    assert_same_rows(labels.table.read(), label_rows(accepted_bars(delivery(spark, history).union(late))))
+    on_the_day = bars.table.read(bars.table.partitions_on([day(5).date()]))
+    assert on_the_day.where(F.col("event_ts") == day(5)).count() == n_symbols and on_the_day.count() <= 150
+
+
+@pytest.mark.parametrize("partition_rows", ["1000", "8"])
+def test_a_refresh_equals_a_rebuild_and_repeating_it_writes_nothing(spark, warehouse, partition_rows, request):
+    spark.conf.set(settings.MAX_PARTITION_ROWS, partition_rows)
+    request.addfinalizer(lambda: spark.conf.unset(settings.MAX_PARTITION_ROWS))
     history = wandering(range(0, 300, 6)) + wandering(range(30), symbol="BBB")
     news = [bar(63), bar(180, volume=0, ingested_at=day(400)), bar(301), bar(-5), bar(20, symbol="BBB", low=-1.0)]
     features, labels = live_features(warehouse, POINT_IN_TIME_FEATURES, STAMP), live_labels(warehouse)
@@ -192,22 +212,37 @@ def test_models_that_cannot_be_applied_are_reported(spark, odd_dir, warehouse):
     }
 
 
-def test_retraining_resumes_where_it_stopped(spark, odd_dir, warehouse):
+def test_retraining_resumes_where_it_stopped_and_leaves_a_registry_that_serves(spark, odd_dir, warehouse):
     inputs = Inputs(spark, odd_dir)
-    job = Retraining(inputs.deliveries(), inputs.folds(), inputs.registry(), inputs.prediction_log(), warehouse, STAMP)
+    registry = inputs.registry().where("stage = 'production' AND model_id > 100")
+    # The volatility champion is made hopeless and the direction champion perfect, so one candidate wins and one loses.
+    predicted = F.when(F.col("target") == "direction", F.col(DIRECTION_LABEL)).otherwise(1e6).alias("predicted")
+    champions = F.array(*(F.struct(F.lit(row.model_id), F.lit(row.target)) for row in registry.collect()))
+    outcomes = label_rows(inputs.bars()).select("*", F.inline(champions).alias("model_id", "target"))
+    log = outcomes.select(F.lit(1).alias("prediction_id"), *PREDICTION_KEY, predicted, F.lit(day(0)).alias("scored_at"))
+    tables = (inputs.deliveries(), inputs.folds(), registry, materialize(log))
+    job = Retraining(*tables, warehouse, STAMP, [inputs.feature_rows()])
     with crash_before_publishing("retraining/decisions"), pytest.raises(Crash):
         job.run()
 
-    report = {row.target: row for row in job.run().collect()}
+    report = job.run().collect()
 
     assert warehouse.table("retraining/examples").current().number == 1
-    assert set(report) == {"volatility", "direction"}
+    assert {(row.target, row.stage, row.promote) for row in report} == {
+        ("volatility", "production", True),
+        ("direction", "candidate", False),
+        ("direction", "production", None),
+    }
+    assert all(row.n_scored > 0 and 0 < row.mean_predicted < 1 for row in report)
     stages = dict(rows_of(warehouse.read("retraining/registry").select("model_id", "stage")))
-    for row in report.values():
+    for row in (row for row in report if row.promote is not None):
         assert row.promote == (row.n_common >= 30 and row.candidate_mse < row.champion_mse)
-        expected = ("production", "archived") if row.promote else ("candidate", "production")
-        assert (stages[row.model_id], stages[row.champion_id]) == expected
-        assert row.n_scored > 0 and 0 < row.mean_predicted < 1
+        assert stages[row.champion_id] == ("archived" if row.promote else "production")
+
+    published = ["--features", warehouse.path("features/store"), "--registry", warehouse.path("retraining/registry")]
+    assert main(["score", *published, "--warehouse", warehouse.root], spark) == 0
+    assert warehouse.read("models/unusable").isEmpty()
+    assert_same_rows(warehouse.read("predictions/batch").select("model_id").distinct(), [row[:1] for row in report])
 
 
 @pytest.mark.parametrize(

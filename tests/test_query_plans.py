@@ -8,7 +8,7 @@ import pytest
 
 from barsmith import build_feature_snapshot
 from barsmith.models.examples import assign_folds, examples_from_bars
-from barsmith.queries import bar_quality, feature_quality, indicators
+from barsmith.queries import bar_quality, feature_quality, indicators, intake, labels
 from barsmith.queries.inputs import Inputs
 from tests.building import configured, physical_plan
 
@@ -57,6 +57,19 @@ def test_reports_on_single_rows_do_not_shuffle(inputs, query):
     assert count_shuffles(physical_plan(query(inputs.spark, inputs.data_dir))) == 0
 
 
+def test_the_moment_of_a_backtest_is_pushed_to_the_scan(inputs):
+    plan = physical_plan(intake.bars_as_of(inputs.spark, inputs.data_dir))
+    assert re.search(r"PushedFilters: .*LessThanOrEqual\(ingested_at", plan) and count_shuffles(plan) == 1
+
+
+@pytest.mark.parametrize("is_cut", [False, True])
+def test_features_and_labels_are_paired_without_another_shuffle(inputs, request, is_cut):
+    if is_cut:
+        request.getfixturevalue("tiny_slices")
+    after_windows, windows = physical_plan(labels.labelled_features(inputs.spark, inputs.data_dir)).split("Union")
+    assert (count_shuffles(after_windows), count_shuffles(windows)) == (0, 2)
+
+
 def test_folds_are_assigned_by_an_equi_join(inputs):
     plan = physical_plan(assign_folds(examples_from_bars(inputs.table("curated_bars")), inputs.folds()))
     assert "BroadcastHashJoin" in plan and "NestedLoop" not in plan and count_shuffles(plan) == 1

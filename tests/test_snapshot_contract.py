@@ -64,6 +64,15 @@ def test_a_position_column_is_not_a_feature(snapshot):
         validate_feature_snapshot(snapshot.withColumn("signal", F.dayofyear("event_ts")), position="signal")
 
 
+def test_only_the_caller_says_which_columns_are_not_features(snapshot):
+    loaded = snapshot.withColumns({"file_id": F.lit("a.csv"), "export_id": F.lit(math.nan)})
+    with fails_with("file_id must be numeric"):
+        validate_feature_snapshot(loaded)
+    with fails_with("export_id must contain finite values"):
+        validate_feature_snapshot(loaded, load_columns=["file_id"])
+    validate_feature_snapshot(loaded, load_columns=["file_id", "export_id"])
+
+
 def test_absent_metadata(snapshot):
     with fails_with("missing required columns: ['feature_set_version']"):
         validate_feature_snapshot(snapshot.drop("feature_set_version"))

@@ -4,13 +4,22 @@ from __future__ import annotations
 
 import gzip
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from barsmith import read_bars_csv, read_bars_parquet, read_bars_view
+from barsmith import read_bars_csv, read_bars_parquet, read_bars_view, validate_market_bars
 from barsmith.queries.inputs import Inputs
-from barsmith.sources.csv_files import Exports, read_csv_lines, restore_csv_files, with_archived_line_numbers
+from barsmith.sources.csv_bars import read_csv_exports
+from barsmith.sources.csv_files import (
+    Exports,
+    restore_csv_files,
+    scan_lines,
+    stored_with_line_numbers,
+    with_archived_line_numbers,
+)
 from barsmith.sources.parquet import BarSnapshots
-from tests.building import CSV_HEADER, bar, bar_table, configured, day, fails_with, physical_plan
+from tests.building import CSV_HEADER, bar, bar_table, configured, day, fails_with, physical_plan, ramp
 from tests.comparing import assert_same_rows
 
 
@@ -24,7 +33,7 @@ def test_each_csv_file_binds_by_its_own_header(spark, tmp_path):
     (tmp_path / "from a spreadsheet.csv").write_bytes(reordered.encode())
 
     assert_same_rows(
-        read_bars_csv(spark, str(tmp_path)).drop("file_id"),
+        read_csv_exports(spark, str(tmp_path)).bars.drop("file_id"),
         [
             (2, *bar(0).values()),
             (3, day(1), 'B,"B"', float("inf"), None, None, None, None, "feed", "007", None),
@@ -32,10 +41,51 @@ def test_each_csv_file_binds_by_its_own_header(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize(
+    ("old", "new", "message"),
+    [
+        ("close", "last", "Missing required columns: ['close']"),
+        (",101,", ",,", "Required columns contain null values."),
+        (",101,", ",abc,", "close must be number"),
+        (",2000,", ",5.5,", "volume must be integer"),
+        ("2025-01-02,", "soon,", "event_ts must be datetime"),
+        ("AAA", "7", "symbol must be string"),
+        ("2025-01-02,", "2024-01-02,", "rows must be ordered by symbol and event_ts"),
+    ],
+)
+def test_validating_a_csv_file_says_what_is_wrong_with_it(spark, tmp_path, old, new, message):
+    lines = [f"2025-01-0{at},AAA,99,102,98,{99 + at},{at}000,feed,s1,2025-02-01" for at in (1, 2)]
+    (tmp_path / "bars.csv").write_text("\n".join([CSV_HEADER, *lines]).replace(old, new))
+    with fails_with(message):
+        validate_market_bars(read_bars_csv(spark, str(tmp_path)))
+
+
+def test_ordinary_iso_times_are_read(spark, tmp_path):
+    times = ["2025-01-01 23:00:00+00:00", "2025-01-01T23:00:00", "2025-01-01T18:00:00.000-05:00"]
+    lines = [f"2025-01-0{at},AAA,99,102,98,100,1000,feed,s1,{time}" for at, time in enumerate(times, 1)]
+    (tmp_path / "bars.csv").write_text("\n".join([CSV_HEADER, *lines]))
+    with configured(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        bars = read_bars_csv(spark, str(tmp_path))
+
+    validate_market_bars(bars)
+    assert_same_rows(bars.select("ingested_at"), [(bar(0)["ingested_at"],)] * 3)
+
+
+def test_sorted_parquet_files_pass_the_plain_call(spark, tmp_path):
+    # Spark reads the largest file first, which here is the last one.
+    for name, rows in {"a": ramp(60)[:5], "b": ramp(60)[5:20], "c": ramp(60)[20:]}.items():
+        pq.write_table(bar_table(spark, rows).toArrow(), tmp_path / f"{name}.parquet")
+    bars = read_bars_parquet(spark, str(tmp_path), "s1")
+
+    validate_market_bars(bars)
+    with fails_with("rows must be ordered by symbol and event_ts"):
+        validate_market_bars(bars.orderBy(F.desc("event_ts")))
+
+
 def test_a_large_file_is_read_in_splits_with_exact_line_numbers(spark, tmp_path):
     (tmp_path / "large.csv").write_text("".join(f"{number}\n" for number in range(1, 20_001)))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "7001"}):
-        lines = read_csv_lines(spark, str(tmp_path))
+        lines = stored_with_line_numbers(scan_lines(spark, str(tmp_path)))
 
     assert len(lines.inputFiles()) > 10
     assert_same_rows(lines.drop("file_id"), [(number, str(number)) for number in range(1, 20_001)])
@@ -45,7 +95,7 @@ def test_archived_lines_survive_the_trip_through_files(spark, odd_dir, tmp_path)
     archive = Inputs(spark, odd_dir).table("csv_lines")
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         restore_csv_files(archive, str(tmp_path))
-    restored = read_csv_lines(spark, str(tmp_path), Exports.NUMBERED_FOLDERS)
+    restored = stored_with_line_numbers(scan_lines(spark, str(tmp_path), Exports.NUMBERED_FOLDERS))
 
     assert max(len(list(folder.glob("part-*"))) for folder in tmp_path.glob("file_id=*")) > 1
     assert_same_rows(with_archived_line_numbers(restored, archive), archive)

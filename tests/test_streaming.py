@@ -14,9 +14,9 @@ from barsmith.queries.inputs import GENERATED_AT, Inputs
 from barsmith.streaming import append_only, bars, csv_arrivals, predictions
 from barsmith.streaming.batches import catch_up
 from barsmith.streaming.replay import Replay
-from tests.building import CSV_HEADER
-from tests.comparing import assert_same_rows, run_sql
-from tests.crashing import crash_before_publishing
+from tests.building import CSV_HEADER, bar, delivery, ramp
+from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.crashing import Crash, crash_before_publishing
 
 INVALID_ROWS = f"SELECT row_id FROM market_bars WHERE NOT {sql.IS_VALID_BAR}"
 
@@ -82,6 +82,19 @@ def test_features_are_emitted_once_and_a_finished_batch_is_not_redone(inputs, wa
     assert_same_rows(warehouse.read(append_only.LATE_BARS).select("row_id"), run_sql(late_rows, inputs.data_dir))
 
 
+def test_a_retry_leaves_emitted_rows_exactly_as_they_were(spark, warehouse):
+    batch = delivery(spark, ramp(3))
+    with crash_before_publishing(append_only.RECENT_BARS), pytest.raises(Crash):
+        append_only.emit_batch(batch, 0, warehouse, BASIC_FEATURES)
+    published = rows_of(warehouse.read(append_only.EMITTED_FEATURES))
+
+    append_only.emit_batch(batch, 0, warehouse, BASIC_FEATURES)
+    assert len(published) == 2
+    assert_same_rows(warehouse.read(append_only.EMITTED_FEATURES), published)
+    with pytest.raises(ValueError, match="needs a row_id"):
+        append_only.emit_batch(delivery(spark, [bar(9, row_id=None)]), 1, warehouse, BASIC_FEATURES)
+
+
 def test_each_arriving_csv_file_gets_one_verdict(warehouse, tmp_path):
     def drop(name: str, close: str, ingested_at: str) -> None:
         line = f"2025-01-01,AAA,9,20,1,{close},5,feed,s1,{ingested_at}"
@@ -94,7 +107,8 @@ def test_each_arriving_csv_file_gets_one_verdict(warehouse, tmp_path):
     with crash_before_publishing(csv_arrivals.CSV_VERDICTS), pytest.raises(StreamingQueryException, match="Crash"):
         catch_up(job)
     drop("original.csv", "11", "2025-02-01")
+    (tmp_path / "landing" / "no bars.csv").touch()
     catch_up(job)
 
     assert_same_rows(warehouse.read(csv_arrivals.CSV_BARS).select("close"), [(12.0,)])
-    assert_same_rows(warehouse.read(csv_arrivals.CSV_VERDICTS).select("passed"), [(True,), (True,), (False,)])
+    assert_same_rows(warehouse.read(csv_arrivals.CSV_VERDICTS).select("passed"), [(True,), (False,)] * 2)
