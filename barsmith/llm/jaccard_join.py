@@ -95,7 +95,7 @@ def _nodes(signed: DataFrame) -> DataFrame:
 
 
 def _groups(nodes: DataFrame) -> DataFrame:
-    """The members of every home, and of every bucket whose members do not all have one home."""
+    """The members, each with its ``home``, of every bucket that has several, and of every home."""
     members = nodes.select("node", "n_shingles", F.posexplode("bands").alias(*_GROUP))
     buckets = members.groupBy(*_GROUP).agg(F.min("node").alias("smallest"), F.count("*").alias("n_nodes"))
     shared = materialize(join_salted(members, materialize(buckets.where("n_nodes > 1").drop("n_nodes")), _GROUP))
@@ -105,7 +105,10 @@ def _groups(nodes: DataFrame) -> DataFrame:
 
 
 def _tiles(members: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Each member in each tile of its block. A tile is a group and two of its blocks, ``low`` and ``high``."""
+    """Each member in each tile of its block. A tile is a group and two of its blocks, ``low`` and ``high``.
+
+    A bucket whose members all have one home has no pairs of its own, and so no tiles.
+    """
     n_blocks = F.ceil(F.greatest(F.count("*") / settings.block_nodes, F.sum("n_shingles") / settings.block_shingles))
     has_pairs = F.when(F.col("band") == _HOME_BAND, F.count("*") > 1).otherwise(F.min("home") < F.max("home"))
     sizes = members.groupBy(*_GROUP).agg(F.when(has_pairs, F.least(n_blocks, F.count("*"))).alias("n_blocks"))

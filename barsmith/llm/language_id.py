@@ -45,7 +45,8 @@ class TrainingSettings:
 def train_language_model(docs: DataFrame, settings: TrainingSettings | None = None) -> LanguageModel:
     """Learn from ``text`` and ``lang`` alone. Rows with a null ``lang`` or without a letter are left out.
 
-    Repeated examples are sampled once. With no examples the model knows no language.
+    Repeated examples are sampled once. With no examples the model knows no language, and more than
+    :data:`MAX_LANGUAGES` are an error.
     """
     settings = settings or TrainingSettings()
     examples = docs.select(whole_text().alias("text"), F.col("lang").cast("string").alias("lang"))
