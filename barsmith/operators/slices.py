@@ -111,6 +111,7 @@ def plan_slices(
     before: int = 0,
     after: int = 0,
     version: Sequence[str] = (),
+    min_rows: int | None = None,
     max_rows: float = math.inf,
 ) -> Slicing:
     """Choose cuts that leave ``before`` rows of history and ``after`` rows of future to overlap.
@@ -121,12 +122,13 @@ def plan_slices(
     ``rows`` must hold the same keys whenever it is evaluated. Rows with equal keys are never parted, so
     either ``order`` ends in a unique column or ``version`` names the columns that tell them apart.
 
-    A series above about ``max_rows`` is cut whatever its share, for steps that hold a slice in memory.
+    ``min_rows`` replaces the session's smallest slice; the sample shrinks as it grows. A series above about
+    ``max_rows`` is cut whatever its share, for steps that hold a slice in memory.
     """
     spark = rows.sparkSession
     key = [*by, *order]
     identities = rows.select(*key, *version)
-    min_rows = settings.min_slice_rows(spark)
+    min_rows = min_rows or settings.min_slice_rows(spark)
     first_rate = min(1.0, _MIN_SAMPLES_PER_SLICE / min_rows)
     sample = _sample(identities, first_rate).persist()
     try:

@@ -124,14 +124,16 @@ def with_totals(
     totals: Mapping[str, Total],
     *,
     cut_like: DataFrame | None = None,
+    min_rows: int | None = None,
 ) -> DataFrame:
     """Add aggregates that reach to an end of the series.
 
     Each slice aggregates its own rows and adds what the other slices carry in. If a series is cut,
     ``rows`` is read a second time for that, so materialize it first where it is costly. Any cuts give
-    the right result; ``cut_like`` names a cheaper table with similar keys to choose them from.
+    the right result; ``cut_like`` names a cheaper table with similar keys to choose them from, and
+    ``min_rows`` the smallest slice.
     """
-    slicing = plan_slices(rows if cut_like is None else cut_like, by, order)
+    slicing = plan_slices(rows if cut_like is None else cut_like, by, order, min_rows=min_rows)
     sliced = slicing.assign(rows)
     result = sliced.withColumns(
         {
