@@ -16,6 +16,7 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barsmith.functions.scalar import holds
 from barsmith.llm.documents import ROW, count_elements, whole_text, without_ranges
 from barsmith.operators.joins import join_lookup
 from barsmith.storage.layouts import as_part
@@ -33,7 +34,7 @@ class Rule:
     pattern: str
     """A Java regular expression that never matches the empty string."""
     group: int = 0
-    """The group that holds the secret. It must reach to the end of the match."""
+    """The group that holds the secret, which is all that redaction replaces. It must reach to the end of the match."""
     min_length: int = 1
 
     @property
@@ -76,8 +77,8 @@ class SecretLedger:
     def scan(self, versions: DataFrame) -> DataFrame:
         """Add ``blob_id`` and ``secrets`` to every row, replacing columns of those names.
 
-        ``secrets`` lists each finding's ``kind`` with its ``start`` and ``end`` in code points, by start and
-        then in the order of the rules.
+        ``secrets`` lists each finding's ``kind`` with the ``start`` and ``end`` of its whole match in code
+        points, by start and then in the order of the rules.
         """
         found = self._with_findings(versions)
         secrets = F.transform("secrets", lambda one: F.struct(*(one[f].alias(f) for f in ("kind", "start", "end"))))
@@ -86,7 +87,7 @@ class SecretLedger:
 
     def redact(self, versions: DataFrame, placeholder: str = PLACEHOLDER) -> DataFrame:
         """The same rows with ``placeholder`` for each secret, or run of overlapping secrets, in ``text``."""
-        starts, ends = F.col("secrets.byte_start"), F.col("secrets.byte_end")
+        starts, ends = F.col("secrets.secret_start_byte"), F.col("secrets.secret_end_byte")
         row = F.col(ROW).withField("text", without_ranges(F.col(ROW)["text"], starts, ends, placeholder))
         return self._with_findings(versions).select(row.alias(ROW)).select(f"{ROW}.*")
 
@@ -116,7 +117,7 @@ class SecretLedger:
         self.update(versions)
         rank = F.array_position(F.lit(self._versions), F.col("rule_version")).cast("int")
         kind = F.element_at(F.lit([rule.kind for rule in self.rules]), rank)
-        finding = F.struct("start", rank.alias("rank"), kind.alias("kind"), "end", "byte_start", "byte_end")
+        finding = F.struct("start", rank, kind.alias("kind"), "end", "secret_start_byte", "secret_end_byte")
         found = self._entries().where(F.col("start").isNotNull())
         findings = materialize(found.groupBy("blob_id").agg(F.sort_array(F.collect_list(finding)).alias("secrets")))
         rows = versions.select(_blob_id(), F.struct("*").alias(ROW))
@@ -135,19 +136,30 @@ def _scan_blobs(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """
     scans = F.array_compact(F.array(*(F.when(F.array_contains("due", rule.version), _scan(rule)) for rule in rules)))
     steps = blobs.select("blob_id", F.inline(scans)).select("*", F.posexplode_outer("steps").alias("place", "step"))
-    sizes = {
-        f"{unit}{name}": size
-        for unit, length in (("", F.length), ("byte_", F.octet_length))
-        for name, size in (("stride", length("step.gap") + length("step.match")), ("size", length("step.secret")))
-    }
+    sizes = steps.select(
+        "blob_id",
+        "rule_version",
+        "place",
+        (F.length("step.secret") < F.col("min_length")).alias("is_too_short"),
+        F.length("step.match").alias("match_chars"),
+        F.octet_length("step.secret").alias("secret_bytes"),
+        (F.length("step.gap") + F.length("step.match")).alias("chars"),
+        (F.octet_length("step.gap") + F.octet_length("step.match")).alias("bytes"),
+    )
     so_far = Window.partitionBy("blob_id", "rule_version").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    positions = {}
-    for unit in ("", "byte_"):
-        end = F.when(F.col("size").isNotNull(), F.sum(f"{unit}stride").over(so_far).cast("int"))
-        positions |= {f"{unit}start": end - F.col(f"{unit}size"), f"{unit}end": end}
-    located = steps.withColumns(sizes).drop("steps", "step").withColumns(positions)
-    kept = located.where(F.col("size").isNull() | (F.col("size") >= F.col("min_length")))
-    return kept.select("blob_id", "rule_version", *positions)
+
+    def reached(unit: str) -> Column:
+        return F.when(F.col(unit).isNotNull(), F.sum(unit).over(so_far).cast("int"))
+
+    located = sizes.withColumns({"end": reached("chars"), "secret_end_byte": reached("bytes")})
+    return located.where(~holds(F.col("is_too_short"))).select(
+        "blob_id",
+        "rule_version",
+        (F.col("end") - F.col("match_chars")).alias("start"),
+        "end",
+        (F.col("secret_end_byte") - F.col("secret_bytes")).alias("secret_start_byte"),
+        "secret_end_byte",
+    )
 
 
 def _scan(rule: Rule) -> Column:
