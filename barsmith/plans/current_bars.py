@@ -47,7 +47,7 @@ class CurrentBars:
         days = Window.partitionBy("symbol").orderBy("event_ts")
         start, end, is_wanted = F.col("start"), F.col("end"), F.col("is_wanted")
         positioned = (
-            self.index.read()
+            self.index.read(self.index.partitions_for(wanted))
             .join(marked.select("symbol"), "symbol", "left_semi")
             .join(marked, list(BAR_KEY), "left")
             .withColumn("end", F.sum("n_bars").over(days))

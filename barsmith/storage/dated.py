@@ -14,7 +14,7 @@ from datetime import date
 from itertools import chain
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith import settings
@@ -48,6 +48,16 @@ class DatedTable(StoredTable):
             if (month, min(level, _DAY_BITS), cell >> max(level - _DAY_BITS, 0)) in coarser
         ]
 
+    def partitions_for(self, symbols: DataFrame) -> list[str]:
+        """The stored partitions that may hold rows, of any time, of the symbols in a table."""
+        cells = _cells(self.partitions())
+        bits = {name: max(level - _DAY_BITS, 0) for name, (_, level, _) in cells.items()}
+        if not (most := max(bits.values(), default=0)):
+            return list(cells)
+        finest = symbols.select(F.shiftright(_symbol_hash(), _SYMBOL_BITS - most)).distinct().collect()
+        buckets = {(used, bucket >> most - used) for (bucket,) in finest for used in range(most + 1)}
+        return [name for name, (_, _, cell) in cells.items() if (bits[name], cell % (1 << bits[name])) in buckets]
+
     def publish(
         self,
         rows: DataFrame,
@@ -94,12 +104,16 @@ def _cells(partitions: Iterable[str]) -> dict[str, tuple[str, int, int]]:
     return {match[0]: (match[1], int(match[2]), int(match[3])) for match in matches}
 
 
+def _symbol_hash() -> Column:
+    return F.pmod(F.xxhash64("symbol"), F.lit(1 << _SYMBOL_BITS))
+
+
 def _by_cell(levels: Mapping[str, int]) -> Layout:
     """A month that is not stored yet starts at the highest level so far, as it will likely be as large."""
     (month,) = by_month().values()
     known = F.create_map(*map(F.lit, chain.from_iterable(levels.items())))[month] if levels else F.lit(None)
     level = F.coalesce(known, F.lit(max(levels.values(), default=0)))
     day = F.coalesce(F.dayofmonth(utc_date(F.col("event_ts"))) - 1, F.lit(0))
-    address = F.shiftleft(day, _SYMBOL_BITS) + F.pmod(F.xxhash64("symbol"), F.lit(1 << _SYMBOL_BITS))
+    address = F.shiftleft(day, _SYMBOL_BITS) + _symbol_hash()
     cell = F.call_function("shiftright", address, _TOP_LEVEL - level)
     return {**by_month(), "by_cell": F.concat_ws("-", level, cell)}
