@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from functools import partial
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import Window
@@ -29,6 +30,7 @@ from barsmith.queries.inputs import Inputs
 from barsmith.queries.serving import PREDICTION_STORE_UPSERT_SQL
 from barsmith.schemas import DIRECTION_LABEL, PREDICTION_KEY
 from barsmith.sources.csv_bars import read_csv_exports
+from barsmith.storage import scratch
 from barsmith.storage.scratch import materialize
 from tests.building import (
     CSV_HEADER,
@@ -100,6 +102,15 @@ def test_rejected_csv_files_are_recorded_and_stop_no_others(spark, warehouse, tm
     )
 
 
+def test_a_csv_build_stores_its_input_rows_once(spark, warehouse, tmp_path):
+    lines = [f"2025-01-0{number},AAA,99,102,98,100,{number},feed,s1,2025-02-01" for number in (1, 2)]
+    (tmp_path / "bars.csv").write_text("\n".join([CSV_HEADER, *lines]))
+    with patch.object(scratch, "_store", wraps=scratch._store) as store:
+        built = features_from_csv(read_csv_exports(spark, f"{tmp_path}/bars.csv"), warehouse, BASIC_FEATURES)
+    assert built.count() == 1
+    assert sum(bool({"close", "line_text"} & set(call.args[0].columns)) for call in store.call_args_list) == 1
+
+
 def test_a_history_merge_survives_a_stop_and_can_be_repeated(spark, warehouse):
     history = BarHistory(warehouse)
     history.start_from(bar_table(spark, [bar(0), bar(1)]))

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barsmith.models.examples import as_one_training_fold, assign_folds
-from barsmith.models.linear import fit_logistic
+from barsmith.models.linear import fit_logistic, fit_ridge
 from barsmith.models.walk_forward import DIRECTION_MODEL, VOLATILITY_MODEL, predict_test_periods, train
 from barsmith.plans.training import fit_final_direction_model, run_walk_forward
 from barsmith.queries import shared_sql as sql
@@ -163,3 +163,9 @@ def test_garch_matches_its_recursion_and_beats_every_coarse_pair(spark, tiny_sli
         assert (fit.n_returns, fit.mean_square) == pytest.approx((len(squares), np.mean(squares)), rel=1e-9)
         assert (fit.loss, fit.next_volatility) == pytest.approx(garch_path(squares, fit.alpha, fit.beta), rel=1e-9)
         assert fit.alpha + fit.beta <= 0.999 and fit.loss <= min(coarse) + 1e-9
+
+
+def test_no_number_of_folds_is_refused(spark):
+    columns = ["id div 2 AS fold_id", "'train' AS role", "id % 2 AS x", "double(id) AS y"]
+    models = fit_ridge(spark.range(200_002).selectExpr(*columns), ["x"], "y", penalty=0.0)
+    assert len(models) == 100_001 and models[100_000].on_raw_inputs() == (200_000.0, {"x": 1.0})
