@@ -32,6 +32,7 @@ from barsmith.llm.piece_lattice import segment_words
 from barsmith.llm.piece_model import (
     CHUNK_BYTES,
     MAX_BROADCAST_BYTES,
+    SPACE_MARK,
     PieceModel,
     distinct_words,
     split_by_frequency,
@@ -40,7 +41,6 @@ from barsmith.llm.piece_model import (
 from barsmith.storage.scratch import materialize, materialize_result
 
 _RARE = 0
-_TEXTS_PER_STEP = 256
 
 
 def encode(docs: DataFrame, model: PieceModel, *, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -69,26 +69,17 @@ def decoded(ids: Column, model: PieceModel) -> Column:
     Null, control and out-of-range ids spell nothing. Bytes that are not UTF-8 become U+FFFD.
     """
     library = model.word_encoder()
-    spelling = [b""] * (library.get_piece_size() + 1)
+    spelling = [b""] * library.get_piece_size()
     for piece, piece_id in text_pieces(library).items():
         spelling[piece_id] = piece.encode()
     for byte in range(256):
         spelling[library.piece_to_id(f"<0x{byte:02X}>")] = bytes([byte])
     spelling[library.unk_id()] = library.decode([library.unk_id()]).encode()
-    spellings, prefix = pa.array(spelling, pa.binary()), model.prefix
-
-    def spell(rows: pa.Array) -> pa.Array:
-        steps = [_spelled(rows.slice(at, _TEXTS_PER_STEP), spellings) for at in range(0, len(rows), _TEXTS_PER_STEP)]
-        texts = pa.concat_arrays(steps)
-        return pc.if_else(pc.starts_with(texts, prefix), pc.binary_replace_slice(texts, 0, len(prefix), b""), texts)
-
-    return F.when(ids.isNotNull(), F.make_valid_utf8(F.arrow_udf(spell, "binary")(ids).cast("string")))
-
-
-def _spelled(rows: pa.ListArray, spellings: pa.Array) -> pa.Array:
-    ids = rows.flatten().fill_null(-1).to_numpy()
-    data, bounds = raw_bytes(spellings.take(np.where((ids < 0) | (ids >= len(spellings)), len(spellings) - 1, ids)))
-    return as_binaries(data, bounds[bounds_of(rows.value_lengths().fill_null(0).to_numpy())])
+    # A piece may be part of a character, so each byte is held as one Latin-1 character until they are joined.
+    spellings = F.split(F.lit(SPACE_MARK.join(piece.decode("latin-1") for piece in spelling)), SPACE_MARK)
+    spelled = F.array_join(F.transform(ids, lambda piece_id: F.get(spellings, piece_id)), "")
+    raw = F.encode(F.regexp_replace(spelled, rf"\A{model.prefix}", ""), "ISO-8859-1")
+    return F.make_valid_utf8(raw.cast("string"))
 
 
 def _ranked_words(texts: pa.Array, may_cut: np.ndarray, frequent: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
