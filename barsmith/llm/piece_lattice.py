@@ -26,7 +26,7 @@ from barsmith import settings
 from barsmith.llm.piece_model import PieceModel, text_pieces
 from barsmith.operators.small_tables import small_table
 
-# The fold copies a path at every edge, so its time grows with the square of a word's length.
+# The fold looks through all edges at every character, so its time grows with the square of a word's length.
 LONGEST_FOLDED_WORD = 128
 # A word becomes dozens of edges, which should be grouped in memory.
 _TASKS_PER_PARTITION = 2
@@ -55,8 +55,8 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     library = model.word_encoder()
     scoring = _scoring(library)
     edges = _edges(words.where(is_short).repartition(tasks, "word"), library, scoring)
-    lattices = edges.groupBy(*words.columns).agg(F.sort_array(F.collect_list("edge")).alias("edges"))
-    folded = lattices.select(*words.columns, _best_path(F.col("edges"), scoring).alias("ids"))
+    lattices = edges.groupBy(*words.columns).agg(F.collect_list("edge").alias("edges"))
+    folded = lattices.select(*words.columns, _best_path(F.col("edges"), F.length("word"), scoring).alias("ids"))
     return folded.unionByName(words.where(~is_short).mapInArrow(partial(_by_library, model), folded.schema))
 
 
@@ -77,24 +77,35 @@ def _edges(words: DataFrame, library: SentencePieceProcessor, scoring: _Scoring)
     hex_bytes = F.regexp_extract_all(F.hex("piece"), F.lit(".."), 0)
     in_bytes = F.transform(hex_bytes, lambda byte: F.conv(byte, 16, 10).cast("int") + first_byte_id)
     score = F.coalesce(scoring.placed(F.col("score"), start), scoring.nothing)
-    edge = F.struct(stop, start, score.alias("score"), F.coalesce("ids", in_bytes).alias("ids"))
+    edge = _edge(score, start, stop, F.coalesce("ids", in_bytes))
     return matched.where(F.col("ids").isNotNull() | (stop - start == 1)).select(*words.columns, edge.alias("edge"))
 
 
-def _best_path(edges: Column, scoring: _Scoring) -> Column:
-    """Viterbi over edges sorted by their end. Element ``n`` of the state is the best path through ``n`` characters."""
+def _best_path(edges: Column, length: Column, scoring: _Scoring) -> Column:
+    """Viterbi: element ``n`` of the state is the best path through ``n`` characters, as its score and last edge."""
 
-    def relax(best: Column, edge: Column) -> Column:
-        before = F.get(best, edge["start"])
-        path = _path(scoring.combined(before["score"], edge["score"]), F.concat(before["ids"], edge["ids"]))
-        return F.concat(F.slice(best, 1, edge["stop"]), F.array(F.greatest(F.get(best, edge["stop"]), path)))
+    def advance(best: Column, stop: Column) -> Column:
+        def scored(edge: Column) -> Column:
+            score = scoring.combined(F.get(best, edge["start"])["score"], edge["score"])
+            return _edge(score, edge["start"], stop, edge["ids"])
 
-    empty = F.array(_path(scoring.nothing, F.array())).cast(f"array<struct<score: {scoring.kind}, ids: array<int>>>")
-    return F.aggregate(edges, empty, relax, lambda best: F.element_at(best, -1)["ids"])
+        arriving = F.filter(edges, lambda edge: edge["stop"] == stop)
+        return F.array_append(best, F.array_max(F.transform(arriving, scored)))
 
+    def retrace(path: Column, edge: Column) -> Column:
+        longer = _edge(path["score"], edge["start"], path["stop"], F.concat(edge["ids"], path["ids"]))
+        return F.when(edge["stop"] == path["start"], longer).otherwise(path)
 
-def _path(score: Column, ids: Column) -> Column:
-    return F.struct(score.alias("score"), ids.alias("ids"))
+    def standing_at(place: Column) -> Column:
+        kind = f"struct<score: {scoring.kind}, start: int, stop: int, ids: array<int>>"
+        return _edge(scoring.nothing, place, place, F.array()).cast(kind)
+
+    best = F.aggregate(F.sequence(F.lit(1), length), F.array(standing_at(F.lit(0))), advance)
+    return F.aggregate(F.reverse(best), standing_at(length), retrace)["ids"]
+
+
+def _edge(score: Column, start: Column, stop: Column, ids: Column) -> Column:
+    return F.struct(score.alias("score"), start.alias("start"), stop.alias("stop"), ids.alias("ids"))
 
 
 def _scoring(library: SentencePieceProcessor) -> _Scoring:
@@ -111,7 +122,7 @@ def _scoring(library: SentencePieceProcessor) -> _Scoring:
         {piece: made for piece, made in merges.items() if len(made) == len(piece) - 1},
         F.array().cast("array<int>"),
         lambda score, start: F.transform(score, lambda merge: merge - start),
-        lambda left, right: F.sort_array(F.concat(left, right), asc=False),
+        lambda path, edge: F.when(F.size(edge) == 0, path).otherwise(F.sort_array(F.concat(path, edge), asc=False)),
     )
 
 
