@@ -30,6 +30,8 @@ _NO_PREFIX = b"\x1a\x02\x18\x00"
 _PROBE = " Ａ  b\t\n"
 _LEVELS_PER_DOUBLING = 4
 _BYTES_PER_ENTRY = 16
+# Shuffling a word's few occurrences costs less than sending it to every executor.
+_MIN_BROADCAST_FREQUENCY = 4
 
 
 @dataclass(frozen=True)
@@ -95,12 +97,13 @@ def split_by_frequency(words: DataFrame, value_bytes: Column, max_bytes: int) ->
     It holds every word that could be a hot key, which leaves an even join for the rare ones.
     """
     level = F.floor(F.log2("frequency") * _LEVELS_PER_DOUBLING)
-    sizes = words.groupBy(level).agg(F.sum(F.octet_length("word") + value_bytes + _BYTES_PER_ENTRY)).collect()
+    size = F.sum(F.octet_length("word") + value_bytes + _BYTES_PER_ENTRY)
+    sizes = words.where(F.col("frequency") >= _MIN_BROADCAST_FREQUENCY).groupBy(level).agg(size).collect()
     levels, total = [], 0
-    for candidate, size in sorted(sizes, reverse=True):
-        total += size
+    for candidate, level_bytes in sorted(sizes, reverse=True):
+        total += level_bytes
         if total <= max_bytes:
             levels.append(candidate)
-    frequent = words.where(level.isin(levels)).orderBy(F.desc("frequency")).drop("frequency").toArrow()
+    frequent = words.where(level.isin(levels)).toArrow().sort_by([("frequency", "descending")])
     rare = words.where(~level.isin(levels)).drop("frequency")
-    return words.sparkSession.sparkContext.broadcast(frequent.combine_chunks()), rare
+    return words.sparkSession.sparkContext.broadcast(frequent.drop_columns("frequency").combine_chunks()), rare
