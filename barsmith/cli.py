@@ -46,6 +46,7 @@ OPTIONS = {
     "csv": {"metavar": "PATH", "help": "CSV export of bars, or a folder of them"},
     "view": {"metavar": "NAME", "help": "table or view of bars in the catalog"},
     "features": {"metavar": "PATH", "help": "Parquet file, folder or published table of feature rows"},
+    "live-features": {"dest": "features", "default": None, "metavar": "PATH", "help": "inputs of the live models"},
     "registry": {"metavar": "PATH", "help": "Parquet table of registered models"},
     "log": {"metavar": "PATH", "help": "Parquet file or folder of logged predictions"},
     "folds": {"metavar": "PATH", "help": "Parquet table of walk-forward folds"},
@@ -171,11 +172,11 @@ def load_predictions(spark: SparkSession, args: Namespace) -> None:
     PredictionStore(_warehouse(spark, args)).load(read_table(spark, args.log), args.delivery)
 
 
-@command("parquet", "features", "load-columns", "folds", "registry", "log", "warehouse", "generated-at")
+@command("parquet", "live-features", "load-columns", "folds", "registry", "log", "warehouse", "generated-at")
 def retrain(spark: SparkSession, args: Namespace) -> None:
     """Run the whole flow from raw bars to promoted models and forecasts. Run it again to resume."""
     tables = (read_table(spark, path) for path in (args.folds, args.registry, args.log))
-    delivered = [with_row_id(table) for table in _feature_sets(spark, args)]
+    delivered = [with_row_id(table) for table in _feature_sets(spark, args)] if args.features else []
     run_at = to_instant(args.generated_at)
     Retraining(_deliveries(spark, args), *tables, _warehouse(spark, args), run_at, delivered).run().show()
 

@@ -18,7 +18,7 @@ from barsmith.storage.layouts import by_month, label_of
 from barsmith.storage.scratch import scratch_scope
 from barsmith.storage.warehouse import Warehouse
 
-Review = Callable[[str, DataFrame], None]
+MonthCheck = Callable[[str, DataFrame], None]
 """Is shown a month's partition name and its written rows before they are published, and may raise to stop the run."""
 
 
@@ -57,7 +57,7 @@ class Backfill:
             self._bars.absorb(deliveries)
 
     def run(
-        self, generated_at: Moment | None = None, *, months_per_step: int = 1, review: Review | None = None
+        self, generated_at: Moment | None = None, *, months_per_step: int = 1, check: MonthCheck | None = None
     ) -> None:
         """Build the open months. A restart keeps the first run's time stamp.
 
@@ -66,7 +66,7 @@ class Backfill:
         stamp = self.table.current().note.get("generated_at") or to_instant(generated_at).isoformat()
         months = self.open_months()
         for start in range(0, len(months), months_per_step):
-            self._build(months[start : start + months_per_step], stamp, review)
+            self._build(months[start : start + months_per_step], stamp, check)
         if not self.table.exists():
             self.table.publish(finite_feature_rows(self._bars.table.read(), self._feature_set, stamp))
 
@@ -83,7 +83,7 @@ class Backfill:
             )
         )
 
-    def _build(self, months: list[str], stamp: str, review: Review | None) -> None:
+    def _build(self, months: list[str], stamp: str, check: MonthCheck | None) -> None:
         in_step = self.table.in_partitions(months)
         with scratch_scope(self.table.spark):
             wanted = self._bars.index.read().where(in_step)
@@ -93,6 +93,6 @@ class Backfill:
                 self.table.publish(
                     rows.where(self.table.in_partitions([month])),
                     dropping=[month],
-                    check=review and partial(review, month),
+                    check=check and partial(check, month),
                     note={"finished": [*self.finished_months(), month], "generated_at": stamp},
                 )

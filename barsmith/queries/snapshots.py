@@ -146,7 +146,7 @@ def pit_backfill_restart(spark: SparkSession, data_dir: str, stop_after_months:
             raise InterruptedError(month)
 
     try:
-        first_run.run(GENERATED_AT, months_per_step=stop_after_months + 1, review=stop_when_due)
+        first_run.run(GENERATED_AT, months_per_step=stop_after_months + 1, check=stop_when_due)
     except InterruptedError as stop:
         logger.info("stopped before publishing %s", stop)
     resumed = Backfill(warehouse, POINT_IN_TIME_FEATURES)
