@@ -17,6 +17,7 @@ from barsmith.storage.files import TemporaryFolder, escape_glob
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -60,8 +61,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def _store(frame: DataFrame, path: str) -> DataFrame:
-    frame.write.mode("append").parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(escape_glob(path))
+    """Nothing can need the write's shuffle files afterwards, so Spark is told to free them at once."""
+    spark = frame.sparkSession
+    previous = spark.conf.get(_FREE_SHUFFLES, "false")
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        frame.write.mode("append").parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, previous)
+    return spark.read.schema(frame.schema).parquet(escape_glob(path))
 
 
 def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
