@@ -7,13 +7,16 @@ its text. Rows that are equal in both are the same document and get the same res
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 KEY = ["doc_key", "text_hash"]
 KEY_SCHEMA = "doc_key bigint, text_hash bigint"
 ROW = "row"
+# Together with the row that takes it over this size, a batch usually stays within 8 MB.
+BATCH_BYTES = 7_800_000
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LARGEST_ID = 2**63 - 1
 
 
@@ -22,8 +25,18 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Make Arrow batches small, unless the session has chosen a size.
+
+    A task holds several copies of its batch outside the Java heap, and texts fill the default size.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def plain_texts(docs: DataFrame) -> DataFrame:
-    """Just ``doc_id`` and a ``text`` that is never null."""
+    """Just ``doc_id`` and a ``text`` that is never null, ready to be handed to Python tasks."""
+    limit_batches(docs.sparkSession)
     return docs.select(_doc_id().alias("doc_id"), whole_text().alias("text"))
 
 

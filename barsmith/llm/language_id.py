@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.llm.arrays import MEGABYTE, as_lists, bounded_chunks
-from barsmith.llm.documents import whole_text
+from barsmith.llm.documents import limit_batches, whole_text
 from barsmith.llm.language_model import N_FEATURES, Ftrl, LanguageModel, fit_temperature, ngram_counts, softmax, tf_idf
 from barsmith.llm.sampling import DRAW, bounded_sample
 from barsmith.storage.scratch import materialize, scratch_scope
@@ -49,6 +49,7 @@ def train_language_model(docs: DataFrame, settings: TrainingSettings | None = No
     :data:`MAX_LANGUAGES` are an error.
     """
     settings = settings or TrainingSettings()
+    limit_batches(docs.sparkSession)
     examples = docs.select(whole_text().alias("text"), F.col("lang").cast("string").alias("lang"))
     examples = examples.where(F.col("lang").isNotNull() & _has_letter())
     sizes = dict(examples.groupBy("lang").count().take(MAX_LANGUAGES + 1))
@@ -80,6 +81,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> Column:
     undetermined = F.struct(F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"))
     if not model.languages:
         return undetermined
+    limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     def classify(texts: pa.Array) -> pa.Array:
