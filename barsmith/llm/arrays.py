@@ -75,7 +75,9 @@ def cut_between(texts: pa.Array, may_cut: np.ndarray) -> tuple[pa.StringArray, n
     """Cut texts between all bytes ``a`` and ``b`` with ``may_cut[a, b]``; returns the parts and their bounds."""
     data, text_bounds = raw_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = may_cut.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
+    for at in range(0, len(data), MEGABYTE):
+        part = data[at : at + MEGABYTE + 1]
+        is_cut[at + 1 : at + len(part)] = may_cut.ravel()[part[:-1].astype(np.uint16) << 8 | part[1:]]
     is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
     return as_binaries(data, cuts, pa.string()), np.searchsorted(cuts, text_bounds)

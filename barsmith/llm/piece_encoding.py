@@ -85,7 +85,10 @@ def decoded(ids: Column, model: PieceModel) -> Column:
 def _ranked_words(texts: pa.Array, may_cut: np.ndarray, frequent: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The words, their ranks from 1 among the frequent words or else :data:`_RARE`, and their bounds."""
     words, bounds = cut_between(texts, may_cut)
-    return words, pc.index_in(words, frequent["word"]).fill_null(-1).to_numpy() + 1, bounds
+    ranks = pc.index_in(words, frequent["word"]).fill_null(-1).to_numpy() + 1
+    # Arrow would keep the memory of the lookup's hash table for as long as the worker lives.
+    pa.default_memory_pool().release_unused()
+    return words, ranks, bounds
 
 
 def _rare_words(
@@ -100,14 +103,20 @@ def _rare_words(
 
 
 def _pack(may_cut: np.ndarray, frequent: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write each rank in groups of seven bits, low ones first. The top bit of a byte ends a rank."""
     for chunk in bounded_chunks(batches, CHUNK_BYTES):
         _, ranks, bounds = _ranked_words(chunk["text"], may_cut, frequent.value)
-        widths = np.searchsorted(128 ** np.arange(1, 5), ranks, "right") + 1
-        data = (np.repeat(ranks, widths) >> 7 * ranges(np.zeros_like(widths), widths) & 127).astype(np.uint8)
-        starts = bounds_of(widths)
-        data[starts[1:] - 1] |= 128
-        yield chunk.select(["doc_id", *KEY]).append_column("ranks", as_binaries(data, starts[bounds]))
+        for part in bounded_chunks([chunk], MEGABYTE):
+            own, bounds = bounds[: part.num_rows + 1], bounds[part.num_rows :]
+            yield part.select(["doc_id", *KEY]).append_column("ranks", _packed(ranks[own[0] : own[-1]], own - own[0]))
+
+
+def _packed(ranks: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Each text's ranks in groups of seven bits, low ones first. The top bit of a byte ends a rank."""
+    widths = np.searchsorted(128 ** np.arange(1, 5), ranks, "right") + 1
+    data = (np.repeat(ranks, widths) >> 7 * ranges(np.zeros_like(widths), widths) & 127).astype(np.uint8)
+    starts = bounds_of(widths)
+    data[starts[1:] - 1] |= 128
+    return as_binaries(data, starts[bounds])
 
 
 def _unpack(frequent: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ from barsmith.llm.queries import document_token_counts, piece_round_trip
 from barsmith.llm.token_counts import count_tokens
 from barsmith.operators.small_tables import small_table
 from tests.comparing import rows_of
-from tests.llm.corpus import ODD_DOCUMENTS, bag, documents, numbered
+from tests.llm.corpus import ODD_DOCUMENTS, bag, documents, numbered, prose
 
 
 def random_strings(alphabets: list[str], count: int, longest: int) -> list[str]:
@@ -66,6 +66,12 @@ def test_odd_documents_get_the_ids_and_counts_of_the_library(spark, piece_model,
     assert bag(counts) == Counter((doc_id, len(text.encode()), len(ids)) for doc_id, text, ids in expected)
 
 
+def test_texts_beyond_the_size_of_a_chunk_are_encoded_whole(spark, piece_model, piece_library):
+    rows = numbered(["short", f"{prose(1, 20)} " * 1000, "", f"{prose(2, 20)}é" * 500, prose(3)])
+    encoded = encode(documents(spark, rows).coalesce(1), piece_model).select("doc_id", "ids")
+    assert bag(encoded) == Counter((doc_id, tuple(piece_library.encode(text))) for doc_id, text in rows)
+
+
 def test_decoding_any_ids(spark, piece_model, piece_library):
     the, broken_byte = piece_library.piece_to_id(["▁the", "<0xE6>"])
     usual = [[], [1, the, the, 2], [the, 0, the], [the, broken_byte, the]]
