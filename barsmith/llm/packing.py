@@ -20,6 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barsmith import settings
 from barsmith.llm.arrays import MEGABYTE, as_binaries, bounded_chunks, bounds_of, owners, ranges
 from barsmith.llm.byte_pairs import WordEncoder, read_tokenizer
 from barsmith.llm.documents import ROW, plain_texts
@@ -33,6 +34,7 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 
 _CHUNK_BYTES = 8 * MEGABYTE
+_FEWEST_PER_SLICE = 128
 _RUN_SCHEMA = "length bigint, first_rank bigint, n_pieces bigint, each int, first_sequence bigint, first_offset int"
 
 
@@ -60,9 +62,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     order = ["doc_id", "piece", "serial"]
     serial = F.monotonically_increasing_id().alias("serial")
     stored = materialize(pieces.select("length", "doc_id", "piece", serial, F.struct("*").alias(ROW)))
-    runs = list(_runs(plan_packing(dict(stored.groupBy("length").count().collect()), capacity)))
+    histogram = dict(stored.groupBy("length").count().collect())
+    runs = list(_runs(plan_packing(histogram, capacity)))
 
-    ranked = with_totals(stored, ["length"], order, {"rank": running_sum(F.lit(1))})
+    # A length with more than a task's share of the pieces is ranked in slices.
+    share = sum(histogram.values()) // settings.shuffle_partitions(pieces.sparkSession)
+    slice_rows = max(_FEWEST_PER_SLICE, share // 2)
+    ranked = with_totals(stored, ["length"], order, {"rank": running_sum(F.lit(1))}, min_rows=slice_rows)
     joined = join_lookup(ranked, small_table(pieces.sparkSession, runs, _RUN_SCHEMA), ["length"], size=len(runs))
     in_run = joined.withColumn("at", F.col("rank") - F.col("first_rank")).where("at >= 0 and at < n_pieces")
     placed = F.col(ROW).withField("sequence_id", F.expr("first_sequence + at div each"))

@@ -91,8 +91,8 @@ def test_a_plan_holds_every_piece_once(histogram):
     assert used == histogram
 
 
-def test_odd_documents_are_cut_packed_and_assembled(spark, library, tiny_slices):
-    rows = ODD_DOCUMENTS + [(7, "The same row.")] * 200
+def test_odd_documents_are_cut_packed_and_assembled(spark, library):
+    rows = ODD_DOCUMENTS + [(7, "The same row.")] * 600
     pieces = cut_into_pieces(documents(spark, rows).coalesce(2), tokenizer_file(BYTE_PAIR_TOKENIZER), capacity=64)
     table = pack_pieces(pieces, capacity=64)
     packed = table.collect()
