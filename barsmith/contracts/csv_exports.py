@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.contracts.bars import MESSAGES, ordered_bar_rules
-from barsmith.contracts.rules import Rule
+from barsmith.contracts.rules import ContractViolation, Rule
 from barsmith.contracts.verdicts import apply_rules
 from barsmith.functions.scalar import listing
 from barsmith.operators.joins import join_lookup
-from barsmith.schemas import BAR_COLUMNS, BAR_KEY
+from barsmith.schemas import BAR_COLUMNS, BAR_KEY, BAR_TEXTS
 from barsmith.sources.csv_bars import CsvExports, has_other_type, header_drift, is_unreadable
 from barsmith.storage.scratch import materialize
 
@@ -20,7 +22,7 @@ class CheckedExports:
 
     def __init__(self, exports: CsvExports) -> None:
         self._rows = exports.rows
-        self.verdicts = materialize(_verdicts(self._rows, header_drift(exports)))
+        self.verdicts = materialize(_verdicts(self._rows, header_drift(exports), exports.has_literal_text))
         """One row per export: ``file_id``, ``n_rows``, ``passed`` and the ``message`` of its first failure."""
 
     def passing_bars(self) -> DataFrame:
@@ -28,10 +30,15 @@ class CheckedExports:
         passed = self.verdicts.where("passed").select("file_id")
         return join_lookup(self._rows.select("file_id", *BAR_COLUMNS), passed, ["file_id"], "left_semi")
 
+    def raise_first_failure(self) -> None:
+        """Raise :class:`ContractViolation` for the first export that failed, if any did."""
+        if first := self.verdicts.where(~F.col("passed")).orderBy("file_id").first():
+            raise ContractViolation(f"{first.file_id}: {first.message}")
+
 
-def _verdicts(rows: DataFrame, headers: DataFrame) -> DataFrame:
+def _verdicts(rows: DataFrame, headers: DataFrame, has_literal_text: bool) -> DataFrame:
     """An absent column outranks every other failure, and is the only one that a file without data can have."""
-    rules = list(ordered_bar_rules(_is_missing, _type_rules))
+    rules = list(ordered_bar_rules(_is_missing, partial(_type_rules, has_literal_text)))
     judged = apply_rules(rows, rules, BAR_KEY, by=["file_id"], order=["line_no"])
     absent = F.col("missing_columns")
     message = F.when(F.size(absent) > 0, listing(MESSAGES["absent"], absent)).otherwise(F.col("message"))
@@ -44,5 +51,7 @@ def _is_missing(name: str) -> Column:
     return F.col(name).isNull() & ~is_unreadable(name)
 
 
-def _type_rules(name: str, family: str, message: str) -> list[Rule]:
+def _type_rules(has_literal_text: bool, name: str, family: str, message: str) -> list[Rule]:
+    if has_literal_text and name in BAR_TEXTS:
+        return []
     return [Rule("wrong_type", name, message, fails=has_other_type(name))]

@@ -45,6 +45,14 @@ def utc_month(time: Column) -> Column:
     return F.trunc(utc_date(time), "month")
 
 
+def iso_text(time: Column) -> Column:
+    """An instant written in UTC like ``2025-01-01 23:00:00+00:00``, with six decimals unless it is a whole second."""
+    moment, epoch = time.cast("timestamp"), F.lit("1970-01-01").cast("timestamp_ntz")
+    micros = F.pmod(F.unix_micros(moment), 1_000_000)
+    fraction = F.when(micros > 0, F.concat(F.lit("."), F.lpad(micros.cast("string"), 6, "0"))).otherwise("")
+    return F.concat(F.timestamp_add("SECOND", F.unix_seconds(moment), epoch).cast("string"), fraction, F.lit("+00:00"))
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Elapsed seconds with their fraction; negative if ``end`` is the earlier one."""
     return (F.unix_micros(end.cast("timestamp")) - F.unix_micros(start.cast("timestamp"))) / 1e6

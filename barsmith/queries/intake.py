@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.contracts.acceptance import bars_known_at
 from barsmith.functions.times import Moment
+from barsmith.plans.csv_snapshots import export_csv_snapshots
+from barsmith.plans.daily_bars import store_daily_bars
 from barsmith.plans.intake import BarHistory, combine_inputs, quarantine_bars, run_intake, store_revisions
 from barsmith.queries import shared_sql as sql
 from barsmith.queries.csv_exports import CSV_ROWS
@@ -116,3 +118,31 @@ def bars_as_of(spark: SparkSession, data_dir: str, moment: Moment = "2025-07-01T
 BARS_AS_OF_SQL = f"""
 WITH {sql.ACCEPTED}, known AS (SELECT * FROM valid WHERE ingested_at <= TIMESTAMPTZ '2025-07-01 00:00:00+00')
 SELECT {_BAR} FROM ({sql.latest("known", "symbol, event_ts", "ingested_at DESC, row_id DESC")})"""
+
+
+def daily_bar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one valid bar per symbol and UTC date, so that features and labels can count trading dates."""
+    return store_daily_bars(Inputs(spark, data_dir).deliveries(), Warehouse.temporary(spark))
+
+
+DAILY_BAR_ROLLUP_SQL = f"""
+WITH {sql.ACCEPTED},
+days AS (
+    SELECT {sql.utc_day("event_ts")} AS day, symbol, first(open ORDER BY event_ts) AS open, max(high) AS high,
+           min(low) AS low, last(close ORDER BY event_ts) AS close, sum(volume) AS volume,
+           {sql.each("last($ ORDER BY event_ts) AS $", ("source", "snapshot_id"))},
+           max(ingested_at) AS ingested_at, count(*) AS n_bars
+    FROM accepted GROUP BY ALL)
+SELECT to_timestamp(epoch(day)) AS event_ts, * EXCLUDE (day) REPLACE (volume::BIGINT AS volume)
+FROM days WHERE try_cast(volume AS BIGINT) IS NOT NULL"""
+
+
+def csv_snapshot_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the accepted bars as validated CSV snapshots with ISO times, and read the files back."""
+    return export_csv_snapshots(Inputs(spark, data_dir).deliveries(), Warehouse.temporary(spark)).bars()
+
+
+_ISO_TEXT = "replace(strftime(make_timestamp(epoch_us($)), '%Y-%m-%d %H:%M:%S.%f+00:00'), '.000000', '') AS $_text"
+
+CSV_SNAPSHOT_EXPORT_SQL = f"""
+WITH {sql.ACCEPTED} SELECT {_BAR}, {sql.each(_ISO_TEXT, ("event_ts", "ingested_at"))} FROM accepted"""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.scalar import as_double, computed_once
 from barsmith.operators.joins import join_lookup
-from barsmith.schemas import BAR_COLUMNS, BAR_TIMES, CSV_POSITION, PRICES, with_load_columns
+from barsmith.schemas import BAR_COLUMNS, BAR_TEXTS, BAR_TIMES, CSV_POSITION, PRICES, with_load_columns
 from barsmith.sources.csv_files import Exports, listed_files, scan_lines, stored_with_line_numbers
 from barsmith.storage.scratch import materialize
 
@@ -24,6 +24,8 @@ NUMBER_PATTERN = r"\A([+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?|-?inf)\z"
 INTEGER_PATTERN = r"\A[+-]?\d++\z"
 # Cells that stand for a missing value.
 MISSING_CELLS = ("", "NaN")
+# Options under which Spark's CSV writer and reader keep any text as it is, padding and line breaks included.
+QUOTED_DIALECT = {"escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 CELL_KINDS = {**dict.fromkeys(BAR_TIMES, "datetime"), **dict.fromkeys(PRICES, "number"), "volume": "integer"}
 
@@ -36,6 +38,8 @@ class CsvExports:
     """One row per export: ``file_id``, the header's ``names`` and ``n_data_lines``."""
     rows: DataFrame
     """One row per data line: ``file_id``, ``line_no``, the ten bar columns and the cells that could not be read."""
+    has_literal_text: bool = False
+    """Whether identifiers are known to be text, even those that look like numbers."""
 
     @property
     def bars(self) -> DataFrame:
@@ -85,6 +89,53 @@ def parse_exports(lines: DataFrame) -> CsvExports:
     return CsvExports(headers.drop("first"), rows.where(is_data).drop("is_empty", "first"))
 
 
+def scan_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """``file_id``, the first ten ``cells`` and a ``place`` for each record of files in :data:`QUOTED_DIALECT`.
+
+    A record may span lines, so one task reads a whole file, and numbers its records consecutively.
+    """
+    reader = spark.read.schema(", ".join(f"{name} string" for name in BAR_COLUMNS)).options(**QUOTED_DIALECT)
+    return reader.csv(list(paths), multiLine=True, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_id"),
+        F.monotonically_increasing_id().alias("place"),
+        F.array(*BAR_COLUMNS).alias("cells"),
+    )
+
+
+def parse_records(records: DataFrame, times: str = ISO_TIMES) -> CsvExports:
+    """Parse :func:`scan_records`, each file by its own header. Text stays text, whatever it looks like."""
+    stored = materialize(records)
+    headers = materialize(
+        stored.groupBy("file_id").agg(
+            F.min("place").alias("first"),
+            F.array_compact(F.min_by("cells", "place")).alias("names"),
+            (F.count("*") - 1).alias("n_data_lines"),
+        )
+    )
+    places = {name: F.array_position("names", name).cast("int") - 1 for name in BAR_COLUMNS}
+    data = join_lookup(stored, headers.withColumns(places), ["file_id"]).where(F.col("place") > F.col("first"))
+    cells = data.select(
+        "file_id",
+        (F.col("place") - F.col("first") + 1).alias("line_no"),
+        *(F.get("cells", name).alias(cell_column(name)) for name in BAR_COLUMNS),
+    )
+    return CsvExports(headers.drop("first"), _with_values(cells, times), has_literal_text=True)
+
+
+def read_cell(name: str, cell: Column, times: str) -> Column:
+    """The value in a bar column's cell, or null. Casts accept too much, such as padding, so a pattern comes first."""
+    match CELL_KINDS.get(name):
+        case "datetime":
+            has_zone = cell.endswith("Z") | cell.rlike(r":.*[+-]")
+            in_utc = F.when(~cell.contains(":"), "T00:00:00Z").when(has_zone, "").otherwise("Z")
+            return F.when(cell.rlike(times), F.concat(cell, in_utc).try_cast("timestamp"))
+        case "number":
+            return F.when(cell.rlike(NUMBER_PATTERN), cell.try_cast("double"))
+        case "integer":
+            return F.when(cell.rlike(INTEGER_PATTERN), cell.try_cast("long"))
+    return cell
+
+
 def cell_column(name: str) -> str:
     """The column of :attr:`CsvExports.rows` that holds a time's or number's text if that is unreadable."""
     return f"{name}_cell"
@@ -157,9 +208,14 @@ def _typed(lines: DataFrame, headers: DataFrame, times: str) -> DataFrame:
         .withColumns({name: F.when(~F.col(name).isin(*MISSING_CELLS), F.col(name)) for name in places})
         .drop("line_text", "cells")
     )
-    values = cells.select("*", computed_once({name: _read_cell(name, times) for name in BAR_COLUMNS}))
+    return _with_values(cells, times)
+
+
+def _with_values(cells: DataFrame, times: str) -> DataFrame:
+    """Add the ten bar columns, and keep of their cells only those that could not be read."""
+    read = {name: read_cell(name, F.col(cell_column(name)), times) for name in BAR_COLUMNS}
     unreadable = {cell_column(name): F.when(F.col(name).isNull(), F.col(cell_column(name))) for name in CELL_KINDS}
-    return values.withColumns(unreadable).drop(*(places.keys() - unreadable.keys()))
+    return cells.select("*", computed_once(read)).withColumns(unreadable).drop(*map(cell_column, BAR_TEXTS))
 
 
 def _split_cells(line: Column) -> Column:
@@ -169,18 +225,3 @@ def _split_cells(line: Column) -> Column:
 
 def _unescape(cell: Column) -> Column:
     return F.replace(cell, F.lit('""'), F.lit('"'))
-
-
-def _read_cell(name: str, times: str) -> Column:
-    """Spark's casts accept more than the format allows, such as padding, so a pattern comes first."""
-    cell = F.col(cell_column(name))
-    match CELL_KINDS.get(name):
-        case "datetime":
-            has_zone = cell.endswith("Z") | cell.rlike(r":.*[+-]")
-            in_utc = F.when(~cell.contains(":"), "T00:00:00Z").when(has_zone, "").otherwise("Z")
-            return F.when(cell.rlike(times), F.concat(cell, in_utc).try_cast("timestamp"))
-        case "number":
-            return F.when(cell.rlike(NUMBER_PATTERN), cell.try_cast("double"))
-        case "integer":
-            return F.when(cell.rlike(INTEGER_PATTERN), cell.try_cast("long"))
-    return cell

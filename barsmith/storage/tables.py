@@ -170,12 +170,17 @@ class StoredTable:
         labelled = rows.withColumns(self.layout)
         if self.order:
             labelled = labelled.orderBy(*self.layout, *self.order)
-        labelled.write.partitionBy(*self.layout).parquet(folder.path)
+        self._write_files(labelled, folder.path)
         if not self.layout:
             return [_WHOLE_TABLE]
         return folder.find("/".join(f"{level}=*" for level in self.layout))
 
     def _scan(self, schema: str, folders: Sequence[str]) -> DataFrame:
+        return self._read_files(schema, [escape_glob(f"{self.path}/data/{folder}") for folder in folders])
+
+    def _write_files(self, rows: DataFrame, path: str) -> None:
+        rows.write.partitionBy(*self.layout).parquet(path)
+
+    def _read_files(self, schema: str, paths: Sequence[str]) -> DataFrame:
         columns = StructType.fromJson(json.loads(schema))
-        paths = [escape_glob(f"{self.path}/data/{folder}") for folder in folders]
         return self.spark.read.schema(columns).parquet(*paths, recursiveFileLookup=True)
