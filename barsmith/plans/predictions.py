@@ -12,9 +12,11 @@ from barsmith.contracts.acceptance import current_features, reason
 from barsmith.functions.scalar import is_finite
 from barsmith.models.inference import CANDIDATE, PRODUCTION, in_stage, score, unusable_models
 from barsmith.models.outcomes import finite_predictions
+from barsmith.monitoring.coverage import FAILED, MISSING, daily_coverage, scoring_statuses
 from barsmith.schemas import BAR_KEY, PREDICTION_KEY, PREDICTION_PRECEDENCE, PREDICTION_SCHEMA, feature_columns
 from barsmith.sources.positions import with_row_id
 from barsmith.storage.layouts import by_model
+from barsmith.storage.scratch import materialize, scratch_scope
 from barsmith.storage.upserts import upsert_latest
 from barsmith.storage.warehouse import Warehouse
 
@@ -38,6 +40,16 @@ def run_batch_inference(
     return warehouse.table("predictions/batch", by_model()).overwrite(scores)
 
 
+def monitor_coverage(
+    feature_tables: Sequence[DataFrame], log: DataFrame, registry: DataFrame, warehouse: Warehouse
+) -> DataFrame:
+    """Publish each live model's daily coverage, and in ``monitoring/unscored`` the bars that it has yet to score."""
+    with scratch_scope(warehouse.spark):
+        statuses = materialize(scoring_statuses(feature_tables, log, registry))
+        warehouse.save("monitoring/unscored", statuses.where(F.col("status").isin(FAILED, MISSING)))
+        return warehouse.save("monitoring/coverage", daily_coverage(statuses))
+
+
 class PredictionStore:
     """One current prediction per model and bar."""
 

@@ -11,9 +11,11 @@ from barsmith.models.walk_forward import DIRECTION
 from barsmith.monitoring.drift import ks_drift, label_correlations, population_stability
 from barsmith.monitoring.performance import calibration_bins, direction_quality, rolling_error
 from barsmith.monitoring.profiles import feature_profile, ingest_delays, snapshot_profile
+from barsmith.plans.predictions import monitor_coverage
 from barsmith.queries import shared_sql as sql
 from barsmith.queries.inputs import Inputs
 from barsmith.schemas import ABS_RETURN_LABEL
+from barsmith.storage.warehouse import Warehouse
 
 
 def rolling_prediction_error(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,3 +140,26 @@ def approx_ingest_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each model's predictions match its outcomes, in ten bins of about equal size."""
     return calibration_bins(Inputs(spark, data_dir).scored_predictions())
+
+
+def prediction_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per live model and day, how many due bars were scored, failed or missed, and how many others were logged."""
+    inputs = Inputs(spark, data_dir)
+    tables = ([inputs.feature_rows()], inputs.prediction_log(), inputs.registry())
+    return monitor_coverage(*tables, Warehouse.temporary(spark))
+
+
+PREDICTION_COVERAGE_SQL = f"""
+WITH {sql.DESK_FEATURES},
+live AS (SELECT * FROM model_registry WHERE stage IN ('production', 'candidate')),
+due AS (
+    SELECT DISTINCT model_id, symbol, event_ts, true AS is_due
+    FROM valid_features JOIN live USING (feature_set_version) WHERE event_ts >= registered_at),
+logged AS (
+    SELECT model_id, symbol, event_ts, count(*) FILTER (isfinite(predicted)) AS n_finite
+    FROM prediction_log SEMI JOIN live USING (model_id) GROUP BY ALL)
+SELECT model_id, {sql.utc_day("event_ts")} AS event_date, count(is_due) AS n_due,
+       count(is_due) FILTER (n_finite > 0) AS n_scored, count(is_due) FILTER (n_finite = 0) AS n_failed,
+       count(*) FILTER (n_finite IS NULL) AS n_missing, count(*) FILTER (is_due IS NULL) AS n_unexpected,
+       n_scored / nullif(n_due, 0) AS coverage
+FROM due FULL JOIN logged USING (model_id, symbol, event_ts) GROUP BY 1, 2"""

@@ -16,7 +16,7 @@ from barsmith.queries.serving import MODEL_SCORES
 from barsmith.queries.snapshots import PIT_FEATURE_SNAPSHOT_SQL
 from barsmith.sources.csv_files import Exports, restore_csv_files
 from barsmith.storage.warehouse import Warehouse
-from barsmith.streaming import append_only, bars, csv_arrivals, predictions
+from barsmith.streaming import append_only, bars, csv_arrivals, ledger, predictions
 from barsmith.streaming.replay import Replay, replay
 
 
@@ -46,6 +46,35 @@ def stream_bar_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_BAR_INTAKE_SQL = BAR_INTAKE_SQL
 
 
+def stream_delivery_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each plain ten-column export did to the stored bars, when exports are loaded in order of arrival."""
+    feed, warehouse = ledger.export_feed(Inputs(spark, data_dir).deliveries()), Warehouse.temporary(spark)
+    replay(ledger.keep_delivery_ledger(feed.folder, warehouse), feed)
+    return warehouse.read(ledger.LEDGER)
+
+
+STREAM_DELIVERY_LEDGER_SQL = f"""
+WITH {sql.ACCEPTED},
+deliveries AS (
+    SELECT export_id, row_number() OVER (ORDER BY max(ingested_at) NULLS FIRST, export_id) AS delivery_no,
+           count(*) AS n_rows, count(*) FILTER (NOT {sql.IS_VALID_BAR}) AS n_invalid
+    FROM market_bars GROUP BY export_id),
+offers AS (
+    SELECT *, (open, high, low, close, volume) AS figures,
+           ingested_at < max(ingested_at) OVER (PARTITION BY symbol, event_ts ORDER BY delivery_no) AS is_stale
+    FROM ({sql.latest("valid", "export_id, symbol, event_ts", "ingested_at DESC, row_id DESC")})
+    JOIN deliveries USING (export_id)),
+effects AS (
+    SELECT export_id, is_stale,
+           figures <> lag(figures) OVER w AS differs, row_number() OVER w = 1 AS is_first
+    FROM offers WINDOW w AS (PARTITION BY symbol, event_ts, is_stale ORDER BY delivery_no))
+SELECT export_id, delivery_no, n_rows, n_invalid, n_rows - n_invalid - count(is_stale) AS n_repeated,
+       count(*) FILTER (NOT is_stale AND is_first) AS n_inserted, count(*) FILTER (is_stale) AS n_stale,
+       count(*) FILTER (NOT is_stale AND NOT is_first AND differs) AS n_restated,
+       count(*) FILTER (NOT is_stale AND NOT is_first AND NOT differs) AS n_resent
+FROM deliveries LEFT JOIN effects USING (export_id) GROUP BY 1, 2, 3, 4"""
+
+
 def stream_contract_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running daily counts of invalid and late bars per source."""
     feed, warehouse = _bar_feed(spark, data_dir), Warehouse.temporary(spark)

@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barsmith.operators.small_tables import small_table
 from barsmith.schemas import BAR_KEY
 from barsmith.storage.dated import DatedTable
 from barsmith.storage.files import Folder
@@ -60,6 +61,11 @@ class Warehouse:
         """Replace a whole table, and return it as stored."""
         return self.table(name, order=order).overwrite(rows)
 
+    def start_parts(self, name: str, schema: str) -> None:
+        """Make a table of parts readable before it has any. One that exists is left alone."""
+        if not self.table(name).exists():
+            self.save_part(name, "none", small_table(self.spark, [], schema))
+
     def save_part(self, name: str, part: str | int, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
         """Add a named part to a table, and return it as stored. Saving it again replaces it, never doubles it."""
         table = self.table(name, as_part(part), order)
