@@ -9,24 +9,29 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from barsmith.contracts.acceptance import invalid_bars
+from barsmith.contracts.acceptance import bar_versions, invalid_bars
 from barsmith.contracts.csv_exports import CheckedExports
 from barsmith.contracts.order import Position, RowOrder
 from barsmith.contracts.rules import ContractViolation
 from barsmith.contracts.verdicts import validate_feature_snapshot, validate_market_bars
 from barsmith.features.definitions import BASIC_FEATURES, POINT_IN_TIME_FEATURES
+from barsmith.features.labels import label_rows
 from barsmith.functions.times import to_instant
 from barsmith.plans import snapshots
 from barsmith.plans.backfill import Backfill
+from barsmith.plans.backtest import run_backtest
+from barsmith.plans.csv_snapshots import export_csv_snapshots
+from barsmith.plans.daily_bars import store_daily_bars
 from barsmith.plans.feature_store import FeatureStore
 from barsmith.plans.intake import BarHistory, run_intake
 from barsmith.plans.labels import store_direction_labels, store_volatility_labels
-from barsmith.plans.predictions import PredictionStore, run_batch_inference
+from barsmith.plans.predictions import PredictionStore, monitor_coverage, run_batch_inference
 from barsmith.plans.refresh import live_features, live_labels
 from barsmith.plans.retraining import Retraining
+from barsmith.plans.staged_serving import STAGES, StagedServing
+from barsmith.plans.succession import Succession
 from barsmith.queries.catalog import all_queries
 from barsmith.schemas import PREDICTION_SCHEMA, with_load_columns
 from barsmith.session import get_session
@@ -36,7 +41,7 @@ from barsmith.sources.positions import fingerprint, with_origin, with_row_id
 from barsmith.sources.views import read_bars_view
 from barsmith.storage.tables import StoredTable
 from barsmith.storage.warehouse import Warehouse
-from barsmith.streaming import append_only, bars, csv_arrivals, predictions
+from barsmith.streaming import append_only, bars, csv_arrivals, ledger, predictions
 from barsmith.streaming.batches import catch_up, read_bar_stream, read_parquet_stream
 
 FEATURE_SETS = {"basic": BASIC_FEATURES, "pit": POINT_IN_TIME_FEATURES}
@@ -50,6 +55,10 @@ OPTIONS = {
     "registry": {"metavar": "PATH", "help": "Parquet table of registered models"},
     "log": {"metavar": "PATH", "help": "Parquet file or folder of logged predictions"},
     "folds": {"metavar": "PATH", "help": "Parquet table of walk-forward folds"},
+    "landing": {"metavar": "PATH", "help": "folder with the subfolders exports and notices"},
+    "new-bars": {"dest": "parquet", "default": None, "metavar": "PATH", "help": "store these Parquet bars first"},
+    "cutoff": {"metavar": "TIME", "help": "train on what lies before this time and score the rest"},
+    "stages": {"nargs": "+", "choices": STAGES, "default": STAGES, "help": "stages to run (default: all)"},
     "warehouse": {"metavar": "PATH", "help": "folder for the output tables"},
     "delivery": {"metavar": "NAME", "help": "name of this delivery; loading it again doubles nothing"},
     "schema": {"metavar": "DDL", "help": "columns and types of the arriving feature rows"},
@@ -83,9 +92,7 @@ def command(*options: str) -> Callable[[Command], Command]:
 def validate_bars(spark: SparkSession, args: Namespace) -> None:
     """Check bars against their contract and fail with the first rule that they break."""
     if args.csv:
-        failed = CheckedExports(read_csv_exports(spark, args.csv, times=ISO_TIMES)).verdicts.where(~F.col("passed"))
-        if first := failed.orderBy("file_id").first():
-            raise ContractViolation(f"{first.file_id}: {first.message}")
+        CheckedExports(read_csv_exports(spark, args.csv, times=ISO_TIMES)).raise_first_failure()
     elif args.view:
         validate_market_bars(spark.table(args.view), position=None)
     else:
@@ -127,6 +134,18 @@ def intake(spark: SparkSession, args: Namespace) -> None:
     run_intake(_deliveries(spark, args), _warehouse(spark, args))
 
 
+@command("parquet", "warehouse")
+def daily_bars(spark: SparkSession, args: Namespace) -> None:
+    """Store one bar per symbol and UTC date."""
+    store_daily_bars(_deliveries(spark, args), _warehouse(spark, args))
+
+
+@command("parquet", "warehouse")
+def export_csv(spark: SparkSession, args: Namespace) -> None:
+    """Write the accepted bars as validated CSV snapshots, and print their folders."""
+    print(*export_csv_snapshots(_deliveries(spark, args), _warehouse(spark, args)).folders(), sep="\n")
+
+
 @command("view", "parquet", "delivery", "warehouse")
 def merge_history(spark: SparkSession, args: Namespace) -> None:
     """Merge delivered bars into the stored history, which starts out as the view."""
@@ -181,6 +200,44 @@ def retrain(spark: SparkSession, args: Namespace) -> None:
     Retraining(_deliveries(spark, args), *tables, _warehouse(spark, args), run_at, delivered).run().show()
 
 
+@command("parquet", "folds", "warehouse", "set")
+def backtest(spark: SparkSession, args: Namespace) -> None:
+    """Compare each fold's model from the bars known at the time with the one from hindsight."""
+    folds = read_table(spark, args.folds)
+    run_backtest(_deliveries(spark, args), folds, _warehouse(spark, args), FEATURE_SETS[args.set]).show()
+
+
+@command("parquet", "folds", "warehouse", "set")
+def succession(spark: SparkSession, args: Namespace) -> None:
+    """Let each new fold's model challenge the production model, on the features that build-features published."""
+    warehouse, feature_set = _warehouse(spark, args), FEATURE_SETS[args.set]
+    features = FeatureStore(warehouse).read(feature_set.version)
+    labels = label_rows(bar_versions(_deliveries(spark, args)))
+    Succession(warehouse, feature_set).run(features, labels, read_table(spark, args.folds)).show()
+
+
+@command("new-bars", "cutoff", "stages", "warehouse", "set", "generated-at")
+def serve(spark: SparkSession, args: Namespace) -> None:
+    """Run some or all of the stages from stored bars to stored volatility predictions."""
+    job = StagedServing(_warehouse(spark, args), args.cutoff, args.generated_at, FEATURE_SETS[args.set])
+    if args.parquet:
+        job.store_bars(_deliveries(spark, args))
+    job.run(*args.stages)
+
+
+@command("features", "load-columns", "log", "registry", "warehouse")
+def coverage(spark: SparkSession, args: Namespace) -> None:
+    """Count per model and day what should have been scored and what was, and list the gaps."""
+    log, registry = read_table(spark, args.log), read_table(spark, args.registry)
+    monitor_coverage(_feature_sets(spark, args), log, registry, _warehouse(spark, args))
+
+
+@command("landing", "warehouse", "every")
+def stream_ledger(spark: SparkSession, args: Namespace) -> None:
+    """Load announced exports in order of arrival, and record what each did to the stored bars."""
+    _run_stream(ledger.keep_delivery_ledger(args.landing, _warehouse(spark, args)), args)
+
+
 @command("csv", "warehouse", "every")
 def stream_csv(spark: SparkSession, args: Namespace) -> None:
     """Watch a folder of CSV exports and keep a bar table from those that pass."""

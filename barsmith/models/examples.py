@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from barsmith.functions.times import time_span, utc_date
 from barsmith.operators.joins import join_lookup
 from barsmith.operators.keys import KeyedRows
 from barsmith.operators.slices import SLICE
-from barsmith.operators.windows import along_symbols, with_neighbours_apart
+from barsmith.operators.windows import with_neighbours, with_neighbours_apart
 from barsmith.schemas import BAR_KEY, feature_columns
 
 TRAIN, TEST, PURGED = "train", "test", "purged"
@@ -43,11 +45,18 @@ def examples_built_apart(bars: KeyedRows, feature_set: FeatureSet = POINT_IN_TIM
     return pairs.dropna(subset=["features", "labels"]).select("event_ts", "symbol", "features.*", "labels.*")
 
 
-def examples_from_bars(bars: KeyedRows, feature_set: FeatureSet = POINT_IN_TIME_FEATURES) -> DataFrame:
-    """The same examples in one pass over the bars, for when neither table is needed by itself."""
-    computed = along_symbols(bars, lambda around: feature_set.columns(around) | label_columns(around))
+def examples_from_bars(
+    bars: KeyedRows, feature_set: FeatureSet = POINT_IN_TIME_FEATURES, within: Sequence[str] = ()
+) -> DataFrame:
+    """The same examples in one pass over the bars, for when neither table is needed by itself.
+
+    With ``within``, each group has series of its own.
+    """
+    computed = with_neighbours(
+        bars, [*within, "symbol"], ["event_ts"], lambda around: feature_set.columns(around) | label_columns(around)
+    )
     complete = computed.where(all_finite(feature_set) & has_labels())
-    return complete.select(*LABEL_METADATA, *map(column, feature_set.names), *LABEL_VALUES)
+    return complete.select(*within, *LABEL_METADATA, *map(column, feature_set.names), *LABEL_VALUES)
 
 
 def assign_folds(examples: DataFrame, folds: DataFrame) -> DataFrame:

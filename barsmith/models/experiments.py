@@ -24,21 +24,26 @@ _RUN_SCHEMA = (
 
 
 def ridge_runs(
-    dealt: DataFrame, features: Sequence[str], penalties: Sequence[float], left_out: Sequence[str | None] = (None,)
+    dealt: DataFrame,
+    features: Sequence[str],
+    penalties: Sequence[float],
+    left_out: Sequence[str | None] = (None,),
+    *,
+    keep_untested: bool = False,
 ) -> DataFrame:
     """The weights and errors of a fit for every fold, penalty and left-out feature.
 
-    Folds without training or test examples are skipped.
+    Folds without training examples are skipped, and unless ``keep_untested`` so are those without test examples.
     """
     runs = []
     for fold, roles in fold_moments(dealt, features, ABS_RETURN_LABEL).items():
-        if TEST not in roles:
+        if TEST not in roles and not keep_untested:
             continue
-        training, test = roles[TRAIN], roles[TEST]
+        training, test = roles[TRAIN], roles.get(TEST)
         for penalty, feature in product(penalties, left_out):
             model = training.fit_ridge(penalty, without=feature)
-            errors = (training.rmse(model), test.rmse(model))
-            runs.append((fold, float(penalty), feature or NOTHING_LEFT_OUT, test.n_rows, *errors, *model.as_row()))
+            figures = (test.n_rows if test else 0, training.rmse(model), test.rmse(model) if test else None)
+            runs.append((fold, float(penalty), feature or NOTHING_LEFT_OUT, *figures, *model.as_row()))
     return small_table(dealt.sparkSession, runs, _RUN_SCHEMA)
 
 

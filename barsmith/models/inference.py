@@ -37,13 +37,13 @@ def served(target: Column, linear: Column) -> Column:
     return F.when(target == DIRECTION, logistic(linear)).otherwise(linear)
 
 
-def score(rows: DataFrame, models: DataFrame) -> DataFrame:
+def score(rows: DataFrame, models: DataFrame, features: Sequence[str] | None = None) -> DataFrame:
     """One copy of each feature row per usable model of its feature set, with ``model_id`` and ``predicted``.
 
     The weights are laid out in the order of the feature columns once per model, so that scoring a row
-    is a plain sum of products.
+    is a plain sum of products. ``features`` names those columns if the rows carry others too, such as labels.
     """
-    features = feature_columns(rows.schema)
+    features = features or feature_columns(rows.schema)
     usable = models.where(_problem(features).isNull()).select(
         "model_id",
         "feature_set_version",

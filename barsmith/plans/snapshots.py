@@ -16,6 +16,7 @@ from barsmith.features.builders import all_finite, feature_rows
 from barsmith.features.definitions import FeatureSet
 from barsmith.functions.times import Moment
 from barsmith.operators.joins import join_lookup
+from barsmith.operators.keys import KeyedRows
 from barsmith.plans.feature_store import FeatureStore
 from barsmith.plans.intake import screen_bars
 from barsmith.schemas import BAR_KEY
@@ -43,15 +44,23 @@ def features_from_deliveries(
     store = FeatureStore(warehouse)
     with scratch_scope(warehouse.spark):
         bars = screen_bars(deliveries, warehouse, strict=strict)
-        rows = materialize(feature_rows(bars, feature_set, generated_at))
-        if not strict:
-            infinite = rows.where(~all_finite(feature_set)).withColumn("reasons", reason("nonfinite"))
-            warehouse.save_part("quarantine/features", feature_set.version, infinite)
-            rows = rows.where(all_finite(feature_set))
-        store.replace_feature_set(feature_set.version, rows)
+        if strict:
+            store.replace_feature_set(feature_set.version, materialize(feature_rows(bars, feature_set, generated_at)))
+        else:
+            publish_finite_features(bars, warehouse, feature_set, generated_at)
     return store.read(feature_set.version)
 
 
+def publish_finite_features(
+    bars: KeyedRows, warehouse: Warehouse, feature_set: FeatureSet, generated_at: Moment | None = None
+) -> None:
+    """Replace a feature set in the store by that of valid bars, and quarantine the rows with an infinite feature."""
+    rows = materialize(feature_rows(bars, feature_set, generated_at))
+    infinite = rows.where(~all_finite(feature_set)).withColumn("reasons", reason("nonfinite"))
+    warehouse.save_part("quarantine/features", feature_set.version, infinite)
+    FeatureStore(warehouse).replace_feature_set(feature_set.version, rows.where(all_finite(feature_set)))
+
+
 def features_from_view(
     view_name: str,
     warehouse: Warehouse,

@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsmith.features.definitions import POINT_IN_TIME_FEATURES
+from barsmith.features.labels import label_rows
 from barsmith.functions.times import Moment, instant
 from barsmith.models.inference import CANDIDATE, PRODUCTION, features_at_scoring_time, in_stage
 from barsmith.models.promotion import decide_promotions
 from barsmith.plans.predictions import PredictionStore, run_batch_inference
 from barsmith.plans.retraining import Retraining
+from barsmith.plans.snapshots import features_from_deliveries
+from barsmith.plans.staged_serving import PREDICTIONS, StagedServing
+from barsmith.plans.succession import Succession
 from barsmith.queries import shared_sql as sql
 from barsmith.queries.inputs import GENERATED_AT, Inputs
 from barsmith.storage.warehouse import Warehouse
@@ -106,3 +111,20 @@ def retrain_promote_score(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     tables = (inputs.deliveries(), inputs.folds(), inputs.registry(), inputs.prediction_log())
     return Retraining(*tables, Warehouse.temporary(spark), GENERATED_AT, [inputs.feature_rows()]).run()
+
+
+def champion_succession(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let each fold's retrained model challenge the production model on its test examples, and list the decisions."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
+    deliveries = inputs.deliveries()
+    features = features_from_deliveries(deliveries, warehouse, POINT_IN_TIME_FEATURES, generated_at=GENERATED_AT)
+    decisions = Succession(warehouse).run(features, label_rows(inputs.bars()), inputs.folds())
+    return decisions.drop("candidate_new_stage", "champion_new_stage")
+
+
+def serve_from_feature_store(spark: SparkSession, data_dir: str, cutoff: Moment = "2025-10-01T00:00:00Z") -> DataFrame:
+    """Publish features, train a volatility model up to ``cutoff`` and score the rest, each stage from stored tables."""
+    job = StagedServing(Warehouse.temporary(spark), cutoff, GENERATED_AT)
+    job.store_bars(Inputs(spark, data_dir).deliveries())
+    job.run()
+    return job.warehouse.read(PREDICTIONS).drop("model_id")

@@ -13,6 +13,7 @@ from barsmith.models.examples import assign_folds, examples_from_bars, fold_summ
 from barsmith.models.experiments import ablate_features, per_symbol_lines, search_penalty
 from barsmith.models.garch import fit_garch
 from barsmith.models.walk_forward import DIRECTION_MODEL, VOLATILITY_MODEL
+from barsmith.plans.backtest import run_backtest
 from barsmith.plans.training import fit_final_direction_model, model_terms, run_walk_forward
 from barsmith.queries import shared_sql as sql
 from barsmith.queries.inputs import Inputs
@@ -89,6 +90,12 @@ def ridge_penalty_search(
     return recorded.select("fold_id", "penalty", "n_train", "n_test", "train_rmse", "test_rmse", "best")
 
 
+def as_known_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain each fold on only the bars known when its test began, and measure what hindsight changes."""
+    inputs = Inputs(spark, data_dir)
+    return run_backtest(inputs.deliveries(), inputs.folds(), Warehouse.temporary(spark))
+
+
 def feature_ablation(spark: SparkSession, data_dir: str, penalty: float = 0.01) -> DataFrame:
     """What each feature adds: the errors of the linear volatility model without it, per fold."""
     runs = ablate_features(Inputs(spark, data_dir).fold_examples(), POINT_IN_TIME_FEATURES.names, penalty)
