@@ -44,8 +44,8 @@ def test_a_day_is_rolled_up_in_time_order_and_set_aside_if_its_volume_overflows(
 
 def test_csv_snapshots_read_back_exactly_and_only_a_sound_export_replaces_them(spark, warehouse):
     # Made-up identifiers, each of which a CSV writer or reader is apt to change.
-    texts = ["a,b", 'say "hi"', '"', '""', '",', "x\ny", "x\r\ny", "x\ry", "\nx\n", " pad\t", "back\\", 'b\\"c', "ü📈"]
-    texts += ["NaN", "007", "1e3", "null", "#note", "\ufeffmark", "nul\0", "\0", "event_ts"]
+    texts = ["a,b", 'say "hi"', '"', '""', '",', "x\ny", "x\r\ny", "x\ry", "\nx\n", " pad\t", "back\\", 'b\\"c']
+    texts += ["ü📈", "NaN", "007", "1e3", "null", "#note", "\ufeffmark", "nul\0", "\0", "event_ts"]
     bars = [
         bar(index, 1e15 / 3, LARGEST_VOLUME, symbol=text, source=text, snapshot_id="007", low=5e-324)
         for index, text in enumerate(texts)
