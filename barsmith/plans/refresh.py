@@ -19,6 +19,7 @@ from barsmith.features.labels import LABEL_METADATA, LABEL_VALUES, has_labels, l
 from barsmith.functions.neighbours import Formulas, Neighbours, reach_of
 from barsmith.functions.scalar import first_name_where
 from barsmith.functions.times import Moment
+from barsmith.operators.joins import likely_matches
 from barsmith.operators.windows import along_symbols
 from barsmith.plans.current_bars import CurrentBars
 from barsmith.schemas import BAR_KEY
@@ -52,13 +53,23 @@ class DerivedTable:
         """
         if not self.table.exists():
             return self._build()
-        recomputed = materialize(self._recompute(deliveries))
-        stored = self.table.read(self.table.partitions_of(recomputed)).select(*BAR_KEY, F.struct("*").alias("old"))
-        compared = materialize(recomputed.join(stored, list(BAR_KEY), "left").withColumn("change", _change()))
+        compared = self._compare(materialize(self._recompute(deliveries)))
         changes = compared.where(F.col("change").isNotNull())
-        replace_keys(self.table, changes.select(*BAR_KEY), changes.where(F.col("new").isNotNull()).select("new.*"))
+        rows = changes.where(F.col("new").isNotNull()).select("new.*")
+        outdated = changes.where(F.col("old").isNotNull()).select(*BAR_KEY)
+        replace_keys(self.table, changes.select(*BAR_KEY), rows, stored_keys=outdated)
         return compared
 
+    def _compare(self, recomputed: DataFrame) -> DataFrame:
+        """Add ``old`` and ``change``. A row whose partition is not stored yet has no old one, and needs no join."""
+        partitions = self.table.stored_partitions_of(recomputed)
+        may_be_stored = self.table.in_partitions(partitions)
+        revisited, unseen = recomputed.where(may_be_stored), recomputed.where(~may_be_stored)
+        stored = likely_matches(self.table.read(partitions), revisited, BAR_KEY)
+        paired = revisited.join(stored.select(*BAR_KEY, F.struct("*").alias("old")), list(BAR_KEY), "left")
+        inserted = unseen.withColumn("change", F.when(F.col("new").isNotNull(), "insert"))
+        return materialize(paired.withColumn("change", _change())).unionByName(inserted, allowMissingColumns=True)
+
     def _build(self) -> DataFrame:
         computed = along_symbols(self.bars.table.read(), self.formulas)
         stored = self.table.overwrite(computed.where(self.has_row).select(*self.output))

@@ -3,6 +3,8 @@
 Each month is divided into cells by halving: five times by day, which reaches single days, and from then
 on by a hash of the symbol. The number of halvings is the month's *level*. A month that outgrows its level
 is rewritten once at a higher one, which happens only when its size has doubled.
+
+Each file is sorted, but the files of a cell may overlap: a rewrite of few cells does not shuffle their rows.
 """
 
 from __future__ import annotations
@@ -25,8 +27,9 @@ from barsmith.storage.tables import Check, StoredTable
 _DAY_BITS = 5
 _SYMBOL_BITS = 20
 _TOP_LEVEL = _DAY_BITS + _SYMBOL_BITS
-# Cells may double in size with each level, so that a table of middling size is not all tiny files.
-_FIRST_CELL_ROWS = 1024
+# Without a shuffle every task may write a file to every cell. These two keep such files from getting tiny.
+_MOST_CELLS_PER_TASK = 64
+_LEAST_ROWS_PER_TASK = 200_000
 _PARTITION = re.compile(r"by_month=(.*)/by_cell=(\d+)-(\d+)")
 
 
@@ -38,6 +41,10 @@ class DatedTable(StoredTable):
         """The cells as they are now."""
         return _by_cell(self._levels())
 
+    def sizes(self) -> dict[str, int]:
+        """The number of rows in each stored partition."""
+        return self.current().note.get("sizes", {})
+
     def partitions_on(self, days: Iterable[date]) -> list[str]:
         """The stored partitions that may hold rows of these UTC days."""
         wanted = {(day.replace(day=1).isoformat(), day.day - 1) for day in days}
@@ -67,23 +74,44 @@ class DatedTable(StoredTable):
         note: Mapping[str, Any] | None = None,
     ) -> None:
         """As for any stored table. Months that have outgrown their level are then divided further."""
-        sizes = self._publish_at(self._levels(), rows, set(dropping), check, note or {})
-        cells, levels, totals = _cells(sizes), self._levels(), Counter()
-        for name, (month, _, _) in cells.items():
-            totals[month] += sizes[name]
+        self._divide_outgrown(self._publish_at(self._levels(), rows, set(dropping), check, note or {}))
+
+    def rewrite(self, rows: DataFrame, incoming: Mapping[str, int], note: Mapping[str, Any] | None = None) -> None:
+        """As for any stored table. A new month starts at a level that fits its rows, so that it is written once."""
+        stored, sizes = self._levels(), self.sizes()
+        highest = max(stored.values(), default=0)
+        levels = {month: max(highest, self._level_for(size)) for month, size in _monthly(incoming).items()} | stored
+        n_cells = sum(1 << max(levels[month] - level, 0) for month, level, _ in _cells(incoming).values())
+        tasks = _unshuffled_tasks(n_cells, sum(size + sizes.get(name, 0) for name, size in incoming.items()))
+        with settings.tasks_for(rows.sparkSession, sum(incoming.values())):
+            sizes = self._publish_at(levels, rows, set(incoming), None, note or {}, tasks)
+        self._divide_outgrown(sizes)
+
+    def _divide_outgrown(self, sizes: Mapping[str, int]) -> None:
+        levels, totals = self._levels(), _monthly(sizes)
         raised = {month: level for month in totals if (level := self._level_for(totals[month])) > levels[month]}
-        if outgrown := {name for name, (month, _, _) in cells.items() if month in raised}:
+        if outgrown := {name for name, (month, _, _) in _cells(sizes).items() if month in raised}:
             self._publish_at(levels | raised, self.read(outgrown), outgrown, None, {})
 
     def _publish_at(
-        self, levels: Mapping[str, int], rows: DataFrame, dropping: set[str], check: Check | None, note: Mapping
+        self,
+        levels: Mapping[str, int],
+        rows: DataFrame,
+        dropping: set[str],
+        check: Check | None,
+        note: Mapping,
+        tasks: int | None = None,
     ) -> dict[str, int]:
-        """Publish at given levels. The rows of each partition are counted into the same commit, and returned."""
-        table = StoredTable(self.spark, self.path, _by_cell(levels), self.order)
-        sizes = {name: size for name, size in self.current().note.get("sizes", {}).items() if name not in dropping}
+        """Publish at given levels. The rows of each partition are counted into the same commit, and returned.
+
+        With ``tasks``, at most that many write the rows, without a shuffle.
+        """
+        kind, rows = (_SortedByFile, rows.coalesce(tasks)) if tasks else (StoredTable, rows)
+        table = kind(self.spark, self.path, _by_cell(levels), self.order)
+        sizes = {name: size for name, size in self.sizes().items() if name not in dropping}
 
         def count_and_check(files: DataFrame) -> None:
-            sizes.update(files.groupBy(table.partition_name()).count().collect())
+            sizes.update(table.sizes_of(files))
             if check is not None:
                 check(files)
 
@@ -95,10 +123,29 @@ class DatedTable(StoredTable):
 
     def _level_for(self, n_rows: int) -> int:
         largest = settings.max_partition_rows(self.spark)
-        fitting = (level for level in range(_TOP_LEVEL) if n_rows <= min(largest, _FIRST_CELL_ROWS << level) << level)
+        fitting = (level for level in range(_TOP_LEVEL) if n_rows <= largest << level)
         return next(fitting, _TOP_LEVEL)
 
 
+class _SortedByFile(StoredTable):
+    """A table whose rows are written by the task that holds them."""
+
+    def _sorted(self, labelled: DataFrame) -> DataFrame:
+        return labelled.sortWithinPartitions(*self.layout, *self.order)
+
+
+def _unshuffled_tasks(n_cells: int, n_rows: int) -> int | None:
+    """The most tasks that may write rows where they lie, or ``None`` if the rows must be gathered by cell."""
+    return max(n_rows // _LEAST_ROWS_PER_TASK, 1) if n_cells <= _MOST_CELLS_PER_TASK else None
+
+
+def _monthly(sizes: Mapping[str, int]) -> Counter[str]:
+    totals = Counter()
+    for name, (month, _, _) in _cells(sizes).items():
+        totals[month] += sizes[name]
+    return totals
+
+
 def _cells(partitions: Iterable[str]) -> dict[str, tuple[str, int, int]]:
     matches = filter(None, map(_PARTITION.fullmatch, partitions))
     return {match[0]: (match[1], int(match[2]), int(match[3])) for match in matches}
@@ -111,8 +158,10 @@ def _symbol_hash() -> Column:
 def _by_cell(levels: Mapping[str, int]) -> Layout:
     """A month that is not stored yet starts at the highest level so far, as it will likely be as large."""
     (month,) = by_month().values()
-    known = F.create_map(*map(F.lit, chain.from_iterable(levels.items())))[month] if levels else F.lit(None)
-    level = F.coalesce(known, F.lit(max(levels.values(), default=0)))
+    highest = max(levels.values(), default=0)
+    lower = [(name, level) for name, level in levels.items() if level < highest]
+    known = F.create_map(*map(F.lit, chain.from_iterable(lower)))[month] if lower else F.lit(None)
+    level = F.coalesce(known, F.lit(highest))
     day = F.coalesce(F.dayofmonth(utc_date(F.col("event_ts"))) - 1, F.lit(0))
     address = F.shiftleft(day, _SYMBOL_BITS) + _symbol_hash()
     cell = F.call_function("shiftright", address, _TOP_LEVEL - level)

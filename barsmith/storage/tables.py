@@ -84,6 +84,14 @@ class StoredTable:
         """The partitions in which these rows belong."""
         return sorted(name for (name,) in rows.select(self.partition_name()).distinct().collect())
 
+    def stored_partitions_of(self, rows: DataFrame) -> list[str]:
+        """Those of :meth:`partitions_of` that hold rows already."""
+        return sorted(set(self.partitions_of(rows)) & set(self.partitions()))
+
+    def sizes_of(self, rows: DataFrame) -> dict[str, int]:
+        """How many of these rows belong in each partition."""
+        return dict(rows.groupBy(self.partition_name()).count().collect())
+
     def in_partitions(self, partitions: Iterable[str]) -> Column:
         """True on the rows that belong in one of these partitions."""
         return self.partition_name().isin(list(partitions))
@@ -147,6 +155,10 @@ class StoredTable:
         self.publish(rows, dropping=self.partitions(), check=check, note=note)
         return self.read()
 
+    def rewrite(self, rows: DataFrame, incoming: Mapping[str, int], note: Mapping[str, Any] | None = None) -> None:
+        """Replace some partitions by ``rows``. ``incoming`` names them, with about the most rows that each gains."""
+        self.publish(rows, dropping=incoming, note=note)
+
     def unused_folders(self) -> list[str]:
         """Folders left by replaced or unfinished writes, for a retention job to expire."""
         data = Folder(self.spark, f"{self.path}/data")
@@ -159,22 +171,22 @@ class StoredTable:
         return F.concat_ws("/", *(F.concat(F.lit(f"{level}="), label) for level, label in self.layout.items()))
 
     def _write(self, rows: DataFrame, write: str) -> list[str]:
-        """Write the rows and name the partitions that they filled.
-
-        Sorting by range spreads a large partition or a long series over many tasks, and leaves each
-        folder's files in sorted order by name.
-        """
+        """Write the rows and name the partitions that they filled."""
         if taken := set(self.layout) & {name.lower() for name in rows.columns}:
             raise ValueError(f"these column names are needed for the table's folders: {sorted(taken)}")
         folder = Folder(self.spark, f"{self.path}/data/{write}")
         labelled = rows.withColumns(self.layout)
         if self.order:
-            labelled = labelled.orderBy(*self.layout, *self.order)
+            labelled = self._sorted(labelled)
         self._write_files(labelled, folder.path)
         if not self.layout:
             return [_WHOLE_TABLE]
         return folder.find("/".join(f"{level}=*" for level in self.layout))
 
+    def _sorted(self, labelled: DataFrame) -> DataFrame:
+        """Sorting by range spreads a large partition over many tasks, and leaves its files in sorted order by name."""
+        return labelled.orderBy(*self.layout, *self.order)
+
     def _scan(self, schema: str, folders: Sequence[str]) -> DataFrame:
         return self._read_files(schema, [escape_glob(f"{self.path}/data/{folder}") for folder in folders])
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.functions.scalar import all_of
+from barsmith.operators.joins import without_keys
 from barsmith.operators.keys import latest_per_key
 from barsmith.storage.scratch import materialize
 from barsmith.storage.tables import StoredTable
@@ -33,26 +34,34 @@ def upsert_latest(table: StoredTable, rows: DataFrame, key: Sequence[str], prece
     """
     if table.exists():
         changes = materialize(newer_rows(table, rows, key, precedence))
-        _rewrite(table, table.partitions_of(changes), changes.select(*key), changes, note=None)
+        replace_keys(table, changes.select(*key), changes)
     else:
         table.publish(latest_per_key(rows, key, precedence))
 
 
-def replace_keys(table: StoredTable, keys: DataFrame, rows: DataFrame, note: Mapping[str, Any] | None = None) -> None:
+def replace_keys(
+    table: StoredTable,
+    keys: DataFrame,
+    rows: DataFrame,
+    note: Mapping[str, Any] | None = None,
+    *,
+    stored_keys: DataFrame | None = None,
+) -> None:
     """Remove the stored rows that match ``keys`` and add ``rows``, whose keys must be among them.
 
-    One call thus applies inserts, updates and deletes. ``keys`` must hold the layout's columns.
+    One call thus applies inserts, updates and deletes. ``keys`` must hold the layout's columns. A caller that
+    knows which of them the table holds can give those as ``stored_keys``, and no others are looked for.
     """
-    if table.exists():
-        _rewrite(table, table.partitions_of(keys), keys, rows, note)
-    else:
+    if not table.exists():
         table.publish(rows, note=note)
+    elif incoming := table.sizes_of(keys):
+        _rewrite(table, incoming, keys if stored_keys is None else stored_keys, rows, note)
 
 
-def _rewrite(table: StoredTable, touched: list[str], keys: DataFrame, rows: DataFrame, note: Mapping | None) -> None:
-    if touched:
-        kept = table.read(touched).join(keys.select(F.struct("*").alias(_OTHER)), _same(keys.columns), "left_anti")
-        table.publish(rows.unionByName(kept), dropping=touched, note=note)
+def _rewrite(
+    table: StoredTable, incoming: Mapping[str, int], removed: DataFrame, rows: DataFrame, note: Mapping | None
+) -> None:
+    table.rewrite(rows.unionByName(without_keys(table.read(incoming), removed)), incoming, note)
 
 
 def _same(key: Sequence[str]) -> Column:
