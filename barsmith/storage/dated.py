@@ -45,6 +45,11 @@ class DatedTable(StoredTable):
         """The number of rows in each stored partition."""
         return self.current().note.get("sizes", {})
 
+    def in_stored_months(self, days: Iterable[date]) -> list[date]:
+        """Those of these UTC days in whose month the table has rows."""
+        months = self._levels()
+        return [day for day in days if day.replace(day=1).isoformat() in months]
+
     def partitions_on(self, days: Iterable[date]) -> list[str]:
         """The stored partitions that may hold rows of these UTC days."""
         wanted = {(day.replace(day=1).isoformat(), day.day - 1) for day in days}

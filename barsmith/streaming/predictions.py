@@ -13,6 +13,7 @@ from barsmith.functions.times import utc_date
 from barsmith.models.inference import PRODUCTION, in_stage, score
 from barsmith.models.outcomes import finite_predictions, with_outcomes
 from barsmith.monitoring.performance import daily_errors
+from barsmith.operators.joins import likely_matches
 from barsmith.operators.keys import latest_per_key
 from barsmith.operators.small_tables import small_table
 from barsmith.plans.predictions import SCORE_COLUMNS, PredictionStore
@@ -60,7 +61,10 @@ def track_daily_errors(
 
         touched = _with_date(relabelled.select("event_ts").union(finite_predictions(log).select("event_ts")))
         days = [day for (day,) in touched.select("event_date").distinct().collect()]
-        scored = with_outcomes(_on_days(predictions.table, days), registry, _on_days(labels.table, days))
+        shared = labels.table.in_stored_months(predictions.table.in_stored_months(days))
+        predicted = _on_days(predictions.table, shared)
+        outcomes = likely_matches(_on_days(labels.table, shared), predicted, ["symbol"])
+        scored = with_outcomes(predicted, registry, outcomes)
         stale = small_table(warehouse.spark, zip(days), "event_date date")
         replace_keys(warehouse.table(DAILY_ERRORS), stale, daily_errors(scored))
 

@@ -9,10 +9,14 @@ import pytest
 from barsmith import POINT_IN_TIME_FEATURES, settings
 from barsmith.contracts.acceptance import accepted_bars
 from barsmith.features.builders import finite_feature_rows
+from barsmith.models.inference import REGISTRY_SCHEMA
 from barsmith.operators.joins import likely_matches, without_keys
 from barsmith.operators.small_tables import small_table
 from barsmith.plans.refresh import live_features
-from tests.building import STAMP, bar, bar_table, configured, day, delivery
+from barsmith.schemas import ABS_RETURN_LABEL, PREDICTION_SCHEMA
+from barsmith.streaming import predictions
+from barsmith.streaming.replay import Replay, replay
+from tests.building import STAMP, bar, bar_table, configured, day, delivery, table_of
 from tests.comparing import assert_same_rows, rows_of
 from tests.traffic import recorded_traffic
 
@@ -66,3 +70,17 @@ def test_a_large_rewrite_gets_tasks_by_its_rows_and_leaves_the_settings_alone(sp
 
     assert (settings.shuffle_partitions(spark), bars.distinct().rdd.getNumPartitions()) == (before, 1)
     assert_same_rows(table.read(), bars)
+
+
+def test_daily_errors_shuffle_only_the_labels_of_predicted_months_and_symbols(spark, warehouse):
+    entry = {"prediction_id": 1, "model_id": 1, "symbol": "S0", "event_ts": day(40), "predicted": 0.0}
+    log = Replay(table_of(spark, [entry | {"scored_at": day(41)}], PREDICTION_SCHEMA), "prediction_id")
+    bars = Replay(delivery(spark, market()), "row_id")
+    registry = table_of(spark, [{"model_id": 1, "target": "volatility"}], REGISTRY_SCHEMA)
+    job = predictions.track_daily_errors(log.stream(), bars.stream(), registry, warehouse)
+    with recorded_traffic() as traffic:
+        replay(job, log, bars, deliveries=1)
+
+    assert traffic.shuffled[ABS_RETURN_LABEL] == len(range(31, 49))
+    move = abs(market()[41]["close"] / market()[40]["close"] - 1)
+    assert_same_rows(warehouse.read(predictions.DAILY_ERRORS), [(1, day(40).date(), 1, 0.0, move, move)])
