@@ -5,14 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barsmith import settings
 from barsmith.contracts.acceptance import valid_bars
-from barsmith.functions.times import utc_midnight
-from barsmith.operators.joins import join_lookup
+from barsmith.functions.scalar import holds
+from barsmith.functions.times import SECONDS_PER_HOUR, utc_date, utc_midnight
+from barsmith.operators.joins import join_lookup, likely_matches
 from barsmith.schemas import BAR_COLUMNS, BAR_KEY, BAR_PRECEDENCE
 from barsmith.storage.scratch import materialize
 from barsmith.storage.upserts import newer_rows, replace_keys, upsert_latest
 from barsmith.storage.warehouse import Warehouse
 
+# Days are listed in blocks, each as the bits of one long.
+_BLOCK_DAYS = 64
+_BLOCK_KEY = ("symbol", "block")
+
 
 class CurrentBars:
     """Accepted bars, and an index of how many bars each symbol has on each day.
@@ -40,28 +46,44 @@ class CurrentBars:
         winners = materialize(newer_rows(self.table, _versions(deliveries), BAR_KEY, BAR_PRECEDENCE))
         return winners.join(self.table.read(self.table.partitions_of(winners)), list(BAR_COLUMNS), "left_anti")
 
-    def around(self, wanted: DataFrame, *, before: int, after: int) -> DataFrame:
-        """The ``wanted`` bars and the rest of their days, with at least ``before`` and ``after`` more bars."""
-        marked = wanted.select("symbol", _day().alias("event_ts")).distinct().withColumn("is_wanted", F.lit(True))
+    def around(self, wanted: DataFrame, *, before: int, after: int, flag: str | None = None) -> DataFrame:
+        """The ``wanted`` bars and the rest of their days, with at least ``before`` and ``after`` more bars.
+
+        ``flag`` names a column to add. It is true on the wanted bars, and may be on bars of their days between them.
+        """
+        time = F.col("event_ts")
+        span = F.struct(_day_set().alias("days"), F.min(time).alias("first"), F.max(time).alias("last"))
+        marked = materialize(_with_block(wanted).groupBy(*_BLOCK_KEY).agg(span.alias("wanted")))
+        needed = self._needed_days(marked, before, after)
+        stored = self.table.read(self.table.partitions_of(_single_days(needed)))
+        nearby = likely_matches(_with_block(stored), needed, _BLOCK_KEY)
+        bars = join_lookup(nearby, needed, _BLOCK_KEY).where(_is_on("days"))
+        is_wanted = holds(_is_on("wanted.days") & time.between(F.col("wanted.first"), F.col("wanted.last")))
+        return bars.select("symbol", *stored.drop("symbol").columns, *([is_wanted.alias(flag)] if flag else []))
+
+    def _needed_days(self, marked: DataFrame, before: int, after: int) -> DataFrame:
+        """Per symbol and block, the ``days`` that are wanted or hold neighbours, beside what is ``wanted``."""
         # A symbol has one index row per day, so this window is bounded by the calendar.
-        days = Window.partitionBy("symbol").orderBy("event_ts")
-        start, end, is_wanted = F.col("start"), F.col("end"), F.col("is_wanted")
+        days = Window.partitionBy("symbol").orderBy("event_ts").rowsBetween(Window.unboundedPreceding, 0)
+        start, end, is_wanted = F.col("end") - F.col("n_bars"), F.col("end"), F.col("is_wanted")
+        partitions, sizes = self.index.partitions_for(marked), self.index.sizes()
+        index = likely_matches(self.index.read(partitions), marked, ["symbol"])
         positioned = (
-            self.index.read(self.index.partitions_for(wanted))
-            .join(marked.select("symbol"), "symbol", "left_semi")
-            .join(marked, list(BAR_KEY), "left")
+            _with_block(index)
+            .join(marked, list(_BLOCK_KEY), "left")
+            .select(*BAR_KEY, "n_bars", _is_on("wanted.days").alias("is_wanted"))
             .withColumn("end", F.sum("n_bars").over(days))
-            .withColumn("start", end - F.col("n_bars"))
         )
         bars_until_wanted = F.min(F.when(is_wanted, start)).over(days.orderBy(F.desc("event_ts"))) - end
         bars_since_wanted = start - F.max(F.when(is_wanted, end)).over(days)
-        needed = materialize(
-            positioned.withColumn("is_needed", (bars_until_wanted < before) | (bars_since_wanted < after))
-            .where("is_needed")
-            .select(*BAR_KEY)
+        needed = (
+            positioned.withColumn("follows", bars_since_wanted < after)
+            .withColumn("precedes", bars_until_wanted < before)
+            .where("follows OR precedes")
         )
-        bars = self.table.read(self.table.partitions_of(needed)).withColumn("day", _day())
-        return join_lookup(bars, needed.toDF("symbol", "day"), ["symbol", "day"], "left_semi").drop("day")
+        blocks = _with_block(needed).groupBy(*_BLOCK_KEY).agg(_day_set().alias("days"))
+        with settings.tasks_for(blocks.sparkSession, sum(sizes[name] for name in partitions)):
+            return materialize(blocks.join(marked, list(_BLOCK_KEY), "left"))
 
 
 def _versions(deliveries: DataFrame) -> DataFrame:
@@ -70,3 +92,27 @@ def _versions(deliveries: DataFrame) -> DataFrame:
 
 def _day() -> Column:
     return utc_midnight(F.col("event_ts"))
+
+
+def _day_number() -> Column:
+    return F.unix_date(utc_date(F.col("event_ts")))
+
+
+def _with_block(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("block", F.floor(_day_number() / _BLOCK_DAYS))
+
+
+def _day_set() -> Column:
+    """An aggregate: the days on which the rows of one block lie."""
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(_day_number(), _BLOCK_DAYS)))
+
+
+def _is_on(day_set: str) -> Column:
+    return F.bit_get(day_set, F.pmod(_day_number(), _BLOCK_DAYS)) == 1
+
+
+def _single_days(blocks: DataFrame) -> DataFrame:
+    """The symbol and midnight of each of the blocks' ``days``."""
+    places = blocks.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(_BLOCK_DAYS - 1))))
+    midnight = F.timestamp_seconds((F.col("block") * _BLOCK_DAYS + F.col("place")) * 24 * SECONDS_PER_HOUR)
+    return places.where(F.bit_get("days", "place") == 1).select("symbol", midnight.alias("event_ts"))

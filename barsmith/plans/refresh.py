@@ -78,10 +78,9 @@ class DerivedTable:
 
     def _recompute(self, deliveries: DataFrame) -> DataFrame:
         """The ``new`` row, or null, of each bar that a delivered bar reaches."""
-        delivered = materialize(valid_bars(deliveries).select(*BAR_KEY).distinct())
         before, after = reach_of(self.formulas)
-        context = self.bars.around(delivered, before=before + after, after=before + after)
-        flagged = context.join(delivered.withColumn("_delivered", F.lit(True)), list(BAR_KEY), "left")
+        reach = before + after
+        flagged = self.bars.around(valid_bars(deliveries), before=reach, after=reach, flag="_delivered")
 
         def formulas(around: Neighbours) -> dict[str, Column]:
             return {**self.formulas(around), "_reached": around.over(F.max("_delivered"), before=before, after=after)}

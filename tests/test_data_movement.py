@@ -9,10 +9,11 @@ import pytest
 from barsmith import POINT_IN_TIME_FEATURES, settings
 from barsmith.contracts.acceptance import accepted_bars
 from barsmith.features.builders import finite_feature_rows
+from barsmith.features.labels import label_rows
 from barsmith.models.inference import REGISTRY_SCHEMA
 from barsmith.operators.joins import likely_matches, without_keys
 from barsmith.operators.small_tables import small_table
-from barsmith.plans.refresh import live_features
+from barsmith.plans.refresh import live_features, live_labels
 from barsmith.schemas import ABS_RETURN_LABEL, PREDICTION_SCHEMA
 from barsmith.streaming import predictions
 from barsmith.streaming.replay import Replay, replay
@@ -84,3 +85,16 @@ def test_daily_errors_shuffle_only_the_labels_of_predicted_months_and_symbols(sp
     assert traffic.shuffled[ABS_RETURN_LABEL] == len(range(31, 49))
     move = abs(market()[41]["close"] / market()[40]["close"] - 1)
     assert_same_rows(warehouse.read(predictions.DAILY_ERRORS), [(1, day(40).date(), 1, 0.0, move, move)])
+
+
+def test_a_refresh_shuffles_the_bars_that_it_reads_once(spark, warehouse):
+    history = market() + [bar(number / 4, 50.0 + number, symbol="S3") for number in range(41, 60, 2)]
+    news = restated(11.25, 13.5, -20100) + market(range(60, 140))
+    labels, late = live_labels(warehouse), delivery(spark, news, first_row_id=len(history))
+    labels.take(delivery(spark, history))
+    labels.bars.absorb(late)
+    with recorded_traffic() as traffic:
+        labels.refresh(late)
+
+    assert len(news) <= traffic.shuffled["close"] <= len(news) + 30
+    assert_same_rows(labels.table.read(), label_rows(accepted_bars(delivery(spark, history + news))))
