@@ -9,10 +9,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barsmith.functions.scalar import as_double
+from barsmith.functions.scalar import as_double, is_finite
 from barsmith.functions.times import Moment, instant
 from barsmith.operators.joins import join_lookup
 from barsmith.operators.windows import running_sum, series_sum, with_totals
@@ -24,6 +24,10 @@ PSI_BINS = 10
 PSI_MIN_SHARE = 0.0001
 
 _DISTRIBUTION = ("feature_set_version", "feature")
+_SIDES = ("before", "after")
+# A value's bin is its angle seen from the median, so a feature has about pi times this many bins at most.
+_BINS_PER_RADIAN = 2048
+_SCALE_SAMPLE_RATE = 0.01
 
 
 def feature_values(snapshot: DataFrame, *keeping: str | Column) -> DataFrame:
@@ -38,24 +42,28 @@ def feature_values(snapshot: DataFrame, *keeping: str | Column) -> DataFrame:
 
 
 def ks_drift(snapshot: DataFrame, split: Moment) -> DataFrame:
-    """Per feature, the largest gap ``ks`` between its distribution functions before and after ``split``."""
-    is_before = F.col("event_ts") < instant(split)
+    """Per feature, the largest gap ``ks`` between its distribution functions before and after ``split``.
+
+    Counts per bin give the gap at each bin's end and a bound on the gaps within it. Single values are ranked only
+    in the bins whose bound exceeds the largest gap at an end.
+    """
+    values, bin_key = _binned_values(snapshot, split), [*_DISTRIBUTION, "bin"]
+    bins = materialize(_bin_totals(values))
+    # Bins are matched as structs, inside which null equals null.
+    place = F.struct(*bin_key).alias("place")
+    open_bins = bins.where("is_open").select(place, "n_before", "n_after", "before_start", "after_start")
     counts = (
-        feature_values(snapshot, "feature_set_version", "event_ts")
-        .groupBy(*_DISTRIBUTION, "value")
-        .agg(F.count_if(is_before).alias("before"), F.count_if(~is_before).alias("after"))
-    )
-    sides = ("before", "after")
-    totals = {f"n_{side}": series_sum(F.col(side)) for side in sides}
-    reached = {f"{side}_reached": running_sum(F.col(side)) for side in sides}
-    steps = with_totals(materialize(counts), _DISTRIBUTION, ["value"], totals | reached)
-    gap = F.col("before_reached") / F.col("n_before") - F.col("after_reached") / F.col("n_after")
-    means = [(F.sum(F.col("value") * F.col(side)) / F.sum(side)).alias(f"mean_{side}") for side in sides]
-    return (
-        steps.where("n_before > 0 AND n_after > 0")
-        .groupBy(*_DISTRIBUTION, *totals)
-        .agg(*means, F.max(F.abs(gap)).alias("ks"))
+        join_lookup(values.select("*", place), open_bins.select("place"), ["place"], "left_semi")
+        .groupBy(*bin_key, "value")
+        .agg(*(F.sum(side).alias(side) for side in _SIDES))
     )
+    steps = with_totals(materialize(counts), bin_key, ["value"], {f"{s}_within": running_sum(F.col(s)) for s in _SIDES})
+    gap = _gap(*(F.col(f"{side}_start") + F.col(f"{side}_within") for side in _SIDES))
+    feature = [*_DISTRIBUTION, "n_before", "n_after"]
+    inner_gaps = join_lookup(steps.select("*", place), open_bins, ["place"]).select(*feature, gap.alias("gap"))
+    means = [(F.sum(f"{side}_sum") / F.sum(side)).alias(f"mean_{side}") for side in _SIDES]
+    gaps = bins.unionByName(inner_gaps, allowMissingColumns=True)
+    return gaps.groupBy(*feature).agg(*means, F.max("gap").alias("ks"))
 
 
 def population_stability(snapshot: DataFrame, baseline_end: Moment) -> DataFrame:
@@ -110,6 +118,49 @@ def label_correlations(snapshot: DataFrame, labels: DataFrame, label: str) -> Da
     )
 
 
+def _binned_values(snapshot: DataFrame, split: Moment) -> DataFrame:
+    """Each ``value`` with a count of 1 on its side of ``split``, and a ``bin`` that rises with it.
+
+    The sample only places the bins. Any other placing would give the same drift.
+    """
+    value, is_before = F.col("value"), F.col("event_ts") < instant(split)
+    sampled = feature_values(snapshot.sample(_SCALE_SAMPLE_RATE, seed=0), "feature_set_version").where(is_finite(value))
+    scales = sampled.groupBy(*_DISTRIBUTION).agg(F.percentile_approx(value, [0.25, 0.5, 0.75], 100).alias("quartiles"))
+    lower, median, upper = (F.col("quartiles")[index] for index in range(3))
+    spread = F.when(is_finite(upper - lower) & (upper > lower), upper - lower).otherwise(1.0)
+    # NaN sorts above every number, as 2 does above every angle.
+    angle = F.nanvl(F.atan((value - F.coalesce(median, F.lit(0.0))) / spread), F.lit(2.0))
+    values = feature_values(snapshot, "feature_set_version", "event_ts")
+    return join_lookup(values, materialize(scales), _DISTRIBUTION, "left").select(
+        *_DISTRIBUTION,
+        value,
+        F.floor(angle * _BINS_PER_RADIAN).alias("bin"),
+        *(F.when(is_on_side, 1).otherwise(0).alias(side) for side, is_on_side in zip(_SIDES, (is_before, ~is_before))),
+    )
+
+
+def _bin_totals(values: DataFrame) -> DataFrame:
+    """Per bin and side, the rows up to its ``start`` and ``end``, and whether a larger gap may lie within it."""
+    bins = values.groupBy(*_DISTRIBUTION, "bin").agg(
+        *(F.sum(side).alias(side) for side in _SIDES),
+        *(F.sum(F.col("value") * F.col(side)).alias(f"{side}_sum") for side in _SIDES),
+    )
+    whole = Window.partitionBy(*_DISTRIBUTION)
+    for side in _SIDES:
+        end = F.sum(side).over(whole.orderBy("bin"))
+        bins = bins.withColumns(
+            {f"n_{side}": F.sum(side).over(whole), f"{side}_start": end - F.col(side), f"{side}_end": end}
+        )
+    starts, ends = ([F.col(f"{side}_{edge}") for side in _SIDES] for edge in ("start", "end"))
+    at_most = F.greatest(_gap(ends[0], starts[1]), _gap(starts[0], ends[1]))
+    gaps = bins.where("n_before > 0 AND n_after > 0").withColumn("gap", _gap(*ends))
+    return gaps.withColumn("is_open", at_most > F.max("gap").over(whole))
+
+
+def _gap(before: Column, after: Column) -> Column:
+    return F.abs(F.try_divide(before, F.col("n_before")) - F.try_divide(after, F.col("n_after")))
+
+
 def _centred(counts: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Give each distinct value, seen ``n`` times, its ``offset`` from the mean and its centred mean ``rank``."""
     n = F.col("n")

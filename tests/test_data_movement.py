@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy
 import pytest
 
 from barsmith import POINT_IN_TIME_FEATURES, settings
@@ -11,13 +12,14 @@ from barsmith.contracts.acceptance import accepted_bars
 from barsmith.features.builders import finite_feature_rows
 from barsmith.features.labels import label_rows
 from barsmith.models.inference import REGISTRY_SCHEMA
+from barsmith.monitoring.drift import ks_drift
 from barsmith.operators.joins import likely_matches, without_keys
 from barsmith.operators.small_tables import small_table
 from barsmith.plans.refresh import live_features, live_labels
 from barsmith.schemas import ABS_RETURN_LABEL, PREDICTION_SCHEMA
 from barsmith.streaming import predictions
 from barsmith.streaming.replay import Replay, replay
-from tests.building import STAMP, bar, bar_table, configured, day, delivery, table_of
+from tests.building import SNAPSHOT_SCHEMA, STAMP, bar, bar_table, configured, day, delivery, feature_row, table_of
 from tests.comparing import assert_same_rows, rows_of
 from tests.traffic import recorded_traffic
 
@@ -98,3 +100,18 @@ def test_a_refresh_shuffles_the_bars_that_it_reads_once(spark, warehouse):
 
     assert len(news) <= traffic.shuffled["close"] <= len(news) + 30
     assert_same_rows(labels.table.read(), label_rows(accepted_bars(delivery(spark, history + news))))
+
+
+@pytest.mark.parametrize(("scale", "most_ranked"), [(1.0, 1000), (1e-9, 4000)])
+def test_drift_ranks_only_the_values_near_the_largest_gap(spark, scale, most_ranked):
+    rng = random.Random(2)
+    common = [rng.gauss(0, 1) for _ in range(3000)]
+    sides = [common + [0.3 + scale * rng.gauss(shift, 1) for _ in range(size)] for shift, size in ((0, 700), (1, 800))]
+    rows = [feature_row(number, signal=value) for number, side in enumerate(sides) for value in side]
+    with recorded_traffic() as traffic:
+        drift = ks_drift(table_of(spark, rows, SNAPSHOT_SCHEMA), day(1))
+
+    assert traffic.written["value"] <= most_ranked
+    before, after = (numpy.searchsorted(sorted(side), sides[0] + sides[1], "right") / len(side) for side in sides)
+    means = [sum(side) / len(side) for side in sides]
+    assert_same_rows(drift, [("v1", "signal", 3700, 3800, *means, float(abs(before - after).max()))])
