@@ -15,14 +15,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from barsmith.contracts.acceptance import invalid_bars, valid_bars
-from barsmith.contracts.bars import is_invalid_bar
 from barsmith.functions.scalar import any_of, first_name_where
-from barsmith.operators.joins import join_lookup
+from barsmith.operators.joins import join_lookup, likely_matches
 from barsmith.operators.keys import latest_per_key
 from barsmith.operators.small_tables import small_table
 from barsmith.schemas import BAR_COLUMNS, BAR_KEY, BAR_SCHEMA, BAR_VALUES, DELIVERED_BAR_SCHEMA
-from barsmith.storage.files import escape_glob
+from barsmith.storage.files import escape_glob, list_folders_in_groups
 from barsmith.storage.scratch import materialize
+from barsmith.storage.tables import StoredTable
 from barsmith.storage.upserts import upsert_latest
 from barsmith.storage.warehouse import Warehouse
 from barsmith.streaming.batches import FILES_PER_BATCH, for_each_batch, read_parquet_stream
@@ -48,6 +48,8 @@ def keep_delivery_ledger(
     batch's own bars for earlier ones. An export that is announced again is ignored.
     """
     spark, bars = warehouse.spark, warehouse.dated_table(LEDGER_BARS)
+    quarantine = warehouse.table(LEDGER_QUARANTINE)
+    list_folders_in_groups(spark)
     warehouse.start_parts(LEDGER, ", ".join(f"{name} bigint" for name in _LEDGER_COLUMNS))
 
     def process(notices: DataFrame, batch_id: int) -> None:
@@ -59,8 +61,9 @@ def keep_delivery_ledger(
         warehouse.save_part_once(LEDGER_QUARANTINE, batch_id, invalid_bars(rows))
         newest = latest_per_key(valid_bars(rows), [*BAR_KEY, "delivery_no"], ["ingested_at", "file_name", "row_index"])
         offers = materialize(newest.select(*BAR_COLUMNS, "delivery_no"))
-        stored = bars.read(bars.partitions_of(offers)) if bars.exists() else small_table(spark, [], offers.schema)
-        warehouse.save_part_once(LEDGER, batch_id, _entries(deliveries, rows, offer_effects(offers, stored)))
+        invalid = quarantine.read(quarantine.partitions(by_part=str(batch_id)))
+        effects = offer_effects(offers, _stored_rivals(bars, offers))
+        warehouse.save_part_once(LEDGER, batch_id, _entries(deliveries, rows, invalid, effects))
         upsert_latest(bars, offers, BAR_KEY, _PRECEDENCE)
 
     notices = read_parquet_stream(spark, f"{landing}/notices", NOTICE_SCHEMA, files_per_batch)
@@ -130,10 +133,17 @@ def _read_exports(spark: SparkSession, landing: str, export_ids: Iterable[int])
     return scan.select("*", "_metadata.file_name", "_metadata.row_index")
 
 
-def _entries(deliveries: DataFrame, rows: DataFrame, effects: DataFrame) -> DataFrame:
-    sizes = rows.groupBy("delivery_no").agg(
-        F.count("*").alias("n_rows"), F.count_if(is_invalid_bar()).alias("n_invalid")
-    )
+def _stored_rivals(bars: StoredTable, offers: DataFrame) -> DataFrame:
+    """The stored bars that an offer may meet."""
+    if not bars.exists():
+        return small_table(bars.spark, [], offers.schema)
+    partitions = bars.stored_partitions_of(offers)
+    return likely_matches(bars.read(partitions), offers.where(bars.in_partitions(partitions)), BAR_KEY)
+
+
+def _entries(deliveries: DataFrame, rows: DataFrame, invalid: DataFrame, effects: DataFrame) -> DataFrame:
+    set_aside = invalid.groupBy("delivery_no").agg(F.count("*").alias("n_invalid"))
+    sizes = rows.groupBy("delivery_no").agg(F.count("*").alias("n_rows")).join(set_aside, "delivery_no", "left")
     counts = effects.groupBy("delivery_no").agg(
         F.count("*").alias("n_offers"), *(F.count_if(F.col("effect") == name).alias(f"n_{name}") for name in EFFECTS)
     )

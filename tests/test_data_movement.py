@@ -17,7 +17,8 @@ from barsmith.operators.joins import likely_matches, without_keys
 from barsmith.operators.small_tables import small_table
 from barsmith.plans.refresh import live_features, live_labels
 from barsmith.schemas import ABS_RETURN_LABEL, PREDICTION_SCHEMA
-from barsmith.streaming import predictions
+from barsmith.streaming import ledger, predictions
+from barsmith.streaming.batches import catch_up
 from barsmith.streaming.replay import Replay, replay
 from tests.building import SNAPSHOT_SCHEMA, STAMP, bar, bar_table, configured, day, delivery, feature_row, table_of
 from tests.comparing import assert_same_rows, rows_of
@@ -115,3 +116,17 @@ def test_drift_ranks_only_the_values_near_the_largest_gap(spark, scale, most_ran
     before, after = (numpy.searchsorted(sorted(side), sides[0] + sides[1], "right") / len(side) for side in sides)
     means = [sum(side) / len(side) for side in sides]
     assert_same_rows(drift, [("v1", "signal", 3700, 3800, *means, float(abs(before - after).max()))])
+
+
+def test_the_ledger_shuffles_only_the_stored_bars_that_are_offered_again(spark, warehouse, tmp_path):
+    def deliver(export_id: int, bars: list[dict]) -> None:
+        bar_table(spark, bars).write.parquet(f"{tmp_path}/exports/export_id={export_id}")
+        ledger.announce(small_table(spark, [(export_id, day(export_id))], ledger.NOTICE_SCHEMA), str(tmp_path))
+        catch_up(ledger.keep_delivery_ledger(str(tmp_path), warehouse))
+
+    deliver(1, market())
+    with recorded_traffic() as traffic:
+        deliver(2, restated(5, 40, 70))
+
+    assert 0 < traffic.shuffled["close"] <= 20
+    assert_same_rows(warehouse.read(ledger.LEDGER), [(1, 1, 500, 0, 0, 500, 0, 0, 0), (2, 2, 3, 0, 0, 1, 0, 2, 0)])
