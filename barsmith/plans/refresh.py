@@ -72,7 +72,8 @@ class DerivedTable:
 
     def _build(self) -> DataFrame:
         computed = along_symbols(self.bars.table.read(), self.formulas)
-        stored = self.table.overwrite(computed.where(self.has_row).select(*self.output))
+        self.table.rewrite(computed.where(self.has_row).select(*self.output), self.bars.table.sizes())
+        stored = self.table.read()
         absent = F.lit(None).cast(stored.schema)
         return stored.select(*BAR_KEY, F.struct("*").alias("new"), absent.alias("old"), F.lit("insert").alias("change"))
 

@@ -130,3 +130,14 @@ def test_the_ledger_shuffles_only_the_stored_bars_that_are_offered_again(spark,
 
     assert 0 < traffic.shuffled["close"] <= 20
     assert_same_rows(warehouse.read(ledger.LEDGER), [(1, 1, 500, 0, 0, 500, 0, 0, 0), (2, 2, 3, 0, 0, 1, 0, 2, 0)])
+
+
+def test_a_first_build_writes_its_features_once_and_does_not_shuffle_them(spark, warehouse):
+    features = live_features(warehouse, POINT_IN_TIME_FEATURES, STAMP)
+    with configured(spark, {settings.MAX_PARTITION_ROWS: "100"}), recorded_traffic() as traffic:
+        features.take(delivery(spark, market()))
+
+    assert (traffic.written["return_5d"], traffic.shuffled["return_5d"]) == (410, 0)
+    assert len(features.table.partitions()) > 2
+    expected = finite_feature_rows(bar_table(spark, market()), POINT_IN_TIME_FEATURES, STAMP)
+    assert_same_rows(features.table.read(), expected)
