@@ -88,9 +88,10 @@ class StoredTable:
         """Those of :meth:`partitions_of` that hold rows already."""
         return sorted(set(self.partitions_of(rows)) & set(self.partitions()))
 
-    def sizes_of(self, rows: DataFrame) -> dict[str, int]:
-        """How many of these rows belong in each partition."""
-        return dict(rows.groupBy(self.partition_name()).count().collect())
+    def sizes_of(self, rows: DataFrame, key: Sequence[str] = ()) -> dict[str, int]:
+        """How many of these rows belong in each partition or, with ``key``, about how many distinct keys."""
+        size = F.approx_count_distinct(F.xxhash64(*key)) if key else F.count("*")
+        return dict(rows.groupBy(self.partition_name()).agg(size).collect())
 
     def in_partitions(self, partitions: Iterable[str]) -> Column:
         """True on the rows that belong in one of these partitions."""

@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.functions.scalar import all_of
-from barsmith.operators.joins import without_keys
+from barsmith.operators.joins import likely_matches, without_keys
 from barsmith.operators.keys import latest_per_key
 from barsmith.storage.scratch import materialize
 from barsmith.storage.tables import StoredTable
 
 _OTHER = "_other"
+_IS_STORED = "_is_stored"
 
 
 def newer_rows(table: StoredTable, rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
@@ -22,21 +23,25 @@ def newer_rows(table: StoredTable, rows: DataFrame, key: Sequence[str], preceden
 
     Of the stored rows only the key and precedence columns are read.
     """
-    stored = table.read(table.partitions_of(rows)).select(F.struct(*key, *precedence).alias(_OTHER))
-    loses = F.struct(*precedence) <= F.struct(*(f"{_OTHER}.{name}" for name in precedence))
-    return latest_per_key(rows, key, precedence).join(stored, _same(key) & loses, "left_anti")
+    return _winners(table.read(table.partitions_of(rows)), rows, key, precedence).drop(_IS_STORED)
 
 
 def upsert_latest(table: StoredTable, rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> None:
     """Keep, per key, the stored or incoming row that is greatest in ``precedence``.
 
-    The outcome is the same in whatever order deliveries come and however often they are repeated.
+    The outcome is the same in whatever order deliveries come and however often they are repeated. All versions of
+    a key must belong in one partition, so rows for a partition that is not stored yet are compared with nothing.
     """
-    if table.exists():
-        changes = materialize(newer_rows(table, rows, key, precedence))
-        replace_keys(table, changes.select(*key), changes)
-    else:
-        table.publish(latest_per_key(rows, key, precedence))
+    incoming, stored = table.sizes_of(rows, key), set(table.partitions())
+    if not table.exists():
+        table.rewrite(latest_per_key(rows, key, precedence), incoming)
+        return
+    contested = sorted(stored.intersection(incoming))
+    is_contested = table.in_partitions(contested)
+    winners = materialize(_winners(table.read(contested), rows.where(is_contested), key, precedence))
+    if touched := {name: size for name, size in incoming.items() if name not in stored} | table.sizes_of(winners):
+        changes = winners.drop(_IS_STORED).unionByName(latest_per_key(rows.where(~is_contested), key, precedence))
+        _rewrite(table, touched, winners.where(_IS_STORED).select(*key), changes, note=None)
 
 
 def replace_keys(
@@ -58,6 +63,19 @@ def replace_keys(
         _rewrite(table, incoming, keys if stored_keys is None else stored_keys, rows, note)
 
 
+def _winners(stored: DataFrame, rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
+    """The :func:`newer_rows`, flagged where they replace a stored row."""
+    rivals = likely_matches(stored, rows, key).select(F.struct(*key, *precedence).alias(_OTHER))
+    loses = F.struct(*precedence) <= F.struct(*(f"{_OTHER}.{name}" for name in precedence))
+    return (
+        latest_per_key(rows, key, precedence)
+        .join(rivals, _same(key), "left")
+        .withColumn(_IS_STORED, F.col(_OTHER).isNotNull())
+        .where(~(F.col(_IS_STORED) & loses))
+        .drop(_OTHER)
+    )
+
+
 def _rewrite(
     table: StoredTable, incoming: Mapping[str, int], removed: DataFrame, rows: DataFrame, note: Mapping | None
 ) -> None:

@@ -16,7 +16,8 @@ from barsmith.monitoring.drift import ks_drift
 from barsmith.operators.joins import likely_matches, without_keys
 from barsmith.operators.small_tables import small_table
 from barsmith.plans.refresh import live_features, live_labels
-from barsmith.schemas import ABS_RETURN_LABEL, PREDICTION_SCHEMA
+from barsmith.schemas import ABS_RETURN_LABEL, BAR_KEY, BAR_PRECEDENCE, PREDICTION_SCHEMA
+from barsmith.storage.upserts import upsert_latest
 from barsmith.streaming import ledger, predictions
 from barsmith.streaming.batches import catch_up
 from barsmith.streaming.replay import Replay, replay
@@ -141,3 +142,14 @@ def test_a_first_build_writes_its_features_once_and_does_not_shuffle_them(spark,
     assert len(features.table.partitions()) > 2
     expected = finite_feature_rows(bar_table(spark, market()), POINT_IN_TIME_FEATURES, STAMP)
     assert_same_rows(features.table.read(), expected)
+
+
+def test_an_upsert_shuffles_and_writes_the_bars_of_a_new_month_once(spark, warehouse):
+    table, news = warehouse.dated_table("bars"), restated(5) + market(range(60, 110))
+    with recorded_traffic() as traffic:
+        upsert_latest(table, delivery(spark, market()), BAR_KEY, BAR_PRECEDENCE)
+        upsert_latest(table, delivery(spark, news, first_row_id=500), BAR_KEY, BAR_PRECEDENCE)
+
+    assert 1000 <= traffic.shuffled["row_id"] <= 1010
+    assert traffic.written["close"] == 1000 + 1 + len(market(range(31)))
+    assert_same_rows(table.read(), accepted_bars(delivery(spark, market() + news)))
