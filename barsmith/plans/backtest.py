@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.contracts.acceptance import bar_versions, valid_bars
 from barsmith.features.definitions import POINT_IN_TIME_FEATURES, FeatureSet
-from barsmith.functions.scalar import any_of, column
+from barsmith.functions.scalar import any_of, column, holds
 from barsmith.models.examples import TEST, TRAIN, assign_folds, examples_from_bars, has_role
 from barsmith.models.experiments import ridge_runs
 from barsmith.operators.joins import join_lookup
@@ -36,47 +36,84 @@ def run_backtest(
 
     The models go to ``backtest/models`` with their weights and errors. The result has a row for every fold, with
     :func:`training_set_changes` and both test errors; an error is null without training or test examples.
+
+    Only :func:`revised_symbols` are built again, and compared from their first late bar on. All other bars from
+    before a test were final when it began, so the known examples that rest on them are those of hindsight.
     """
     with scratch_scope(warehouse.spark):
-        hindsight = assign_folds(materialize(examples_from_bars(bar_versions(deliveries), feature_set)), folds)
-        known = materialize(known_training_examples(deliveries, folds, feature_set))
-        tests = hindsight.where(has_role(TEST))
+        revised = materialize(revised_symbols(deliveries, folds))
+        examples = join_lookup(examples_from_bars(bar_versions(deliveries), feature_set), revised, ["symbol"], "left")
+        marked = assign_folds(materialize(examples.drop("by_start")), folds)
+        place = F.array_position("by_fold.fold_id", F.col("fold_id")).cast("int") - 1
+        is_revised = holds(F.col("label_ts") >= F.get("by_fold.first_late", place))
+        hindsight = marked.drop("by_fold")
+        training = marked.where(has_role(TRAIN))
+        settled, in_doubt = (training.where(side).drop("by_fold") for side in (~is_revised, is_revised))
+        rebuilt = materialize(known_training_examples(deliveries, folds, feature_set, only=revised))
+        known, tests = rebuilt.unionByName(settled), hindsight.where(has_role(TEST))
         runs = (
             ridge_runs(dealt, feature_set.names, [penalty], keep_untested=True).withColumn("basis", F.lit(basis))
             for basis, dealt in {KNOWN: known.unionByName(tests), HINDSIGHT: hindsight}.items()
         )
         models = warehouse.save(BACKTEST_MODELS, reduce(DataFrame.union, runs))
         figures = [
-            training_set_changes(known, hindsight.where(has_role(TRAIN)), [*feature_set.names, ABS_RETURN_LABEL]),
+            training_set_changes(rebuilt, in_doubt, [*feature_set.names, ABS_RETURN_LABEL]),
+            settled.groupBy("fold_id").agg(F.count("*").alias("n_settled")),
             tests.groupBy("fold_id").agg(F.count("*").alias("n_test")),
             models.groupBy("fold_id").pivot("basis", [KNOWN, HINDSIGHT]).agg(F.first("test_rmse")),
         ]
         report = reduce(lambda left, right: left.join(right, "fold_id", "left"), figures, folds.select("fold_id"))
         errors = (F.col(basis).alias(f"{basis}_rmse") for basis in (KNOWN, HINDSIGHT))
-        return warehouse.save("backtest/report", report.fillna(0, _COUNTS).select("fold_id", *_COUNTS, *errors))
+        sizes = {name: F.col(name) + F.col("n_settled") for name in ("n_known", "n_hindsight")}
+        report = report.fillna(0, [*_COUNTS, "n_settled"]).withColumns(sizes)
+        return warehouse.save("backtest/report", report.select("fold_id", *_COUNTS, *errors))
 
 
-def known_training_examples(deliveries: DataFrame, folds: DataFrame, feature_set: FeatureSet) -> DataFrame:
-    """Each fold's training examples, built from only the rows that had been ingested when its test began.
+def revised_symbols(deliveries: DataFrame, folds: DataFrame) -> DataFrame:
+    """Per symbol, the time ``first_late`` of its earliest bar from before a test that came in after the test began.
 
-    Every start of a test has series of its own, and all are built in one shuffle. Bars from that start on are
-    left out, as they could only give labels that become known too late.
+    The times are listed ``by_fold`` and ``by_start``. Symbols and tests without such a bar are left out.
     """
-    starts = sorted(start for (start,) in folds.select(F.unix_micros("test_start")).distinct().collect())
     start = F.col("test_start")
-    versions = (
+    late = (
         valid_bars(deliveries)
-        .withColumn("test_start", F.explode(F.lit(starts).cast("array<bigint>")))
-        .withColumn("test_start", F.timestamp_micros(start))
-        .where((F.col("ingested_at") <= start) & (F.col("event_ts") < start))
+        .withColumn("test_start", F.explode(_test_starts(folds)))
+        .where((F.col("event_ts") < start) & (F.col("ingested_at") > start))
+        .groupBy("symbol", start)
+        .agg(F.min("event_ts").alias("first_late"))
     )
-    bars = Versions(versions, ["test_start", *BAR_KEY], BAR_PRECEDENCE)
-    examples = examples_from_bars(bars, feature_set, within=["test_start"])
+    lists = {"by_fold": "fold_id", "by_start": "test_start"}
+    return (
+        join_lookup(late, folds.select("fold_id", start), ["test_start"])
+        .groupBy("symbol")
+        .agg(*(F.collect_set(F.struct(test, "first_late")).alias(name) for name, test in lists.items()))
+    )
+
+
+def known_training_examples(
+    deliveries: DataFrame, folds: DataFrame, feature_set: FeatureSet, only: DataFrame | None = None
+) -> DataFrame:
+    """Each fold's training examples, built from only the rows that had been ingested when its test began.
+
+    Every start of a test has series of its own, and all are built in one shuffle. Bars from that start on are
+    left out, as they could only give labels that become known too late. Given :func:`revised_symbols` as ``only``,
+    just the examples whose label is no earlier than a late bar are returned.
+    """
+    valid, start = valid_bars(deliveries), F.col("test_start")
+    if only is None:
+        listed = valid.withColumn("test_start", F.explode(_test_starts(folds)))
+        listed = listed.withColumn("first_late", F.lit(None).cast("timestamp"))
+    else:
+        listed = join_lookup(valid, only.select("symbol", "by_start"), ["symbol"])
+        listed = listed.select("*", F.inline("by_start")).drop("by_start")
+    versions = listed.where((F.col("ingested_at") <= start) & (F.col("event_ts") < start))
+    series = ["test_start", "first_late"]
+    examples = examples_from_bars(Versions(versions, [*series, *BAR_KEY], BAR_PRECEDENCE), feature_set, within=series)
     return (
         join_lookup(examples, folds.select("fold_id", "train_start", "test_start"), ["test_start"])
-        .where(F.col("event_ts") >= F.col("train_start"))
+        .where((F.col("event_ts") >= F.col("train_start")) & ~holds(F.col("label_ts") < F.col("first_late")))
         .withColumn("role", F.lit(TRAIN))
-        .drop("train_start", "test_start")
+        .drop("train_start", *series)
     )
 
 
@@ -95,3 +132,8 @@ def training_set_changes(
         F.count_if(new.isNull()).alias("n_removed"),
         F.count_if(differs).alias("n_changed"),
     )
+
+
+def _test_starts(folds: DataFrame) -> Column:
+    starts = sorted(start for (start,) in folds.select(F.unix_micros("test_start")).distinct().collect())
+    return F.array(*(F.timestamp_micros(F.lit(start)) for start in starts)).cast("array<timestamp_ltz>")

@@ -15,6 +15,7 @@ from barsmith.models.inference import REGISTRY_SCHEMA
 from barsmith.monitoring.drift import ks_drift
 from barsmith.operators.joins import likely_matches, without_keys
 from barsmith.operators.small_tables import small_table
+from barsmith.plans.backtest import run_backtest
 from barsmith.plans.refresh import live_features, live_labels
 from barsmith.schemas import ABS_RETURN_LABEL, BAR_KEY, BAR_PRECEDENCE, PREDICTION_SCHEMA
 from barsmith.storage.upserts import upsert_latest
@@ -153,3 +154,15 @@ def test_an_upsert_shuffles_and_writes_the_bars_of_a_new_month_once(spark, wareh
     assert 1000 <= traffic.shuffled["row_id"] <= 1010
     assert traffic.written["close"] == 1000 + 1 + len(market(range(31)))
     assert_same_rows(table.read(), accepted_bars(delivery(spark, market() + news)))
+
+
+def test_a_backtest_stores_and_compares_only_the_examples_that_late_bars_can_change(spark, warehouse):
+    calendar = [(number, day(0), day(start), day(start + 5)) for number, start in enumerate((30, 35, 40))]
+    schema = "fold_id bigint, train_start timestamp, test_start timestamp, test_end timestamp"
+    with recorded_traffic() as traffic:
+        report = run_backtest(delivery(spark, market() + restated(32)), small_table(spark, calendar, schema), warehouse)
+
+    assert traffic.written["return_5d"] == 400 + 3 + 8
+    assert traffic.shuffled["return_5d"] == 2 * (3 + 8)
+    counts = [(0, 200, 200, 0, 0, 0, 50), (1, 250, 250, 0, 0, 3, 50), (2, 300, 300, 0, 0, 8, 50)]
+    assert_same_rows(report.drop("known_rmse", "hindsight_rmse"), counts)
