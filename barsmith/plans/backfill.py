@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.contracts.acceptance import invalid_bars
-from barsmith.features.builders import finite_feature_rows, validated_snapshot
+from barsmith.contracts.verdicts import validate_feature_snapshot
+from barsmith.features.builders import finite_feature_rows
 from barsmith.features.definitions import FeatureSet
 from barsmith.functions.times import Moment, time_span, to_instant, utc_month
 from barsmith.plans.current_bars import CurrentBars
@@ -88,10 +89,13 @@ class Backfill:
         with scratch_scope(self.table.spark):
             wanted = self._bars.index.read().where(in_step)
             bars = self._bars.around(wanted, before=self._feature_set.lookback, after=0)
-            rows = validated_snapshot(finite_feature_rows(bars, self._feature_set, stamp).where(in_step))
+            # Stored by month, so that publishing one does not read the others.
+            staged = Warehouse.temporary(self.table.spark).table("step", by_month())
+            rows = staged.overwrite(finite_feature_rows(bars, self._feature_set, stamp).where(in_step))
+            validate_feature_snapshot(rows, position=None)
             for month in months:
                 self.table.publish(
-                    rows.where(self.table.in_partitions([month])),
+                    staged.read([month]),
                     dropping=[month],
                     check=check and partial(check, month),
                     note={"finished": [*self.finished_months(), month], "generated_at": stamp},

@@ -15,6 +15,7 @@ from barsmith.models.inference import REGISTRY_SCHEMA
 from barsmith.monitoring.drift import ks_drift
 from barsmith.operators.joins import likely_matches, without_keys
 from barsmith.operators.small_tables import small_table
+from barsmith.plans.backfill import Backfill
 from barsmith.plans.backtest import run_backtest
 from barsmith.plans.refresh import live_features, live_labels
 from barsmith.schemas import ABS_RETURN_LABEL, BAR_KEY, BAR_PRECEDENCE, PREDICTION_SCHEMA
@@ -166,3 +167,17 @@ def test_a_backtest_stores_and_compares_only_the_examples_that_late_bars_can_cha
     assert traffic.shuffled["return_5d"] == 2 * (3 + 8)
     counts = [(0, 200, 200, 0, 0, 0, 50), (1, 250, 250, 0, 0, 3, 50), (2, 300, 300, 0, 0, 8, 50)]
     assert_same_rows(report.drop("known_rmse", "hindsight_rmse"), counts)
+
+
+def test_a_backfill_reads_only_a_months_own_rows_to_publish_it(spark, warehouse, monkeypatch):
+    backfill, rows_read = Backfill(warehouse, POINT_IN_TIME_FEATURES), []
+    backfill.take(delivery(spark, market(range(70))), "history")
+    publish = backfill.table.publish
+
+    def count_and_publish(rows, **options) -> None:
+        rows_read.append(spark.read.parquet(*rows.inputFiles()).count())
+        publish(rows, **options)
+
+    monkeypatch.setattr(backfill.table, "publish", count_and_publish)
+    backfill.run(STAMP, months_per_step=3)
+    assert rows_read == [220, 280, 110]
