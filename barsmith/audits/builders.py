@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.audits.diff import diff_snapshots
+from barsmith.audits.diff import diff_snapshots, unequal_parts
 from barsmith.functions.times import Moment, instant
 from barsmith.schemas import BAR_KEY, PRICES, SNAPSHOT_METADATA
 from barsmith.storage.scratch import materialize
@@ -25,9 +25,19 @@ class Comparison:
     differences: DataFrame
 
 
-def audit_reproducibility(bars: DataFrame, builder: Builder) -> Comparison:
-    """The same bars in another physical order must give the same rows, metadata included."""
-    shuffled = materialize(bars.repartition(F.xxhash64(*BAR_KEY)).sortWithinPartitions(F.hash(*BAR_KEY)))
+def reordered(bars: DataFrame) -> DataFrame:
+    """The same bars, stored in other files and in another order."""
+    return materialize(bars.repartition(F.xxhash64(*BAR_KEY)).sortWithinPartitions(F.hash(*BAR_KEY)))
+
+
+def audit_reproducibility(
+    bars: DataFrame, builder: Builder, reorder: Callable[[DataFrame], DataFrame] = reordered
+) -> Comparison:
+    """The same bars in another physical order must give the same rows, metadata included.
+
+    The audits of several builders share one copy of the bars if they are given a cached ``reorder``.
+    """
+    shuffled = reorder(bars)
     first = builder(bars)
     metadata = [name for name in SNAPSHOT_METADATA if name in first.columns and name not in BAR_KEY]
     return _compare(first, builder(shuffled), metadata)
@@ -52,6 +62,6 @@ def audit_future_change(
 
 
 def _compare(first: DataFrame, second: DataFrame, metadata: Sequence[str] = ()) -> Comparison:
-    """The first build is stored, so that Spark cannot share its work with the second."""
+    """Each build is stored, so that Spark cannot share their work and neither is computed twice."""
     stored = materialize(first)
-    return Comparison(stored, diff_snapshots(stored, second, metadata=metadata))
+    return Comparison(stored, diff_snapshots(*unequal_parts(stored, materialize(second), metadata), metadata=metadata))

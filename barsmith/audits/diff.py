@@ -8,9 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.functions.scalar import column, first_name_where, holds, is_finite, names_where
+from barsmith.functions.scalar import all_of, as_double, column, first_name_where, holds, is_finite, names_where
 from barsmith.schemas import BAR_KEY, feature_columns
 
+_DIGEST_GROUPS = 4096
+# Rows that lack a part of their key match nothing, so their group always differs.
+_KEYLESS = -1
+
 
 @dataclass(frozen=True)
 class Tolerance:
@@ -59,3 +63,24 @@ def diff_snapshots(
     differing = matched.withColumn("change", change).where(F.col("change").isNotNull())
     listed = F.when(F.col("change") == "changed", changed).otherwise(F.array())
     return differing.select("event_ts", "symbol", "change", listed.alias("changed_features"))
+
+
+def unequal_parts(old: DataFrame, new: DataFrame, metadata: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Two stored snapshots without the groups of keys in which :func:`diff_snapshots` would find nothing.
+
+    A group is left out if its number of rows and the sum of their 64-bit hashes are the same on both sides.
+    No row is shuffled for that.
+    """
+    has_key = all_of(F.col(name).isNotNull() for name in BAR_KEY)
+    group = F.when(has_key, F.pmod(F.xxhash64(*BAR_KEY), F.lit(_DIGEST_GROUPS))).otherwise(_KEYLESS)
+
+    def digests(snapshot: DataFrame) -> set[tuple]:
+        values = [*map(column, [*BAR_KEY, *metadata]), *map(as_double, sorted(feature_columns(snapshot.schema)))]
+        # A hash skips nulls, so where they stand is hashed too.
+        digest = F.xxhash64(*values, *(value.isNull() for value in values)).cast("decimal(28,0)")
+        return set(map(tuple, snapshot.groupBy(group).agg(F.count("*"), F.sum(digest)).collect()))
+
+    if old.select(*BAR_KEY).dtypes != new.select(*BAR_KEY).dtypes:
+        return old, new
+    differs = group.isin(sorted({_KEYLESS, *(number for number, _, _ in digests(old) ^ digests(new))}))
+    return old.where(differs), new.where(differs)

@@ -8,6 +8,7 @@ import numpy
 import pytest
 
 from barsmith import POINT_IN_TIME_FEATURES, settings
+from barsmith.audits.diff import diff_snapshots, unequal_parts
 from barsmith.contracts.acceptance import accepted_bars
 from barsmith.features.builders import finite_feature_rows
 from barsmith.features.labels import label_rows
@@ -18,6 +19,7 @@ from barsmith.operators.small_tables import small_table
 from barsmith.plans.backfill import Backfill
 from barsmith.plans.backtest import run_backtest
 from barsmith.plans.refresh import live_features, live_labels
+from barsmith.queries.audits import rebuild_reproducibility
 from barsmith.schemas import ABS_RETURN_LABEL, BAR_KEY, BAR_PRECEDENCE, PREDICTION_SCHEMA
 from barsmith.storage.upserts import upsert_latest
 from barsmith.streaming import ledger, predictions
@@ -181,3 +183,23 @@ def test_a_backfill_reads_only_a_months_own_rows_to_publish_it(spark, warehouse,
     monkeypatch.setattr(backfill.table, "publish", count_and_publish)
     backfill.run(STAMP, months_per_step=3)
     assert rows_read == [220, 280, 110]
+
+
+def test_equal_builds_are_compared_without_shuffling_them(spark, tmp_path):
+    delivery(spark, market()).write.parquet(f"{tmp_path}/market_bars.parquet")
+    with recorded_traffic() as traffic:
+        verdicts = rebuild_reproducibility(spark, str(tmp_path))
+
+    assert (traffic.shuffled["return_1d"], traffic.written["close"]) == (0, 2 * 500)
+    assert_same_rows(verdicts, [("basic_v1", 490, 0, 0, 0, True), ("pit_features_v1", 410, 0, 0, 0, True)])
+
+
+def test_leaving_out_equal_groups_hides_no_difference(spark):
+    same = [*(feature_row(number) for number in range(10, 200)), feature_row(4, symbol=None)]
+    old = [feature_row(0), feature_row(1), feature_row(2, signal=None, other=1.0)]
+    new = [feature_row(1, signal=9.0), feature_row(2, signal=1.0), feature_row(3)]
+    snapshots = [table_of(spark, same + side, f"{SNAPSHOT_SCHEMA}, other double") for side in (old, new)]
+    parts = unequal_parts(*snapshots)
+
+    assert parts[0].count() < 10 and diff_snapshots(*parts).count() == 6
+    assert_same_rows(diff_snapshots(*parts), diff_snapshots(*snapshots))
