@@ -39,10 +39,16 @@ class CheckedExports:
 def _verdicts(rows: DataFrame, headers: DataFrame, has_literal_text: bool) -> DataFrame:
     """An absent column outranks every other failure, and is the only one that a file without data can have."""
     rules = list(ordered_bar_rules(_is_missing, partial(_type_rules, has_literal_text)))
-    judged = apply_rules(rows, rules, BAR_KEY, by=["file_id"], order=["line_no"])
+    export = "file_id"
+    if dict(rows.dtypes)[export] == "string":
+        # Checking the order sorts every row, and a path is several times the size of all else in it.
+        export = "file_no"
+        headers = materialize(headers.withColumn(export, F.monotonically_increasing_id()))
+        rows = join_lookup(rows, headers.select("file_id", export), ["file_id"]).drop("file_id")
+    judged = apply_rules(rows, rules, BAR_KEY, by=[export], order=["line_no"])
     absent = F.col("missing_columns")
     message = F.when(F.size(absent) > 0, listing(MESSAGES["absent"], absent)).otherwise(F.col("message"))
-    return headers.join(judged, "file_id", "left").select(
+    return headers.join(judged, export, "left").select(
         "file_id", F.col("n_data_lines").alias("n_rows"), message.isNull().alias("passed"), message.alias("message")
     )
 

@@ -18,6 +18,7 @@ from barsmith.operators.joins import likely_matches, without_keys
 from barsmith.operators.small_tables import small_table
 from barsmith.plans.backfill import Backfill
 from barsmith.plans.backtest import run_backtest
+from barsmith.plans.csv_snapshots import CsvSnapshots
 from barsmith.plans.refresh import live_features, live_labels
 from barsmith.queries.audits import rebuild_reproducibility
 from barsmith.schemas import ABS_RETURN_LABEL, BAR_KEY, BAR_PRECEDENCE, PREDICTION_SCHEMA
@@ -203,3 +204,12 @@ def test_leaving_out_equal_groups_hides_no_difference(spark):
 
     assert parts[0].count() < 10 and diff_snapshots(*parts).count() == 6
     assert_same_rows(diff_snapshots(*parts), diff_snapshots(*snapshots))
+
+
+def test_checking_csv_files_sorts_neither_their_records_nor_a_path_per_row(spark, warehouse):
+    snapshots = CsvSnapshots(warehouse, rows_per_file=200)
+    with recorded_traffic() as traffic:
+        snapshots.export(bar_table(spark, market()))
+
+    assert traffic.shuffled["file_id"] < 50 and "cells" not in traffic.sorted_fields
+    assert snapshots.bars().count() == 500
