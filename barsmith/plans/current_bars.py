@@ -12,7 +12,7 @@ from barsmith.functions.times import SECONDS_PER_HOUR, utc_date, utc_midnight
 from barsmith.operators.joins import join_lookup, likely_matches
 from barsmith.schemas import BAR_COLUMNS, BAR_KEY, BAR_PRECEDENCE
 from barsmith.storage.scratch import materialize
-from barsmith.storage.upserts import newer_rows, replace_keys, upsert_latest
+from barsmith.storage.upserts import newer_rows, upsert_latest
 from barsmith.storage.warehouse import Warehouse
 
 # Days are listed in blocks, each as the bits of one long.
@@ -35,11 +35,7 @@ class CurrentBars:
     def absorb(self, deliveries: DataFrame) -> None:
         """Upsert the valid rows and count the changed partitions anew. It is safe to repeat, also after a failure."""
         upsert_latest(self.table, _versions(deliveries), BAR_KEY, BAR_PRECEDENCE)
-        counted = self.index.current().note.get("bars_commit", 0)
-        if counted < (newest := self.table.current().number):
-            changed = self.table.read(self.table.partitions_written_after(counted))
-            counts = materialize(changed.groupBy("symbol", _day().alias("event_ts")).agg(F.count("*").alias("n_bars")))
-            replace_keys(self.index, counts.select(*BAR_KEY), counts, note={"bars_commit": newest})
+        self.index.mirror(self.table, _daily_counts, progress="bars_commit")
 
     def changes(self, deliveries: DataFrame) -> DataFrame:
         """The delivered bars that :meth:`absorb` would add or give other values. The table must exist."""
@@ -90,8 +86,8 @@ def _versions(deliveries: DataFrame) -> DataFrame:
     return valid_bars(deliveries).select("row_id", *BAR_COLUMNS)
 
 
-def _day() -> Column:
-    return utc_midnight(F.col("event_ts"))
+def _daily_counts(bars: DataFrame) -> DataFrame:
+    return bars.groupBy("symbol", utc_midnight(F.col("event_ts")).alias("event_ts")).agg(F.count("*").alias("n_bars"))
 
 
 def _day_number() -> Column:

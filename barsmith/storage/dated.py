@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date
 from itertools import chain
 from typing import Any
@@ -92,6 +92,19 @@ class DatedTable(StoredTable):
             sizes = self._publish_at(levels, rows, set(incoming), None, note or {}, tasks)
         self._divide_outgrown(sizes)
 
+    def mirror(self, source: DatedTable, summarise: Callable[[DataFrame], DataFrame], progress: str) -> None:
+        """Hold a summary of each partition of ``source`` in the same cell, and renew those that are out of date.
+
+        ``summarise`` must keep rows on their symbol and day. The note ``progress`` records the commit that was read.
+        """
+        seen, newest, sizes = self.current().note.get(progress, 0), source.current().number, source.sizes()
+        if seen < newest:
+            held = set(self.partitions())
+            due = {*source.partitions_written_after(seen), *(sizes.keys() - held)}
+            tasks = _unshuffled_tasks(len(due), sum(sizes[name] for name in due))
+            dropping = due | (held - sizes.keys())
+            self._publish_at(source._levels(), summarise(source.read(due)), dropping, None, {progress: newest}, tasks)
+
     def _divide_outgrown(self, sizes: Mapping[str, int]) -> None:
         levels, totals = self._levels(), _monthly(sizes)
         raised = {month: level for month in totals if (level := self._level_for(totals[month])) > levels[month]}

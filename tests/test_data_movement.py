@@ -19,6 +19,7 @@ from barsmith.operators.small_tables import small_table
 from barsmith.plans.backfill import Backfill
 from barsmith.plans.backtest import run_backtest
 from barsmith.plans.csv_snapshots import CsvSnapshots
+from barsmith.plans.current_bars import CurrentBars
 from barsmith.plans.refresh import live_features, live_labels
 from barsmith.queries.audits import rebuild_reproducibility
 from barsmith.schemas import ABS_RETURN_LABEL, BAR_KEY, BAR_PRECEDENCE, PREDICTION_SCHEMA
@@ -213,3 +214,15 @@ def test_checking_csv_files_sorts_neither_their_records_nor_a_path_per_row(spark
 
     assert traffic.shuffled["file_id"] < 50 and "cells" not in traffic.sorted_fields
     assert snapshots.bars().count() == 500
+
+
+def test_the_index_is_written_once_and_follows_the_bars_into_smaller_cells(spark, warehouse):
+    bars = CurrentBars(warehouse)
+    bars.absorb(delivery(spark, market()))
+    with configured(spark, {settings.MAX_PARTITION_ROWS: "200"}), recorded_traffic() as traffic:
+        bars.absorb(delivery(spark, restated(5.5), first_row_id=500))
+
+    assert traffic.written["n_bars"] == len(market(range(31)))
+    assert sorted(bars.index.partitions()) == sorted(bars.table.partitions()) and len(bars.index.partitions()) == 3
+    keys = [(row["symbol"], row["event_ts"]) for row in market()]
+    assert_same_rows(bars.index.read(), [(*key, 2 if key == ("S3", day(5)) else 1) for key in keys])
