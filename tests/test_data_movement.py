@@ -7,7 +7,7 @@ import random
 import numpy
 import pytest
 
-from barsmith import POINT_IN_TIME_FEATURES, settings
+from barsmith import POINT_IN_TIME_FEATURES, Warehouse, settings
 from barsmith.audits.diff import diff_snapshots, unequal_parts
 from barsmith.contracts.acceptance import accepted_bars
 from barsmith.features.builders import finite_feature_rows
@@ -23,11 +23,23 @@ from barsmith.plans.current_bars import CurrentBars
 from barsmith.plans.refresh import live_features, live_labels
 from barsmith.queries.audits import rebuild_reproducibility
 from barsmith.schemas import ABS_RETURN_LABEL, BAR_KEY, BAR_PRECEDENCE, PREDICTION_SCHEMA
+from barsmith.sources.csv_files import Exports, scan_lines
 from barsmith.storage.upserts import upsert_latest
-from barsmith.streaming import ledger, predictions
+from barsmith.streaming import csv_arrivals, ledger, predictions
 from barsmith.streaming.batches import catch_up
 from barsmith.streaming.replay import Replay, replay
-from tests.building import SNAPSHOT_SCHEMA, STAMP, bar, bar_table, configured, day, delivery, feature_row, table_of
+from tests.building import (
+    CSV_HEADER,
+    SNAPSHOT_SCHEMA,
+    STAMP,
+    bar,
+    bar_table,
+    configured,
+    day,
+    delivery,
+    feature_row,
+    table_of,
+)
 from tests.comparing import assert_same_rows, rows_of
 from tests.traffic import recorded_traffic
 
@@ -226,3 +238,21 @@ def test_the_index_is_written_once_and_follows_the_bars_into_smaller_cells(spark
     assert sorted(bars.index.partitions()) == sorted(bars.table.partitions()) and len(bars.index.partitions()) == 3
     keys = [(row["symbol"], row["event_ts"]) for row in market()]
     assert_same_rows(bars.index.read(), [(*key, 2 if key == ("S3", day(5)) else 1) for key in keys])
+
+
+def test_watched_exports_are_not_listed_by_a_task_each(spark, tmp_path):
+    for number in range(300):
+        (folder := tmp_path / "landing" / f"file_id={number}").mkdir(parents=True)
+        (folder / "bars.csv").write_text(CSV_HEADER)
+    session, landing, context = spark.newSession(), f"{tmp_path}/landing", spark.sparkContext
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", "32")
+    csv_arrivals.watch_csv_folder(landing, Warehouse(session, f"{tmp_path}/warehouse"), Exports.NUMBERED_FOLDERS)
+
+    tracker = context.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    try:
+        assert scan_lines(session, landing).count() == 300
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    (listing,) = tracker.getJobInfo(min(tracker.getJobIdsForGroup("listing"))).stageIds
+    assert tracker.getStageInfo(listing).numTasks == max(context.defaultParallelism, 32)
